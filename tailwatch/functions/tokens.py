@@ -28,7 +28,9 @@ def clean_text(token: Column) -> Column:
 
 def lenient_long(token: Column) -> Column:
     """A number cut toward zero, an integer string or a boolean as a bigint; anything else is null."""
-    return token.try_cast("long")
+    number = token.try_cast("long")
+    # The cast lets 2^63 through as the greatest bigint if it is written with an exponent.
+    return F.when((number < 2**63 - 1) | ~token.try_cast("string").contains("E"), number)
 
 
 def lenient_double(token: Column) -> Column:

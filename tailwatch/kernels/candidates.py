@@ -7,17 +7,19 @@ TOP_DEGREES = 45
 TOP_COLUMNS = 360 // TOP_DEGREES
 TOP_CELLS = TOP_COLUMNS * 180 // TOP_DEGREES
 DEPTH = 9
-CELL_SITES = 32
 
 # Splitting stops at this many (cell, site) pairs; cells then keep more candidates and stay exact.
 MAX_PAIRS = 1_000_000
 
 
-def candidate_cells(sites: pa.Table, top_cells: range, tie: float, slack: tuple[float, float] | None) -> pa.Table:
+def candidate_cells(
+    sites: pa.Table, top_cells: range, cell_sites: int, tie: float, slack: tuple[float, float] | None = None
+) -> pa.Table:
     """Cells that tile ``top_cells``, as ``level``, ``row``, ``column`` and their candidate ``sites``.
 
-    ``tie`` is the angle within which two distances may count as equal. ``slack`` is a share and an
-    angle by which the best candidate may be farther than the nearest site.
+    A cell is quartered while it has more than ``cell_sites`` candidates. ``tie`` is the angle within
+    which two distances may count as equal. ``slack`` is a share and an angle by which the best
+    candidate may be farther than the nearest site.
     """
     vectors = np.stack([sites[axis].to_numpy() for axis in "xyz"])
     records = sites.combine_chunks().to_batches()[0].to_struct_array()
@@ -29,7 +31,7 @@ def candidate_cells(sites: pa.Table, top_cells: range, tie: float, slack: tuple[
         cell = np.repeat(np.arange(len(rows)), counts)
         can_win, is_needed = _compare_with_anchor(vectors[:, site], counts, *_discs(level, rows, columns), tie, slack)
         counts, needed = (np.bincount(cell[mask], minlength=len(rows)) for mask in (can_win, is_needed))
-        done = (needed <= CELL_SITES) | (level == DEPTH) | (counts.sum() > MAX_PAIRS)
+        done = (needed <= cell_sites) | (level == DEPTH) | (counts.sum() > MAX_PAIRS)
         offsets = np.append(0, np.cumsum(needed[done])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, records.take(site[is_needed & done[cell]]))
         finished.append(

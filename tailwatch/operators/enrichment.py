@@ -33,9 +33,14 @@ def label_emergencies(flights: DataFrame) -> DataFrame:
     return flights.withColumn("alert", emergency_label())
 
 
+def hub_sites(airports: DataFrame) -> DataFrame:
+    """The airports, in the shape that the spatial searches take."""
+    return airports.select(F.col("iata").alias("code"), "latitude", "longitude")
+
+
 def with_hub(rows: DataFrame, airports: DataFrame, code: str = "hub", km: str = "hub_km") -> DataFrame:
     """Add the nearest airport's code and distance, however far; null if no airport has a position."""
-    return with_nearest(rows, airports.withColumnRenamed("iata", "code"), code, km)
+    return with_nearest(rows, hub_sites(airports), code, km)
 
 
 def nearest_airport(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.operators.joins import fits_broadcast
-from tailwatch.runtime import materialize
+from tailwatch.runtime import materialize, store
 
 RELAXATIONS_PER_CHECKPOINT = 3
 RANK_STEPS_PER_CHECKPOINT = 6
@@ -19,10 +19,10 @@ RANK_STEPS_PER_CHECKPOINT = 6
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each linked ``node`` with a ``component`` label, itself one of the component's nodes.
 
-    Every pass merges each node into the neighbour, or itself, that a fresh hash ranks first. That
-    shrinks any graph, even a long chain, by a constant share, so the passes are logarithmic in number
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). ``scope`` columns
-    separate independent graphs, which are then solved together.
+    Every pass merges each node into the node within two links that a fresh hash ranks first. That folds
+    a hub with all its spokes at once and shrinks even a long chain by a constant share, so the passes
+    are logarithmic in number (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+    contractions", 2018). ``scope`` columns separate independent graphs, which are solved together.
     """
     scope = list(scope)
     both_ways = F.array(
@@ -32,13 +32,18 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     links = edges.select(*scope, F.inline(both_ways))
     merges = []
     for seed in itertools.count():
-        links = materialize(links.where(F.col("node") != F.col("other")).distinct())
+        links = store(links.where(F.col("node") != F.col("other")).distinct())
         if merges and links.isEmpty():
             break
         own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "other"))
-        merge = materialize(links.groupBy(*scope, "node").agg(F.least(own, F.min(other))["id"].alias("component")))
+        one_away = links.groupBy(*scope, "node").agg(F.least(own, F.min(other)).alias("first"))
+        merge = store(
+            links.join(one_away, [*scope, "node"])
+            .groupBy(*scope, F.col("other").alias("node"))
+            .agg(F.min("first")["id"].alias("component"))
+        )
         merges.append(merge)
-        # Each half-step renames one end and turns the link round, so two of them rename both.
+        # Each half-step renames one end and reverses the link, so two of them rename both.
         for _ in range(2):
             renamed = links.join(merge, [*scope, "node"])
             links = renamed.select(*scope, F.col("other").alias("node"), F.col("component").alias("other"))

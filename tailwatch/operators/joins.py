@@ -69,5 +69,4 @@ def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, but does
     not push it below the generator that yields the column.
     """
-    fields = [value.alias(name) for name, value in values.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return rows.withColumns(values).select(*rows.columns, F.inline(F.array(F.struct(*values))))

@@ -1,16 +1,15 @@
 """Nearest-site search without a distance limit, and without pairing every row with every site.
 
 Sites are rows of ``code``, ``latitude`` and ``longitude``. Distances are compared in whole
-kilometres, and ties go to the least code, nulls last. The method follows the size of the list:
+kilometres, and ties go to the least code, nulls last.
 
-* A handful of sites become one arithmetic expression: no join and no shuffle.
-* For a longer list, the globe is cut into cells, each listing the few sites that can be nearest to a
-  point in it. Rows are joined to their cell and look at those sites only.
-* A list too long for one such index is dealt into shards; the best answer over the shards wins.
+The globe is cut into cells, small where sites are dense and large at sea, each listing the few sites
+that can be nearest to a point in it. Rows are joined to their cell and look at those sites only. A
+list too long for one such index is dealt into shards, and the best answer over the shards wins.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,13 +21,17 @@ from tailwatch.kernels.candidates import DEPTH, TOP_CELLS, TOP_DEGREES, candidat
 from tailwatch.operators.joins import compute_once, join_lookup
 from tailwatch.runtime import materialize
 
-INLINE_SITES = 64
+SHORT_LIST_SITES = 1000
+SHORT_LIST_CELL_SITES = 4
 SHARD_SITES = 200_000
+SHARD_CELL_SITES = 32
 TASKS_PER_SHARD = 8
 
 # Distances that differ by less than this can be equal in whole kilometres.
 TIE_KM = 1.001
 
+_CELLS = "level long, row long, column long, sites array<struct<x double, y double, z double, code string>>"
+
 
 class Slack(NamedTuple):
     """How much farther than the nearest site an answer may be: a share of that distance plus ``km``."""
@@ -37,67 +40,72 @@ class Slack(NamedTuple):
     km: float
 
 
-def with_nearest(rows: DataFrame, sites: DataFrame, code: str, km: str, slack: Slack | None = None) -> DataFrame:
-    """Add the nearest site's code and distance; both are null without sites, or for a row without position."""
-    sites = sites.where(is_positioned()).select("code", *position().aliased())
-    few = sites.take(INLINE_SITES + 1)
-    if not few:
-        return rows.withColumns({code: F.lit(None).cast("string"), km: F.lit(None).cast("long")})
-    # Components that cannot be null keep the generated code short enough for the JVM to compile.
-    located = rows.select("*", *Vector(*(F.coalesce(axis, F.lit(0.0)) for axis in position())).aliased("_"))
-    found = _search_inline(located, few) if len(few) <= INLINE_SITES else _search_index(located, sites, slack)
-    answer = [F.when(is_positioned(), F.col(source)).alias(name) for source, name in (("_code", code), ("_km", km))]
-    return found.select(*rows.columns, *answer)
-
+def with_nearest(
+    rows: DataFrame, sites: DataFrame, code: str, km: str, slack: Slack | None = None, point: Vector | None = None
+) -> DataFrame:
+    """Add the nearest site's code and distance to positioned rows; both are null if there are no sites.
 
-def _with_distance(located: DataFrame, best_cosine: Column) -> DataFrame:
-    """Add ``_km``, the least distance, and ``_tied``, the cosine from which on a site is that near too."""
-    outer_edge = (F.col("_km") + 0.5) / EARTH_RADIUS_KM
-    measured = located.withColumn("_best", best_cosine).withColumn("_km", cosine_to_km(F.col("_best")))
-    return compute_once(measured, _tied=F.least("_best", F.cos(F.least(outer_edge, F.lit(math.pi)))))
+    A row's place is its ``latitude`` and ``longitude``, unless ``point`` gives another unit vector.
+    """
+    sites = sites.where(is_positioned()).select(*position().aliased(), "code")
+    first_sites = sites.take(SHORT_LIST_SITES + 1)
+    if not first_sites:
+        return rows.withColumns({code: F.lit(None).cast("string"), km: F.lit(None).cast("long")})
+    located = rows.select("*", *(point or position()).aliased("_"))
+    if len(first_sites) <= SHORT_LIST_SITES:
+        found = _search_short_list(located, first_sites)
+    else:
+        found = _search_long_list(located, sites, slack)
+    return found.select(*rows.columns, F.col("_code").alias(code), F.col("_km").alias(km))
+
+
+def _search_short_list(located: DataFrame, sites: Sequence[Row]) -> DataFrame:
+    """A short list is indexed on the spot in less time than a job takes to start."""
+    table = pa.Table.from_pylist(
+        [site.asDict() for site in sites], pa.schema({**dict.fromkeys(AXES, pa.float64()), "code": pa.string()})
+    )
+    places = table.group_by(AXES).aggregate([("code", "min")]).rename_columns(table.column_names)
+    cells = candidate_cells(places, range(TOP_CELLS), SHORT_LIST_CELL_SITES, TIE_KM / EARTH_RADIUS_KM)
+    index = _keyed(located.sparkSession.createDataFrame(cells, _CELLS))
+    # The kernel's limit on (cell, site) pairs bounds this broadcast.
+    matched = _in_cells(located, cells["level"].unique().to_pylist()).join(F.broadcast(index), "_cell")
+    return _choose(matched, SHORT_LIST_CELL_SITES, may_overflow=max(map(len, cells["sites"])) > SHORT_LIST_CELL_SITES)
 
 
-def _search_inline(located: DataFrame, sites: Sequence[Row]) -> DataFrame:
-    sites = sorted(sites, key=lambda site: (site.code is None, site.code or ""))
-    cosines = [f"_x * {site.x!r}D + _y * {site.y!r}D + _z * {site.z!r}D" for site in sites]
-    first_tied = " ".join(f"WHEN {cosine} >= _tied THEN {place}" for place, cosine in enumerate(cosines))
-    codes = F.lit([site.code for site in sites]).cast("array<string>")
-    measured = _with_distance(located, F.expr(f"greatest(-2D, {', '.join(cosines)})"))
-    return compute_once(measured, _code=F.get(codes, F.expr(f"CASE {first_tied} END")))
+def _search_long_list(located: DataFrame, sites: DataFrame, slack: Slack | None) -> DataFrame:
+    shards = math.ceil(sites.count() / SHARD_SITES)
+    index = materialize(_keyed(_sharded_cells(sites, shards, slack)))
 
+    def search(points: DataFrame) -> DataFrame:
+        matched = join_lookup(_in_cells(points, range(DEPTH + 1)), index, ["_cell"])
+        return _choose(matched, SHARD_CELL_SITES, may_overflow=True)
 
-def _search_index(located: DataFrame, sites: DataFrame, slack: Slack | None) -> DataFrame:
-    shards = math.ceil(sites.count() / SHARD_SITES)
-    index = materialize(_candidate_index(sites, shards, slack))
     if shards == 1:
-        return _probe(located, index)
+        return search(located)
     place = ["_x", "_y", "_z"]
     best = F.min(F.struct("_km", F.isnull("_code"), "_code")).alias("best")
-    answers = _probe(located.select(place).distinct(), index).groupBy(place).agg(best)
+    answers = search(located.select(place).distinct()).groupBy(place).agg(best)
     return join_lookup(located, materialize(answers.select(*place, "best._km", "best._code")), place)
 
 
-def _candidate_index(sites: DataFrame, shards: int, slack: Slack | None) -> DataFrame:
-    """Cells that tile the globe once per shard, small where sites are dense and large at sea."""
-    tie = TIE_KM / EARTH_RADIUS_KM
+def _sharded_cells(sites: DataFrame, shards: int, slack: Slack | None) -> DataFrame:
+    """Each task cuts up one part of the globe for one shard of the sites."""
+    tie, cell_sites, tasks = TIE_KM / EARTH_RADIUS_KM, SHARD_CELL_SITES, TASKS_PER_SHARD
     # Both distances are compared as whole kilometres, which may use up part of the slack.
     angles = slack and (slack.share, (slack.km - TIE_KM - slack.share / 2) / EARTH_RADIUS_KM)
 
     def refine(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        top_cells = range(key[0].as_py() % TASKS_PER_SHARD, TOP_CELLS, TASKS_PER_SHARD)
-        return candidate_cells(shard.drop_columns("task"), top_cells, tie, angles)
+        top_cells = range(key[0].as_py() % tasks, TOP_CELLS, tasks)
+        return candidate_cells(shard.drop_columns("task"), top_cells, cell_sites, tie, angles)
 
-    first_task = F.pmod(F.hash(*AXES), F.lit(shards)) * TASKS_PER_SHARD
+    first_task = F.pmod(F.hash(*AXES), F.lit(shards)) * tasks
     return (
         sites.groupBy(*AXES)
         .agg(F.min("code").alias("code"))
-        .withColumn("task", F.explode(F.sequence(first_task, first_task + TASKS_PER_SHARD - 1)))
-        .repartitionById(shards * TASKS_PER_SHARD, "task")
+        .withColumn("task", F.explode(F.sequence(first_task, first_task + tasks - 1)))
+        .repartitionById(shards * tasks, "task")
         .groupBy("task")
-        .applyInArrow(
-            refine, "level long, row long, column long, sites array<struct<x double, y double, z double, code string>>"
-        )
-        .select(_cell_id(F.col("level"), F.col("row"), F.col("column")), F.col("sites").alias("_sites"))
+        .applyInArrow(refine, _CELLS)
     )
 
 
@@ -105,24 +113,44 @@ def _cell_id(level: Column, row: Column, column: Column) -> Column:
     return (F.shiftleft(level.cast("long"), 48) + F.shiftleft(row, 24) + column).alias("_cell")
 
 
-def _probe(points: DataFrame, index: DataFrame) -> DataFrame:
-    """Look each point up at every level of the grid; exactly one of those cells is in a shard's index."""
-    here = Vector.named("_")
+def _keyed(cells: DataFrame) -> DataFrame:
+    return cells.select(_cell_id(F.col("level"), F.col("row"), F.col("column")), F.col("sites").alias("_sites"))
+
+
+def _in_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
+    """Each point once per level with its ``_cell`` there; exactly one of those is in a shard's index."""
+    x, y, z = Vector.named("_")
     degrees = TOP_DEGREES / 2**DEPTH
 
     def finest(angle: Column, span: int) -> Column:
         return F.least(F.floor((F.degrees(angle) + span / 2) / degrees), F.lit(int(span / degrees) - 1))
 
-    def cosine(site: Column) -> Column:
-        return here.dot(Vector.within(site))
-
     row, column = (F.expr(f"shiftright({name}, {DEPTH} - _level)") for name in ("_row", "_column"))
-    latitude, longitude = F.atan2(here.z, F.sqrt(here.x * here.x + here.y * here.y)), F.atan2(here.y, here.x)
-    cells = (
-        compute_once(points, _row=finest(latitude, 180), _column=finest(longitude, 360))
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
+    return (
+        compute_once(points, _row=finest(F.atan2(z, F.sqrt(x * x + y * y)), 180), _column=finest(F.atan2(y, x), 360))
+        .withColumn("_level", F.explode(F.lit(list(levels))))
         .select(*points.columns, _cell_id(F.col("_level"), row, column))
     )
-    measured = _with_distance(join_lookup(cells, index, ["_cell"]), F.array_max(F.transform("_sites", cosine)))
-    tied = F.filter("_sites", lambda site: cosine(site) >= F.col("_tied"))
-    return compute_once(measured, _code=F.array_min(tied["code"]))
+
+
+def _choose(matched: DataFrame, slots: int, may_overflow: bool) -> DataFrame:
+    """Take the greatest cosine for ``_km``, then the least code within that same whole kilometre.
+
+    Spark interprets array lambdas, several times slower than it runs plain arithmetic. So a cell's
+    first ``slots`` sites are spelled out, and lambdas serve only the rare cell that has more.
+    """
+
+    def per_site(template: str) -> str:
+        spelled_out = f"array({', '.join(template.format(i=i) for i in range(slots))})"
+        looped = f"transform(_sites, (_site, _i) -> {template.format(i='_i')})"
+        return f"IF(size(_sites) <= {slots}, {spelled_out}, {looped})" if may_overflow else spelled_out
+
+    cosines = per_site(" + ".join(f"_{axis} * get(_sites, {{i}}).{axis}" for axis in AXES))
+    tied_codes = per_site("IF(get(_cosines, {i}) >= _tied, get(_sites, {i}).code, NULL)")
+    best = F.array_max("_cosines")
+    outer_edge = F.least((cosine_to_km(best) + 0.5) / EARTH_RADIUS_KM, F.lit(math.pi))
+    return (
+        matched.withColumn("_cosines", F.expr(cosines))
+        .transform(compute_once, _km=cosine_to_km(best), _tied=F.least(best, F.cos(outer_edge)))
+        .transform(compute_once, _code=F.array_min(F.expr(tied_codes)))
+    )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.operators import anomalies
-from tailwatch.plans.activity import stage_flights
-from tailwatch.plans.current import NEWEST_FLIGHTS, newest_flights, warehouse_with_current
-from tailwatch.plans.definitions import CURRENT, flights, numbered_runs, with_airline, with_rules
+from tailwatch.plans.definitions import CURRENT, NEWEST_FLIGHTS, flights, numbered_runs, with_airline, with_rules
+from tailwatch.plans.inputs import all_flights, newest_flights, warehouse_with_current
 from tailwatch.sources.datasets import read_table
 from tailwatch.warehouse import reports
 
@@ -45,7 +44,7 @@ EXTREME_ALTITUDE_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE altitude_ft >= 500
 
 def flag_anomalies(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Every report of the history once per rule that it breaks."""
-    return anomalies.flag_anomalies(stage_flights(spark, data_dir), thresholds)
+    return anomalies.flag_anomalies(all_flights(spark, data_dir), thresholds)
 
 
 FLAG_ANOMALIES_SQL = f"SELECT anomaly, * EXCLUDE (anomaly, rule, reading, hit) FROM {with_rules(flights())} WHERE hit"
@@ -75,7 +74,7 @@ LEFT JOIN {with_rules(NEWEST_FLIGHTS)} USING (rule) GROUP BY rule"""
 
 def anomaly_rates(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """How often each airline's reports break each rule."""
-    return anomalies.anomaly_rates(stage_flights(spark, data_dir), read_table(spark, data_dir, "airlines"), thresholds)
+    return anomalies.anomaly_rates(all_flights(spark, data_dir), read_table(spark, data_dir, "airlines"), thresholds)
 
 
 ANOMALY_RATES_SQL = f"""
@@ -86,7 +85,7 @@ FROM {with_rules(with_airline(flights()))} GROUP BY airline, rule"""
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each selectable threshold would have flagged, to tune the alerts."""
-    return anomalies.threshold_sweep(stage_flights(spark, data_dir))
+    return anomalies.threshold_sweep(all_flights(spark, data_dir))
 
 
 THRESHOLD_SWEEP_SQL = f"""
@@ -103,7 +102,7 @@ GROUP BY ALL"""
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The anomalies that last over several snapshots, as opposed to one-off spikes."""
-    return anomalies.anomaly_episodes(stage_flights(spark, data_dir), thresholds)
+    return anomalies.anomaly_episodes(all_flights(spark, data_dir), thresholds)
 
 
 ANOMALY_EPISODES_SQL = f"""

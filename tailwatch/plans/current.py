@@ -4,32 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.operators import enrichment, overview, staging
 from tailwatch.plans import definitions
-from tailwatch.plans.definitions import ALERT, CURRENT, EMERGENCY, STATE_COLUMNS, flights, newest, with_rules
-from tailwatch.plans.warehouse import new_warehouse
+from tailwatch.plans.definitions import ALERT, CURRENT, EMERGENCY, NEWEST_FLIGHTS, STATE_COLUMNS, newest, with_rules
+from tailwatch.plans.inputs import enriched_flights, newest_flights, warehouse_with_current
 from tailwatch.schemas import STATE
-from tailwatch.sources.datasets import read_history, read_table, read_tables
+from tailwatch.sources.datasets import read_history, read_table
 from tailwatch.warehouse import marts, reports
-from tailwatch.warehouse.layers import Warehouse
-
-NEWEST_FLIGHTS = flights(newest())
-
-
-def newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot in aviation units."""
-    return staging.stage_flights(latest_snapshot(spark, data_dir))
-
-
-def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot with airlines, alerts and hubs, not stored."""
-    return enrichment.flights_current(*read_tables(spark, data_dir, "state_vectors", "airports", "airlines"))
-
-
-def warehouse_with_current(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose staging table and current-flights mart hold the newest snapshot."""
-    warehouse = new_warehouse(spark, data_dir, seeds=True)
-    with warehouse.writing():
-        marts.rebuild_current(warehouse, latest_snapshot(spark, data_dir))
-    return warehouse
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

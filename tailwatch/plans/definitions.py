@@ -49,9 +49,9 @@ def flights(raw: str = "state_vectors") -> str:
     """Raw rows in the staging form."""
     return f"""(
     SELECT icao24, nullif(callsign, '') AS callsign, origin_country, longitude, latitude,
-        baro_altitude, round(baro_altitude * 3.28084)::BIGINT AS altitude_ft, on_ground,
-        velocity, round(velocity * 1.94384)::BIGINT AS speed_kts,
-        vertical_rate, round(vertical_rate * 196.85)::BIGINT AS vertical_rate_fpm,
+        baro_altitude, TRY_CAST(round(baro_altitude * 3.28084) AS BIGINT) AS altitude_ft, on_ground,
+        velocity, TRY_CAST(round(velocity * 1.94384) AS BIGINT) AS speed_kts,
+        vertical_rate, TRY_CAST(round(vertical_rate * 196.85) AS BIGINT) AS vertical_rate_fpm,
         nullif(squawk, '') AS squawk, batch_time
     FROM {raw})"""
 
@@ -120,6 +120,7 @@ SHARES = f"""count(*) AS "rows", {_share("baro_altitude IS NOT NULL")} AS altitu
     {_share("batch_time - time_position <= 30")} AS fresh_pos_pct"""
 
 QUALITY = f"(SELECT batch_time, {SNAPSHOT_TS}, {SHARES} FROM state_vectors GROUP BY batch_time)"
+NEWEST_FLIGHTS = flights(newest())
 CURRENT = enriched(newest())
 
 POSITIONED = "(SELECT * FROM staged_states WHERE latitude IS NOT NULL AND longitude IS NOT NULL)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.operators import sketches
-from tailwatch.plans.activity import stage_flights
+from tailwatch.plans.inputs import all_flights
 from tailwatch.runtime import scratch_path
 from tailwatch.sources.datasets import read_history
 from tailwatch.warehouse.tables import Table
@@ -18,7 +18,7 @@ def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly percentiles of altitude, speed and vertical rate."""
-    return sketches.activity_percentiles(stage_flights(spark, data_dir))
+    return sketches.activity_percentiles(all_flights(spark, data_dir))
 
 
 def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from tailwatch.warehouse.loading import quarantine
 from tailwatch.warehouse.tables import Table
 
 
-def waiting_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads that wait to be ingested."""
+def _waiting(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "feed_payloads"))
 
 
@@ -82,7 +81,7 @@ READ_SNAPSHOTS_SQL = f"SELECT payload_id, batch_time, ord, json_array_length(sta
 
 def parse_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every positioned record of the payloads as a typed row."""
-    return payloads.parse_states(waiting_payloads(spark, data_dir))
+    return payloads.parse_states(_waiting(spark, data_dir))
 
 
 PARSE_STATES_SQL = f"SELECT * EXCLUDE (run_id) FROM {_PARSED}"
@@ -90,7 +89,7 @@ PARSE_STATES_SQL = f"SELECT * EXCLUDE (run_id) FROM {_PARSED}"
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payload can be loaded; those that cannot are set aside in a quarantine table."""
-    judged = payloads.with_record_counts(payloads.judge_payloads(waiting_payloads(spark, data_dir)))
+    judged = payloads.with_record_counts(payloads.judge_payloads(_waiting(spark, data_dir)))
     verdicts = materialize(judged.withColumn("body", F.when(F.col("status").isin(*payloads.UNLOADABLE), F.col("body"))))
     set_aside = Table(spark, scratch_path(spark, "quarantine"))
     set_aside.create(schemas.QUARANTINE)
@@ -110,7 +109,7 @@ LEFT JOIN (SELECT payload_id, count(*) AS kept, bool_or(icao24 IS NULL) AS keyle
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON types seen at each place of a record, to spot feed changes that lenient parsing hides."""
-    return payloads.payload_drift(waiting_payloads(spark, data_dir))
+    return payloads.payload_drift(_waiting(spark, data_dir))
 
 
 PAYLOAD_DRIFT_SQL = f"""

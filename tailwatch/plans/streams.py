@@ -22,7 +22,7 @@ from tailwatch.plans.definitions import (
     with_rules,
 )
 from tailwatch.plans.feed import PAYLOAD_OFFERS
-from tailwatch.plans.warehouse import new_warehouse
+from tailwatch.plans.inputs import new_warehouse
 from tailwatch.runtime import scratch_path
 from tailwatch.sources.datasets import read_history, read_table, stream_table
 from tailwatch.streaming import ingest

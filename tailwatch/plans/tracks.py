@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.operators import separation, simplify, tracks
-from tailwatch.plans.activity import stage_flights
 from tailwatch.plans.definitions import (
     ALERT,
     BY_AIRCRAFT,
@@ -17,6 +16,7 @@ from tailwatch.plans.definitions import (
     with_airline,
     within_km,
 )
+from tailwatch.plans.inputs import all_flights
 from tailwatch.sources.datasets import read_history, read_tables
 
 _STEP_KM = arc_km("earlier.latitude", "earlier.longitude", "latitude", "longitude")
@@ -24,7 +24,7 @@ _STEP_KM = arc_km("earlier.latitude", "earlier.longitude", "latitude", "longitud
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's observed flight legs, with callsign, highest altitude and distance."""
-    return tracks.flight_legs(stage_flights(spark, data_dir))
+    return tracks.flight_legs(all_flights(spark, data_dir))
 
 
 FLIGHT_LEGS_SQL = f"""
@@ -51,7 +51,7 @@ WHERE NOT on_ground AND NOT earlier.on_ground AND batch_time - earlier.batch_tim
 
 def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emergency squawks as episodes, with their length, steepest descent and whether they go on."""
-    return tracks.emergency_episodes(stage_flights(spark, data_dir))
+    return tracks.emergency_episodes(all_flights(spark, data_dir))
 
 
 EMERGENCY_EPISODES_SQL = f"""
@@ -115,7 +115,7 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of en-route aircraft that were close together in the same snapshot."""
-    return separation.close_encounters(stage_flights(spark, data_dir))
+    return separation.close_encounters(all_flights(spark, data_dir))
 
 
 CLOSE_ENCOUNTERS_SQL = f"""

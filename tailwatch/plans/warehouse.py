@@ -13,7 +13,8 @@ from tailwatch.plans.definitions import (
     newest,
     stored,
 )
-from tailwatch.plans.feed import PAYLOAD_OFFERS, waiting_payloads
+from tailwatch.plans.feed import PAYLOAD_OFFERS
+from tailwatch.plans.inputs import new_warehouse
 from tailwatch.runtime import scratch_path
 from tailwatch.schemas import STATE
 from tailwatch.sources.datasets import read_history, read_table, read_tables
@@ -22,14 +23,6 @@ from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import PartitionedTable, by_day
 
 
-def new_warehouse(spark: SparkSession, data_dir: str, *, seeds: bool = False, history: bool = False) -> Warehouse:
-    """A new warehouse that has, if asked for, taken over the folder's lookup lists and its history."""
-    warehouse = layers.init_warehouse(spark, scratch_path(spark, "warehouse"))
-    lookup_lists = read_tables(spark, data_dir, "airports", "airlines") if seeds else []
-    ingest.adopt(warehouse, read_history(spark, data_dir) if history else None, *lookup_lists)
-    return warehouse
-
-
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set a warehouse up from the offered CSV files and return both lookup lists as stored."""
     files = read_table(spark, data_dir, "lookup_files")
@@ -84,7 +77,7 @@ FROM {metrics(frozen("raw"))} ORDER BY batch_time DESC LIMIT 1"""
 def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all waiting payloads in one pass and return the current-flights mart."""
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
-    ingest.ingest_once(spark, warehouse.root, waiting_payloads(spark, data_dir))
+    ingest.ingest_once(spark, warehouse.root, read_table(spark, data_dir, "feed_payloads"))
     return warehouse.current.read()
 
 

@@ -51,6 +51,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: compressed, read by column, and of known size.
+
+    A checkpoint inherits the size estimate of its plan, which multiplies without bound in a loop of joins.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has far fewer splits than there are cores; a larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,8 +1,12 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``.
+
+The root folder of a warehouse serves as well: it supplies the history and the two lookup lists.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch import schemas
+from tailwatch.warehouse.layers import Warehouse
 
 TABLES = {
     "state_vectors": schemas.HISTORY,
@@ -14,6 +18,7 @@ TABLES = {
     "airfields": schemas.AIRFIELDS,
     "lookup_files": schemas.LOOKUP_FILES,
 }
+WAREHOUSE_TABLES = {"state_vectors": "raw", "airports": "airports", "airlines": "airlines"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -23,6 +28,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its declared schema."""
+    if table in WAREHOUSE_TABLES and Warehouse.is_set_up(spark, data_dir):
+        return getattr(Warehouse(spark, data_dir), WAREHOUSE_TABLES[table]).read().select(TABLES[table].names)
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 

@@ -40,7 +40,7 @@ _CASTS = {
     schemas.DOUBLE: lenient_double,
     schemas.BOOLEAN: truthy,
 }
-_ENVELOPE = "response struct<time variant, states array<array<variant>>>, seal bigint, fault string"
+_ENVELOPE = "items array<struct<time variant, states array<array<variant>>>>, fault string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -84,16 +84,18 @@ def _is_positioned(record: Column) -> Column:
 
 def open_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``well_formed``, and ``batch_time`` and ``states``, which are null unless it is and has a time."""
-    # The parser stops after the first JSON value. Finding the seal behind the body proves that nothing followed it.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit('{"response":'), "body", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = compute_once(payloads, _envelope=F.from_json(sealed, _ENVELOPE, _STRICT_JSON), _seal=seal)
+    # The parser ignores whatever follows the first JSON value. A body that is found alone between two
+    # seals, which it cannot forge as they hold its own hash, is exactly one value.
+    seal = F.concat(F.lit('{"time":'), F.xxhash64("body").cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    parsed = compute_once(payloads, _envelope=F.from_json(sealed, _ENVELOPE, _STRICT_JSON), _seal=F.xxhash64("body"))
 
-    response = F.col("_envelope.response")
+    opening, response, closing = (F.get("_envelope.items", place) for place in range(3))
     time, states = response["time"], response["states"]
     well_formed = (
         F.col("_envelope.fault").isNull()
-        & F.col("_envelope.seal").eqNullSafe(F.col("_seal"))
+        & opening["time"].try_cast("long").eqNullSafe(F.col("_seal"))
+        & closing["time"].try_cast("long").eqNullSafe(F.col("_seal"))
         & response.isNotNull()
         & ~F.coalesce(F.exists(states, F.isnull), F.lit(False))
     )

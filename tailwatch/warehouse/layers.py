@@ -39,10 +39,13 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
         """A warehouse that has been set up before; nothing is created."""
-        warehouse = cls(spark, root)
-        if not warehouse.raw.exists():
+        if not cls.is_set_up(spark, root):
             raise FileNotFoundError(f"no warehouse has been set up at {root}")
-        return warehouse
+        return cls(spark, root)
+
+    @staticmethod
+    def is_set_up(spark: SparkSession, root: str) -> bool:
+        return Table(spark, f"{root}/raw/state_vectors").exists()
 
     def declared_schemas(self) -> dict[Table, StructType]:
         return {

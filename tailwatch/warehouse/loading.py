@@ -19,7 +19,7 @@ from tailwatch.operators.loads import (
     rejected_loads,
     require_keys,
 )
-from tailwatch.runtime import materialize
+from tailwatch.runtime import materialize, use_all_cores
 from tailwatch.schemas import STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
@@ -88,7 +88,7 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
     A payload that cannot be loaded gives no rows and goes to the quarantine.
     """
     unloadable = F.col("status").isin(*UNLOADABLE)
-    judged = judge_payloads(payloads).select(
+    judged = judge_payloads(use_all_cores(payloads)).select(
         "payload_id",
         "run_id",
         "status",
@@ -109,6 +109,7 @@ def quarantine(table: Table, judged: DataFrame) -> None:
 
 
 def _set_aside(table: Table, refused: DataFrame, keys: list[str], what: str) -> None:
-    if count := refused.count():
-        table.append(new_rows(refused.select(table.schema.names).dropDuplicates(keys), table.read(), keys))
+    unrecorded = refused if table.is_empty() else new_rows(refused, table.read(), keys)
+    if count := unrecorded.count():
+        table.append(unrecorded.select(table.schema.names).dropDuplicates(keys))
         log.warning("%d %s; see %s", count, what, table.folder.path)

@@ -46,10 +46,11 @@ class Table:
         for column in stored:
             if column.name in wanted.names and wanted[column.name].dataType != column.dataType:
                 raise TypeError(f"{self.folder.path}: the type of {column.name} cannot be changed")
-        missing = [column for column in wanted if column.name not in stored.names]
+        missing = [name for name in wanted.names if name not in stored.names]
         if missing:
-            self._store_schema(StructType(stored.fields + missing))
-        return [column.name for column in missing]
+            others = [column for column in stored if column.name not in wanted.names]
+            self._store_schema(StructType(wanted.fields + others))
+        return missing
 
     def _store_schema(self, schema: StructType) -> None:
         edition = f"{len(self._schemas.names()):04d}.json"
