@@ -72,34 +72,34 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(*warehouse.raw.retired(), *warehouse.metrics.retired(), sep="\n")
 
 
-def _present(report: reports.Report, output: str | None) -> None:
-    for name, part in (reports.deliver(report, output) if output else report).items():
+def _present(spark: SparkSession, report: reports.Report, output: str | None) -> None:
+    for name, part in (reports.deliver(spark, report, output) if output else report).items():
         print(name)
         part.show(30, truncate=False)
 
 
 def _overview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report headline figures, trend, rankings, alerts and current flights."""
-    _present(reports.overview_report(Warehouse.open(spark, arguments.warehouse)), arguments.output)
+    _present(spark, reports.overview_report(Warehouse.open(spark, arguments.warehouse)), arguments.output)
 
 
 def _anomalies(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Report the current aircraft that break a threshold."""
     thresholds = Thresholds(**{name: getattr(arguments, name) for name in asdict(DEFAULT_THRESHOLDS)})
-    _present(reports.anomaly_report(Warehouse.open(spark, arguments.warehouse), thresholds), arguments.output)
+    _present(spark, reports.anomaly_report(Warehouse.open(spark, arguments.warehouse), thresholds), arguments.output)
 
 
 def _quality(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Report coverage and freshness; the exit status is 1 unless the newest snapshot is healthy."""
     raw = Warehouse.open(spark, arguments.warehouse).raw.read()
     report = reports.quality_report(raw, arguments.as_of, arguments.min_cov, arguments.max_age_min)
-    _present(report, arguments.output)
+    _present(spark, report, arguments.output)
     return int(report["gate"].where("healthy").isEmpty())
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a named job on a folder of tables or on a warehouse."""
-    _present({arguments.job: all_jobs()[arguments.job](spark, arguments.data)}, arguments.output)
+    _present(spark, {arguments.job: all_jobs()[arguments.job](spark, arguments.data)}, arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:

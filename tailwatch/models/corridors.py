@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, is_on_map, position, reach, whole_km
 from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.joins import first_per_key, join_lookup
-from tailwatch.operators.proximity import cube_id, cubes_around
+from tailwatch.operators.proximity import cube_id, with_cubes_near
 from tailwatch.operators.sequences import runs
 from tailwatch.runtime import materialize
 
@@ -49,13 +49,13 @@ def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int =
         paths.groupBy("bundle").agg(F.count("*").alias("flights"), *(F.avg(name).alias(name) for name in SHAPE))
     )
 
-    first, last = Vector.named("first_"), Vector.named("last_")
+    first, last, side = Vector.named("first_"), Vector.named("last_"), 3 * width
     leaders = bundles.select(
-        cube_id(first, 2 * width).alias("from_cube"), cube_id(last, 2 * width).alias("to_cube"), F.struct("*").alias("axis")
+        cube_id(first, side).alias("from_cube"), cube_id(last, side).alias("to_cube"), F.struct("*").alias("axis")
     )
     options = (
-        bundles.withColumn("from_cube", F.explode(cubes_around(first, 2 * width)))
-        .withColumn("to_cube", F.explode(cubes_around(last, 2 * width)))
+        bundles.transform(with_cubes_near, "from_cube", first, side, width)
+        .transform(with_cubes_near, "to_cube", last, side, width)
         .join(leaders, ["from_cube", "to_cube"])
         .where(_offset_from_axis() <= width)
     )

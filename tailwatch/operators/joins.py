@@ -29,6 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _balanced(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    if fits_broadcast(lookup):
+        return rows, F.broadcast(lookup), list(on)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt, copies, [*on, "_salt"]
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup table without sending all rows of a hot key to one task.
 
@@ -36,11 +44,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     rows are dealt out over the copies. ``lookup`` is read twice, so materialize a costly one.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    rows, lookup, keys = _balanced(rows, lookup, on)
+    return rows.join(lookup, keys, how).drop("_salt")
+
+
+def having_match(rows: DataFrame, lookup: DataFrame, on: Sequence[str], condition: Column) -> DataFrame:
+    """The rows for which a lookup row with equal keys meets ``condition``; the search stops at the first."""
+    rows, lookup, keys = _balanced(rows, lookup, on)
+    renamed = lookup.withColumnsRenamed({key: f"_their_{key}" for key in keys})
+    same_keys = [F.col(key) == F.col(f"_their_{key}") for key in keys]
+    return rows.join(renamed, [*same_keys, condition], "left_semi").drop("_salt")
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

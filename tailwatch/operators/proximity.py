@@ -1,13 +1,12 @@
 """Searches within a distance, as equi-joins on the cubes of a grid that is laid through the globe."""
 
-import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import Vector, cosine_to_km, is_positioned, position, reach
+from tailwatch.functions.geo import AXES, Vector, cosine_to_km, is_positioned, position, reach
 from tailwatch.operators.joins import join_lookup, top_per_key
 from tailwatch.runtime import materialize
 
@@ -15,23 +14,23 @@ FIRST_SEARCH_KM = 40
 CELL_ROWS_PER_TASK = 1000
 
 
-def _cubes_per_axis(side: float) -> int:
-    return 2 * math.ceil(1 / side) + 4
+def _numbered(x: Column, y: Column, z: Column, side: float) -> Column:
+    width = 2 * math.ceil(1 / side) + 4
+    return (x * width + y) * width + z
 
 
-def cube_id(point: Vector, side: float, shift: float = 0.0) -> Column:
-    """The number of the cube that holds a unit vector, once that is moved by ``shift`` sides along each axis."""
-    width = _cubes_per_axis(side)
-    x, y, z = (F.floor(axis / side + shift) for axis in point)
-    return (x * width + y) * width + z
+def cube_id(point: Vector, side: float) -> Column:
+    """The number of the cube that holds a unit vector."""
+    return _numbered(*(F.floor(axis / side) for axis in point), side)
 
 
-def cubes_around(point: Vector, side: float) -> Column:
-    """The eight cubes that together hold everything within half a side of a point."""
-    width = _cubes_per_axis(side)
-    steps = [(x * width + y) * width + z for x, y, z in itertools.product((0, 1), repeat=3)]
-    corner = cube_id(point, side, shift=-0.5)
-    return F.array(*(corner + step for step in steps))
+def with_cubes_near(rows: DataFrame, name: str, point: Vector, side: float, distance: float) -> DataFrame:
+    """Each row once per cube, in column ``name``, that comes within ``distance`` of its point along every axis."""
+    spread = rows
+    for axis, at in zip(AXES, point):
+        touched = F.sequence(F.floor((at - distance) / side), F.floor((at + distance) / side))
+        spread = spread.withColumn(f"_near_{axis}", F.explode(touched))
+    return spread.select(*rows.columns, _numbered(*Vector.named("_near_"), side).alias(name))
 
 
 def sites_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: int) -> DataFrame:
@@ -44,7 +43,7 @@ def sites_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: i
         .distinct()
         .withColumn("cube", cube_id(there, side))
     )
-    probes = points.select(*keys, *position().aliased()).withColumn("cube", F.explode(cubes_around(here, side)))
+    probes = with_cubes_near(points.select(*keys, *position().aliased()), "cube", here, side, reach(km))
     return (
         join_lookup(probes, homes, ["cube"])
         .where(is_within(here, there, km))
@@ -80,18 +79,19 @@ def nearest_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km:
 def neighbouring(rows: DataFrame, scope: Sequence[str], distance: float, layer: Column | None = None) -> DataFrame:
     """Ordered pairs, as structs ``a`` and ``b``, of rows of one scope that may be within ``distance``.
 
-    Rows hold a unit vector in ``x``, ``y`` and ``z``. Every pair that close comes exactly once in each
-    order, among some that are farther apart. With ``layer``, a whole number, only pairs whose ``b``
-    is in the layer of ``a`` or the next one up are kept. Crowded cubes are split over many tasks.
-    ``rows`` is read three times.
+    Rows hold a point in ``x``, ``y`` and ``z``. Every pair that is that close along all three comes
+    exactly once in each order, among some that are not. With ``layer``, a whole number, only pairs
+    whose ``b`` is in the layer of ``a`` or the next one up are kept. Crowded cubes are split over many
+    tasks. ``rows`` is read three times.
     """
-    side, here = 2 * distance, Vector.named()
+    # With cubes this wide a row is shuffled to under three of them on average, instead of to eight.
+    side, here = 5 * distance, Vector.named()
     cell = [*scope, "_layer", "_cube"]
     record = F.struct(*(name for name in rows.columns if name not in scope))
     layers = F.array(F.lit(0)) if layer is None else F.array(layer, layer + 1)
     homes = rows.select(*scope, layers[0].alias("_layer"), cube_id(here, side).alias("_cube"), record.alias("b"))
     probes = (
-        rows.withColumn("_cube", F.explode(cubes_around(here, side)))
+        with_cubes_near(rows, "_cube", here, side, distance)
         .withColumn("_layer", F.explode(layers))
         .select(*cell, record.alias("a"))
     )

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import AXES, Vector, cosine_to_km, position, reach
 from tailwatch.operators.graphs import connected_components
-from tailwatch.operators.joins import join_lookup
+from tailwatch.operators.joins import having_match, join_lookup
 from tailwatch.operators.proximity import cube_id, is_within, neighbouring
-from tailwatch.runtime import materialize
+from tailwatch.runtime import materialize, store
 
 SNAPSHOT = ["batch_time"]
 NODE = ["batch_time", "node"]
+LINK = ["batch_time", "origin", "destination"]
+
+MAX_CHEAP_COMPARISONS = 2500
 
 
 def close_encounters(flights: DataFrame, km: int = 5, vertical_ft: int = 1000, floor_ft: int = 18000) -> DataFrame:
@@ -42,67 +45,83 @@ def traffic_clusters(raw: DataFrame, km: int = 5) -> DataFrame:
     The grid's cubes are so small that all aircraft in one are neighbours. The graph is therefore built
     on cubes, and a crowd of any size in one place is a single node instead of all its pairs.
     """
-    side = reach(km) * 0.999 / math.sqrt(3)
+    side = reach(km) * 0.99 / math.sqrt(3)
     points = (
         raw.where(~F.col("on_ground"))
         .select("batch_time", "icao24", *position().aliased())
         .withColumn("node", cube_id(Vector.named(), side))
     )
-    cubes = materialize(
-        points.groupBy(NODE).agg(
-            F.count("*").alias("members"),
-            *(F.min_by(axis, F.xxhash64(*AXES)).alias(axis) for axis in AXES),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
-    )
-    linked = connected_components(_links(points, cubes, km), SNAPSHOT)
-    shared = cubes.where(F.col("members") > 1).select(NODE)
-    labels = shared.join(linked, NODE, "full").select(*NODE, F.coalesce("component", "node").alias("component"))
-
-    members = materialize(join_lookup(points.select(*NODE, "icao24"), materialize(labels), NODE))
+    labels = store(_cube_components(points, store(_close_cubes(points, side, km)), km))
+    members = store(join_lookup(points.select(*NODE, "icao24"), labels, NODE))
     cluster = ["batch_time", "component"]
     clusters = members.groupBy(cluster).agg(F.min("icao24").alias("cluster"), F.count("*").alias("aircraft"))
     return join_lookup(members, clusters, cluster).select("batch_time", "icao24", "cluster", "aircraft")
 
 
+def _box(cube: str) -> tuple[Vector, Vector]:
+    return Vector.named(f"{cube}.low_"), Vector.named(f"{cube}.high_")
+
+
 def _boxes_within(a: tuple[Vector, Vector], b: tuple[Vector, Vector], km: int) -> Column:
     """Whether two boxes, each given by its low and high corner, come within reach of each other."""
     gaps = [F.greatest(low_a - high_b, low_b - high_a, F.lit(0.0)) for low_a, high_a, low_b, high_b in zip(*a, *b)]
     return sum(gap * gap for gap in gaps) <= reach(km) ** 2
 
 
-def _links(points: DataFrame, cubes: DataFrame, km: int) -> DataFrame:
-    """Pairs of cubes that hold a pair of neighbours.
+def _close_cubes(points: DataFrame, side: float, km: int) -> DataFrame:
+    """Pairs of cubes whose aircraft's bounding boxes are in reach, and each shared cube paired with itself.
 
-    Bounding boxes rule most pairs out, and one sample aircraft per cube proves most of the others.
-    For the rest, the positions of one cube that reach the other's box each look for a first partner.
+    A pair is ``proven`` to hold neighbours if one sample aircraft of each cube will do.
     """
-    box_a, box_b = ((Vector.named(f"{cube}.low_"), Vector.named(f"{cube}.high_")) for cube in "ab")
-    pairs = materialize(
-        # Each sample lies within one cube's diagonal, and so within reach, of its cube's other aircraft.
-        neighbouring(cubes.drop("members"), SNAPSHOT, 3 * reach(km))
-        .where((F.col("a.node") < F.col("b.node")) & _boxes_within(box_a, box_b, km))
-        .select(
-            "batch_time",
-            "a.node",
-            F.col("b.node").alias("destination"),
-            is_within(Vector.named("a."), Vector.named("b."), km).alias("proven"),
-            "b",
+    cubes = store(
+        points.groupBy(NODE).agg(
+            F.count("*").alias("members"),
+            *(F.min_by(axis, F.xxhash64(*AXES)).alias(f"sample_{axis}") for axis in AXES),
+            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
     )
-    here = Vector.named()
-    places = points.select(*NODE, *AXES)
-    seekers = join_lookup(places, pairs.where(~F.col("proven")), NODE).where(_boxes_within((here, here), box_b, km))
-    partners = places.select("batch_time", F.col("node").alias("destination"), *here.aliased("partner_"))
-    wanted = pairs.where(~F.col("proven")).select("batch_time", "destination")
-    partners = join_lookup(partners, wanted, wanted.columns, "left_semi").distinct()
-    partners = partners.withColumnsRenamed({"batch_time": "partner_time", "destination": "partner_node"})
-    is_partner = (
-        (F.col("batch_time") == F.col("partner_time"))
-        & (F.col("destination") == F.col("partner_node"))
-        & is_within(here, Vector.named("partner_"), km)
+    centres = Vector(*((F.floor(axis / side) + 0.5) * side for axis in Vector.named("sample_")))
+    a, b = F.col("a"), F.col("b")
+    ordered = (a["node"] < b["node"]) | ((a["node"] == b["node"]) & (a["members"] > 1))
+    proven = is_within(Vector.named("a.sample_"), Vector.named("b.sample_"), km)
+    return (
+        # Neighbours are at most two cubes apart along each axis.
+        neighbouring(cubes.select("*", *centres.aliased()), SNAPSHOT, 2.1 * side)
+        .where(ordered & _boxes_within(_box("a"), _box("b"), km))
+        .select("*", a["node"].alias("origin"), b["node"].alias("destination"), proven.alias("proven"))
     )
-    found = seekers.select(*NODE, "destination", *AXES).distinct().join(partners, is_partner, "left_semi")
-    ends = ["batch_time", F.col("node").alias("origin"), "destination"]
-    return pairs.where("proven").select(ends).unionByName(found.select(ends))
+
+
+def _cube_components(points: DataFrame, pairs: DataFrame, km: int) -> DataFrame:
+    """Link cubes by the cheap evidence first; two crowds are compared only if that leaves them apart."""
+    is_cheap = F.col("a.members") <= MAX_CHEAP_COMPARISONS / F.col("b.members")
+    doubtful = pairs.where(~F.col("proven"))
+    links = pairs.where("proven").select(LINK).unionByName(_confirmed(points, doubtful.where(is_cheap), km))
+    labels = connected_components(links, SNAPSHOT)
+
+    crowds = doubtful.where(~is_cheap)
+    if not crowds.isEmpty():
+        labels = store(labels)
+        for end in ("origin", "destination"):
+            crowds = crowds.join(labels.toDF("batch_time", end, f"{end}_label"), ["batch_time", end], "left")
+        apart = store(crowds.where(F.coalesce(F.col("origin_label") != F.col("destination_label"), F.lit(True))))
+        if not apart.isEmpty():
+            labels = connected_components(labels.toDF(*LINK).unionByName(_confirmed(points, apart, km)), SNAPSHOT)
+
+    shared = pairs.where(F.col("origin") == F.col("destination")).select("batch_time", F.col("origin").alias("node"))
+    return shared.join(labels, NODE, "full").select(*NODE, F.coalesce("component", "node").alias("component"))
+
+
+def _confirmed(points: DataFrame, pairs: DataFrame, km: int) -> DataFrame:
+    """The pairs of cubes that do hold neighbours: a position that reaches the other's box looks for a first partner."""
+    here = Vector.named()
+
+    def facing(end: str, other: str) -> DataFrame:
+        ends = pairs.select(*LINK, F.col(end).alias("node"), other)
+        reaching = join_lookup(points.select(*NODE, *AXES), ends, NODE).where(_boxes_within((here, here), _box(other), km))
+        return reaching.select(*LINK, *AXES).distinct()
+
+    partners = facing("destination", "a").select(*LINK, *here.aliased("partner_"))
+    is_partner = is_within(here, Vector.named("partner_"), km)
+    return having_match(facing("origin", "b"), materialize(partners), LINK, is_partner).select(LINK)

@@ -56,7 +56,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_current(spark, data_dir)
     with warehouse.writing():
         marts.backfill_metrics(warehouse.metrics, read_history(spark, data_dir))
-    return reports.deliver(reports.overview_report(warehouse), f"{warehouse.root}/reports/overview")["rankings"]
+    return reports.deliver(spark, reports.overview_report(warehouse), f"{warehouse.root}/reports/overview")["rankings"]
 
 
 OVERVIEW_REPORT_SQL = f"""

@@ -98,7 +98,8 @@ FROM ({LATEST_QUALITY_SQL})"""
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the data-quality report and return its verdict on the newest snapshot."""
     raw = read_history(spark, data_dir)
-    return reports.deliver(reports.quality_report(raw, _last_write(raw)), scratch_path(spark, "quality-report"))["gate"]
+    report = reports.quality_report(raw, _last_write(raw))
+    return reports.deliver(spark, report, scratch_path(spark, "quality-report"))["gate"]
 
 
 QUALITY_REPORT_SQL = QUALITY_GATE_SQL

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -65,3 +67,14 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has far fewer splits than there are cores; a larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps side by side, so that one's small stages do not leave the cluster idle.
+
+    All steps have ended when this returns or raises the first one's error.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

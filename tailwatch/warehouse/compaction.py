@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 FILE_BYTES = 128 * 2**20
 DAYS_PER_STEP = 32
 
+# Files may be as small as this share of the target size where cores would otherwise stay idle.
+SMALLEST_SHARE = 1 / 8
+
 
 class CompactionError(RuntimeError):
     """A rewritten day does not have as many rows as the files it was to replace."""
@@ -41,7 +44,7 @@ def compact_warehouse(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> lis
 
 def _is_fragmented(table: PartitionedTable, day: str, file_bytes: int) -> bool:
     folder = table.location(day, table.versions(day)[-1])
-    return len(folder.names()) > 2 * math.ceil(folder.size() / file_bytes) + 1
+    return len(folder.names()) > 2 * math.ceil(folder.size() / (file_bytes * SMALLEST_SHARE))
 
 
 def rewrite_days(table: PartitionedTable, days: Sequence[str], order: Sequence[str], file_bytes: int) -> None:
@@ -61,6 +64,8 @@ def rewrite_days(table: PartitionedTable, days: Sequence[str], order: Sequence[s
     stored = table.read_partitioned(days)
     expected = daily_rows(stored)
     size = sum(table.location(*current).size() for current in table.current_versions(days).items())
-    arranged = stored.repartitionByRange(max(1, math.ceil(size / file_bytes)), *order)
+    cores = table.spark.sparkContext.defaultParallelism
+    tasks = max(len(days), size / file_bytes, min(cores, size / (file_bytes * SMALLEST_SHARE)))
+    arranged = stored.repartitionByRange(math.ceil(tasks), *order)
     table.publish(arranged, days, table.next_version(days), order, confirm)
     log.info("compacted %d rows of %d day(s) in %s", sum(expected.values()), len(days), table.folder.path)

@@ -4,9 +4,11 @@ Every step can be repeated, after a crash or with files delivered again, without
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwatch.runtime import concurrently
 from tailwatch.warehouse.layers import Warehouse, init_warehouse, seed_if_empty
 from tailwatch.warehouse.loading import import_history, land_payloads, land_staged
 from tailwatch.warehouse.marts import backfill_metrics, refresh_marts
@@ -17,7 +19,7 @@ log = logging.getLogger(__name__)
 def refresh(warehouse: Warehouse, *, payloads: DataFrame | None = None, staged: DataFrame | None = None) -> int:
     """Land feed payloads or typed loads in an existing warehouse, refresh its marts and return the rows offered.
 
-    With nothing to land, the marts are still rebuilt from what is stored.
+    With nothing to land, the marts are still brought in line with what is stored.
     """
     if payloads is not None and staged is not None:
         raise ValueError("payloads and staged rows number their loads separately; refresh with one at a time")
@@ -44,10 +46,9 @@ def adopt(
     airlines: DataFrame | None = None,
 ) -> None:
     """Take over tables kept elsewhere: lookup lists where the seeds are empty, and a history with its metrics."""
+    seeds = (warehouse.airports, airports), (warehouse.airlines, airlines)
+    steps = [partial(seed_if_empty, seed, rows) for seed, rows in seeds if rows is not None]
+    if history is not None:
+        steps += [partial(import_history, warehouse.raw, history), partial(backfill_metrics, warehouse.metrics, history)]
     with warehouse.writing():
-        for seed, rows in ((warehouse.airports, airports), (warehouse.airlines, airlines)):
-            if rows is not None:
-                seed_if_empty(seed, rows)
-        if history is not None:
-            import_history(warehouse.raw, history)
-            backfill_metrics(warehouse.metrics, history)
+        concurrently(warehouse.spark, *steps)

@@ -1,16 +1,19 @@
 """Building the staging table and the marts from the stored raw history. Callers hold the writer lock."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch import schemas
 from tailwatch.operators.enrichment import enrich
 from tailwatch.operators.joins import join_lookup, new_rows
-from tailwatch.operators.loads import first_deliveries
+from tailwatch.operators.loads import first_deliveries, require_keys
 from tailwatch.operators.metrics import activity_metrics
 from tailwatch.operators.staging import stage_flights
-from tailwatch.runtime import materialize
+from tailwatch.runtime import concurrently, materialize
 from tailwatch.warehouse.layers import Warehouse
+from tailwatch.warehouse.locations import Location
 from tailwatch.warehouse.tables import PartitionedTable
 
 
@@ -44,27 +47,42 @@ def append_metrics(warehouse: Warehouse) -> None:
     one gets none. Raw rows remember their load, so the outcome is the same whether this runs after
     every load, after many, or after a crash.
     """
-    raw = warehouse.raw
+    days, is_pending = warehouse.raw.partitions(), F.lit(True)
     if newest := _newest(warehouse.metrics):
         last_day, last_time = newest
-        pending = raw.read(day for day in raw.partitions() if day >= last_day).where(F.col("batch_time") > last_time)
-    else:
-        pending = raw.read()
+        days, is_pending = [day for day in days if day >= last_day], F.col("batch_time") > last_time
+    pending = warehouse.raw.read(days).where(is_pending)
+    if pending.isEmpty():
+        return
     on_time = materialize(first_deliveries(pending).where(~F.col("late")).select("batch_time", "first_load_id"))
-    if days := raw.partitions_of(on_time):
-        first_rows = join_lookup(pending, on_time, ["batch_time"]).where("load_id <=> first_load_id")
-        warehouse.metrics.append(activity_metrics(stage_flights(first_rows)), days)
+    first_rows = join_lookup(pending, on_time, ["batch_time"]).where("load_id <=> first_load_id")
+    warehouse.metrics.append(activity_metrics(stage_flights(first_rows)), days)
 
 
 def backfill_metrics(metrics: PartitionedTable, history: DataFrame) -> None:
     """Give every snapshot of ``history`` that has no metrics row one, from all its rows."""
-    metrics.append(new_rows(activity_metrics(stage_flights(history)), metrics.read(), ["batch_time"]))
+    figures = activity_metrics(stage_flights(require_keys(history, ["batch_time"])))
+    metrics.append(figures if metrics.is_empty() else new_rows(figures, metrics.read(), ["batch_time"]))
+
+
+def refresh_current(warehouse: Warehouse) -> None:
+    """Rebuild staging and current flights, unless they stand as they were built from the same files."""
+
+    def involved_files() -> str:
+        tables = warehouse.airports, warehouse.airlines, warehouse.staging, warehouse.current
+        paths = snapshot.inputFiles() + [name for table in tables for name in table.folder.names()]
+        return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+    snapshot = newest_snapshot(warehouse.raw)
+    last_build = Location(warehouse.spark, f"{warehouse.root}/marts/_last_build")
+    if not last_build.exists() or last_build.read_text() != involved_files():
+        rebuild_current(warehouse, snapshot)
+        last_build.write_text(involved_files())
 
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Bring staging, current flights and metrics in line with the raw history."""
-    rebuild_current(warehouse, newest_snapshot(warehouse.raw))
-    append_metrics(warehouse)
+    concurrently(warehouse.spark, lambda: refresh_current(warehouse), lambda: append_metrics(warehouse))
 
 
 def backfill_enrichment(table: PartitionedTable, history: DataFrame, airports: DataFrame, airlines: DataFrame) -> None:

@@ -1,15 +1,15 @@
 """The three operations reports, each a set of named tables read from stored layers."""
 
-from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.operators import anomalies, metrics, overview, quality
 from tailwatch.operators.loads import first_deliveries
 from tailwatch.operators.staging import newest_time
-from tailwatch.runtime import materialize
+from tailwatch.runtime import concurrently, materialize
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import Table
 
@@ -67,9 +67,8 @@ def snapshot_ledger(warehouse: Warehouse) -> DataFrame:
     return snapshots.join(frozen, "batch_time", "left").withColumn("is_current", is_current)
 
 
-def deliver(report: Mapping[str, DataFrame], folder: str) -> Report:
+def deliver(spark: SparkSession, report: Report, folder: str) -> Report:
     """Store each part of a report as a table under ``folder``, replacing the last edition, and read it back."""
-    tables = {name: Table(part.sparkSession, f"{folder}/{name}") for name, part in report.items()}
-    for name, table in tables.items():
-        table.replace(report[name])
+    tables = {name: Table(spark, f"{folder}/{name}") for name in report}
+    concurrently(spark, *(partial(tables[name].replace, part) for name, part in report.items()))
     return {name: table.read() for name, table in tables.items()}

@@ -148,8 +148,8 @@ class PartitionedTable(Table):
         """Add rows, sorted by ``order`` within each file. Naming their ``partitions`` saves listing the others."""
         name = self.partitioning.name
         rewritten = {part: version for part, version in self.current_versions(partitions).items() if version}
-        lookup = F.from_json(F.lit(json.dumps(rewritten)), "map<string, long>")
-        placed = self._with_partition(rows).withColumn("version", F.coalesce(lookup[F.col(name).cast("string")], F.lit(0)))
+        lookup = F.from_json(F.lit(json.dumps(rewritten)), "map<string, long>")[F.col(name).cast("string")]
+        placed = self._with_partition(rows).withColumn("version", F.coalesce(lookup, F.lit(0)) if rewritten else F.lit(0))
         writer = placed.sortWithinPartitions(name, "version", *order).write.partitionBy(name, "version")
         writer.mode("append").parquet(self.folder.path)
 

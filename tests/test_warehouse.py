@@ -85,11 +85,11 @@ def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, warehouse):
     # The second and third responses are corrupted on purpose.
     waiting = payloads(spark, body(5, "a", "b"), "<p>busy</p>", body(6, "c", " "), body(5, "a", callsign="LATER"))
     assert refresh(warehouse, payloads=waiting) == 3
-    appended = [warehouse.raw, warehouse.metrics, warehouse.quarantine]
-    before = list(map(data_files, appended))
+    tables = warehouse.declared_schemas()
+    before = list(map(data_files, tables))
     assert refresh(warehouse, payloads=waiting) == 3
 
-    assert list(map(data_files, appended)) == before
+    assert list(map(data_files, tables)) == before
     assert tuples(warehouse.current.read(), "icao24", "callsign") == [("a", "ABC1"), ("b", "ABC1")]
     set_aside = [("malformed", "<p>busy</p>"), ("null_key", body(6, "c", " "))]
     assert tuples(warehouse.quarantine.read(), "status", "body") == set_aside
