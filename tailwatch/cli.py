@@ -1,62 +1,66 @@
-"""Command line: ingest into a warehouse, maintain it, and run reports and analyses."""
+"""Command line: ingest into a warehouse, maintain it, and run reports, live tables and analyses."""
 
-import argparse
+import inspect
 import logging
 import os
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tailwatch import schemas
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.operators.quality import MAX_AGE_MIN, MIN_COVERAGE
-from tailwatch.plans.catalog import all_jobs
-from tailwatch.runtime import build_session
+from tailwatch.plans.catalog import all_jobs, purpose
+from tailwatch.plans.live import LIVE_TABLES, open_live_table
+from tailwatch.runtime import build_session, materialize
 from tailwatch.sources.payloads import LAYOUTS, read_payloads, stream_payloads
 from tailwatch.sources.seeds import read_lookup_files
-from tailwatch.streaming.ingest import ingest_loop, keep_running
-from tailwatch.streaming.runner import DEFAULT_INTERVAL_S
+from tailwatch.streaming.ingest import ingest_loop
+from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, keep_running
 from tailwatch.warehouse import reports
 from tailwatch.warehouse.compaction import compact_warehouse
-from tailwatch.warehouse.ingest import ingest_once, refresh
+from tailwatch.warehouse.ingest import adopt, backfill, ingest_once, refresh
+from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 
+SHOWN_ROWS = 30
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
+    if arguments.name == "jobs":
+        _describe_jobs(arguments.job)
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tailwatch").setLevel(logging.INFO)
     return arguments.command(build_session(), arguments) or 0
 
 
-def _lookup_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
-    return read_lookup_files(spark, arguments.seeds) if arguments.seeds else None
-
-
-def _init(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Create or upgrade a warehouse and fill its empty lookup lists."""
-    init_warehouse(spark, arguments.warehouse, _lookup_files(spark, arguments))
+def _init(spark: SparkSession, arguments: Namespace) -> None:
+    """Create or upgrade a warehouse, fill its empty lookup lists and take over an existing history."""
+    warehouse = init_warehouse(spark, arguments.warehouse, _lookup_files(spark, arguments))
+    if arguments.history:
+        adopt(warehouse, spark.read.schema(schemas.HISTORY).parquet(arguments.history))
+        refresh(warehouse)
 
 
-def _once(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _once(spark: SparkSession, arguments: Namespace) -> None:
     """Set the warehouse up and ingest the waiting payloads."""
     payloads = read_payloads(spark, arguments.payloads, arguments.layout)
     print(f"{ingest_once(spark, arguments.warehouse, payloads, _lookup_files(spark, arguments))} rows offered")
 
 
-def _loop(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _loop(spark: SparkSession, arguments: Namespace) -> None:
     """Set the warehouse up and ingest payloads as they arrive."""
-    payloads = stream_payloads(spark, arguments.payloads, arguments.layout)
-    seeds = _lookup_files(spark, arguments)
-    if arguments.until_idle:
-        ingest_loop(spark, arguments.warehouse, payloads, seeds, interval_s=None).awaitTermination()
-    else:
-        keep_running(lambda: ingest_loop(spark, arguments.warehouse, payloads, seeds, arguments.interval), arguments.interval)
+    payloads, seeds = stream_payloads(spark, arguments.payloads, arguments.layout), _lookup_files(spark, arguments)
+    _stream(lambda interval_s: ingest_loop(spark, arguments.warehouse, payloads, seeds, interval_s), arguments)
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, arguments: Namespace) -> None:
     """Land payloads or typed loads in an existing warehouse and rebuild its marts."""
     payloads = read_payloads(spark, arguments.payloads, arguments.layout) if arguments.payloads else None
     staged = spark.read.schema(schemas.STAGED).parquet(arguments.staged) if arguments.staged else None
@@ -65,31 +69,37 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     reports.headline_figures(warehouse).show()
 
 
-def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, arguments: Namespace) -> None:
+    """Store the airline, emergency label and nearest hub of every report, for all days or the given ones."""
+    backfill(Warehouse.open(spark, arguments.warehouse), arguments.days)
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Merge each day's small files and list the folders that can be expired."""
     warehouse = Warehouse.open(spark, arguments.warehouse)
     compact_warehouse(warehouse)
-    print(*warehouse.raw.retired(), *warehouse.metrics.retired(), sep="\n")
+    print(*warehouse.retired(), sep="\n")
 
 
-def _present(spark: SparkSession, report: reports.Report, output: str | None) -> None:
-    for name, part in (reports.deliver(spark, report, output) if output else report).items():
-        print(name)
-        part.show(30, truncate=False)
+def _check(spark: SparkSession, arguments: Namespace) -> int:
+    """Check the keys and the marts against the history; the exit status is 1 if anything is wrong."""
+    findings = materialize(check_warehouse(Warehouse.open(spark, arguments.warehouse)))
+    _present(spark, {"findings": findings}, arguments.output)
+    return int(not findings.where("violations > 0").isEmpty())
 
 
-def _overview(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _overview(spark: SparkSession, arguments: Namespace) -> None:
     """Report headline figures, trend, rankings, alerts and current flights."""
     _present(spark, reports.overview_report(Warehouse.open(spark, arguments.warehouse)), arguments.output)
 
 
-def _anomalies(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _anomalies(spark: SparkSession, arguments: Namespace) -> None:
     """Report the current aircraft that break a threshold."""
     thresholds = Thresholds(**{name: getattr(arguments, name) for name in asdict(DEFAULT_THRESHOLDS)})
     _present(spark, reports.anomaly_report(Warehouse.open(spark, arguments.warehouse), thresholds), arguments.output)
 
 
-def _quality(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def _quality(spark: SparkSession, arguments: Namespace) -> int:
     """Report coverage and freshness; the exit status is 1 unless the newest snapshot is healthy."""
     raw = Warehouse.open(spark, arguments.warehouse).raw.read()
     report = reports.quality_report(raw, arguments.as_of, arguments.min_cov, arguments.max_age_min)
@@ -97,38 +107,106 @@ def _quality(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return int(report["gate"].where("healthy").isEmpty())
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, arguments: Namespace) -> None:
+    """Keep a live table up to date as files are added to the tables, going on where it last stopped."""
+    table, stream = open_live_table(spark, arguments.table, arguments.data, arguments.path)
+    _stream(lambda interval_s: table.start(stream, interval_s), arguments)
+    _present(spark, {arguments.table: table.read()}, arguments.output)
+
+
+def _run(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named job on a folder of tables or on a warehouse."""
     _present(spark, {arguments.job: all_jobs()[arguments.job](spark, arguments.data)}, arguments.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tailwatch", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-    sub = {}
-    for command in (_init, _once, _loop, _refresh, _compact, _overview, _anomalies, _quality, _run):
-        sub[command] = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
-        sub[command].set_defaults(command=command)
-        if command is not _run:
-            sub[command].add_argument("warehouse", help="root folder of the warehouse")
-
-    for command in (_init, _once, _loop):
-        sub[command].add_argument("--seeds", help="folder with airports.csv and airlines.csv")
-    for command in (_once, _loop, _refresh):
-        sub[command].add_argument("--payloads", required=command is not _refresh, help="folder of feed payloads")
-        sub[command].add_argument("--layout", choices=LAYOUTS, default="responses", help="how payloads lie in files")
-    for command in (_overview, _anomalies, _quality, _run):
-        sub[command].add_argument("--output", help="folder in which to store the whole result")
+def _describe_jobs(name: str | None) -> None:
+    """List the jobs, or describe one."""
+    if name:
+        print(inspect.getdoc(all_jobs()[name]))
+    else:
+        print(*(f"{job.__name__}: {purpose(job)}" for job in all_jobs().values()), sep="\n")
+
+
+def _lookup_files(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
+    return read_lookup_files(spark, arguments.seeds) if arguments.seeds else None
+
+
+def _stream(start: Callable[[float | None], StreamingQuery], arguments: Namespace) -> None:
+    if arguments.until_idle:
+        start(None).awaitTermination()
+    else:
+        keep_running(lambda: start(arguments.interval), arguments.interval)
+
+
+def _present(spark: SparkSession, report: reports.Report, output: str | None) -> None:
+    for name, part in (reports.deliver(spark, report, output) if output else report).items():
+        print(name)
+        part.show(SHOWN_ROWS, truncate=False)
+
+
+def _option(name: str, **settings: object) -> ArgumentParser:
+    """One argument, in the form in which several commands can share it."""
+    holder = ArgumentParser(add_help=False)
+    holder.add_argument(name, **settings)
+    return holder
+
 
+def _parser() -> ArgumentParser:
+    warehouse = _option("warehouse", help="root folder of the warehouse")
+    seeds = _option("--seeds", help="folder with airports.csv and airlines.csv")
+    payloads = _option("--payloads", required=True, help="folder of feed payloads")
+    layout = _option("--layout", choices=LAYOUTS, default="responses", help="how payloads lie in files")
+    output = _option("--output", help="folder in which to store the whole result")
     interval = os.environ.get("INGEST_INTERVAL", DEFAULT_INTERVAL_S)
-    sub[_loop].add_argument("--interval", type=int, default=interval, help="seconds between looks for new files")
-    sub[_loop].add_argument("--until-idle", action="store_true", help="take the files not seen yet, then stop")
-    sub[_refresh].add_argument("--staged", help="Parquet folder of typed loads")
-    for name, default in asdict(DEFAULT_THRESHOLDS).items():
-        sub[_anomalies].add_argument(f"--{name}", type=int, default=default, help=f"default {default}")
-    sub[_quality].add_argument("--as-of", type=int, help="epoch seconds to judge the age by; default now")
-    sub[_quality].add_argument("--min-cov", type=float, default=MIN_COVERAGE, help="least altitude coverage in percent")
-    sub[_quality].add_argument("--max-age-min", type=float, default=MAX_AGE_MIN, help="greatest age in minutes")
-    sub[_run].add_argument("job", choices=sorted(all_jobs()), metavar="job", help="one of: %(choices)s")
-    sub[_run].add_argument("data", help="folder of <table>.parquet, or root folder of a warehouse")
+    pace = [
+        _option("--interval", type=int, default=interval, help="seconds between looks for new files"),
+        _option("--until-idle", action="store_true", help="take the files not seen yet, then stop"),
+    ]
+    thresholds = [
+        _option(f"--{name}", type=int, default=default, help="default %(default)s")
+        for name, default in asdict(DEFAULT_THRESHOLDS).items()
+    ]
+    options = {
+        _init: [warehouse, seeds, _option("--history", help="Parquet folder of reports to start from")],
+        _once: [warehouse, seeds, payloads, layout],
+        _loop: [warehouse, seeds, payloads, layout, *pace],
+        _refresh: [
+            warehouse,
+            _option("--payloads", help="folder of feed payloads"),
+            layout,
+            _option("--staged", help="Parquet folder of typed loads"),
+        ],
+        _backfill: [warehouse, _option("--days", nargs="+", metavar="YYYY-MM-DD", help="UTC dates; default all")],
+        _compact: [warehouse],
+        _check: [warehouse, output],
+        _overview: [warehouse, output],
+        _anomalies: [warehouse, output, *thresholds],
+        _quality: [
+            warehouse,
+            output,
+            _option("--as-of", type=int, help="epoch seconds to judge the age by; default now"),
+            _option("--min-cov", type=float, default=MIN_COVERAGE, help="least altitude coverage in percent"),
+            _option("--max-age-min", type=float, default=MAX_AGE_MIN, help="greatest age in minutes"),
+        ],
+        _follow: [
+            _option("table", choices=LIVE_TABLES),
+            _option("data", help="folder of <table>.parquet"),
+            _option("path", help="folder in which the live table and its progress are kept"),
+            output,
+            *pace,
+        ],
+        _run: [
+            _option("job", choices=all_jobs(), metavar="job", help="a name that the jobs command lists"),
+            _option("data", help="folder of <table>.parquet, or root folder of a warehouse"),
+            output,
+        ],
+    }
+
+    parser = ArgumentParser(prog="tailwatch", description=__doc__)
+    commands = parser.add_subparsers(dest="name", required=True)
+    for command, parents in options.items():
+        name, summary = command.__name__.lstrip("_"), command.__doc__
+        commands.add_parser(name, parents=parents, help=summary, description=summary).set_defaults(command=command)
+    jobs = commands.add_parser("jobs", help=_describe_jobs.__doc__)
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     return parser

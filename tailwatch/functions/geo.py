@@ -61,6 +61,16 @@ def is_on_map() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
+def is_at_zero() -> Column:
+    """Whether both of a row's coordinates are zero, which is what a receiver without a fix tends to send."""
+    return (F.col("latitude") == 0) & (F.col("longitude") == 0)
+
+
+def is_usable_position() -> Column:
+    """Whether a row's coordinates can be taken for a real place."""
+    return is_on_map() & ~is_at_zero()
+
+
 def clamp_unit(value: Column) -> Column:
     """A non-null value held within [-1, 1], which floating-point error can push a cosine out of."""
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value))

@@ -1,4 +1,9 @@
-"""Lenient casts of the loosely typed JSON tokens in a feed record, held as VARIANT values."""
+"""Lenient casts of the loosely typed elements of a feed record.
+
+Every element is read as text, a token, because text casts several times faster than a VARIANT does.
+Spark's JSON parser would then give the number 1.9 and the string "1.9" alike, so :func:`mark_strings`
+first makes every string start with a space. A JSON null is a null token.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,51 +15,69 @@ WHITE_SPACE = (
 )
 DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The tokens that read as false; the single space is the empty string.
+FALSY = ("false", "0", "0.0", "-0.0", " ", "[]", "{}")
+
+JSON_TYPES = ("null", "boolean", "number", "string", "array", "object")
+
+# The first character of the tokens of each JSON type; any other starts a number.
+TYPE_BY_LEAD = {" ": "string", "f": "boolean", "t": "boolean", "[": "array", "{": "object"}
+
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+
+
+def mark_strings(json: Column) -> Column:
+    """JSON text with a space put at the start of every string, member names included.
+
+    A space after a closing quote means nothing, so the pattern is needed only for escaped quotes.
+    """
+    after_every_quote = F.replace(json, F.lit('"'), F.lit('" '))
+    return F.when(json.contains('\\"'), F.regexp_replace(json, _JSON_STRING, '" $1')).otherwise(after_every_quote)
+
 
 def field(record: Column, place: int) -> Column:
     """The token at a zero-based place of a record; null past its end."""
     return F.get(record, place)
 
 
-def _is_string(token: Column) -> Column:
-    # Of the JSON types only strings cast to binary, and that is far cheaper than schema_of_variant.
-    return token.try_cast("binary").isNotNull()
-
-
 def clean_text(token: Column) -> Column:
     """A token as text without outer white space; null if nothing is left."""
-    return F.nullif(F.btrim(token.try_cast("string"), F.lit(WHITE_SPACE)), F.lit(""))
+    return F.nullif(F.btrim(token, F.lit(WHITE_SPACE)), F.lit(""))
+
+
+def strict_long(token: Column) -> Column:
+    """A JSON integer as a bigint; anything else, an integer in quotes included, is null."""
+    return F.when(~_is_string(token), token).try_cast("long")
 
 
 def lenient_long(token: Column) -> Column:
     """A number cut toward zero, an integer string or a boolean as a bigint; anything else is null."""
-    number = token.try_cast("long")
-    # The cast lets 2^63 through as the greatest bigint if it is written with an exponent.
-    return F.when((number < 2**63 - 1) | ~token.try_cast("string").contains("E"), number)
+    fraction = F.when(~_is_string(token), token).try_cast("decimal(38, 18)")
+    return F.coalesce(token.try_cast("long"), fraction.try_cast("long"), _zero_or_one(token))
 
 
 def lenient_double(token: Column) -> Column:
     """A finite number, a string holding one or a boolean as a double; anything else is null."""
-    number = token.try_cast("double")
-    well_spelled = ~_is_string(token) | token.try_cast("string").rlike(DECIMAL_NUMBER)
-    return F.when((F.abs(number) < float("inf")) & well_spelled, number)
+    number = F.when(~_is_string(token) | token.rlike(DECIMAL_NUMBER), token).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number).otherwise(_zero_or_one(token))
 
 
 def truthy(token: Column) -> Column:
     """False for ``false``, zero, ``""``, ``[]`` and ``{}``; true for any other token but null."""
-    text = token.try_cast("string")
-    unquoted = F.coalesce(token.try_cast("boolean"), ~text.isin("[]", "{}"))
-    return F.when(_is_string(token), text != "").otherwise(unquoted)
+    return ~token.isin(*FALSY)
 
 
 def token_type(token: Column) -> Column:
-    """The JSON type of a token: null, boolean, number, string, array or object."""
-    lead = F.substring(token.try_cast("string"), 1, 1)
-    return (
-        F.when(lead.isNull(), "null")
-        .when(_is_string(token), "string")
-        .when(lead.isin("t", "f"), "boolean")
-        .when(lead == "[", "array")
-        .when(lead == "{", "object")
-        .otherwise("number")
-    )
+    """The JSON type of a token, as its place in ``JSON_TYPES``."""
+    kind = F.when(token.isNull(), JSON_TYPES.index("null"))
+    for lead, name in TYPE_BY_LEAD.items():
+        kind = kind.when(token.startswith(lead), JSON_TYPES.index(name))
+    return kind.otherwise(JSON_TYPES.index("number"))
+
+
+def _is_string(token: Column) -> Column:
+    return token.startswith(" ")
+
+
+def _zero_or_one(token: Column) -> Column:
+    return F.when(token == "true", 1).when(token == "false", 0)

@@ -10,7 +10,7 @@ from tailwatch.models.trees import BinnedTree, binned, is_held_out
 from tailwatch.operators.enrichment import hub_sites, with_hub
 from tailwatch.operators.joins import compute_once, join_lookup
 from tailwatch.operators.nearest import with_nearest
-from tailwatch.operators.sequences import with_least_later, with_nearby
+from tailwatch.operators.sequences import sum_between, with_least_later, with_nearby
 from tailwatch.operators.staging import newest_time
 from tailwatch.runtime import materialize
 from tailwatch.schemas import STATE_KEY
@@ -26,7 +26,7 @@ def predict_landings(raw: DataFrame, horizon_s: int = 900) -> DataFrame:
     """
 
     def outcome(window: WindowSpec) -> dict[str, Column]:
-        return {"landed": F.count_if("on_ground").over(window.rangeBetween(1, horizon_s)) > 0}
+        return {"landed": sum_between(F.col("on_ground").cast("int"), window, 1, horizon_s) > 0}
 
     airborne = (
         with_nearby(raw, ["icao24"], outcome, after_s=horizon_s)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, is_on_map, position, reach, whole_km
+from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, is_usable_position, position, reach, whole_km
 from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.joins import first_per_key, join_lookup
 from tailwatch.operators.proximity import cube_id, with_cubes_near
@@ -19,7 +19,7 @@ def flight_paths(raw: DataFrame, min_reports: int = 3) -> DataFrame:
 
     The centre tells paths between the same ends apart when one of them bows out or detours.
     """
-    trusted = is_on_map() & ((F.col("latitude") != 0) | (F.col("longitude") != 0)) & F.col("on_ground").isNotNull()
+    trusted = is_usable_position() & F.col("on_ground").isNotNull()
     fix = F.struct("batch_time", *position().aliased())
     measures = {"first": (F.min, fix), "last": (F.max, fix), **{axis: (F.sum, fix[axis]) for axis in AXES}}
     legs = runs(raw.where(trusted), ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S, measures)

@@ -42,11 +42,13 @@ def learn_missing_altitude(raw: DataFrame, memory_s: int = HOUR_S // 2) -> DataF
     elapsed_s = F.col("batch_time") - F.col("known.batch_time")
     rate, earlier_rate = (F.coalesce(name, F.lit(0.0)) for name in ("vertical_rate", "known.vertical_rate"))
     climbed = _held(rate + earlier_rate, -50, 50) / 2 * F.least(elapsed_s, F.lit(MAX_RECKONING_S))
-    reckoned = F.coalesce(_held(F.col("known.baro_altitude") + climbed, 0, 20_000), F.lit(0.0))
+    reckoned = F.col("reckoned")
     airborne = (
         with_nearby(raw, ["icao24"], last_known, before_s=memory_s)
         .where(~F.col("on_ground"))
         .withColumn("known", F.when(elapsed_s <= memory_s, F.col("known")))
+        .withColumn("carried", F.col("known.baro_altitude") + climbed)
+        .withColumn("reckoned", F.coalesce(_held(F.col("carried"), 0, 20_000), F.lit(0.0)))
     )
     features = {
         "elapsed": binned(elapsed_s, 0, 1800, 450),

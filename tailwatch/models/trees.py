@@ -40,9 +40,9 @@ class BinnedTree:
         """
         examples = materialize(
             rows.select(*(value.alias(name) for name, value in features.items()), label.cast("double").alias("label"))
-            .where(F.col("label").isNotNull())
             .groupBy(*features)
-            .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+            .agg(F.avg("label").alias("label"), F.count("label").alias("weight"))
+            .where(F.col("weight") > 0)
         )
         if examples.isEmpty():
             return cls(features, None)

@@ -24,7 +24,7 @@ _MASSES = ["mass_0", "mass_1", "mass_2", "mass_3"]
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each linked ``node`` with a ``component`` label, itself one of the component's nodes.
+    """Each ``node`` of an edge, even of one to itself, with a ``component`` label that is one of the nodes.
 
     Every pass merges each node into the node within two links that a fresh hash ranks first. That folds
     a hub with all its spokes at once and shrinks even a long chain by a constant share, so the passes
@@ -36,24 +36,11 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         F.struct(F.col("origin").alias("node"), F.col("destination").alias("other")),
         F.struct(F.col("destination").alias("node"), F.col("origin").alias("other")),
     )
-    links = edges.select(*scope, F.inline(both_ways))
+    links = store(edges.select(*scope, F.inline(both_ways)).distinct())
     merges = []
-    for seed in itertools.count():
-        links = store(links.where(F.col("node") != F.col("other")).distinct())
-        if merges and links.isEmpty():
-            break
-        own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "other"))
-        one_away = links.groupBy(*scope, "node").agg(F.least(own, F.min(other)).alias("first"))
-        merge = store(
-            links.join(one_away, [*scope, "node"])
-            .groupBy(*scope, F.col("other").alias("node"))
-            .agg(F.min("first")["id"].alias("component"))
-        )
-        merges.append(merge)
-        # Each half-step renames one end and reverses the link, so two of them rename both.
-        for _ in range(2):
-            renamed = links.join(merge, [*scope, "node"])
-            links = renamed.select(*scope, F.col("other").alias("node"), F.col("component").alias("other"))
+    while not merges or not links.isEmpty():
+        merges.append(store(_merge_targets(links, scope, seed=len(merges))))
+        links = store(_contracted(links, merges[-1], scope))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -64,6 +51,25 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return labels
 
 
+def _merge_targets(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
+    """For each ``node``, as its ``component``, the node within two links whose hash is least."""
+    own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "other"))
+    one_away = links.groupBy(*scope, "node").agg(F.least(own, F.min(other)).alias("first"))
+    return (
+        links.join(one_away, [*scope, "node"])
+        .groupBy(*scope, F.col("other").alias("node"))
+        .agg(F.min("first")["id"].alias("component"))
+    )
+
+
+def _contracted(links: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame:
+    """The links between different merged nodes. Renaming one end and reversing the link, twice, renames both."""
+    for _ in range(2):
+        renamed = links.join(merge, [*scope, "node"])
+        links = renamed.select(*scope, F.col("other").alias("node"), F.col("component").alias("other"))
+    return links.where(F.col("node") != F.col("other")).distinct()
+
+
 def least_costs(sources: DataFrame, edges: DataFrame, extend: Column) -> DataFrame:
     """The least ``cost`` of every ``node`` that can be reached from ``sources``, which hold both columns.
 

@@ -6,11 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from tailwatch.runtime import materialize
+
 BROADCAST_BYTES = 128 * 2**20
-SALTS = 16
+KEY_ROWS_PER_TASK = 1_000_000
+
+# Any key beyond this many of the most frequent holds under a 10,000th of the rows and is joined unsplit.
+SPLIT_KEYS = 10_000
+
 _WORD_BYTES = 8
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows`` and tell whether they are small enough to hand to every executor."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         content = F.octet_length(value)
@@ -23,26 +35,41 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and tell whether they are small enough to hand to every executor."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+def salt_hot_keys(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``_salt``, that cuts each hot key of ``rows`` into parts.
+
+    A hot key's rows are dealt out over as many parts as their number calls for, and only that key's
+    ``others`` are copied to each part. ``rows`` is read twice.
+    """
+    key = F.xxhash64(*on).alias("_key")
+    hot = materialize(
+        rows.groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"))
+        .limit(SPLIT_KEYS)
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key).join(F.broadcast(hot), "_key", "left").select(*side.columns, salt.alias("_salt"))
+
+    parts = F.coalesce("_parts", F.lit(1))
+    return salted(rows, F.pmod(F.hash(*rows.columns), parts)), salted(others, F.explode(F.sequence(F.lit(0), parts - 1)))
 
 
 def _balanced(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     if fits_broadcast(lookup):
         return rows, F.broadcast(lookup), list(on)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt, copies, [*on, "_salt"]
+    return *salt_hot_keys(rows, lookup, on, KEY_ROWS_PER_TASK), [*on, "_salt"]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup table without sending all rows of a hot key to one task.
 
-    A lookup that measures small is broadcast. A larger one is copied once per salt, and each key's
-    rows are dealt out over the copies. ``lookup`` is read twice, so materialize a costly one.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that measures small is broadcast; a larger one is shuffled, with hot keys salted. ``lookup``
+    is read twice, so materialize a costly one. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     rows, lookup, keys = _balanced(rows, lookup, on)
     return rows.join(lookup, keys, how).drop("_salt")

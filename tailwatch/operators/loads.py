@@ -101,18 +101,22 @@ def redelivery_conflicts(staged: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(raw: DataFrame) -> DataFrame:
-    """Per stored snapshot: the load that brought it first, its rows, and whether a newer one came before.
-
-    Rows without a ``load_id`` were imported, and count as one load before all others.
-    """
-    load = F.coalesce("load_id", F.lit(-(2**63)))
-    snapshots = materialize(
-        raw.groupBy("batch_time").agg(
-            F.min(load).alias("turn"), F.min_by("load_id", load).alias("first_load_id"), F.count("*").alias("raw_rows")
-        )
-    )
-    late = F.coalesce(F.col("newer_turn") < F.col("turn"), F.lit(False))
-    return with_least_later(snapshots, [], "turn", "newer_turn").select(
-        "batch_time", "first_load_id", "raw_rows", late.alias("late")
+def load_turn() -> Column:
+    """A stored row's place in the order of loads; imported rows have no ``load_id`` and come before all others."""
+    return F.coalesce("load_id", F.lit(-(2**63)))
+
+
+def mark_late(snapshots: DataFrame) -> DataFrame:
+    """Add ``late`` to one row per snapshot and the ``load_id`` that first stored it: whether a newer one came before."""
+    return (
+        materialize(snapshots.withColumn("turn", load_turn()))
+        .transform(with_least_later, [], "turn", "newer_turn")
+        .withColumn("late", F.coalesce(F.col("newer_turn") < F.col("turn"), F.lit(False)))
+        .drop("turn", "newer_turn")
     )
+
+
+def first_deliveries(raw: DataFrame) -> DataFrame:
+    """Per stored snapshot: the load that brought it first, its rows, and whether it was late."""
+    first_load, rows = F.min_by("load_id", load_turn()).alias("load_id"), F.count("*").alias("raw_rows")
+    return mark_late(raw.groupBy("batch_time").agg(first_load, rows)).withColumnRenamed("load_id", "first_load_id")

@@ -1,22 +1,26 @@
 """Activity metrics per snapshot, and the headline figures and trends read from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tailwatch.functions.labels import is_emergency
 from tailwatch.functions.numbers import whole
 from tailwatch.functions.times import HOUR_S, snapshot_ts
-from tailwatch.operators.quantiles import percentile, with_ranks
-from tailwatch.operators.sequences import with_nearby, with_previous
+from tailwatch.operators.quantiles import percentile, percentiles, with_ranks
+from tailwatch.operators.sequences import sum_between, with_nearby, with_previous
 from tailwatch.runtime import materialize
 
 
-def activity_metrics(flights: DataFrame) -> DataFrame:
+def activity_metrics(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per snapshot: status counts, countries, mean altitude and speed, p95 altitude and emergencies.
 
     One scan reduces each snapshot to its histogram of altitudes and its set of countries, so no task
-    sees more of a snapshot than that, however many aircraft it has.
+    sees more of a snapshot than that, however many aircraft it has. Columns named in ``within`` divide
+    a snapshot into parts that get a row each.
     """
+    keys = ["batch_time", *within]
     by_altitude = F.grouping("value") == 0
     tallies = {
         "count": F.count("*"),
@@ -26,55 +30,57 @@ def activity_metrics(flights: DataFrame) -> DataFrame:
         "knots": F.sum(F.col("speed_kts").cast("double")),
         "speeds": F.count("speed_kts"),
     }
-    groups = [["batch_time", "value"], ["batch_time", "origin_country"]]
     reduced = (
         flights.withColumnRenamed("altitude_ft", "value")
-        .groupingSets(groups, "batch_time", "value", "origin_country")
+        .groupingSets([[*keys, "value"], [*keys, "origin_country"]], *keys, "value", "origin_country")
         .agg(*(F.when(by_altitude, tally).alias(name) for name, tally in tallies.items()))
     )
-    figures = {
-        "total_aircraft": F.sum("count"),
-        "airborne": F.sum("airborne"),
-        "on_ground": F.sum("on_ground"),
-        "countries": F.count("origin_country"),
-        "avg_altitude_ft": whole(F.sum(F.col("value").cast("double") * F.col("count")) / F.max("total")),
-        "p95_altitude_ft": F.rint(percentile(95)),
-        "avg_speed_kts": whole(F.try_divide(F.sum("knots"), F.sum("speeds"))),
-        "emergencies": F.sum("emergencies"),
-    }
-    return (
-        with_ranks(reduced, ["batch_time"])
-        .groupBy("batch_time")
-        .agg(
-            snapshot_ts(F.col("batch_time")).alias("snapshot_ts"),
-            *(figure.try_cast("int").alias(name) for name, figure in figures.items()),
-        )
+    figures = _as_ints(
+        total_aircraft=F.sum("count"),
+        airborne=F.sum("airborne"),
+        on_ground=F.sum("on_ground"),
+        countries=F.count("origin_country"),
+        avg_altitude_ft=whole(F.sum(F.col("value").cast("double") * F.col("count")) / F.max("total")),
+        p95_altitude_ft=F.rint(percentile(95)),
+        avg_speed_kts=whole(F.try_divide(F.sum("knots"), F.sum("speeds"))),
+        emergencies=F.sum("emergencies"),
     )
+    return with_ranks(reduced, keys).groupBy(keys).agg(snapshot_ts(F.col("batch_time")).alias("snapshot_ts"), *figures)
+
+
+def _as_ints(**figures: Column) -> list[Column]:
+    return [figure.try_cast("int").alias(name) for name, figure in figures.items()]
+
+
+def _per_snapshot(flights: DataFrame, **figures: Column) -> DataFrame:
+    return flights.groupBy("batch_time").agg(*_as_ints(**figures))
 
 
 def status_counts(flights: DataFrame) -> DataFrame:
     """Aircraft per snapshot: all, airborne and grounded; an unknown state counts only in the first."""
-    return activity_metrics(flights).select("batch_time", "total_aircraft", "airborne", "on_ground")
+    airborne, grounded = F.count_if(~F.col("on_ground")), F.count_if("on_ground")
+    return _per_snapshot(flights, total_aircraft=F.count("*"), airborne=airborne, on_ground=grounded)
 
 
 def country_count(flights: DataFrame) -> DataFrame:
     """Distinct countries of registration per snapshot."""
-    return activity_metrics(flights).select("batch_time", "countries")
+    return _per_snapshot(flights, countries=F.count_distinct("origin_country"))
 
 
 def mean_altitude_speed(flights: DataFrame) -> DataFrame:
     """Mean whole feet and knots per snapshot, grounded aircraft included."""
-    return activity_metrics(flights).select("batch_time", "avg_altitude_ft", "avg_speed_kts")
+    return _per_snapshot(flights, avg_altitude_ft=whole(F.avg("altitude_ft")), avg_speed_kts=whole(F.avg("speed_kts")))
 
 
 def p95_altitude(flights: DataFrame) -> DataFrame:
     """The exact 95th-percentile altitude per snapshot; a half goes to the even foot."""
-    return activity_metrics(flights).select("batch_time", "p95_altitude_ft")
+    exact = percentiles(flights, ["batch_time"], F.col("altitude_ft"), {"p95": 95})
+    return exact.select("batch_time", *_as_ints(p95_altitude_ft=F.rint("p95")))
 
 
 def emergency_count(flights: DataFrame) -> DataFrame:
     """Aircraft squawking an emergency code per snapshot."""
-    return activity_metrics(flights).select("batch_time", "emergencies")
+    return _per_snapshot(flights, emergencies=F.count_if(is_emergency()))
 
 
 def latest_kpis(metrics: DataFrame) -> DataFrame:
@@ -97,10 +103,11 @@ def activity_trend(flights: DataFrame) -> DataFrame:
     )
 
     def hour_mean(window: WindowSpec) -> dict[str, Column]:
-        return {"airborne_hour_mean": F.avg("airborne").over(window.rangeBetween(1 - HOUR_S, 0))}
+        airborne, count = (sum_between(value, window, 1 - HOUR_S, 0) for value in (F.col("airborne"), F.lit(1)))
+        return {"airborne_hour_mean": airborne / count}
 
-    smoothed = with_nearby(materialize(snapshots), [], hour_mean, before_s=HOUR_S)
-    return with_previous(smoothed, [], ["airborne"]).select(
+    stepped = with_previous(materialize(snapshots), [], ["airborne"])
+    return with_nearby(stepped, [], hour_mean, before_s=HOUR_S).select(
         snapshot_ts(F.col("batch_time")).alias("snapshot_ts"),
         "airborne",
         "avg_altitude_ft",

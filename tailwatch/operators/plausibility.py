@@ -1,39 +1,99 @@
 """Checks for stored values that cannot be true or that the lookup lists cannot explain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import is_on_map, km_from, whole_km
+from tailwatch.functions.geo import is_at_zero, is_usable_position, km_from, whole_km
 from tailwatch.functions.labels import airline_prefix
+from tailwatch.functions.numbers import whole
+from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
+from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.enrichment import airline_names
 from tailwatch.operators.joins import compute_once, join_lookup
 from tailwatch.operators.quality import MAX_LAG_S
-from tailwatch.operators.sequences import runs, with_previous
+from tailwatch.operators.sequences import runs, with_nearby, with_previous
 from tailwatch.runtime import materialize
 
+# No aircraft in the feed is faster than this, and a stale fix may lag this far behind.
+MAX_KM_PER_S = 0.5
+STALE_FIX_KM = 100
 
-def implausible_positions(raw: DataFrame, slack_km: int = 100, max_km_per_s: float = 0.5) -> DataFrame:
+# How far a reading must stand out from both its neighbours to be a spike.
+SPIKE_SIZES = {"altitude_ft": 15_000, "speed_kts": 200, "vertical_rate_fpm": 6000}
+
+
+def is_jump(distance_km: Column, elapsed_s: Column) -> Column:
+    """Whether no aircraft could have got that far in that time."""
+    return distance_km > STALE_FIX_KM + elapsed_s * MAX_KM_PER_S
+
+
+def implausible_positions(raw: DataFrame) -> DataFrame:
     """Positions that are out of range, at zero-zero, or too far from the aircraft's last usable one."""
-    at_zero = (F.col("latitude") == 0) & (F.col("longitude") == 0)
-    usable = is_on_map() & ~at_zero
     points = raw.select("batch_time", "icao24", "latitude", "longitude")
-    unusable = points.where(~usable).select(
-        "batch_time", "icao24", F.when(at_zero, "zero_position").otherwise("out_of_range").alias("reason")
+    unusable = points.where(~is_usable_position()).select(
+        "batch_time", "icao24", F.when(is_at_zero(), "zero_position").otherwise("out_of_range").alias("reason")
     )
     jumps = (
-        with_previous(points.where(usable), ["icao24"], ["latitude", "longitude"])
+        with_previous(points.where(is_usable_position()), ["icao24"], ["latitude", "longitude"])
         .transform(compute_once, distance_km=whole_km(km_from(F.col("previous"))))
         .withColumn("elapsed_s", F.col("batch_time") - F.col("previous.batch_time"))
-        .where(F.col("distance_km") > slack_km + F.col("elapsed_s") * max_km_per_s)
+        .where(is_jump(F.col("distance_km"), F.col("elapsed_s")))
         .select("batch_time", "icao24", F.lit("jump").alias("reason"), "distance_km", "elapsed_s")
     )
     return jumps.unionByName(unusable, allowMissingColumns=True)
 
 
+def sensor_spikes(
+    flights: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, max_gap_s: int = CONTACT_GAP_S
+) -> DataFrame:
+    """Readings far above, or far below, those of both the report before and the report after.
+
+    ``expected`` is what the two neighbours suggest, and ``alerted`` whether the reading breaks an anomaly rule.
+    """
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        readings = F.struct("batch_time", *SPIKE_SIZES)
+        return {"before": F.lag(readings).over(window), "after": F.lead(readings).over(window)}
+
+    since_s = F.col("batch_time") - F.col("before.batch_time")
+    until_s = F.col("after.batch_time") - F.col("batch_time")
+
+    def spike(measure: str) -> Column:
+        before, reading, after = (F.col(side + measure).cast("double") for side in ("before.", "", "after."))
+        size, from_before, from_after = SPIKE_SIZES[measure], reading - before, reading - after
+        stands_out = ((from_before > size) & (from_after > size)) | ((from_before < -size) & (from_after < -size))
+        broken = F.array(*(rule.broken for rule in thresholds.rules if rule.measure == measure))
+        finding = F.struct(
+            F.lit(measure).alias("measure"),
+            F.col(measure).alias("reading"),
+            whole((before * until_s + after * since_s) / (since_s + until_s)).alias("expected"),
+            F.array_max(broken).alias("alerted"),
+        )
+        return F.when(stands_out, finding)
+
+    return (
+        with_nearby(flights, ["icao24"], neighbours, max_gap_s, max_gap_s)
+        .where((since_s <= max_gap_s) & (until_s <= max_gap_s))
+        .select("batch_time", "icao24", F.inline(F.array(*map(spike, SPIKE_SIZES))))
+        .where(F.col("measure").isNotNull())
+    )
+
+
 def frozen_positions(raw: DataFrame, max_lag_s: int = MAX_LAG_S) -> DataFrame:
-    """Spells in which an aircraft stayed in the feed but its position fix went stale."""
+    """Spells in which an aircraft stayed in the feed but its position fix went stale.
+
+    Nearly every fix is reported once. Those are given one shared state, so that they make a few long runs
+    instead of one run each.
+    """
+    fix = F.col("time_position")
+
+    def may_repeat(window: WindowSpec) -> dict[str, Column]:
+        repeats = (fix == F.lag(fix).over(window)) | (fix == F.lead(fix).over(window))
+        return {"may_repeat": F.coalesce(repeats, F.lit(True))}
+
+    fixes = with_nearby(raw.where(fix.isNotNull()), ["icao24"], may_repeat)
     return (
-        runs(raw.where(F.col("time_position").isNotNull()), ["icao24"], F.col("time_position"))
+        runs(fixes, ["icao24"], F.when(F.col("may_repeat"), fix))
         .select(
             "icao24",
             "start_time",

@@ -2,17 +2,28 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import AXES, Vector, cosine_to_km, is_positioned, position, reach
-from tailwatch.operators.joins import join_lookup, top_per_key
+from tailwatch.operators.joins import join_lookup, salt_hot_keys, top_per_key
 from tailwatch.runtime import materialize
 
 FIRST_SEARCH_KM = 40
 CELL_ROWS_PER_TASK = 1000
 
+# The side of a grid cell, in search distances. Wide cells copy fewer rows across their edges, and narrow
+# ones compare fewer rows that are too far apart.
+WIDE_CELL = 16
+NARROW_CELL = 5
+
+# The rows in a wide cell that make it crowded, and the share of all rows from which that is estimated.
+CROWDED_ROWS = 400
+CENSUS_SHARE = 1 / 16
+
 
 def _numbered(x: Column, y: Column, z: Column, side: float) -> Column:
     width = 2 * math.ceil(1 / side) + 4
@@ -76,32 +87,50 @@ def nearest_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km:
     return close.unionByName(search(unsettled, km).where(F.col("distance_km") > FIRST_SEARCH_KM))
 
 
-def neighbouring(rows: DataFrame, scope: Sequence[str], distance: float, layer: Column | None = None) -> DataFrame:
-    """Ordered pairs, as structs ``a`` and ``b``, of rows of one scope that may be within ``distance``.
+@dataclass(frozen=True)
+class Neighbourhood:
+    """A search for the rows of one ``scope`` whose points, in ``x``, ``y`` and ``z``, are within ``distance``.
 
-    Rows hold a point in ``x``, ``y`` and ``z``. Every pair that is that close along all three comes
-    exactly once in each order, among some that are not. With ``layer``, a whole number, only pairs
-    whose ``b`` is in the layer of ``a`` or the next one up are kept. Crowded cubes are split over many
-    tasks. ``rows`` is read three times.
+    With ``height``, a pair must also have its second row at most 1 above the first, and not below it.
+    ``rows`` is read up to four times.
     """
-    # With cubes this wide a row is shuffled to under three of them on average, instead of to eight.
-    side, here = 5 * distance, Vector.named()
-    cell = [*scope, "_layer", "_cube"]
-    record = F.struct(*(name for name in rows.columns if name not in scope))
-    layers = F.array(F.lit(0)) if layer is None else F.array(layer, layer + 1)
-    homes = rows.select(*scope, layers[0].alias("_layer"), cube_id(here, side).alias("_cube"), record.alias("b"))
-    probes = (
-        with_cubes_near(rows, "_cube", here, side, distance)
-        .withColumn("_layer", F.explode(layers))
-        .select(*cell, record.alias("a"))
-    )
 
-    parts = F.ceil(F.count("*") / CELL_ROWS_PER_TASK).alias("_parts")
-    crowded = materialize(homes.groupBy(cell).agg(parts).where(F.col("_parts") > 1))
-    if not crowded.isEmpty():
-        parts = F.coalesce("_parts", F.lit(1))
-        homes = join_lookup(homes, crowded, cell, "left").withColumn("_part", F.pmod(F.hash("b"), parts))
-        probes = join_lookup(probes, crowded, cell, "left")
-        probes = probes.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        cell = [*cell, "_part"]
-    return probes.join(homes, cell).select(*scope, "a", "b")
+    rows: DataFrame
+    scope: Sequence[str]
+    distance: float
+    height: Column | None = None
+
+    @cached_property
+    def is_crowded(self) -> bool:
+        """Whether many rows share a wide cell anywhere. This only picks the grid; both give the same neighbours."""
+        census = self._in_home_cell(self.rows.sample(CENSUS_SHARE, seed=1), WIDE_CELL).groupBy("_cell").count()
+        return not census.where(F.col("count") > CROWDED_ROWS * CENSUS_SHARE).isEmpty()
+
+    def candidates(self) -> DataFrame:
+        """The scope and structs ``a`` and ``b`` of every ordered pair of neighbours, once, among some that are not.
+
+        A row is paired with itself too. Cells that are still crowded on the narrow grid are split over many tasks.
+        """
+        size = NARROW_CELL if self.is_crowded else WIDE_CELL
+        # The hash comes first because the sort of a join is fastest when its first key decides.
+        keys = ["_cell", *self.scope, "_cube", "_layer"]
+        record = F.struct(*(name for name in self.rows.columns if name not in self.scope))
+        homes = self._in_home_cell(self.rows, size).select(*keys, record.alias("b"))
+        probes = self._in_cells_within_reach(size).select(*keys, record.alias("a"))
+        if self.is_crowded:
+            homes, probes = salt_hot_keys(homes, probes, ["_cell"], CELL_ROWS_PER_TASK)
+            keys.append("_salt")
+        return probes.join(homes.hint("merge"), keys).select(*self.scope, "a", "b")
+
+    def _in_home_cell(self, rows: DataFrame, size: int) -> DataFrame:
+        return self._with_cell(rows.withColumn("_cube", cube_id(Vector.named(), size * self.distance)), self._layer(size))
+
+    def _in_cells_within_reach(self, size: int) -> DataFrame:
+        spread = with_cubes_near(self.rows, "_cube", Vector.named(), size * self.distance, self.distance)
+        return self._with_cell(spread, F.explode(F.sequence(self._layer(size), self._layer(size, above=1))))
+
+    def _layer(self, size: int, above: int = 0) -> Column:
+        return F.lit(0) if self.height is None else F.floor((self.height + above) / (size / NARROW_CELL))
+
+    def _with_cell(self, rows: DataFrame, layer: Column) -> DataFrame:
+        return rows.withColumn("_layer", layer).withColumn("_cell", F.xxhash64(*self.scope, "_cube", "_layer"))

@@ -9,7 +9,8 @@ from tailwatch.operators.graphs import connected_components, least_costs, page_r
 from tailwatch.operators.joins import join_lookup
 from tailwatch.operators.proximity import sites_within
 from tailwatch.operators.quantiles import percentiles
-from tailwatch.operators.sequences import runs
+from tailwatch.operators.sequences import runs, with_running_total
+from tailwatch.operators.traffic import with_hour
 from tailwatch.runtime import materialize
 from tailwatch.schemas import STATE_KEY
 
@@ -55,6 +56,35 @@ def turnaround_times(visits: DataFrame) -> DataFrame:
     return summary.withColumnRenamed("count", "turnarounds")
 
 
+def airfield_movements(visits: DataFrame) -> DataFrame:
+    """Per airfield and hour in which a stay began or ended: landings, take-offs and the most aircraft on the ground.
+
+    The stays are never expanded in time. Their ends become changes, whose running total is the number present.
+    """
+    start = F.struct(F.col("start_time").alias("batch_time"), F.lit(1).alias("change"), F.col("landed").alias("seen"))
+    end = F.struct(F.col("end_time").alias("batch_time"), F.lit(-1).alias("change"), F.col("took_off").alias("seen"))
+    leaves = F.col("change") < 0
+    moments = materialize(
+        visits.select("ident", F.inline(F.array(start, end)))
+        .groupBy("ident", "batch_time")
+        .agg(
+            F.sum("change").alias("change"),
+            F.count_if(leaves).alias("leaving"),
+            F.count_if(~leaves & F.col("seen")).alias("landings"),
+            F.count_if(leaves & F.col("seen")).alias("takeoffs"),
+        )
+    )
+    return (
+        with_hour(with_running_total(moments, ["ident"], "change", "staying"))
+        .groupBy("ident", "hour_start")
+        .agg(
+            F.sum("landings").alias("landings"),
+            F.sum("takeoffs").alias("takeoffs"),
+            F.max(F.col("staying") + F.col("leaving")).alias("peak_on_ground"),
+        )
+    )
+
+
 def observed_hops(raw: DataFrame, airfields: DataFrame) -> DataFrame:
     """Each aircraft's moves from one airfield to another, with the times it was last and first seen there."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailwatch.functions.geo import AXES, Vector, cosine_to_km, position, reach
 from tailwatch.operators.graphs import connected_components
 from tailwatch.operators.joins import having_match, join_lookup
-from tailwatch.operators.proximity import cube_id, is_within, neighbouring
+from tailwatch.operators.proximity import Neighbourhood, cube_id, is_within
 from tailwatch.runtime import materialize, store
 
 SNAPSHOT = ["batch_time"]
@@ -27,7 +27,8 @@ def close_encounters(flights: DataFrame, km: int = 5, vertical_ft: int = 1000, f
     rise = b["altitude_ft"] - a["altitude_ft"]
     upward = (rise > 0) | ((rise == 0) & (a["icao24"] < b["icao24"]))
     return (
-        neighbouring(en_route, SNAPSHOT, reach(km), layer=F.floor(F.col("altitude_ft") / vertical_ft))
+        Neighbourhood(en_route, SNAPSHOT, reach(km), height=F.col("altitude_ft") / vertical_ft)
+        .candidates()
         .where(upward & (rise < vertical_ft) & is_within(Vector.within(a), Vector.within(b), km))
         .select(
             "batch_time",
@@ -51,13 +52,24 @@ def traffic_clusters(raw: DataFrame, km: int = 5) -> DataFrame:
         .select("batch_time", "icao24", *position().aliased())
         .withColumn("node", cube_id(Vector.named(), side))
     )
-    labels = store(_cube_components(points, store(_close_cubes(points, side, km)), km))
-    members = store(join_lookup(points.select(*NODE, "icao24"), labels, NODE))
+    search = Neighbourhood(points, SNAPSHOT, reach(km))
+    if search.is_crowded:
+        labels = _cube_components(points, store(_close_cubes(points, side, km)), km)
+    else:
+        labels = connected_components(_links_of_neighbours(search, km), SNAPSHOT)
+    members = store(join_lookup(points.select(*NODE, "icao24"), store(labels), NODE))
     cluster = ["batch_time", "component"]
     clusters = members.groupBy(cluster).agg(F.min("icao24").alias("cluster"), F.count("*").alias("aircraft"))
     return join_lookup(members, clusters, cluster).select("batch_time", "icao24", "cluster", "aircraft")
 
 
+def _links_of_neighbours(search: Neighbourhood, km: int) -> DataFrame:
+    """In thin traffic, comparing the aircraft themselves is cheaper than summarising their cubes first."""
+    a, b = F.col("a"), F.col("b")
+    are_neighbours = (a["icao24"] < b["icao24"]) & is_within(Vector.within(a), Vector.within(b), km)
+    return search.candidates().where(are_neighbours).select("batch_time", a["node"], b["node"]).toDF(*LINK)
+
+
 def _box(cube: str) -> tuple[Vector, Vector]:
     return Vector.named(f"{cube}.low_"), Vector.named(f"{cube}.high_")
 
@@ -87,7 +99,8 @@ def _close_cubes(points: DataFrame, side: float, km: int) -> DataFrame:
     proven = is_within(Vector.named("a.sample_"), Vector.named("b.sample_"), km)
     return (
         # Neighbours are at most two cubes apart along each axis.
-        neighbouring(cubes.select("*", *centres.aliased()), SNAPSHOT, 2.1 * side)
+        Neighbourhood(cubes.select("*", *centres.aliased()), SNAPSHOT, 2.1 * side)
+        .candidates()
         .where(ordered & _boxes_within(_box("a"), _box("b"), km))
         .select("*", a["node"].alias("origin"), b["node"].alias("destination"), proven.alias("proven"))
     )
@@ -101,16 +114,15 @@ def _cube_components(points: DataFrame, pairs: DataFrame, km: int) -> DataFrame:
     labels = connected_components(links, SNAPSHOT)
 
     crowds = doubtful.where(~is_cheap)
-    if not crowds.isEmpty():
-        labels = store(labels)
-        for end in ("origin", "destination"):
-            crowds = crowds.join(labels.toDF("batch_time", end, f"{end}_label"), ["batch_time", end], "left")
-        apart = store(crowds.where(F.coalesce(F.col("origin_label") != F.col("destination_label"), F.lit(True))))
-        if not apart.isEmpty():
-            labels = connected_components(labels.toDF(*LINK).unionByName(_confirmed(points, apart, km)), SNAPSHOT)
-
-    shared = pairs.where(F.col("origin") == F.col("destination")).select("batch_time", F.col("origin").alias("node"))
-    return shared.join(labels, NODE, "full").select(*NODE, F.coalesce("component", "node").alias("component"))
+    if crowds.isEmpty():
+        return labels
+    labels = store(labels)
+    for end in ("origin", "destination"):
+        crowds = crowds.join(labels.toDF("batch_time", end, f"{end}_label"), ["batch_time", end], "left")
+    apart = store(crowds.where(F.coalesce(F.col("origin_label") != F.col("destination_label"), F.lit(True))))
+    if apart.isEmpty():
+        return labels
+    return connected_components(labels.toDF(*LINK).unionByName(_confirmed(points, apart, km)), SNAPSHOT)
 
 
 def _confirmed(points: DataFrame, pairs: DataFrame, km: int) -> DataFrame:

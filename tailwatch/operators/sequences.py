@@ -55,38 +55,70 @@ def with_recent(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wi
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """Add ``previous``: a struct of ``batch_time`` and ``columns`` of the key's row before, however old."""
-    before = F.lag(F.struct("batch_time", *columns))
-    within = Window.partitionBy(*keys, "_slice").orderBy("batch_time")
-    marked = _sliced(rows).withColumns(
-        {
-            "previous": before.over(within),
-            "_opens": F.lag("batch_time").over(within).isNull(),
-            "_closes": F.lead("batch_time").over(within).isNull(),
-        }
-    )
-    openers = (
-        marked.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", before.over(Window.partitionBy(*keys).orderBy("batch_time")))
-        .where("_opens")
+    """Add ``previous``: a struct of ``batch_time`` and ``columns`` of the key's row before, however old.
+
+    The last row of each slice is lent to the key's next slice. Reads ``rows`` twice, but shuffles them once.
+    """
+    sliced = _sliced(rows)
+    lent = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.max("batch_time").alias("batch_time"), *(F.max_by(name, "batch_time").alias(name) for name in columns))
+        .withColumn("_slice", F.lead("_slice").over(Window.partitionBy(*keys).orderBy("_slice")))
     )
-    return marked.where(~F.col("_opens")).unionByName(openers).drop("_slice", "_opens", "_closes")
+    within = Window.partitionBy(*keys, "_slice").orderBy("batch_time")
+    return _with_lent_rows(sliced, lent, "previous", F.lag(F.struct("batch_time", *columns)).over(within))
 
 
 def with_least_later(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add column ``name``: the least ``value`` among the key's later rows, or null. Reads ``rows`` twice."""
+    """Add column ``name``: the least ``value`` among the key's later rows, or null.
+
+    Each slice is lent one row that stands for all later slices. Reads ``rows`` twice, but shuffles them once.
+    """
+
+    def least_before(column: str, window: WindowSpec) -> Column:
+        return F.min(column).over(window.orderBy(F.desc("batch_time")).rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced = _sliced(rows)
+    lent = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.min("batch_time").alias("batch_time"), F.min(value).alias(value))
+        .withColumns({column: least_before(column, Window.partitionBy(*keys)) for column in ("batch_time", value)})
+    )
+    return _with_lent_rows(sliced, lent, name, least_before(value, Window.partitionBy(*keys, "_slice")))
+
 
-    def least_before(window: WindowSpec) -> Column:
-        return F.min(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+def with_running_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over the key's rows up to and including this one.
 
+    Each slice is lent one row that stands for all earlier slices. Reads ``rows`` twice, but shuffles them once.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sliced = _sliced(rows)
-    beyond = (
+    lent = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.min(value).alias(value))
-        .select(*keys, "_slice", least_before(Window.partitionBy(*keys).orderBy(F.desc("_slice"))).alias("_beyond"))
+        .agg(F.max("batch_time").alias("batch_time"), F.sum(value).alias(value))
+        .withColumns({"batch_time": F.max("batch_time").over(earlier), value: F.sum(value).over(earlier)})
     )
-    within = least_before(Window.partitionBy(*keys, "_slice").orderBy(F.desc("batch_time")))
-    return sliced.join(beyond, [*keys, "_slice"]).withColumn(name, F.least(within, "_beyond")).drop("_slice", "_beyond")
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    return _with_lent_rows(sliced, lent, name, F.sum(value).over(so_far))
+
+
+def _with_lent_rows(sliced: DataFrame, lent: DataFrame, name: str, windowed: Column) -> DataFrame:
+    """Add a window column that also sees the rows lent to each slice, whose own times lie outside of it."""
+    together = sliced.unionByName(lent.dropna(subset=["_slice", "batch_time"]), allowMissingColumns=True)
+    return together.withColumn(name, windowed).where(F.col("_slice") == _slice()).drop("_slice")
+
+
+def sum_between(value: Column, window: WindowSpec, from_s: int, to_s: int) -> Column:
+    """The sum of a whole number over the rows from ``from_s`` to ``to_s`` seconds after this one; 0 without any.
+
+    Spark adds a sliding frame up afresh for every row. The difference of two running sums takes one pass.
+    """
+
+    def up_to(seconds: int) -> Column:
+        return F.coalesce(F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, seconds)), F.lit(0))
+
+    return up_to(to_s) - up_to(from_s - 1)
 
 
 def runs(

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import is_on_map
 from tailwatch.functions.labels import is_emergency
 from tailwatch.functions.numbers import grid_index, whole
-from tailwatch.functions.times import HOUR_S, floor_to
-from tailwatch.operators.enrichment import with_airline_or_other, with_hub
+from tailwatch.functions.times import HOUR_S, floor_to, utc_date
+from tailwatch.operators.enrichment import with_airline, with_airline_or_other, with_hub
 from tailwatch.operators.quantiles import percentiles
 from tailwatch.operators.sequences import with_previous
 from tailwatch.runtime import materialize
@@ -154,3 +154,40 @@ def snapshot_turnover(raw: DataFrame) -> DataFrame:
         (F.col("aircraft") - continued - F.col("first_seen")).alias("returned"),
         (F.coalesce("previous.aircraft", F.lit(0)) - continued).alias("vanished"),
     )
+
+
+def aircraft_profiles(raw: DataFrame, airlines: DataFrame) -> DataFrame:
+    """One row per aircraft: when and how much it was seen, and its most frequent airline and country.
+
+    Reports are first reduced to one row per aircraft, day, airline and country; only those are regrouped.
+    """
+    facets = ["day", "airline", "origin_country"]
+    combined = {"first_time": F.min, "last_time": F.max, "reports": F.sum, "emergency_reports": F.sum}
+
+    def over_days(name: str) -> Column:
+        return combined[name](F.when(F.col("day").isNotNull(), F.col(name))).alias(name)
+
+    def most_frequent(facet: str) -> Column:
+        return F.min(F.when(F.col(facet).isNotNull(), F.struct(-F.col("reports"), facet)))[facet].alias(facet)
+
+    return (
+        with_airline(raw, airlines)
+        .withColumn("day", utc_date(F.col("batch_time")))
+        .groupBy("icao24", *facets)
+        .agg(
+            F.min("batch_time").alias("first_time"),
+            F.max("batch_time").alias("last_time"),
+            F.count("*").alias("reports"),
+            F.count_if(is_emergency()).alias("emergency_reports"),
+        )
+        .groupingSets([["icao24", facet] for facet in facets], "icao24", *facets)
+        .agg(*(combine(name).alias(name) for name, combine in combined.items()))
+        .groupBy("icao24")
+        .agg(
+            *map(over_days, combined),
+            F.count("day").alias("days"),
+            most_frequent("airline"),
+            most_frequent("origin_country"),
+            F.count("origin_country").alias("countries"),
+        )
+    )

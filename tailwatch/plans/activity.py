@@ -4,14 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.operators import metrics, staging, traffic
 from tailwatch.plans import definitions
-from tailwatch.plans.definitions import BY_AIRCRAFT, EMERGENCY, ON_MAP, flights, floor_to, with_airline, with_hub
+from tailwatch.plans.definitions import (
+    BY_AIRCRAFT,
+    EMERGENCY,
+    ON_MAP,
+    UTC_DATE,
+    flights,
+    floor_to,
+    with_airline,
+    with_hub,
+)
 from tailwatch.sources.datasets import read_history, read_table, read_tables
 
 _METRICS = definitions.metrics()
 
 
 def stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history with feet, knots and feet per minute beside the metric values."""
+    """Bring the whole history into the staging form that the marts and the anomaly rules work on.
+
+    One row per report, with whole feet, knots and feet per minute beside the metric values, halves going away
+    from zero. Empty callsigns and squawks become null.
+    """
     return staging.stage_flights(read_history(spark, data_dir))
 
 
@@ -19,7 +32,11 @@ STAGE_FLIGHTS_SQL = f"SELECT * FROM {flights()}"
 
 
 def activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity metrics of every snapshot."""
+    """Compute the metrics row of every snapshot, to backfill the trends or to check the mart.
+
+    It holds all, airborne and grounded aircraft, distinct countries, mean altitude and speed, the exact
+    95th-percentile altitude and the emergencies. Means include grounded aircraft and skip nulls.
+    """
     return metrics.activity_metrics(stage_flights(spark, data_dir))
 
 
@@ -27,7 +44,10 @@ ACTIVITY_METRICS_SQL = f"SELECT * FROM {_METRICS}"
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All, airborne and grounded aircraft of every snapshot."""
+    """Count each snapshot's aircraft: all, airborne and grounded.
+
+    An aircraft whose state is unknown counts only in the total.
+    """
     return metrics.status_counts(stage_flights(spark, data_dir))
 
 
@@ -35,7 +55,7 @@ STATUS_COUNTS_SQL = f"SELECT batch_time, total_aircraft, airborne, on_ground FRO
 
 
 def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct countries of every snapshot."""
+    """Count the distinct countries of registration in each snapshot."""
     return metrics.country_count(stage_flights(spark, data_dir))
 
 
@@ -43,7 +63,7 @@ COUNTRY_COUNT_SQL = f"SELECT batch_time, countries FROM {_METRICS}"
 
 
 def mean_altitude_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean altitude and speed of every snapshot."""
+    """Give each snapshot's mean altitude and speed, in whole feet and knots."""
     return metrics.mean_altitude_speed(stage_flights(spark, data_dir))
 
 
@@ -51,7 +71,7 @@ MEAN_ALTITUDE_SPEED_SQL = f"SELECT batch_time, avg_altitude_ft, avg_speed_kts FR
 
 
 def p95_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact 95th-percentile altitude of every snapshot."""
+    """Give each snapshot's exact 95th-percentile altitude, which a few spikes cannot move."""
     return metrics.p95_altitude(stage_flights(spark, data_dir))
 
 
@@ -59,7 +79,7 @@ P95_ALTITUDE_SQL = f"SELECT batch_time, p95_altitude_ft FROM {_METRICS}"
 
 
 def emergency_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emergencies of every snapshot."""
+    """Count each snapshot's aircraft that squawk 7500, 7600 or 7700."""
     return metrics.emergency_count(stage_flights(spark, data_dir))
 
 
@@ -67,7 +87,10 @@ EMERGENCY_COUNT_SQL = f"SELECT batch_time, emergencies FROM {_METRICS}"
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six headline figures of the newest snapshot."""
+    """Give the six headline figures of the newest snapshot, straight from the history.
+
+    An unknown mean altitude reads as 0.
+    """
     return metrics.latest_kpis(metrics.activity_metrics(staging.latest_snapshot(stage_flights(spark, data_dir))))
 
 
@@ -78,7 +101,11 @@ FROM {_METRICS} ORDER BY batch_time DESC LIMIT 1"""
 
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airborne count and mean altitude over time, with the change and a one-hour moving mean."""
+    """Supply the activity charts, with a smoothed line that the uneven polling does not disturb.
+
+    One row per snapshot: airborne aircraft, mean altitude, the change in the count since the snapshot before,
+    and its mean over the past hour. Gaps are not filled.
+    """
     return metrics.activity_trend(stage_flights(spark, data_dir))
 
 
@@ -89,7 +116,11 @@ FROM {_METRICS}"""
 
 
 def airline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten airlines of every snapshot, each with its place in the snapshot before."""
+    """Follow the top-ten airline ranking through time, to see who climbs and who falls.
+
+    Up to ten rows per snapshot. ``previous_place`` is the airline's place in the snapshot before, however low,
+    and null if it had no aircraft there.
+    """
     return traffic.airline_leaderboard(*read_tables(spark, data_dir, "state_vectors", "airlines"))
 
 
@@ -103,7 +134,11 @@ FROM places p LEFT JOIN places q ON q.airline = p.airline AND q.snapshot = p.sna
 
 
 def hub_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hub's reports, aircraft, peak load and emergencies hour by hour."""
+    """Show when each hub is busy, taking every report as traffic of its nearest hub.
+
+    One row per hub and hour: reports, distinct aircraft, the most aircraft in one snapshot and when that first
+    occurred, and the aircraft that squawked an emergency.
+    """
     return traffic.hub_traffic_hourly(*read_tables(spark, data_dir, "state_vectors", "airports"))
 
 
@@ -116,7 +151,11 @@ WHERE nearest_airport IS NOT NULL GROUP BY ALL"""
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history by airline, country and hour, with every subtotal."""
+    """Precompute traffic by airline, country and hour with all subtotals, so that any slice is a lookup.
+
+    ``level`` tells the subtotals apart: it adds 4 for all airlines, 2 for all countries and 1 for all hours.
+    Distinct aircraft are exact at every level.
+    """
     return traffic.traffic_cube(*read_tables(spark, data_dir, "state_vectors", "airlines"))
 
 
@@ -129,7 +168,11 @@ GROUP BY CUBE (airline, origin_country, hour_start) HAVING count(*) > 0"""
 
 
 def airline_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's exact median and 95th-percentile altitude and speed in flight."""
+    """Characterise how each airline flies, with figures that sensor spikes cannot skew.
+
+    One row per airline: the exact, interpolated median and 95th percentile of altitude and speed over its
+    airborne reports.
+    """
     return traffic.airline_percentiles(stage_flights(spark, data_dir), read_table(spark, data_dir, "airlines"))
 
 
@@ -141,7 +184,11 @@ FROM {with_airline(flights())} WHERE NOT on_ground GROUP BY airline"""
 
 
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All positions as map cells at three zoom levels."""
+    """Reduce all positions to heat-map cells, as the history is far too large to draw point by point.
+
+    One row per zoom level and cell, which is 4, 1 or 0.25 degrees wide: its reports, distinct aircraft and mean
+    altitude. Positions off the map are left out.
+    """
     return traffic.density_grid(stage_flights(spark, data_dir))
 
 
@@ -153,7 +200,11 @@ GROUP BY ALL"""
 
 
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many aircraft of each snapshot are new, back again or gone."""
+    """Measure the churn between snapshots, which a steady aircraft count hides.
+
+    One row per snapshot. Its aircraft have ``continued`` from the one before, are ``first_seen`` or have
+    ``returned``; ``vanished`` counts those of the one before that are missing.
+    """
     return traffic.snapshot_turnover(read_history(spark, data_dir))
 
 
@@ -166,3 +217,25 @@ FROM (
         SELECT batch_time, snapshot - lag(snapshot) OVER ({BY_AIRCRAFT}) AS since
         FROM (SELECT *, dense_rank() OVER (ORDER BY batch_time) AS snapshot FROM state_vectors))
     GROUP BY batch_time)"""
+
+
+def aircraft_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the aircraft dimension that the feed lacks, for looking up what an address usually is.
+
+    One row per ``icao24``: first and last sighting, reports, days seen, and the most frequent airline and
+    country, ties going to the least name. Several ``countries`` betray an address that is shared.
+    """
+    return traffic.aircraft_profiles(*read_tables(spark, data_dir, "state_vectors", "airlines"))
+
+
+AIRCRAFT_PROFILES_SQL = f"""
+SELECT icao24, min(batch_time) AS first_time, max(batch_time) AS last_time, count(*) AS reports,
+    count(*) FILTER ({EMERGENCY}) AS emergency_reports, count(DISTINCT {UTC_DATE}) AS days,
+    first(airline ORDER BY for_airline DESC, airline) AS airline,
+    first(origin_country ORDER BY from_country DESC, origin_country) AS origin_country,
+    count(DISTINCT origin_country) AS countries
+FROM (
+    SELECT *, count(airline) OVER (PARTITION BY icao24, airline) AS for_airline,
+        count(origin_country) OVER (PARTITION BY icao24, origin_country) AS from_country
+    FROM {with_airline("state_vectors", "NULL")})
+GROUP BY icao24"""

@@ -2,11 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwatch.operators import enrichment, routes
+from tailwatch.operators import enrichment, outcomes, routes
 from tailwatch.operators.nearest import Slack
-from tailwatch.plans.definitions import AIRFIELDS, BY_AIRCRAFT, EMERGENCY, km_between, numbered_runs, within_km
+from tailwatch.plans.definitions import (
+    AIRFIELDS,
+    BY_AIRCRAFT,
+    EMERGENCY,
+    floor_to,
+    km_between,
+    numbered_runs,
+    within_km,
+)
+from tailwatch.plans.inputs import all_flights
+from tailwatch.plans.tracks import EMERGENCY_EPISODES_SQL
 from tailwatch.runtime import use_all_cores
-from tailwatch.sources.datasets import read_tables
+from tailwatch.sources.datasets import read_table, read_tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -30,19 +40,30 @@ busiest AS (SELECT origin AS ident FROM hops GROUP BY origin ORDER BY count(*) D
 
 
 def nearest_airfield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The truly nearest airfield of every report."""
+    """Place every report by the nearest of all airfields, which says far more than the nearest hub.
+
+    One row per report, with the distance in whole kilometres and ties going to the least ident. The answer is
+    exact at any distance, at the poles and across the 180th meridian.
+    """
     raw, airfields = _inputs(spark, data_dir)
     return enrichment.nearest_airfield(use_all_cores(raw), airfields)
 
 
 def approx_nearest_airfield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every report, an airfield at most 10% plus 5 km farther than the nearest, from a smaller index."""
+    """Place every report by an airfield that is near enough, from a smaller index than the exact search needs.
+
+    One row per report. The distance is the true one to the airfield named, and at most 10% plus 5 km more than
+    to the nearest.
+    """
     raw, airfields = _inputs(spark, data_dir)
     return enrichment.nearest_airfield(use_all_cores(raw), airfields, Slack(share=0.1, km=5))
 
 
 def diversion_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three nearest airfields within 200 km of every emergency report."""
+    """Show where an aircraft in emergency could have landed.
+
+    Up to three rows per emergency report: the nearest different airfields within 200 km, numbered in ``place``.
+    """
     return enrichment.diversion_airfields(*_inputs(spark, data_dir))
 
 
@@ -56,7 +77,11 @@ QUALIFY place <= 3"""
 
 
 def airfield_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's stays on the ground at an airfield, and whether landing and take-off were seen."""
+    """Detect stays at airfields, from which turnarounds and movements follow.
+
+    One row per run of an aircraft's grounded reports within 5 km of one airfield. It ``landed`` or ``took_off``
+    if an airborne report lies within 15 minutes before or after.
+    """
     return routes.airfield_visits(*_inputs(spark, data_dir))
 
 
@@ -73,7 +98,11 @@ FROM {numbered_runs("known", "ident")} WHERE ident IS NOT NULL GROUP BY icao24,
 
 
 def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airfield's typical and long times on the ground between a landing and the next take-off."""
+    """Compare airfields by how long aircraft stand there between flights.
+
+    One row per airfield: the exact median and 95th percentile, in seconds, of the stays whose landing and
+    take-off were both seen.
+    """
     return routes.turnaround_times(airfield_visits(spark, data_dir))
 
 
@@ -83,8 +112,55 @@ SELECT ident, count(*) AS turnarounds, quantile_cont(end_time - start_time, 0.5)
 FROM ({AIRFIELD_VISITS_SQL}) WHERE landed AND took_off GROUP BY ident"""
 
 
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the load on each airfield's runways and stands hour by hour.
+
+    One row per airfield and hour in which a stay began or ended: the landings and take-offs that were
+    seen, and the most aircraft that stood there at once.
+    """
+    return routes.airfield_movements(airfield_visits(spark, data_dir))
+
+
+AIRFIELD_MOVEMENTS_SQL = f"""
+WITH visits AS MATERIALIZED ({AIRFIELD_VISITS_SQL}),
+moments AS (
+    SELECT ident, batch_time, count(*) AS present, count(*) FILTER (landed AND batch_time = start_time) AS landings,
+        count(*) FILTER (took_off AND batch_time = end_time) AS takeoffs
+    FROM (SELECT DISTINCT ident, unnest([start_time, end_time]) AS batch_time FROM visits) JOIN visits USING (ident)
+    WHERE batch_time BETWEEN start_time AND end_time GROUP BY ALL)
+SELECT ident, {floor_to(3600)} AS hour_start, sum(landings)::BIGINT AS landings, sum(takeoffs)::BIGINT AS takeoffs,
+    max(present) AS peak_on_ground
+FROM moments GROUP BY ALL"""
+
+
+def emergency_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up every emergency, so that aircraft that were never heard of again stand out.
+
+    One row per emergency episode: whether it began on the ground, the aircraft landed within an hour
+    of its end (and at which airfield), it still goes on, the aircraft flew on, or contact was lost.
+    """
+    return outcomes.emergency_outcomes(all_flights(spark, data_dir), read_table(spark, data_dir, "airfields"))
+
+
+EMERGENCY_OUTCOMES_SQL = f"""
+WITH followed AS (
+    SELECT icao24, start_time, end_time, alert, ongoing, min(batch_time) FILTER (on_ground) AS ground_time,
+        max(batch_time) AS last_heard
+    FROM ({EMERGENCY_EPISODES_SQL}) JOIN state_vectors USING (icao24)
+    WHERE batch_time BETWEEN start_time AND end_time + 3600 GROUP BY ALL)
+SELECT f.icao24, start_time, end_time, alert,
+    CASE WHEN ground_time = start_time THEN 'on_ground' WHEN ground_time IS NOT NULL THEN 'landed'
+        WHEN ongoing THEN 'ongoing' WHEN last_heard > end_time THEN 'flew_on' ELSE 'lost' END AS outcome,
+    ground_time, ident
+FROM followed f LEFT JOIN {_PLACED} p ON p.icao24 = f.icao24 AND p.batch_time = ground_time"""
+
+
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The origin-destination matrix, with traffic and typical duration per route."""
+    """Infer the origin-destination matrix, which the feed does not report.
+
+    A hop is an aircraft standing at one airfield and next at another. One row per direction of each route: its
+    hops, distinct aircraft and median duration.
+    """
     return routes.route_traffic(_hops(spark, data_dir))
 
 
@@ -96,7 +172,11 @@ FROM hops GROUP BY ALL"""
 
 
 def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of airfields that are linked by any chain of flights."""
+    """Find the parts of the route network that no flight connects with each other.
+
+    One row per airfield with a hop. ``component`` is the least ident that any chain of hops links it to, in
+    either direction, and ``airfields`` the size of that part.
+    """
     return routes.route_components(_hops(spark, data_dir))
 
 
@@ -111,12 +191,20 @@ FROM reached GROUP BY ident"""
 
 
 def airfield_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airfields ranked by their importance in the route network."""
+    """Rank airfields by their weight in the route network, to review which deserve to be hubs.
+
+    One row per airfield with a hop: its departures, its arrivals and its PageRank score with damping 0.85.
+    Scores sum to 1 and are each right to within 0.1%.
+    """
     return routes.airfield_rank(_hops(spark, data_dir))
 
 
 def fewest_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many flights it takes to reach every airfield from the busiest one."""
+    """Measure how well the network is connected: the flights needed from the busiest airfield to each other.
+
+    One row per reachable airfield, with the least airfield ``via`` which a shortest chain arrives. Times are
+    ignored.
+    """
     return routes.fewest_hops(_hops(spark, data_dir))
 
 
@@ -131,7 +219,11 @@ SELECT * FROM reached"""
 
 
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon each airfield could be reached from the busiest one by connecting flights."""
+    """Tell how early a traveller from the busiest airfield could have reached each other one.
+
+    One row per airfield that a chain of observed hops reaches, each hop leaving no earlier than the one before
+    arrived.
+    """
     return routes.earliest_arrival(_hops(spark, data_dir))
 
 

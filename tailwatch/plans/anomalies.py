@@ -11,7 +11,7 @@ from tailwatch.warehouse import reports
 
 
 def steep_descent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights in a steep descent."""
+    """List the current flights that sink at 2,500 ft/min or faster."""
     return anomalies.steep_descent(newest_flights(spark, data_dir))
 
 
@@ -19,7 +19,7 @@ STEEP_DESCENT_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE vertical_rate_fpm <=
 
 
 def steep_climb(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights in a steep climb."""
+    """List the current flights that climb at 3,000 ft/min or faster."""
     return anomalies.steep_climb(newest_flights(spark, data_dir))
 
 
@@ -27,7 +27,7 @@ STEEP_CLIMB_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE vertical_rate_fpm >= 30
 
 
 def overspeeding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights that are too fast."""
+    """List the current flights that make 650 knots or more over the ground."""
     return anomalies.overspeeding(newest_flights(spark, data_dir))
 
 
@@ -35,7 +35,7 @@ OVERSPEEDING_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE speed_kts >= 650"
 
 
 def extreme_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights that are too high."""
+    """List the current flights at 50,000 ft or above."""
     return anomalies.extreme_altitude(newest_flights(spark, data_dir))
 
 
@@ -43,7 +43,10 @@ EXTREME_ALTITUDE_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE altitude_ft >= 500
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every report of the history once per rule that it breaks."""
+    """Apply the anomaly rules to the whole history, to review past alerts.
+
+    One row per report and rule that it breaks, with the rule's label in ``anomaly``.
+    """
     return anomalies.flag_anomalies(all_flights(spark, data_dir), thresholds)
 
 
@@ -51,7 +54,11 @@ FLAG_ANOMALIES_SQL = f"SELECT anomaly, * EXCLUDE (anomaly, rule, reading, hit) F
 
 
 def anomaly_report(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The aircraft of the current-flights mart once per rule that they break."""
+    """List the aircraft of the current-flights mart that descend, climb, speed or fly beyond a threshold.
+
+    One row per aircraft and broken rule, whose label shows the threshold in force. A value right at the
+    threshold counts, an unknown one does not, and grounded aircraft are not exempt.
+    """
     return reports.anomaly_report(warehouse_with_current(spark, data_dir), thresholds)["flagged"]
 
 
@@ -62,7 +69,10 @@ FROM {with_rules(CURRENT)} WHERE hit"""
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """How many current aircraft break each rule."""
+    """Give the four counters above the anomaly listing: the current aircraft that break each rule.
+
+    Always one row per rule, even if its count is zero.
+    """
     return anomalies.anomaly_counts(newest_flights(spark, data_dir), thresholds)
 
 
@@ -73,7 +83,11 @@ LEFT JOIN {with_rules(NEWEST_FLIGHTS)} USING (rule) GROUP BY rule"""
 
 
 def anomaly_rates(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """How often each airline's reports break each rule."""
+    """Show whether some airlines trip the anomaly rules more often than their traffic explains.
+
+    One row per airline and rule: the reports in which the rule's value was measured, those flagged, the
+    distinct aircraft among them, and the flagged percentage.
+    """
     return anomalies.anomaly_rates(all_flights(spark, data_dir), read_table(spark, data_dir, "airlines"), thresholds)
 
 
@@ -84,7 +98,11 @@ FROM {with_rules(with_airline(flights()))} GROUP BY airline, rule"""
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each selectable threshold would have flagged, to tune the alerts."""
+    """Replay every selectable threshold over the history, to choose ones that do not flood the operators.
+
+    One row per rule and threshold, zeros included, with the reports, distinct aircraft and distinct snapshots
+    that it would have flagged.
+    """
     return anomalies.threshold_sweep(all_flights(spark, data_dir))
 
 
@@ -101,7 +119,11 @@ GROUP BY ALL"""
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The anomalies that last over several snapshots, as opposed to one-off spikes."""
+    """Separate sustained anomalies from one-off sensor spikes.
+
+    One row per run of two or more consecutive reports of an aircraft that break the same rule and are at most
+    15 minutes apart, with the run's most extreme value as ``peak``.
+    """
     return anomalies.anomaly_episodes(all_flights(spark, data_dir), thresholds)
 
 

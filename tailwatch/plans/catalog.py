@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwatch.plans import (
     activity,
     airfields,
+    airspace,
     anomalies,
     current,
     estimates,
@@ -22,7 +23,21 @@ from tailwatch.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (feed, loads, warehouse, current, anomalies, quality, activity, tracks, airfields, streams, estimates, models)
+MODULES = (
+    feed,
+    loads,
+    warehouse,
+    current,
+    anomalies,
+    quality,
+    activity,
+    tracks,
+    airfields,
+    airspace,
+    streams,
+    estimates,
+    models,
+)
 
 
 def all_jobs() -> dict[str, Job]:
@@ -35,6 +50,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def purpose(job: Job) -> str:
+    """The first line of a job's description."""
+    return inspect.getdoc(job).partition("\n")[0]
+
+
 def defining_sql(job: Job) -> str | None:
     """The DuckDB statement that stands beside a job, if its result can be stated in one."""
     return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)

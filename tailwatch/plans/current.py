@@ -12,7 +12,10 @@ from tailwatch.warehouse import marts, reports
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of the newest snapshot."""
+    """Select the raw rows of the newest snapshot, which is what counts as now.
+
+    An aircraft that was last seen in an earlier snapshot is not among them.
+    """
     return staging.latest_snapshot(read_history(spark, data_dir)).select(STATE.names)
 
 
@@ -20,7 +23,12 @@ LATEST_SNAPSHOT_SQL = f"SELECT {STATE_COLUMNS} FROM {newest()}"
 
 
 def flights_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the current-flights mart and return it as stored."""
+    """Rebuild the mart behind the live views: which aircraft are up now, whose they are and where.
+
+    One row per aircraft of the newest snapshot, with feet, knots and feet per minute, the airline of its
+    callsign prefix, the label of an emergency squawk, and the nearest hub in whole kilometres. Equally near
+    hubs yield the least code. The staging table and the mart are replaced, and the mart is read back.
+    """
     return warehouse_with_current(spark, data_dir).current.read()
 
 
@@ -28,7 +36,10 @@ FLIGHTS_CURRENT_SQL = f"SELECT * FROM {CURRENT}"
 
 
 def with_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights, each with its airline."""
+    """Name the airline of each current flight from the first three characters of its callsign.
+
+    It is null for a prefix that is not listed, and the least name for one that is listed twice.
+    """
     return enrichment.with_airline(newest_flights(spark, data_dir), read_table(spark, data_dir, "airlines"))
 
 
@@ -36,7 +47,10 @@ WITH_AIRLINE_SQL = f"SELECT * FROM {definitions.with_airline(NEWEST_FLIGHTS, 'NU
 
 
 def label_emergencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights, each with the label of its emergency, if any."""
+    """Put the emergency squawks of the current flights into words.
+
+    ``alert`` names 7500, 7600 and 7700, and is null for every other code.
+    """
     return enrichment.label_emergencies(newest_flights(spark, data_dir))
 
 
@@ -44,7 +58,10 @@ LABEL_EMERGENCIES_SQL = f"SELECT *, {ALERT} AS alert FROM {NEWEST_FLIGHTS}"
 
 
 def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current flights, each with its nearest hub."""
+    """Place each current flight by its nearest hub, however far that is.
+
+    Distances are whole great-circle kilometres, and ties go to the least code.
+    """
     return enrichment.nearest_airport(newest_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
@@ -52,7 +69,11 @@ NEAREST_AIRPORT_SQL = f"SELECT * FROM {definitions.with_hub(NEWEST_FLIGHTS)}"
 
 
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the operations overview from the marts and return its three top-ten rankings."""
+    """Deliver the operations overview from the marts: headline figures, trend, rankings, alerts and listing.
+
+    Every part is stored as a table. Returns the rankings: for each of the panels ``airline``, ``hub`` and
+    ``country``, the ten labels with the most current aircraft.
+    """
     warehouse = warehouse_with_current(spark, data_dir)
     with warehouse.writing():
         marts.backfill_metrics(warehouse.metrics, read_history(spark, data_dir))
@@ -70,7 +91,10 @@ WHERE label IS NOT NULL GROUP BY panel, label QUALIFY place <= 10"""
 
 
 def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten airlines with the most current aircraft."""
+    """Rank the ten airlines with the most current aircraft.
+
+    Aircraft of no listed airline compete together as ``Other / GA``.
+    """
     return overview.top_airlines(enriched_flights(spark, data_dir))
 
 
@@ -78,7 +102,10 @@ TOP_AIRLINES_SQL = f"SELECT place, label AS airline, aircraft FROM ({OVERVIEW_RE
 
 
 def top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten hubs that are nearest to the most current aircraft."""
+    """Rank the ten hubs that are nearest to the most current aircraft.
+
+    Aircraft count at any distance, and ties go to the least code.
+    """
     return overview.top_hubs(enriched_flights(spark, data_dir))
 
 
@@ -86,7 +113,10 @@ TOP_HUBS_SQL = f"SELECT place, label AS hub, aircraft FROM ({OVERVIEW_REPORT_SQL
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten countries with the most current aircraft."""
+    """Rank the ten countries of registration with the most current aircraft.
+
+    Aircraft without a country are left out.
+    """
     return overview.top_countries(enriched_flights(spark, data_dir))
 
 
@@ -94,7 +124,11 @@ TOP_COUNTRIES_SQL = f"SELECT place, label AS country, aircraft FROM ({OVERVIEW_R
 
 
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The aircraft squawking an emergency code now, each with its alert message."""
+    """List the emergencies of the newest snapshot for the operator on duty.
+
+    One row per aircraft squawking 7500, 7600 or 7700, with its position and a one-line message that says who it
+    is, who operates it and how far the nearest hub is.
+    """
     return overview.active_alerts(enriched_flights(spark, data_dir))
 
 
@@ -108,7 +142,10 @@ FROM {CURRENT} WHERE alert IS NOT NULL"""
 
 
 def flight_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing of current flights."""
+    """List the current flights in the columns that operators read.
+
+    One row per aircraft, in aviation units only.
+    """
     return overview.flight_listing(enriched_flights(spark, data_dir))
 
 
@@ -119,7 +156,11 @@ FROM {CURRENT}"""
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coordinates of all, alerted and flagged current aircraft."""
+    """Supply the points of the three live maps.
+
+    Layer ``all`` has every current aircraft, ``alerted`` those in emergency, and ``flagged`` each aircraft once
+    per anomaly rule that it breaks. Equal points are not merged.
+    """
     return overview.map_points(newest_flights(spark, data_dir))
 
 

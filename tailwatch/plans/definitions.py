@@ -10,6 +10,7 @@ ALERT = (
     "WHEN '7700' THEN 'General emergency (7700)' END"
 )
 ON_MAP = "abs(latitude) <= 90 AND abs(longitude) <= 180"
+USABLE = f"{ON_MAP} AND (latitude <> 0 OR longitude <> 0)"
 BY_AIRCRAFT = "PARTITION BY icao24 ORDER BY batch_time"
 SNAPSHOT_TS = "make_timestamp(batch_time * 1000000) AS snapshot_ts"
 UTC_DATE = "make_timestamp(batch_time * 1000000)::DATE"
@@ -111,8 +112,13 @@ def metrics(raw: str = "state_vectors") -> str:
     FROM {flights(raw)} f GROUP BY batch_time)"""
 
 
+def percent(part: str, total: str) -> str:
+    """A percentage with one decimal."""
+    return f"round(1000 * ({part}) / {total}) / 10"
+
+
 def _share(condition: str) -> str:
-    return f"round(1000 * count(*) FILTER ({condition}) / count(*)) / 10"
+    return percent(f"count(*) FILTER ({condition})", "count(*)")
 
 
 SHARES = f"""count(*) AS "rows", {_share("baro_altitude IS NOT NULL")} AS altitude_cov,

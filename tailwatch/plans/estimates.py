@@ -10,22 +10,37 @@ from tailwatch.warehouse.tables import Table
 
 
 def approx_aircraft_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct aircraft per country for each hour and the trailing six, from stored hourly sketches."""
+    """Estimate distinct aircraft over several hours from stored hourly sketches, without rereading the history.
+
+    One row per country and hour: exact reports, and the estimated aircraft of that hour and of the six hours
+    that end with it.
+    """
     summaries = Table(spark, scratch_path(spark, "aircraft-summaries"))
     summaries.replace(sketches.aircraft_summaries(read_history(spark, data_dir)))
     return sketches.aircraft_counts(summaries.read())
 
 
 def approx_activity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of altitude, speed and vertical rate."""
+    """Estimate the hourly spread of altitude, speed and vertical rate without sorting the history.
+
+    One row per hour and measure: its exact count, and its median, p95 and p99 to within 0.05% in rank.
+    """
     return sketches.activity_percentiles(all_flights(spark, data_dir))
 
 
 def approx_busy_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few small map cells that hold a large share of all reports."""
+    """Discover where traffic concentrates from the positions alone, in one scan with bounded memory.
+
+    Returns every cell of a sixteenth of a degree that holds 0.1% of all reports, and none under half of that,
+    each with an estimate of its reports.
+    """
     return sketches.busy_cells(read_history(spark, data_dir))
 
 
 def map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of positions per hour and region that keeps every emergency."""
+    """Draw a sample that is small enough for a replay map and still adds up to the whole traffic.
+
+    Every emergency is kept. Of the other reports, twenty are drawn per hour and ten-degree cell, and ``weight``
+    tells how many reports each stands for.
+    """
     return sketches.map_sample(read_history(spark, data_dir))

@@ -71,7 +71,10 @@ PAYLOAD_OFFERS = f"""(
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the readable payload files, with its place and its number of tokens."""
+    """Unnest the payload files into untyped records, to see what the feed sent before any cast.
+
+    One row per record of each readable payload, with its zero-based place ``ord`` and its number of tokens.
+    """
     records = payloads.read_snapshots(spark, table_path(data_dir, "feed_payloads"), "parquet", strict=False)
     return records.select("payload_id", "batch_time", "ord", F.array_size("state").alias("tokens"))
 
@@ -80,7 +83,12 @@ READ_SNAPSHOTS_SQL = f"SELECT payload_id, batch_time, ord, json_array_length(sta
 
 
 def parse_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every positioned record of the payloads as a typed row."""
+    """Turn the feed's positional JSON records into typed rows, the first step of every ingest.
+
+    One row per record that has both coordinates, keyed by ``payload_id`` and ``ord``. A value that cannot be
+    cast becomes null instead of failing the job, and an unreadable payload gives no rows. Repeats and null
+    addresses are left for the loader to judge.
+    """
     return payloads.parse_states(_waiting(spark, data_dir))
 
 
@@ -88,7 +96,11 @@ PARSE_STATES_SQL = f"SELECT * EXCLUDE (run_id) FROM {_PARSED}"
 
 
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payload can be loaded; those that cannot are set aside in a quarantine table."""
+    """Judge every payload before it is loaded, and keep the refused ones in a quarantine table for inspection.
+
+    One row per payload. ``status`` is ``malformed``, ``no_time``, ``empty``, ``null_key`` (a positioned record
+    has no address) or ``ok``; the record counts are null for the first two.
+    """
     judged = payloads.with_record_counts(payloads.judge_payloads(_waiting(spark, data_dir)))
     verdicts = materialize(judged.withColumn("body", F.when(F.col("status").isin(*payloads.UNLOADABLE), F.col("body"))))
     set_aside = Table(spark, scratch_path(spark, "quarantine"))
@@ -108,7 +120,11 @@ LEFT JOIN (SELECT payload_id, count(*) AS kept, bool_or(icao24 IS NULL) AS keyle
 
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON types seen at each place of a record, to spot feed changes that lenient parsing hides."""
+    """Watch the feed's format, because lenient casts would turn a changed field into silent nulls.
+
+    One row per record position and JSON type seen there, ``absent`` standing for a record that ends early: its
+    tokens and payloads, and the first and last snapshot in which it occurred.
+    """
     return payloads.payload_drift(_waiting(spark, data_dir))
 
 
@@ -121,3 +137,23 @@ SELECT place::INT AS "position",
     min(batch_time) AS first_time, max(batch_time) AS last_time
 FROM (SELECT *, unnest(range(greatest(17, json_array_length(state)::INT))) AS place FROM {_RECORDS})
 GROUP BY ALL"""
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every ingest run, so that a failing or lagging fetcher shows up before the marts go stale.
+
+    One row per ``run_id``: its payloads, the empty and the quarantined ones, the snapshots and rows offered
+    by the sound ones, the rows ``withheld`` because their payload had a null key, and the longest time from
+    a snapshot to its fetch.
+    """
+    return payloads.run_summary(_waiting(spark, data_dir))
+
+
+RUN_SUMMARY_SQL = f"""
+SELECT run_id, count(*) AS payloads, count(*) FILTER (status = 'empty') AS "empty",
+    count(*) FILTER (status NOT IN ('ok', 'empty')) AS quarantined,
+    count(DISTINCT batch_time) FILTER (status = 'ok') AS snapshots,
+    coalesce(sum(positioned) FILTER (status = 'ok'), 0)::BIGINT AS offered,
+    coalesce(sum(positioned) FILTER (status = 'null_key'), 0)::BIGINT AS withheld,
+    max(floor(epoch_us(fetched_at) / 1e6)::BIGINT - batch_time) FILTER (status = 'ok') AS max_lag_s
+FROM ({VALIDATE_PAYLOADS_SQL}) JOIN feed_payloads USING (payload_id) GROUP BY run_id"""

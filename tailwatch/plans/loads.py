@@ -12,7 +12,10 @@ _KEYED = f"(SELECT * FROM {POSITIONED} WHERE icao24 IS NOT NULL AND batch_time I
 
 
 def drop_unpositioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows that have both coordinates."""
+    """Apply the first loading rule: a row without both coordinates is of no use to any mart.
+
+    Zero and out-of-range coordinates stay.
+    """
     return loads.drop_unpositioned(read_table(spark, data_dir, "staged_states"))
 
 
@@ -20,7 +23,10 @@ DROP_UNPOSITIONED_SQL = f"SELECT * FROM {POSITIONED}"
 
 
 def require_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positioned rows of the loads in which every such row has its key."""
+    """Apply the second loading rule: one positioned row without address or time rejects its whole load.
+
+    Returns the positioned rows of the other loads.
+    """
     staged = read_table(spark, data_dir, "staged_states")
     return loads.require_keys(loads.accepted_rows(staged, loads.rejected_loads(loads.load_tallies(staged))))
 
@@ -29,7 +35,10 @@ REQUIRE_KEYS_SQL = f"SELECT turn AS stage_id, load_id, {STATE_COLUMNS} FROM {STA
 
 
 def dedupe_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivered row of each key among the positioned staged rows."""
+    """Apply the third loading rule: of the staged rows with one key, the first delivered is kept whole.
+
+    Delivery order is ``load_id``, then ``stage_id``.
+    """
     return loads.dedupe_states(drop_unpositioned(spark, data_dir).where(~loads.lacks_key()))
 
 
@@ -37,7 +46,10 @@ DEDUPE_STATES_SQL = f"SELECT DISTINCT ON (batch_time, icao24) * FROM {_KEYED} OR
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivered row of each staged key that the history does not have yet."""
+    """Apply the last loading rule: only keys that the history does not have yet are added to it.
+
+    One row per such staged key.
+    """
     return joins.new_rows(dedupe_states(spark, data_dir), read_history(spark, data_dir), STATE_KEY).select(STATE.names)
 
 
@@ -45,7 +57,10 @@ NEW_ROWS_SQL = f"SELECT {STATE_COLUMNS} FROM ({DEDUPE_STATES_SQL}) ANTI JOIN sta
 
 
 def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole first report of every aircraft."""
+    """Show how each aircraft first appeared in the feed.
+
+    One row per ``icao24``: the whole of its earliest report.
+    """
     return joins.first_per_key(read_history(spark, data_dir).select(STATE.names), ["icao24"], [F.asc("batch_time")])
 
 
@@ -53,7 +68,11 @@ FIRST_PER_KEY_SQL = f"SELECT DISTINCT ON (icao24) {STATE_COLUMNS} FROM state_vec
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load: rows staged, dropped, offered, inserted and skipped, and whether it is rejected."""
+    """Explain the difference between the rows staged and the growth of the history, load by load.
+
+    One row per ``load_id``. Staged rows are ``unpositioned`` or ``offered``; offered ones are ``inserted``, or
+    ``skipped`` as repeats, unless a null key has the load ``rejected``. Nothing is written.
+    """
     return loads.load_audit(*read_tables(spark, data_dir, "staged_states", "state_vectors"))
 
 
@@ -68,7 +87,11 @@ FROM (
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys delivered more than once with different values, and the fields that differ."""
+    """Expose revisions that the history drops, since it keeps only the first delivery of a key.
+
+    One row per key that came with different values, counting stored and staged rows alike: its deliveries, its
+    versions, whether it is stored, and the names of the fields that differ.
+    """
     return loads.redelivery_conflicts(*read_tables(spark, data_dir, "staged_states", "state_vectors"))
 
 

@@ -7,40 +7,72 @@ from tailwatch.sources.datasets import read_history, read_tables
 
 
 def learn_ground_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether aircraft are on the ground, learned so that reports without the flag can be counted."""
+    """Learn the ground flag from altitude, speed and vertical rate, so that reports without it can be counted.
+
+    One row per report that lacks the flag or whose aircraft is ``held_out`` of training to test the model, with
+    the ``probability`` of being on the ground.
+    """
     return imputation.learn_ground_state(read_history(spark, data_dir))
 
 
 def learn_missing_altitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated altitudes for the airborne reports that lack one."""
+    """Estimate missing altitudes, the gap that most often fails the quality gate.
+
+    One row per airborne report that lacks one or whose aircraft is ``held_out`` of training. The estimate, in
+    metres, uses only the report's other fields and earlier reports.
+    """
     return imputation.learn_missing_altitude(read_history(spark, data_dir))
 
 
 def learn_flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One of five learned phases of flight for every fully measured report."""
+    """Label reports with phases of flight that are found in the data instead of set by fixed limits.
+
+    One row per report with altitude, speed and vertical rate. ``phase`` runs from 0 to 4 by rising mean
+    altitude.
+    """
     return phases.learn_flight_phases(read_history(spark, data_dir))
 
 
 def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each airborne report's speed and vertical rate are at its altitude."""
+    """Score each airborne report against what is usual at its altitude, which a fixed threshold cannot know.
+
+    ``score`` is the squared Mahalanobis distance of speed and vertical rate within a ``band`` of 1,500 m, and
+    an ``outlier`` exceeds 13.8.
+    """
     return scores.learn_anomaly_scores(read_history(spark, data_dir))
 
 
 def forecast_hub_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hub's forecast and actual load over the twelve newest snapshots."""
+    """Forecast each hub's load for about an hour ahead, and show how well that works.
+
+    One row per hub and each of the twelve newest snapshots, with the ``actual`` load beside a ``forecast`` that
+    was learned from the older snapshots only.
+    """
     return forecast.forecast_hub_traffic(*read_tables(spark, data_dir, "state_vectors", "airports"))
 
 
 def predict_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which airborne aircraft will be seen on the ground within fifteen minutes."""
+    """Predict which airborne aircraft will be on the ground within fifteen minutes, as a warning of arrivals.
+
+    One row per airborne report of a held-out aircraft, and per report too recent for ``landed`` to be known
+    yet.
+    """
     return arrivals.predict_landings(read_history(spark, data_dir))
 
 
 def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near which hub airborne aircraft will next be on the ground."""
+    """Predict which hub an airborne aircraft is bound for, which the feed does not say.
+
+    One row per airborne report of a held-out aircraft, with the ``predicted`` hub beside the ``destination``
+    near which it next stood.
+    """
     return arrivals.predict_destination(*read_tables(spark, data_dir, "state_vectors", "airports"))
 
 
 def cluster_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight paths grouped into corridors, and the flights that follow none."""
+    """Find the corridors that flights have in common, and the flights that keep to none.
+
+    One row per airborne leg of three or more reports: its ``corridor``, that corridor's flights and the leg's
+    deviation from its axis, or ``outlier`` if it follows none.
+    """
     return corridors.cluster_flight_paths(read_history(spark, data_dir))

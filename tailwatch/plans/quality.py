@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwatch.operators import plausibility, quality
+from tailwatch.operators import plausibility, quality, reception
 from tailwatch.operators.staging import latest_snapshot
-from tailwatch.plans.definitions import BY_AIRCRAFT, ON_MAP, QUALITY, SHARES, km_between, numbered_runs, with_airline
+from tailwatch.plans.definitions import (
+    BY_AIRCRAFT,
+    ON_MAP,
+    QUALITY,
+    SHARES,
+    flights,
+    km_between,
+    numbered_runs,
+    percent,
+    with_airline,
+)
+from tailwatch.plans.inputs import all_flights
 from tailwatch.runtime import scratch_path
 from tailwatch.sources.datasets import read_history, read_tables
 from tailwatch.warehouse import reports
@@ -20,7 +31,11 @@ _AGE_S = "(SELECT floor(epoch_us(max(ingested_at)) / 1e6)::BIGINT FROM state_vec
 
 
 def batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field coverage and position freshness of every snapshot."""
+    """Profile every snapshot for missing fields and stale positions, the basis of all quality views.
+
+    One row per snapshot: its rows, the percentages that have an altitude, a callsign and a squawk, and the
+    percentage whose position is at most 30 seconds old. Percentages have one decimal.
+    """
     return quality.batch_quality(read_history(spark, data_dir))
 
 
@@ -28,7 +43,10 @@ BATCH_QUALITY_SQL = f"SELECT * FROM {QUALITY}"
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Altitude, callsign and squawk coverage of every snapshot."""
+    """Measure how complete each snapshot's altitudes, callsigns and squawks are.
+
+    An empty callsign counts as missing, but an empty squawk as present.
+    """
     return quality.field_coverage(read_history(spark, data_dir))
 
 
@@ -36,7 +54,10 @@ FIELD_COVERAGE_SQL = f"SELECT * EXCLUDE (snapshot_ts, fresh_pos_pct) FROM {QUALI
 
 
 def position_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of fresh positions in every snapshot."""
+    """Measure the share of each snapshot's positions that are at most 30 seconds old.
+
+    A position without a time is not fresh.
+    """
     return quality.position_freshness(read_history(spark, data_dir))
 
 
@@ -44,7 +65,7 @@ POSITION_FRESHNESS_SQL = f"SELECT batch_time, fresh_pos_pct FROM {QUALITY}"
 
 
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Altitude coverage, freshness and rows in time order."""
+    """Supply the quality charts: altitude coverage, freshness and rows per snapshot, in time order."""
     return quality.quality_trend(batch_quality(spark, data_dir))
 
 
@@ -52,7 +73,10 @@ QUALITY_TREND_SQL = f'SELECT snapshot_ts, altitude_cov, fresh_pos_pct, "rows" FR
 
 
 def recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of the twenty newest snapshots, marking those short of altitude coverage."""
+    """Show the quality of the last twenty snapshots, to tell a passing dip from a lasting one.
+
+    Newest first; ``below_threshold`` marks an altitude coverage under 90%.
+    """
     return quality.recent_batches(batch_quality(spark, data_dir))
 
 
@@ -61,7 +85,7 @@ SELECT * EXCLUDE (batch_time), altitude_cov < 90 AS below_threshold FROM {QUALIT
 
 
 def batch_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the newest snapshot was at the history's last write."""
+    """Tell how old the newest snapshot was when the history was last written."""
     raw = read_history(spark, data_dir)
     return quality.batch_age(raw, _last_write(raw))
 
@@ -70,7 +94,7 @@ BATCH_AGE_SQL = f"SELECT batch_time, {_AGE_S} FROM (SELECT max(batch_time) AS ba
 
 
 def latest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age, rows, altitude coverage and freshness of the newest snapshot."""
+    """Give the four quality figures of the newest snapshot: age, rows, altitude coverage and freshness."""
     raw = read_history(spark, data_dir)
     return quality.latest_quality(quality.batch_quality(latest_snapshot(raw)), _last_write(raw))
 
@@ -82,7 +106,10 @@ FROM (SELECT *, {_AGE_S} FROM {QUALITY}) ORDER BY batch_time DESC LIMIT 1"""
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on the newest snapshot, without profiling the older ones."""
+    """Judge the newest snapshot alone, which is all that a health probe needs.
+
+    The verdict is that of ``quality_report``, but older snapshots are not profiled.
+    """
     raw = read_history(spark, data_dir)
     return quality.quality_gate(quality.batch_quality(latest_snapshot(raw)), _last_write(raw))
 
@@ -95,10 +122,21 @@ SELECT *, age_s > 900 AS stale, altitude_cov < 90 AS low_coverage, NOT (stale OR
 FROM ({LATEST_QUALITY_SQL})"""
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the data-quality report and return its verdict on the newest snapshot."""
+def quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: int | None = None,
+    min_cov: float = quality.MIN_COVERAGE,
+    max_age_min: float = quality.MAX_AGE_MIN,
+) -> DataFrame:
+    """Deliver the data-quality report, and say whether the newest snapshot can be trusted.
+
+    The trend, the recent snapshots and the verdict are stored as tables, and the verdict is returned. It is
+    ``stale`` above ``max_age_min``, has ``low_coverage`` under ``min_cov``, and words both in ``message``. As a
+    folder of tables is an archive, age is measured at its last write unless ``as_of`` gives a time.
+    """
     raw = read_history(spark, data_dir)
-    report = reports.quality_report(raw, _last_write(raw))
+    report = reports.quality_report(raw, _last_write(raw) if as_of is None else as_of, min_cov, max_age_min)
     return reports.deliver(spark, report, scratch_path(spark, "quality-report"))["gate"]
 
 
@@ -106,7 +144,11 @@ QUALITY_REPORT_SQL = QUALITY_GATE_SQL
 
 
 def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed outages and spells of low altitude coverage in the whole history."""
+    """Reconstruct when the quality gate would have been red, as a record of the feed's reliability.
+
+    One row per incident. A ``stale`` one lasts from 15 minutes after a snapshot until the next. A
+    ``low_coverage`` one is a run of snapshots under 90% altitude coverage and ends with the first good one.
+    """
     return quality.quality_incidents(batch_quality(spark, data_dir))
 
 
@@ -122,7 +164,11 @@ WHERE altitude_cov < 90 GROUP BY run"""
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each snapshot took to land, and how many of its rows came after a newer one."""
+    """Measure how late data lands, which decides how long consumers must wait for a snapshot to be whole.
+
+    One row per snapshot: its deliveries, their least and greatest delay, and the rows that were stored only
+    after a row of a newer snapshot.
+    """
     return quality.late_arrivals(read_history(spark, data_dir))
 
 
@@ -137,7 +183,10 @@ GROUP BY batch_time"""
 
 
 def coverage_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field coverage and position freshness per ten-degree map cell."""
+    """Map the quality figures, to tell poor reception in one region from a fault of the whole feed.
+
+    One row per ten-degree cell that has reports, with the percentages of ``batch_quality``.
+    """
     return quality.coverage_by_region(read_history(spark, data_dir))
 
 
@@ -147,7 +196,11 @@ FROM state_vectors GROUP BY ALL"""
 
 
 def implausible_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored positions that cannot be true."""
+    """List the stored positions that would distort tracks and distances.
+
+    ``reason`` is ``out_of_range``, ``zero_position`` or ``jump``. A jump lies farther from the aircraft's last
+    usable position than 100 km plus half a kilometre for each second in between.
+    """
     return plausibility.implausible_positions(read_history(spark, data_dir))
 
 
@@ -164,7 +217,10 @@ UNION ALL SELECT batch_time, icao24, reason, NULL, NULL FROM judged WHERE reason
 
 
 def frozen_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which an aircraft's position stopped updating."""
+    """Find aircraft that the feed went on repeating after their position had stopped updating.
+
+    One row per run of two or more reports that share a ``time_position`` which became over 30 seconds old.
+    """
     return plausibility.frozen_positions(read_history(spark, data_dir))
 
 
@@ -176,7 +232,11 @@ GROUP BY icao24, run, time_position HAVING reports > 1 AND max_lag_s > 30"""
 
 
 def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The callsigns used by several aircraft at the same moment."""
+    """Find callsigns that cannot identify a flight because several aircraft used them at once.
+
+    One row per callsign, ignoring case and padding: the snapshots with a conflict, the first and last of them,
+    the most aircraft in one, and all aircraft that took part.
+    """
     return plausibility.callsign_conflicts(read_history(spark, data_dir))
 
 
@@ -190,7 +250,11 @@ WHERE plain <> '' AND users > 1 GROUP BY plain"""
 
 
 def unmatched_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airline-like callsign prefixes that the airline list lacks, with their traffic."""
+    """Show which entries the airline list lacks, and how much traffic each would name.
+
+    One row per three-letter callsign prefix that has no listed name, with its reports, its aircraft and, as a
+    hint to whose it is, their most frequent country.
+    """
     return plausibility.unmatched_prefixes(*read_tables(spark, data_dir, "state_vectors", "airlines"))
 
 
@@ -202,3 +266,64 @@ FROM (
         count(origin_country) OVER (PARTITION BY prefix, origin_country) AS from_country
     FROM {with_airline("state_vectors", "NULL")} WHERE airline IS NULL)
 WHERE regexp_full_match(prefix, '[A-Z]{{3}}') GROUP BY prefix"""
+
+
+def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find single readings that the reports on both sides contradict, to tell false alerts from real ones.
+
+    One row per report and measure that stands out from both neighbours by over 15,000 ft, 200 kts or
+    6,000 ft/min, with the value to expect instead and whether the reading breaks an anomaly rule.
+    """
+    return plausibility.sensor_spikes(all_flights(spark, data_dir))
+
+
+SENSOR_SPIKES_SQL = f"""
+WITH readings AS (
+    SELECT batch_time, icao24, unnest(['altitude_ft', 'speed_kts', 'vertical_rate_fpm']) AS measure,
+        unnest([altitude_ft, speed_kts, vertical_rate_fpm]) AS reading, unnest([15000, 200, 6000]) AS size,
+        unnest([altitude_ft >= 50000, speed_kts >= 650, vertical_rate_fpm NOT BETWEEN -2499 AND 2999]) AS alerted
+    FROM {flights()})
+SELECT batch_time, icao24, measure, reading,
+    round((a.reading * (b.batch_time - batch_time) + b.reading * (batch_time - a.batch_time))
+        / (b.batch_time - a.batch_time))::BIGINT AS expected, alerted
+FROM (
+    SELECT *, lag(readings) OVER w AS a, lead(readings) OVER w AS b
+    FROM readings WINDOW w AS (PARTITION BY icao24, measure ORDER BY batch_time))
+WHERE batch_time - a.batch_time <= 900 AND b.batch_time - batch_time <= 900
+    AND abs(reading - a.reading) > size AND abs(reading - b.reading) > size
+    AND (reading > a.reading) = (reading > b.reading)"""
+
+
+def reception_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate where aircraft in flight drop out of the feed, to decide where another receiver would help.
+
+    One row per ten-degree cell. ``steps`` counts its airborne reports that were followed by another
+    within an hour, and ``gaps`` those after which the aircraft missed at least one snapshot.
+    """
+    return reception.reception_gaps(read_history(spark, data_dir))
+
+
+RECEPTION_GAPS_SQL = f"""
+WITH numbered AS (SELECT *, dense_rank() OVER (ORDER BY batch_time) AS poll FROM state_vectors)
+SELECT floor(earlier.latitude / 10)::INT AS cell_y, floor(earlier.longitude / 10)::INT AS cell_x, count(*) AS steps,
+    count(*) FILTER (poll - earlier.poll > 1) AS gaps,
+    coalesce(sum(batch_time - earlier.batch_time) FILTER (poll - earlier.poll > 1), 0)::BIGINT AS silent_s,
+    {percent("gaps", "steps")} AS gap_pct
+FROM (SELECT *, lag(numbered) OVER ({BY_AIRCRAFT}) AS earlier FROM numbered)
+WHERE NOT on_ground AND NOT earlier.on_ground AND batch_time - earlier.batch_time <= 3600 GROUP BY cell_y, cell_x"""
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag snapshots with far fewer or more rows than usual; a partial delivery passes every coverage check.
+
+    One row per snapshot that is over 15% off the mean of the hour before it, if that hour has three or more.
+    """
+    return reception.volume_anomalies(read_history(spark, data_dir))
+
+
+VOLUME_ANOMALIES_SQL = f"""
+SELECT a.batch_time, CASE WHEN a."rows" < avg(b."rows") THEN 'drop' ELSE 'surge' END AS kind, a."rows",
+    avg(b."rows") AS expected_rows, {percent('a."rows" * count(*)', 'sum(b."rows")')} AS pct_of_expected
+FROM {QUALITY} a JOIN {QUALITY} b ON a.batch_time - b.batch_time BETWEEN 1 AND 3600
+GROUP BY a.batch_time, a."rows"
+HAVING abs(a."rows" * count(*) - sum(b."rows")) > 0.15 * sum(b."rows") AND count(*) >= 3"""

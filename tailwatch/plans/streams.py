@@ -1,4 +1,8 @@
-"""Jobs that read a table's files as a stream until none is left, and return the table they maintained."""
+"""Jobs that read a table's files as a stream until none is left, and return the table they maintained.
+
+In the live tables, late rows count and the order of arrival does not matter. A job that is given the
+``path`` of an earlier run goes on where that one stopped; without one it starts in the shared folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,8 +11,10 @@ from tailwatch.plans.definitions import (
     ALERT,
     EMERGENCY,
     HISTORY_OFFERS,
+    ON_MAP,
     POSITIONED,
     QUALITY,
+    SHARES,
     STAGED_OFFERS,
     STATE_COLUMNS,
     flights,
@@ -23,26 +29,27 @@ from tailwatch.plans.definitions import (
 )
 from tailwatch.plans.feed import PAYLOAD_OFFERS
 from tailwatch.plans.inputs import new_warehouse
+from tailwatch.plans.live import open_live_table
 from tailwatch.runtime import scratch_path
-from tailwatch.sources.datasets import read_history, read_table, stream_table
+from tailwatch.sources.datasets import read_table, stream_table
 from tailwatch.streaming import ingest
-from tailwatch.streaming.aircraft import ContactSessions, LastKnown
-from tailwatch.streaming.emergencies import EmergencyDescents, EmergencyLog
-from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality
 from tailwatch.warehouse.ingest import refresh
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.reports import snapshot_ledger
 
-# A long backlog of reports is taken in micro-batches of this size, each of which is progress kept.
-BYTES_PER_MICRO_BATCH = str(256 * 2**30)
-
 
-def _arriving_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "state_vectors", maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
+def _caught_up(spark: SparkSession, data_dir: str, name: str, path: str | None) -> DataFrame:
+    """Resume the live table at ``path``, or start a new one, and return it once no file is left."""
+    table, stream = open_live_table(spark, name, data_dir, path or scratch_path(spark, name))
+    return table.catch_up(stream)
 
 
 def ingest_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the payload files continuously and return the write-once metrics mart."""
+    """Ingest payload files as they arrive, keeping the history and both marts up to date.
+
+    A bad payload is quarantined and never stops the loop. Returns the write-once metrics mart, which is the
+    same however many runs a micro-batch holds.
+    """
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
     payloads = stream_table(spark, data_dir, "feed_payloads")
     ingest.ingest_loop(spark, warehouse.root, payloads, interval_s=None).awaitTermination()
@@ -74,7 +81,11 @@ FROM {stored(HISTORY_OFFERS, STAGED_OFFERS, PAYLOAD_OFFERS)} GROUP BY batch_time
 
 
 def stream_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged loads into an empty warehouse and tell what became of each snapshot."""
+    """Stream the staged loads into an empty warehouse and account for what became of each snapshot.
+
+    One row per stored snapshot. A ``late`` one reaches the history but has no metrics and is never current;
+    ``metrics_aircraft`` falls short of ``raw_rows`` where a snapshot was completed by later loads.
+    """
     warehouse = new_warehouse(spark, data_dir)
     ingest.stream_loads(warehouse, stream_table(spark, data_dir, "staged_states"), interval_s=None).awaitTermination()
     return snapshot_ledger(warehouse)
@@ -87,18 +98,24 @@ SELECT batch_time, min(load_id) AS first_load_id, count(*) AS raw_rows, total_ai
 FROM raw LEFT JOIN {metrics(frozen("raw"))} USING (batch_time) GROUP BY batch_time, total_aircraft"""
 
 
-def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-snapshot quality table, kept up to date as rows land."""
-    return BatchQuality(spark, scratch_path(spark, "batch-quality")).catch_up(_arriving_reports(spark, data_dir))
+def stream_batch_quality(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep the quality table current as rows land, so that reading it does not rescan the history.
+
+    One row per snapshot, as in ``batch_quality``, with ``below_threshold`` for an altitude coverage under 90%.
+    """
+    return _caught_up(spark, data_dir, "batch_quality", path)
 
 
 STREAM_BATCH_QUALITY_SQL = f"SELECT *, altitude_cov < 90 AS below_threshold FROM {QUALITY}"
 
 
-def stream_emergency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live log of emergencies, showing where each aircraft was last heard."""
-    log = EmergencyLog(spark, scratch_path(spark, "emergency-log"), read_table(spark, data_dir, "airports"))
-    return log.catch_up(_arriving_reports(spark, data_dir))
+def stream_emergency_alerts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep a log of emergencies that, unlike the active alerts, outlasts the snapshot.
+
+    One entry per aircraft and emergency code: when it was first and last heard, how often, and the callsign and
+    nearest hub of the last report.
+    """
+    return _caught_up(spark, data_dir, "emergency_alerts", path)
 
 
 STREAM_EMERGENCY_ALERTS_SQL = f"""
@@ -109,9 +126,13 @@ SELECT icao24, e.alert, min(batch_time) AS first_time, max(batch_time) AS last_t
 FROM emergencies e LEFT JOIN {with_hub("emergencies")} USING (batch_time, icao24) GROUP BY ALL"""
 
 
-def stream_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies per rule in sliding fifteen-minute windows."""
-    return AnomalyWindows(spark, scratch_path(spark, "anomaly-windows")).catch_up(_arriving_reports(spark, data_dir))
+def stream_anomaly_windows(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Count anomalies in sliding windows as reports arrive, so that a burst stands out.
+
+    One row per rule and fifteen-minute window, of which one starts every five minutes: its matching reports and
+    distinct aircraft.
+    """
+    return _caught_up(spark, data_dir, "anomaly_windows", path)
 
 
 STREAM_ANOMALY_WINDOWS_SQL = f"""
@@ -119,10 +140,12 @@ SELECT {floor_to(300)} - earlier_s AS window_start, rule, count(*) AS reports, c
 FROM (SELECT *, unnest([0, 300, 600]) AS earlier_s FROM {with_rules(flights())} WHERE hit) GROUP BY ALL"""
 
 
-def stream_airline_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's activity in quarter-hour windows."""
-    activity = AirlineActivity(spark, scratch_path(spark, "airline-activity"), read_table(spark, data_dir, "airlines"))
-    return activity.catch_up(_arriving_reports(spark, data_dir))
+def stream_airline_activity(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep each airline's activity per quarter of an hour current as reports arrive.
+
+    One row per window and airline: reports, airborne reports, distinct aircraft and mean altitude.
+    """
+    return _caught_up(spark, data_dir, "airline_activity", path)
 
 
 STREAM_AIRLINE_ACTIVITY_SQL = f"""
@@ -132,11 +155,13 @@ SELECT {floor_to(900)} AS window_start, airline, count(*) AS reports,
 FROM {with_airline(flights())} GROUP BY ALL"""
 
 
-def stream_last_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's last known state, upserted from the staged rows."""
-    last_known = LastKnown(spark, scratch_path(spark, "last-known"))
-    last_known.start_from(read_history(spark, data_dir))
-    return last_known.catch_up(stream_table(spark, data_dir, "staged_states", maxBytesPerTrigger=BYTES_PER_MICRO_BATCH))
+def stream_last_known(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep every aircraft's last known state, so that one that has left the feed can still be found.
+
+    One row per aircraft, starting from the history and upserted from the staged rows. A late or repeated row
+    never replaces a newer one.
+    """
+    return _caught_up(spark, data_dir, "last_known", path)
 
 
 STREAM_LAST_KNOWN_SQL = f"""
@@ -145,9 +170,13 @@ WHERE icao24 IS NOT NULL AND batch_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY icao24 ORDER BY batch_time DESC, load_id NULLS FIRST, stage_id) = 1"""
 
 
-def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of unbroken contact with each aircraft, marking those that ended in the air."""
-    return ContactSessions(spark, scratch_path(spark, "contact-sessions")).catch_up(_arriving_reports(spark, data_dir))
+def stream_contact_sessions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep track of the spells of contact with each aircraft, to spot those that fell silent in the air.
+
+    One row per run of reports at most 15 minutes apart. It is ``closed`` once the feed has moved on by more
+    than that, and ``lost_airborne`` if its last report was then airborne.
+    """
+    return _caught_up(spark, data_dir, "contact_sessions", path)
 
 
 STREAM_CONTACT_SESSIONS_SQL = f"""
@@ -160,13 +189,29 @@ FROM (
     FROM {numbered_runs("state_vectors", "true", 900)} GROUP BY icao24, run)"""
 
 
-def stream_emergency_descents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emergency squawks matched with steep descents of the same aircraft shortly before or after."""
-    descents = EmergencyDescents(spark, scratch_path(spark, "emergency-descents"))
-    return descents.catch_up(_arriving_reports(spark, data_dir))
+def stream_emergency_descents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Pair emergency squawks with steep descents as both arrive; together they suggest a loss of cabin pressure.
+
+    One row per emergency report and descent of 2,500 ft/min or more by the same aircraft, at most 15 minutes
+    apart in either order.
+    """
+    return _caught_up(spark, data_dir, "emergency_descents", path)
 
 
 STREAM_EMERGENCY_DESCENTS_SQL = f"""
 SELECT icao24, e.batch_time AS emergency_time, d.batch_time AS descent_time, e.squawk, d.vertical_rate_fpm
 FROM state_vectors e JOIN {flights()} d USING (icao24)
 WHERE e.{EMERGENCY} AND d.vertical_rate_fpm <= -2500 AND abs(e.batch_time - d.batch_time) <= 900"""
+
+
+def stream_region_coverage(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep the map of reception quality current as rows land, without rescanning the history.
+
+    One row per ten-degree cell of the map: its rows, field coverage and position freshness.
+    """
+    return _caught_up(spark, data_dir, "region_coverage", path)
+
+
+STREAM_REGION_COVERAGE_SQL = f"""
+SELECT floor(latitude / 10)::INT AS cell_y, floor(longitude / 10)::INT AS cell_x, {SHARES}
+FROM state_vectors WHERE {ON_MAP} GROUP BY ALL"""

@@ -23,7 +23,11 @@ _STEP_KM = arc_km("earlier.latitude", "earlier.longitude", "latitude", "longitud
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's observed flight legs, with callsign, highest altitude and distance."""
+    """Cut each aircraft's reports into flights, which the feed itself knows nothing of.
+
+    One row per run of airborne reports; a grounded report or over 15 minutes of silence ends it. It carries the
+    first callsign, the highest altitude and the distance along the reported positions.
+    """
     return tracks.flight_legs(all_flights(spark, data_dir))
 
 
@@ -38,7 +42,11 @@ WHERE NOT on_ground GROUP BY icao24, run"""
 
 
 def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's active aircraft, time in the air and distance flown per day."""
+    """Measure how hard each airline works its fleet.
+
+    One row per airline and UTC date: the aircraft that flew, and the seconds and kilometres between their
+    consecutive airborne reports that are at most 15 minutes apart.
+    """
     return tracks.fleet_utilization(*read_tables(spark, data_dir, "state_vectors", "airlines"))
 
 
@@ -50,7 +58,11 @@ WHERE NOT on_ground AND NOT earlier.on_ground AND batch_time - earlier.batch_tim
 
 
 def emergency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emergency squawks as episodes, with their length, steepest descent and whether they go on."""
+    """Count emergencies as events instead of as reports.
+
+    One row per run of one emergency code by one aircraft; another code or over 15 minutes of silence ends it.
+    It carries the steepest descent, and is ``ongoing`` if it reaches the newest snapshot.
+    """
     return tracks.emergency_episodes(all_flights(spark, data_dir))
 
 
@@ -63,7 +75,11 @@ WHERE {EMERGENCY} GROUP BY icao24, run, squawk"""
 
 
 def callsign_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's callsigns and airlines as validity periods."""
+    """Record who each aircraft flew as, and when, for joins as of any point in time.
+
+    One row per run of one callsign, with its airline. A period is valid from its first report until the next
+    period starts; the last one has a null ``valid_to``.
+    """
     return tracks.callsign_periods(*read_tables(spark, data_dir, "state_vectors", "airlines"))
 
 
@@ -75,7 +91,11 @@ GROUP BY icao24, run, callsign, airline"""
 
 
 def fill_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing callsigns, altitudes and squawks repaired from the same aircraft's recent reports."""
+    """Patch short dropouts of callsign, altitude and squawk with the aircraft's own last value.
+
+    One row per report. Only a value that was really reported in the past 15 minutes is carried, and ``filled``
+    counts the fields that got one.
+    """
     return tracks.fill_missing_fields(read_history(spark, data_dir))
 
 
@@ -90,7 +110,11 @@ FROM (
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's position and altitude on a regular five-minute grid."""
+    """Put all tracks on one regular five-minute clock, so that they can be compared and animated.
+
+    One row per aircraft and tick that falls on a report or between two at most 15 minutes apart. Values in
+    between are linear in time, longitude taking the short way round; nothing is extrapolated.
+    """
     return tracks.resample_tracks(read_history(spark, data_dir))
 
 
@@ -109,12 +133,20 @@ FROM (SELECT *, (grid_time - a.batch_time) / (batch_time - a.batch_time) AS part
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each aircraft's track thinned to the points needed to replay it within five kilometres."""
+    """Keep only the points that a map needs to replay each track to within five kilometres.
+
+    Returns the kept reports. Errors are measured against where a steady replay would be at the same time, so
+    stops and changes of speed survive as well as turns.
+    """
     return simplify.simplify_tracks(read_history(spark, data_dir))
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of en-route aircraft that were close together in the same snapshot."""
+    """Screen the history for losses of separation between aircraft en route.
+
+    One row per snapshot and pair of airborne aircraft at 18,000 ft or above that are at most 5 km and less than
+    1,000 ft apart; the lesser address comes first.
+    """
     return separation.close_encounters(all_flights(spark, data_dir))
 
 
@@ -127,7 +159,11 @@ WHERE a.batch_time = b.batch_time AND a.icao24 < b.icao24 AND vertical_ft < 1000
 
 
 def traffic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The knots of airborne aircraft that are chained closely together within one snapshot."""
+    """Find congested patches of airspace, where aircraft are strung together by steps of at most 5 km.
+
+    One row per snapshot and airborne member of a group of two or more. ``cluster`` is the group's least address
+    and ``aircraft`` its size.
+    """
     return separation.traffic_clusters(read_history(spark, data_dir))
 
 

@@ -18,13 +18,17 @@ from tailwatch.plans.inputs import new_warehouse
 from tailwatch.runtime import scratch_path
 from tailwatch.schemas import STATE
 from tailwatch.sources.datasets import read_history, read_table, read_tables
-from tailwatch.warehouse import ingest, layers, loading, marts, reports
+from tailwatch.warehouse import ingest, integrity, layers, loading, marts, reports
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import PartitionedTable, by_day
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set a warehouse up from the offered CSV files and return both lookup lists as stored."""
+    """Set a warehouse up and fill its airport and airline lists from CSV files, as every start does.
+
+    A list takes the first sound file that has records and ignores all later editions; a malformed file is
+    logged and loads nothing. Returns both lists as stored, told apart by ``seed``.
+    """
     files = read_table(spark, data_dir, "lookup_files")
     warehouse = layers.init_warehouse(spark, scratch_path(spark, "warehouse"), files)
     airports = warehouse.airports.read().withColumnRenamed("iata", "code").select(F.lit("airports").alias("seed"), "*")
@@ -33,7 +37,11 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote the staged loads into the raw history and return it."""
+    """Move the staged loads into the append-only history, so that each key is stored exactly once.
+
+    Unpositioned rows are dropped and a load with a null key is recorded as rejected. A stored row beats any
+    staged one, and an earlier delivery a later one. Returns the raw table as read back.
+    """
     warehouse = new_warehouse(spark, data_dir)
     with warehouse.writing():
         loading.import_history(warehouse.raw, read_history(spark, data_dir))
@@ -47,7 +55,11 @@ LOAD_STATES_SQL = f"SELECT {STATE_COLUMNS} FROM {_LOADED}"
 
 
 def append_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote the staged loads and return the write-once metrics mart."""
+    """Load the staged rows and extend the metrics mart, whose rows are written once and then stay as they are.
+
+    A snapshot's row describes its first load only, and a snapshot that lands after a newer one gets none.
+    Returns the whole mart, in the columns of ``activity_metrics``.
+    """
     warehouse = new_warehouse(spark, data_dir, history=True)
     with warehouse.writing():
         loading.land_staged(warehouse, read_table(spark, data_dir, "staged_states"))
@@ -59,7 +71,11 @@ APPEND_METRICS_SQL = f"SELECT * FROM {metrics(frozen(_LOADED))}"
 
 
 def refresh_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a running warehouse with the staged loads and read the headline figures at once."""
+    """Do what the refresh button does: land the waiting loads, rebuild the marts and read the headline figures.
+
+    One row, for the newest snapshot. The six figures date from its first delivery, whereas ``current_aircraft``
+    counts the rebuilt mart and so includes aircraft that were delivered later.
+    """
     running = new_warehouse(spark, data_dir, seeds=True, history=True)
     with running.writing():
         marts.rebuild_current(running, marts.newest_snapshot(running.raw))
@@ -75,7 +91,11 @@ FROM {metrics(frozen("raw"))} ORDER BY batch_time DESC LIMIT 1"""
 
 
 def ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest all waiting payloads in one pass and return the current-flights mart."""
+    """Ingest all waiting payloads in one pass, from JSON files to rebuilt marts.
+
+    Bad payloads are quarantined, unseen keys are appended to the history, and new snapshots get their metrics.
+    Returns the stored current-flights mart; a second pass would change nothing.
+    """
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
     ingest.ingest_once(spark, warehouse.root, read_table(spark, data_dir, "feed_payloads"))
     return warehouse.current.read()
@@ -85,7 +105,11 @@ INGEST_ONCE_SQL = f"WITH raw AS {stored(HISTORY_OFFERS, PAYLOAD_OFFERS)} SELECT
 
 
 def enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the airline, emergency label and nearest hub of every report, and return that table."""
+    """Store the airline, emergency label and nearest hub of every report, so that analyses need not redo them.
+
+    One row per report, named by the same rules as in ``flights_current``. The table is partitioned by day, and
+    a repeated backfill replaces it.
+    """
     table = PartitionedTable(spark, scratch_path(spark, "enriched-history"), by_day("batch_time"))
     marts.backfill_enrichment(table, *read_tables(spark, data_dir, "state_vectors", "airports", "airlines"))
     return table.read()
@@ -93,3 +117,14 @@ def enrich_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENRICH_HISTORY_SQL = f"""
 SELECT batch_time, icao24, airline, alert, nearest_airport, nearest_airport_km FROM {enriched("state_vectors")}"""
+
+
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse and audit it, because Parquet enforces no key and a stray writer could break one.
+
+    One row per invariant of the raw history and the marts, with the keys, snapshots or rows that were
+    checked and those that violate it.
+    """
+    warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
+    ingest.refresh(warehouse, staged=read_table(spark, data_dir, "staged_states"))
+    return integrity.check_warehouse(warehouse)

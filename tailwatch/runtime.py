@@ -69,12 +69,11 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that one's small stages do not leave the cluster idle.
 
-    All steps have ended when this returns or raises the first one's error.
+    All steps have ended when this returns their results or raises the first one's error.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tailwatch import schemas
-from tailwatch.functions.tokens import clean_text, field, lenient_double, lenient_long, token_type, truthy
+from tailwatch.functions import tokens
 from tailwatch.operators.joins import compute_once
 from tailwatch.operators.loads import drop_unpositioned
 
@@ -35,12 +35,14 @@ LAYOUTS = ("responses", "json", "parquet")
 UNLOADABLE = ("malformed", "no_time", "null_key")
 
 _CASTS = {
-    schemas.STRING: clean_text,
-    schemas.LONG: lenient_long,
-    schemas.DOUBLE: lenient_double,
-    schemas.BOOLEAN: truthy,
+    schemas.STRING: tokens.clean_text,
+    schemas.LONG: tokens.lenient_long,
+    schemas.DOUBLE: tokens.lenient_double,
+    schemas.BOOLEAN: tokens.truthy,
 }
-_ENVELOPE = "items array<struct<time variant, states array<array<variant>>>>, fault string"
+
+# A response's member names are marked like all its strings, and so start with a space.
+_ENVELOPE = "items array<struct<` time` string, ` states` array<array<string>>, sentinel boolean>>, fault string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
@@ -75,7 +77,7 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) ->
 
 
 def _typed(record: Column, name: str) -> Column:
-    return _CASTS[schemas.STATE[name].dataType](field(record, RECORD_PLACES[name]))
+    return _CASTS[schemas.STATE[name].dataType](tokens.field(record, RECORD_PLACES[name]))
 
 
 def _is_positioned(record: Column) -> Column:
@@ -83,28 +85,28 @@ def _is_positioned(record: Column) -> Column:
 
 
 def open_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``well_formed``, and ``batch_time`` and ``states``, which are null unless it is and has a time."""
-    # The parser ignores whatever follows the first JSON value. A body that is found alone between two
-    # seals, which it cannot forge as they hold its own hash, is exactly one value.
-    seal = F.concat(F.lit('{"time":'), F.xxhash64("body").cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
-    parsed = compute_once(payloads, _envelope=F.from_json(sealed, _ENVELOPE, _STRICT_JSON), _seal=F.xxhash64("body"))
-
-    opening, response, closing = (F.get("_envelope.items", place) for place in range(3))
-    time, states = response["time"], response["states"]
+    """Add ``well_formed``, ``batch_time`` and ``states``, the tokens of each record.
+
+    The last two are null unless the payload is well formed and has an integer time. Spark's parser
+    ignores whatever follows the first JSON value, so the body is parsed as the first item of an array.
+    It is exactly one value if the next item is the sentinel, whose unmarked name no body can contain.
+    """
+    enveloped = F.concat(F.lit('{"items":['), tokens.mark_strings(F.col("body")), F.lit(',{"sentinel":true}]}'))
+    parsed = compute_once(payloads, _envelope=F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+
+    response, following = F.get("_envelope.items", 0), F.get("_envelope.items", 1)
+    time, states = response[" time"], response[" states"]
     well_formed = (
         F.col("_envelope.fault").isNull()
-        & opening["time"].try_cast("long").eqNullSafe(F.col("_seal"))
-        & closing["time"].try_cast("long").eqNullSafe(F.col("_seal"))
         & response.isNotNull()
+        & following["sentinel"].isNotNull()
         & ~F.coalesce(F.exists(states, F.isnull), F.lit(False))
     )
-    has_time = F.col("well_formed") & (F.schema_of_variant(time) == "BIGINT")
     return (
         parsed.withColumn("well_formed", well_formed)
-        .withColumn("batch_time", F.when(has_time, time.cast("long")))
+        .withColumn("batch_time", F.when(F.col("well_formed"), tokens.strict_long(time)))
         .withColumn("states", F.when(F.col("batch_time").isNotNull(), states))
-        .drop("_envelope", "_seal")
+        .drop("_envelope")
     )
 
 
@@ -155,17 +157,51 @@ def read_snapshots(spark: SparkSession, path: str, layout: str = "responses", st
 
 
 def payload_drift(payloads: DataFrame) -> DataFrame:
-    """Which JSON types arrived at each place of a record: how often, in how many payloads, from when to when."""
-    records = unnest_records(open_payloads(payloads)).where(F.col("ord").isNotNull())
-    width, position = F.array_size("state"), F.col("position")
-    kind = F.when(position >= width, "absent").otherwise(token_type(F.get("state", position)))
+    """Which JSON types arrived at each place of a record: how often, in how many payloads, from when to when.
+
+    Each token becomes one number that stands for its place and type. A payload lists its distinct numbers
+    itself, so counting payloads needs no distinct aggregation and only the totals are shuffled.
+    """
+    types = [*tokens.JSON_TYPES, "absent"]
+
+    def numbered(record: Column) -> Column:
+        padding = F.array_repeat(F.lit(types.index("absent")), FULL_RECORD - F.array_size(record))
+        found = F.concat(F.transform(record, tokens.token_type), padding)
+        return F.transform(found, lambda kind, place: place * len(types) + kind)
+
+    stands_for_payload = F.col("index") < F.array_size("distinct")
     return (
-        records.withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(width, F.lit(FULL_RECORD)) - 1)))
-        .groupBy("position", kind.alias("token_type"))
+        open_payloads(payloads)
+        .transform(compute_once, numbers=F.flatten(F.transform("states", numbered)))
+        .withColumn("distinct", F.array_distinct("numbers"))
+        .select("batch_time", "distinct", F.posexplode(F.concat("distinct", "numbers")).alias("index", "number"))
+        .groupBy("number")
         .agg(
-            F.count("*").alias("tokens"),
-            F.count_distinct("payload_id").alias("payloads"),
+            F.floor(F.col("number") / len(types)).cast("int").alias("position"),
+            F.get(F.lit(types), F.col("number") % len(types)).alias("token_type"),
+            F.count_if(~stands_for_payload).alias("tokens"),
+            F.count_if(stands_for_payload).alias("payloads"),
             F.min("batch_time").alias("first_time"),
             F.max("batch_time").alias("last_time"),
         )
+        .drop("number")
+    )
+
+
+def run_summary(payloads: DataFrame) -> DataFrame:
+    """Per ingest run: its payloads by outcome, the rows that they offer, and how far it lagged behind the feed."""
+    is_ok = F.col("status") == "ok"
+    snapshot = F.when(is_ok, F.col("batch_time"))
+    return (
+        with_record_counts(judge_payloads(payloads))
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("payloads"),
+            F.count_if(F.col("status") == "empty").alias("empty"),
+            F.count_if(F.col("status").isin(*UNLOADABLE)).alias("quarantined"),
+            F.count_distinct(snapshot).alias("snapshots"),
+            F.sum(F.when(is_ok, F.col("positioned")).otherwise(0)).alias("offered"),
+            F.sum(F.when(F.col("status") == "null_key", F.col("positioned")).otherwise(0)).alias("withheld"),
+            F.max(F.try_subtract(F.unix_seconds("fetched_at"), snapshot)).alias("max_lag_s"),
+        )
     )

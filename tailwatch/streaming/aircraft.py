@@ -9,6 +9,7 @@ from tailwatch.operators.joins import first_per_key
 from tailwatch.operators.loads import STAGED_ORDER, drop_unpositioned, lacks_key
 from tailwatch.runtime import materialize
 from tailwatch.streaming.live_table import LiveTable, merge_into
+from tailwatch.warehouse.locations import Location
 from tailwatch.warehouse.tables import by_day, by_hash
 
 
@@ -20,14 +21,13 @@ class LastKnown(LiveTable):
 
     inputs = tuple(schemas.STAGED.names)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None, buckets: int = 8):
+        """Open the table, filling it from ``history`` unless a stream has been started on it before."""
         super().__init__(spark, path)
         self.states = self.stored("states", schemas.STAGED, by_hash("icao24", buckets))
-
-    def start_from(self, history: DataFrame) -> None:
-        """Fill the table from a raw history, before the stream is first started."""
-        newest = first_per_key(history.select(schemas.STATE.names), ["icao24"], [F.desc("batch_time")])
-        self.states.publish(newest, [], version=-1)
+        if history is not None and not Location(spark, self.checkpoint).exists():
+            newest = first_per_key(history.select(schemas.STATE.names), ["icao24"], [F.desc("batch_time")])
+            self.states.publish(newest, [], version=-1)
 
     def update(self, batch: DataFrame, epoch: int) -> None:
         def newest(rows: DataFrame) -> DataFrame:

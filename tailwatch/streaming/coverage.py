@@ -1,0 +1,34 @@
+"""Reception per map cell, kept current by a streaming aggregation.
+
+The map has a fixed number of cells, so their tallies can stay in Spark's state store for good. No
+watermark is needed, and a report counts however late it is.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tailwatch.functions.geo import is_on_map
+from tailwatch.operators.quality import SHARES, coverage_by_region
+from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, Follower, start_stream
+from tailwatch.warehouse.tables import Table
+
+
+class RegionCoverage(Follower):
+    """Field coverage and position freshness of each cell of the map, over all reports so far."""
+
+    def __init__(self, spark: SparkSession, path: str, cell_degrees: float = 10):
+        super().__init__(spark, path)
+        self.cell_degrees = cell_degrees
+        self.cells = Table(spark, f"{self.path}/cells")
+        shares = ", ".join(f"{name} double" for name in SHARES)
+        self.cells.create(StructType.fromDDL(f"cell_y int, cell_x int, rows long, {shares}"))
+
+    def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
+        coverage = coverage_by_region(stream.where(is_on_map()), self.cell_degrees)
+        return start_stream(
+            coverage, lambda cells, _: self.cells.replace(cells), self.checkpoint, interval_s, output_mode="complete"
+        )
+
+    def read(self) -> DataFrame:
+        return self.cells.read()

@@ -4,11 +4,6 @@ The raw table itself is the state that recognises repeats. There is no watermark
 for being late and no key is forgotten for being old.
 """
 
-import logging
-import time
-from collections.abc import Callable
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +11,6 @@ from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, start_stream
 from tailwatch.warehouse.ingest import refresh
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 
-log = logging.getLogger(__name__)
-
 
 def stream_ingest(
     warehouse: Warehouse, payloads: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S
@@ -44,14 +37,3 @@ def ingest_loop(
 ) -> StreamingQuery:
     """Set the warehouse up and start ingesting, from where an earlier run of the loop stopped."""
     return stream_ingest(init_warehouse(spark, root, lookup_files), payloads, interval_s)
-
-
-def keep_running(start: Callable[[], StreamingQuery], pause_s: float) -> None:
-    """Run a query until it is stopped, starting it again from its checkpoint after every failure."""
-    while True:
-        try:
-            start().awaitTermination()
-            return
-        except StreamingQueryException:
-            log.exception("the stream failed; it starts again in %g s", pause_s)
-            time.sleep(pause_s)

@@ -1,4 +1,4 @@
-"""The base of all tables that a stream keeps up to date.
+"""The base of the tables that a stream keeps up to date and whose keys grow without bound.
 
 Reports can be hours late and must still count, so no watermark can bound a streaming aggregation's
 state. The state is kept in the stored tables instead: a micro-batch reads and rewrites only the
@@ -6,7 +6,7 @@ partitions it touches, as a version that bears its number. Repeating a micro-bat
 starts from the versions before it, so every row counts exactly once.
 """
 
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,43 +14,31 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tailwatch.runtime import materialize
-from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, start_stream
+from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, Follower, start_stream
 from tailwatch.warehouse.tables import PartitionedTable, Partitioning
 
 
-class LiveTable(ABC):
-    """A result stored under ``path``, together with the progress of the stream that feeds it."""
+class LiveTable(Follower):
+    """A result into which each micro-batch is merged."""
 
     # The columns that update() reads. Spark does not prune a scan across the edge of a micro-batch.
     inputs: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path)
+        super().__init__(spark, path)
         self._tables: list[PartitionedTable] = []
 
     @abstractmethod
     def update(self, batch: DataFrame, epoch: int) -> None:
         """Take in micro-batch number ``epoch``; doing so again changes nothing."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as it stands."""
-
     def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
-        """Follow ``stream`` from where this table last stopped."""
-
         def step(batch: DataFrame, epoch: int) -> None:
             for table in self._tables:
                 table.drop_superseded(before=epoch)
             self.update(batch, epoch)
 
-        return start_stream(stream.select(*self.inputs), step, f"{self.path}/_checkpoint", interval_s)
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in everything that is waiting, stop, and return the result."""
-        self.start(stream, interval_s=None).awaitTermination()
-        return self.read()
+        return start_stream(stream.select(*self.inputs), step, self.checkpoint, interval_s)
 
     def stored(self, name: str, columns: str | StructType, partitioning: Partitioning) -> PartitionedTable:
         """Open, or create, one of the tables that hold the state."""

@@ -1,15 +1,28 @@
-"""Starting a stream whose micro-batches are handed to a batch step."""
+"""Starting streams whose micro-batches are handed to a batch step, and keeping them running."""
 
+import logging
+import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL_S = 300
 
+# A long backlog of reports is taken in micro-batches of this size, each of which is progress kept.
+BYTES_PER_MICRO_BATCH = str(256 * 2**30)
+
 
 def start_stream(
-    stream: DataFrame, step: Callable[[DataFrame, int], object], checkpoint: str, interval_s: float | None
+    stream: DataFrame,
+    step: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    interval_s: float | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``step`` with each micro-batch and its number, every ``interval_s`` seconds.
 
@@ -17,4 +30,38 @@ def start_stream(
     micro-batch comes again with the same rows and number, so ``step`` must be safe to repeat.
     """
     trigger = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-    return stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(step)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def keep_running(start: Callable[[], StreamingQuery], pause_s: float) -> None:
+    """Run a query until it is stopped, starting it again from its checkpoint after every failure."""
+    while True:
+        try:
+            start().awaitTermination()
+            return
+        except StreamingQueryException:
+            log.exception("the stream failed; it starts again in %g s", pause_s)
+            time.sleep(pause_s)
+
+
+class Follower(ABC):
+    """A result stored under ``path``, together with the progress of the stream that feeds it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self.checkpoint = f"{self.path}/_checkpoint"
+
+    @abstractmethod
+    def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
+        """Follow ``stream`` from where this result last stopped."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as it stands."""
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in everything that is waiting, stop, and return the result."""
+        self.start(stream, interval_s=None).awaitTermination()
+        return self.read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwatch.runtime import concurrently
 from tailwatch.warehouse.layers import Warehouse, init_warehouse, seed_if_empty
 from tailwatch.warehouse.loading import import_history, land_payloads, land_staged
-from tailwatch.warehouse.marts import backfill_metrics, refresh_marts
+from tailwatch.warehouse.marts import backfill_enrichment, backfill_metrics, refresh_marts
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +49,16 @@ def adopt(
     seeds = (warehouse.airports, airports), (warehouse.airlines, airlines)
     steps = [partial(seed_if_empty, seed, rows) for seed, rows in seeds if rows is not None]
     if history is not None:
-        steps += [partial(import_history, warehouse.raw, history), partial(backfill_metrics, warehouse.metrics, history)]
+        steps.append(partial(import_history, warehouse.raw, history))
+        steps.append(partial(backfill_metrics, warehouse.metrics, history))
     with warehouse.writing():
         concurrently(warehouse.spark, *steps)
+
+
+def backfill(warehouse: Warehouse, days: list[str] | None = None) -> None:
+    """Rebuild the enriched history from the raw one, for the given UTC dates or for all.
+
+    Ingest never writes that table, so this takes no writer lock and does not hold ingest up.
+    """
+    lookup_lists = warehouse.airports.read(), warehouse.airlines.read()
+    backfill_enrichment(warehouse.enriched, warehouse.raw.read(days), *lookup_lists, days)

@@ -35,6 +35,7 @@ class Warehouse:
         self.staging = Table(spark, f"{root}/staging/flights")
         self.current = Table(spark, f"{root}/marts/flights_current")
         self.metrics = PartitionedTable(spark, f"{root}/marts/activity_metrics", by_day("batch_time"))
+        self.enriched = PartitionedTable(spark, f"{root}/marts/enriched_history", by_day("batch_time"))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -45,9 +46,11 @@ class Warehouse:
 
     @staticmethod
     def is_set_up(spark: SparkSession, root: str) -> bool:
+        """Whether ``root`` is the root folder of a warehouse."""
         return Table(spark, f"{root}/raw/state_vectors").exists()
 
-    def declared_schemas(self) -> dict[Table, StructType]:
+    def declared_schemas(self) -> dict[Table | PartitionedTable, StructType]:
+        """Every table, with the columns that this release of the library gives it."""
         return {
             self.raw: schemas.RAW,
             self.quarantine: schemas.QUARANTINE,
@@ -57,12 +60,17 @@ class Warehouse:
             self.staging: schemas.FLIGHTS,
             self.current: schemas.CURRENT,
             self.metrics: schemas.METRICS,
+            self.enriched: schemas.ENRICHED_HISTORY,
         }
 
     def writing(self) -> AbstractContextManager[None]:
         """Keep other writers out for a ``with`` block, so that no two of them can store the same key."""
         return exclusive(Location(self.spark, f"{self.root}/_writer"))
 
+    def retired(self) -> list[str]:
+        """The superseded folders of all tables, which a retention policy may expire."""
+        return [folder for table in self.declared_schemas() for folder in table.retired()]
+
     def register_views(self) -> None:
         """Expose the tables, as they stand now, to Spark SQL as ``<layer>_<table>``."""
         for table in self.declared_schemas():

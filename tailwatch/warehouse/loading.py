@@ -5,8 +5,9 @@ Callers hold the warehouse's writer lock; :mod:`tailwatch.warehouse.ingest` has
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import is_positioned
@@ -19,7 +20,7 @@ from tailwatch.operators.loads import (
     rejected_loads,
     require_keys,
 )
-from tailwatch.runtime import materialize, use_all_cores
+from tailwatch.runtime import concurrently, materialize, use_all_cores
 from tailwatch.schemas import STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
@@ -29,8 +30,16 @@ log = logging.getLogger(__name__)
 
 PAYLOAD_ORDER = ["load_id", "payload_id", "ord"]
 
-# A delivery that spans more days than this is checked against those whole days.
-MAX_TIME_FILTERS = 32
+# A delivery of more snapshots than this is checked against the whole days that they lie in.
+MAX_LISTED_SNAPSHOTS = 300
+
+
+class _Extent(NamedTuple):
+    """The size of a delivery, its days, and its snapshot times unless they are too many to list."""
+
+    rows: int
+    days: list[str]
+    times: list[int] | None
 
 
 def append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str] = tuple(STAGED_ORDER)) -> int:
@@ -38,38 +47,37 @@ def append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str] =
 
     A null key raises before anything is written, and no rows write nothing. ``rows`` is read twice.
     """
-    spans = _daily_spans(raw, require_keys(rows))
-    _append_unseen(raw, dedupe_states(rows, order).withColumn("ingested_at", F.current_timestamp()), spans)
-    return sum(span.rows for span in spans)
+    extent = _extent(raw, require_keys(rows))
+    _append_unseen(raw, dedupe_states(rows, order).withColumn("ingested_at", F.current_timestamp()), extent)
+    return extent.rows
 
 
 def import_history(raw: PartitionedTable, history: DataFrame) -> None:
     """Store the new keys of a history that has one row per key, keeping its ``ingested_at``."""
     if raw.partitions():
-        _append_unseen(raw, history, _daily_spans(raw, require_keys(history)))
+        _append_unseen(raw, history, _extent(raw, require_keys(history)))
     else:
         raw.append(require_keys(history), order=["batch_time"])
 
 
-def _daily_spans(raw: PartitionedTable, rows: DataFrame) -> list[Row]:
-    """One row per day that ``rows`` touch."""
-    return (
-        rows.groupBy(raw.partitioning.value().alias("day"))
-        .agg(F.min("batch_time").alias("first"), F.max("batch_time").alias("last"), F.count("icao24").alias("rows"))
-        .withColumn("day", F.col("day").cast("string"))
-        .collect()
-    )
+def _extent(raw: PartitionedTable, rows: DataFrame) -> _Extent:
+    day = raw.partitioning.value().cast("string").alias("day")
+    snapshots = rows.groupBy("batch_time").agg(day, F.count("icao24").alias("rows"))
+    tallies = snapshots.take(MAX_LISTED_SNAPSHOTS + 1)
+    times = [tally.batch_time for tally in tallies]
+    if len(tallies) > MAX_LISTED_SNAPSHOTS:
+        tallies, times = snapshots.groupBy("day").agg(F.sum("rows").alias("rows")).collect(), None
+    return _Extent(sum(tally.rows for tally in tallies), sorted({tally.day for tally in tallies}), times)
 
 
-def _append_unseen(raw: PartitionedTable, rows: DataFrame, spans: list[Row]) -> None:
-    """Compare with the stored keys of the delivered days and times only, however long the history is."""
-    if not spans:
+def _append_unseen(raw: PartitionedTable, rows: DataFrame, extent: _Extent) -> None:
+    """Compare with the stored keys of the delivered snapshots only, however long the history is."""
+    if not extent.rows:
         return
-    days = [span.day for span in spans]
-    stored = raw.read(days)
-    if len(spans) <= MAX_TIME_FILTERS:
-        stored = stored.where(" OR ".join(f"batch_time BETWEEN {span.first} AND {span.last}" for span in spans))
-    raw.append(new_rows(rows, stored, STATE_KEY), days, order=["batch_time"])
+    stored = raw.read(extent.days)
+    if extent.times:
+        stored = stored.where(F.col("batch_time").isin(extent.times))
+    raw.append(new_rows(rows, stored, STATE_KEY), extent.days, order=["batch_time"])
 
 
 def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -78,8 +86,12 @@ def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
     A load with a positioned row that lacks its key is recorded as rejected and stores nothing.
     """
     rejected = materialize(rejected_loads(load_tallies(staged)))
-    _set_aside(warehouse.rejected_loads, rejected, ["load_id"], "load(s) rejected for null keys")
-    return append_states(warehouse.raw, accepted_rows(staged, rejected))
+    offered, _ = concurrently(
+        warehouse.spark,
+        lambda: append_states(warehouse.raw, accepted_rows(staged, rejected)),
+        lambda: _set_aside(warehouse.rejected_loads, rejected, ["load_id"], "load(s) rejected for null keys"),
+    )
+    return offered
 
 
 def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
@@ -97,9 +109,13 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
         F.when(F.col("status") == "ok", F.col("states")).alias("states"),
     )
     parsed = materialize(type_records(unnest_records(judged)).where(unloadable | is_positioned()))
-    quarantine(warehouse.quarantine, parsed)
-    offered = parsed.where(~unloadable).withColumnRenamed("run_id", "load_id")
-    return append_states(warehouse.raw, offered, PAYLOAD_ORDER)
+    records = parsed.where(~unloadable).withColumnRenamed("run_id", "load_id")
+    offered, _ = concurrently(
+        warehouse.spark,
+        lambda: append_states(warehouse.raw, records, PAYLOAD_ORDER),
+        lambda: quarantine(warehouse.quarantine, parsed),
+    )
+    return offered
 
 
 def quarantine(table: Table, judged: DataFrame) -> None:

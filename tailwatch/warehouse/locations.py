@@ -1,98 +1,114 @@
 """Paths on any file system that Spark can reach."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder, accessed through the Hadoop file system of the session."""
+    """A file or folder, accessed through the Hadoop file system of the session. It cannot be moved or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The entries of a folder that Spark does not treat as hidden; none if the folder is absent."""
-        entries = self._fs.listStatus(self._path) if self.exists() else []
-        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+    def names(self, prefix: str | None = None) -> list[str]:
+        """The sorted entries that start with ``prefix``, or else those that Spark does not treat as hidden."""
+        entries = self._fs.listStatus(self._hadoop_path) if self.exists() else []
+        names = sorted(entry.getPath().getName() for entry in entries)
+        if prefix is None:
+            return [name for name in names if not name.startswith(("_", "."))]
+        return [name for name in names if name.startswith(prefix)]
 
     def size(self) -> int:
         """The bytes stored at and below this path."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def modified_at(self) -> float | None:
         """The time of the last change in epoch seconds; None if the path is gone."""
         try:
-            return self._fs.getFileStatus(self._path).getModificationTime() / 1000
+            return self._fs.getFileStatus(self._hadoop_path).getModificationTime() / 1000
         except Py4JJavaError as error:
             if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
                 raise
             return None
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
-    def move_to(self, target: "Location") -> None:
-        """Rename to a path that must not exist yet."""
-        self._fs.mkdirs(target._path.getParent())
-        if target.exists() or not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
+        """Create this folder and those above it, where they are missing."""
+        self._fs.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._fs.create(self._path, True)
+        """Make ``text`` the content of a small file."""
+        stream = self._fs.create(self._hadoop_path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def claim(self) -> bool:
-        """Create an empty file unless it exists; of several racing callers exactly one gets True."""
-        self._fs.mkdirs(self._path.getParent())
+    def draft(self) -> "Owned":
+        """An unused hidden path in this folder, at which to prepare output before it is renamed into place."""
+        return Owned(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
+
+    def claim(self) -> "Owned | None":
+        """Create an empty file here; of several racing callers exactly one gets it, and the others get None."""
+        self._fs.mkdirs(self._hadoop_path.getParent())
         if self._fs.getScheme() == "file":
             # Hadoop's local file system checks and creates in two steps, so two callers could both succeed.
-            return self._fs.pathToFile(self._path).createNewFile()
+            return Owned(self.spark, self.path) if self._fs.pathToFile(self._hadoop_path).createNewFile() else None
         try:
-            self._fs.create(self._path, False).close()
+            self._fs.create(self._hadoop_path, False).close()
         except Py4JJavaError as error:
             if "Already" not in error.java_exception.toString():
                 raise
-            return False
-        return True
+            return None
+        return Owned(self.spark, self.path)
 
 
-class Draft(Location):
-    """A new hidden folder in which output is prepared before it is renamed into place.
+class Owned(Location):
+    """A draft or claim that this process has made itself: the only kind of path that is ever moved or removed.
 
-    Whatever is left in it at the end of the ``with`` block is removed.
+    At the end of a ``with`` block, whatever has not been moved away from it is discarded.
     """
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
+    def move_to(self, target: Location) -> "Owned":
+        """Rename to a path that must not exist yet."""
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        return Owned(self.spark, target.path)
+
+    def discard(self) -> None:
+        """Remove the file or folder."""
+        self._fs.delete(self._hadoop_path, True)
 
-    def __enter__(self) -> "Draft":
+    def __enter__(self) -> "Owned":
         return self
 
     def __exit__(self, *_) -> None:
-        remove_own(self)
-
-
-def remove_own(location: Location) -> None:
-    """Remove a file or folder that the caller has itself made in this run."""
-    location._fs.delete(location._path, True)
+        self.discard()

@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tailwatch.warehouse.locations import Location, remove_own
+from tailwatch.warehouse.locations import Location, Owned
 
 LEASE_S = 300.0
 POLL_S = 0.1
@@ -32,14 +32,14 @@ def exclusive(folder: Location, lease_s: float = LEASE_S) -> Iterator[None]:
     finally:
         released.set()
         renewer.join()
-        remove_own(ticket)
+        ticket.discard()
 
 
-def _draw_ticket(folder: Location, lease_s: float) -> Location:
+def _draw_ticket(folder: Location, lease_s: float) -> Owned:
     while True:
         last = max(map(int, folder.names()), default=0)
         touched_at = (folder / str(last)).modified_at() if last else 0.0
-        ticket = folder / str(last + 1)
-        if touched_at is not None and time.time() - touched_at > lease_s and ticket.claim():
+        is_free = touched_at is not None and time.time() - touched_at > lease_s
+        if is_free and (ticket := (folder / str(last + 1)).claim()):
             return ticket
         time.sleep(POLL_S)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tailwatch import schemas
 from tailwatch.operators.enrichment import enrich
-from tailwatch.operators.joins import join_lookup, new_rows
-from tailwatch.operators.loads import first_deliveries, require_keys
+from tailwatch.operators.joins import first_per_key, new_rows
+from tailwatch.operators.loads import load_turn, mark_late, require_keys
 from tailwatch.operators.metrics import activity_metrics
-from tailwatch.operators.staging import stage_flights
-from tailwatch.runtime import concurrently, materialize
+from tailwatch.operators.staging import stage_flights, with_units
+from tailwatch.runtime import concurrently
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.locations import Location
 from tailwatch.warehouse.tables import PartitionedTable
@@ -54,9 +54,9 @@ def append_metrics(warehouse: Warehouse) -> None:
     pending = warehouse.raw.read(days).where(is_pending)
     if pending.isEmpty():
         return
-    on_time = materialize(first_deliveries(pending).where(~F.col("late")).select("batch_time", "first_load_id"))
-    first_rows = join_lookup(pending, on_time, ["batch_time"]).where("load_id <=> first_load_id")
-    warehouse.metrics.append(activity_metrics(stage_flights(first_rows)), days)
+    per_load = activity_metrics(with_units(pending), within=["load_id"])
+    first_loads = mark_late(first_per_key(per_load, ["batch_time"], [load_turn()]))
+    warehouse.metrics.append(first_loads.where(~F.col("late")), days)
 
 
 def backfill_metrics(metrics: PartitionedTable, history: DataFrame) -> None:
@@ -70,7 +70,7 @@ def refresh_current(warehouse: Warehouse) -> None:
 
     def involved_files() -> str:
         tables = warehouse.airports, warehouse.airlines, warehouse.staging, warehouse.current
-        paths = snapshot.inputFiles() + [name for table in tables for name in table.folder.names()]
+        paths = snapshot.inputFiles() + [name for table in tables for name in table.location().names()]
         return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
     snapshot = newest_snapshot(warehouse.raw)
@@ -85,6 +85,10 @@ def refresh_marts(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, lambda: refresh_current(warehouse), lambda: append_metrics(warehouse))
 
 
-def backfill_enrichment(table: PartitionedTable, history: DataFrame, airports: DataFrame, airlines: DataFrame) -> None:
-    """Replace ``table`` with the airline, emergency label and nearest hub of every report."""
-    table.replace(enrich(history, airports, airlines).select(schemas.ENRICHED_HISTORY.names))
+def backfill_enrichment(
+    table: PartitionedTable, history: DataFrame, airports: DataFrame, airlines: DataFrame, days: list[str] | None = None
+) -> None:
+    """Replace ``table``, or only these days of it, with the airline, emergency label and hub of every report."""
+    table.create(schemas.ENRICHED_HISTORY)
+    days = table.partitions() if days is None else days
+    table.publish(enrich(history, airports, airlines), days, table.next_version(days))

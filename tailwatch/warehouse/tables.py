@@ -1,8 +1,14 @@
-"""Parquet tables that are known by their path, so that no catalog or table format is needed."""
+"""Parquet tables that are known by their path, so that no catalog or table format is needed.
+
+Spark's overwrite mode deletes the old files before the new ones exist: a reader finds nothing in
+between, and a crash loses both. Here, replaced content is written aside and renamed to the next
+``version=<n>`` folder, and readers take the highest number.
+"""
 
 import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +16,34 @@ from pyspark.sql.types import DataType, DateType, StructField, StructType
 
 from tailwatch import schemas
 from tailwatch.functions.times import HOUR_S, floor_to, utc_date
-from tailwatch.warehouse.locations import Draft, Location, remove_own
+from tailwatch.warehouse.locations import Location, Owned
+
+LATEST = float("inf")
+_SCHEMA_FILE = "_schema-"
+
+
+def _versions(folder: Location) -> list[int]:
+    return sorted(int(name.removeprefix("version=")) for name in folder.names("version="))
 
 
-class Table:
-    """A folder of Parquet files, and beside it the schema under which they are read."""
+class TypedFolder:
+    """A table's folder, which records the schema under which its files are read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._schemas = Location(spark, f"{self.folder.path}.schema")
 
     def exists(self) -> bool:
-        return bool(self._schemas.names())
+        """Whether the table has been created."""
+        return bool(self.folder.names(_SCHEMA_FILE))
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
-        editions = self._schemas.names()
+        """The recorded columns."""
+        editions = self.folder.names(_SCHEMA_FILE)
         if not editions:
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return StructType.fromJson(json.loads((self._schemas / editions[-1]).read_text()))
+        return StructType.fromJson(json.loads((self.folder / editions[-1]).read_text()))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists. A folder that holds other files is refused."""
@@ -37,42 +51,67 @@ class Table:
             return
         if self.folder.names():
             raise FileExistsError(f"{self.folder.path} holds files that are not a table of this library")
-        self.folder.make_folder()
-        self._store_schema(schema)
+        self._record_schema(schema)
 
     def evolve_schema(self, wanted: StructType) -> list[str]:
         """Add the missing columns of ``wanted`` and name them. No file is rewritten; old rows read as null."""
-        stored = self.schema
-        for column in stored:
+        for column in self.schema:
             if column.name in wanted.names and wanted[column.name].dataType != column.dataType:
                 raise TypeError(f"{self.folder.path}: the type of {column.name} cannot be changed")
-        missing = [name for name in wanted.names if name not in stored.names]
+        missing = [name for name in wanted.names if name not in self.schema.names]
         if missing:
-            others = [column for column in stored if column.name not in wanted.names]
-            self._store_schema(StructType(wanted.fields + others))
+            others = [column for column in self.schema if column.name not in wanted.names]
+            self._record_schema(StructType(wanted.fields + others))
         return missing
 
-    def _store_schema(self, schema: StructType) -> None:
-        edition = f"{len(self._schemas.names()):04d}.json"
-        with Draft(self._schemas) as draft:
-            (draft / edition).write_text(schema.toNullable().json())
-            (draft / edition).move_to(self._schemas / edition)
+    def _record_schema(self, schema: StructType) -> None:
+        edition = len(self.folder.names(_SCHEMA_FILE))
+        with self.folder.draft() as draft:
+            draft.write_text(schema.toNullable().json())
+            draft.move_to(self.folder / f"{_SCHEMA_FILE}{edition:04d}.json")
+        self.schema = schema.toNullable()
+
+
+class Table(TypedFolder):
+    """A table that is appended to or replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._published: list[Owned] = []
+
+    def location(self) -> Location:
+        """The folder that holds the present rows as plain Parquet files."""
+        return self.folder / f"version={max(_versions(self.folder), default=0)}"
 
     def read(self) -> DataFrame:
-        """The rows as they are stored now."""
-        return self.spark.read.schema(self.schema).parquet(*([self.folder.path] if self.folder.exists() else []))
+        """The rows as they are stored now; the next replacement does not disturb them."""
+        present = self.location()
+        return self.spark.read.schema(self.schema).parquet(*([present.path] if present.exists() else []))
 
     def is_empty(self) -> bool:
-        return not self.folder.names() or self.read().isEmpty()
+        """Whether the table has no rows."""
+        return not _versions(self.folder) or self.read().isEmpty()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files; columns that they lack are null."""
-        rows.to(self.schema).write.mode("append").parquet(self.folder.path)
+        rows.to(self.schema).write.mode("append").parquet(self.location().path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, creating the table if need be."""
+        """Make ``rows`` the whole content at one stroke, creating the table if need be.
+
+        Of the versions that this very object has written, the last two are kept for running readers.
+        """
         self.create(rows.schema)
-        rows.to(self.schema).write.mode("overwrite").parquet(self.folder.path)
+        with self.folder.draft() as draft:
+            rows.to(self.schema).write.parquet(draft.path)
+            version = max(_versions(self.folder), default=-1) + 1
+            self._published.append(draft.move_to(self.folder / f"version={version}"))
+        if len(self._published) > 2:
+            self._published.pop(0).discard()
+
+    def retired(self) -> list[str]:
+        """The folders that a later version has superseded. New readers ignore them; they may be expired."""
+        return [f"{self.folder.path}/version={old}" for old in _versions(self.folder)[:-1]]
 
 
 @dataclass(frozen=True)
@@ -85,32 +124,35 @@ class Partitioning:
 
 
 def by_day(epoch: str, name: str = "snapshot_date") -> Partitioning:
+    """One partition per UTC date of a column of epoch seconds."""
     return Partitioning(name, DateType(), lambda: utc_date(F.col(epoch)))
 
 
 def by_hour(epoch: str) -> Partitioning:
+    """One partition per clock hour of a column of epoch seconds."""
     return Partitioning("hour", schemas.LONG, lambda: floor_to(F.col(epoch), HOUR_S))
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
+    """A fixed number of partitions, over which the values of ``key`` are spread evenly."""
     return Partitioning(f"bucket_of_{buckets}", schemas.INT, lambda: F.pmod(F.hash(key), F.lit(buckets)))
 
 
-class PartitionedTable(Table):
-    """A table laid out as ``<partition>=<value>/version=<n>``, of which each partition's last version counts.
+class PartitionedTable(TypedFolder):
+    """A table laid out as ``<partition>=<value>/version=<n>``, whose partitions are replaced one by one.
 
-    A partition is rewritten by renaming a finished new version into place. A crash therefore leaves
-    either the old rows or the new, and a step that is repeated finds its input unchanged.
+    A crash leaves each partition with either its old rows or its new ones, and a step that is repeated
+    can still read the version that it started from.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning):
         super().__init__(spark, path)
         self.partitioning = partitioning
-        self._published: dict[str, list[int]] = {}
+        self._published: dict[str, dict[int, Owned]] = {}
 
     def partitions(self) -> list[str]:
         """The stored partition values, as sorted text."""
-        return [name.partition("=")[2] for name in self.folder.names()]
+        return self._partitions_in(self.folder)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -118,38 +160,47 @@ class PartitionedTable(Table):
 
     def versions(self, partition: str) -> list[int]:
         """The stored versions of a partition, oldest first."""
-        folder = self.folder / f"{self.partitioning.name}={partition}"
-        return sorted(int(name.removeprefix("version=")) for name in folder.names())
+        return _versions(self.folder / f"{self.partitioning.name}={partition}")
 
     def location(self, partition: str, version: int) -> Location:
+        """The folder of one version of one partition."""
         return self.folder / f"{self.partitioning.name}={partition}/version={version}"
 
-    def current_versions(self, partitions: Iterable[str] | None = None, before: float = float("inf")) -> dict[str, int]:
+    def current_versions(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> dict[str, int]:
         """The last version below ``before`` of each partition that has one."""
         wanted = self.partitions() if partitions is None else partitions
         return {part: version for part in wanted for version in self.versions(part) if version < before}
 
+    def next_version(self, partitions: Iterable[str] | None = None) -> int:
+        """A version number above all that the partitions have."""
+        return max(self.current_versions(partitions).values(), default=-1) + 1
+
     def retired(self) -> list[str]:
-        """The folders that a later version has superseded. Nothing reads them; they may be expired."""
+        """The folders that a later version has superseded. New readers ignore them; they may be expired."""
         return [self.location(part, old).path for part in self.partitions() for old in self.versions(part)[:-1]]
 
-    def read_partitioned(self, partitions: Iterable[str] | None = None, before: float = float("inf")) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> DataFrame:
+        """The rows of some or all partitions as they stood ``before`` a version; no other folder is listed."""
+        return self.read_partitioned(partitions, before).drop(self.partitioning.name)
+
+    def read_partitioned(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> DataFrame:
         """Like :meth:`read`, with the partition column last, so that filters on it prune folders."""
         folders = [self.location(*current).path for current in self.current_versions(partitions, before).items()]
         levels = [StructField(self.partitioning.name, self.partitioning.kind), StructField("version", schemas.LONG)]
         reader = self.spark.read.schema(StructType(self.schema.fields + levels)).option("basePath", self.folder.path)
         return reader.parquet(*folders).drop("version")
 
-    def read(self, partitions: Iterable[str] | None = None, before: float = float("inf")) -> DataFrame:
-        """The rows of some or all partitions as they stood ``before`` a version; no other folder is listed."""
-        return self.read_partitioned(partitions, before).drop(self.partitioning.name)
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self.partitions() or self.read().isEmpty()
 
     def append(self, rows: DataFrame, partitions: Iterable[str] | None = None, order: Iterable[str] = ()) -> None:
         """Add rows, sorted by ``order`` within each file. Naming their ``partitions`` saves listing the others."""
-        name = self.partitioning.name
-        rewritten = {part: version for part, version in self.current_versions(partitions).items() if version}
-        lookup = F.from_json(F.lit(json.dumps(rewritten)), "map<string, long>")[F.col(name).cast("string")]
-        placed = self._with_partition(rows).withColumn("version", F.coalesce(lookup, F.lit(0)) if rewritten else F.lit(0))
+        name, version = self.partitioning.name, F.lit(0)
+        if rewritten := {part: number for part, number in self.current_versions(partitions).items() if number}:
+            numbers = F.from_json(F.lit(json.dumps(rewritten)), "map<string, long>")
+            version = F.coalesce(numbers[F.col(name).cast("string")], version)
+        placed = self._with_partition(rows).withColumn("version", version)
         writer = placed.sortWithinPartitions(name, "version", *order).write.partitionBy(name, "version")
         writer.mode("append").parquet(self.folder.path)
 
@@ -158,9 +209,6 @@ class PartitionedTable(Table):
         self.create(rows.schema)
         self.publish(rows, self.partitions(), self.next_version())
 
-    def next_version(self, partitions: Iterable[str] | None = None) -> int:
-        return max(self.current_versions(partitions).values(), default=-1) + 1
-
     def publish(
         self,
         rows: DataFrame,
@@ -176,23 +224,26 @@ class PartitionedTable(Table):
         """
         name = self.partitioning.name
         placed = self._with_partition(rows)
-        with Draft(self.folder) as draft:
+        with self.folder.draft() as draft:
+            # Spark would not read the hidden draft folder itself.
             output = draft / "rows"
             placed.sortWithinPartitions(name, *order).write.partitionBy(name).parquet(output.path)
             if verify:
                 verify(self.spark.read.schema(placed.schema).parquet(output.path))
-            for partition in sorted({*partitions, *(entry.partition("=")[2] for entry in output.names())}):
+            for partition in sorted({*partitions, *self._partitions_in(output)}):
                 target, written = self.location(partition, version), output / f"{name}={partition}"
                 if not target.exists():
                     written.make_folder()
-                    written.move_to(target)
-                    self._published.setdefault(partition, []).append(version)
+                    self._published.setdefault(partition, {})[version] = written.move_to(target)
 
     def drop_superseded(self, before: int) -> None:
         """Remove the versions that this very object has published and superseded by one below ``before``."""
-        for partition, versions in self._published.items():
-            while len(versions) > 1 and versions[1] < before:
-                remove_own(self.location(partition, versions.pop(0)))
+        for own in self._published.values():
+            for version in sorted(number for number in own if number < before)[:-1]:
+                own.pop(version).discard()
+
+    def _partitions_in(self, folder: Location) -> list[str]:
+        return [name.partition("=")[2] for name in folder.names()]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partitioning.name, self.partitioning.value())

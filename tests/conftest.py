@@ -5,12 +5,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tailwatch.runtime import build_session
+from tests import side_by_side
 from tests.awkward import write_awkward_tables
 
 # The tests run many tiny jobs, for which quick compilation and a small heap beat the JVM's defaults.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    if not config.pluginmanager.is_registered(side_by_side):
+        config.pluginmanager.register(side_by_side)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
@@ -20,6 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -41,3 +49,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def folders(sample_dir: str, awkward_dir: str) -> dict[str, str]:
+    """Both folders by name, for tests that run on each."""
+    return {"sample": sample_dir, "awkward": awkward_dir}

@@ -71,12 +71,44 @@ def test_least_later_value_is_found_across_slices(series):
     assert tuples(sequences.with_least_later(marked, ["key"], "mark", "next"), "key", "batch_time", "next") == expected
 
 
+def test_running_totals_are_carried_across_slices(series):
+    rows, frame = series
+    expected = [
+        (key, when, sum(value or 0 for k, t, value in rows if k == key and t <= when)) for key, when, _ in rows
+    ]
+    totals = sequences.with_running_total(frame.fillna(0), ["key"], "value", "total")
+    assert tuples(totals, "key", "batch_time", "total") == expected
+
+
+@pytest.mark.parametrize(("from_s", "to_s"), [(-6, 0), (-25, -1), (1, 4)])
+def test_sums_over_a_span_of_time_reach_across_slices(series, from_s, to_s):
+    rows, frame = series
+    expected = [
+        (key, when, sum(value or 0 for k, t, value in rows if k == key and from_s <= t - when <= to_s))
+        for key, when, _ in rows
+    ]
+
+    def derive(window):
+        return {"sum": sequences.sum_between(F.col("value"), window, from_s, to_s)}
+
+    sums = sequences.with_nearby(frame, ["key"], derive, max(-from_s, 0), max(to_s, 0))
+    assert tuples(sums, "key", "batch_time", "sum") == expected
+
+
+def test_only_hot_keys_are_salted_and_into_as_many_parts_as_they_need(spark):
+    rows = table(spark, "key string, n long", [("hot" if n < 400 else str(n), n) for n in range(450)])
+    dealt, copies = joins.salt_hot_keys(rows, rows.select("key").distinct(), ["key"], rows_per_task=100)
+    assert tuples(copies.groupBy("key").count().where("count > 1")) == [("hot", 4)]
+    assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 130
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how):
     rows = table(spark, "key string, n long", [(["hot", "hot", "cold", "absent", None][n % 5], n) for n in range(200)])
     lookup = table(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("cold", None), (None, "z")])
     assert joins.fits_broadcast(lookup)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50)
+    monkeypatch.setattr(joins, "KEY_ROWS_PER_TASK", 30)
     assert not joins.fits_broadcast(lookup)
     assert tuples(joins.join_lookup(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 

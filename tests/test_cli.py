@@ -1,21 +1,36 @@
 """The command line, from response files to reports."""
 
-import pandas as pd
+from collections.abc import Callable
 
-from tailwatch import cli
-from tests.builders import body
+import pandas as pd
+import pyarrow.parquet as pq
+import pytest
 
+from tailwatch import cli, schemas
+from tailwatch.plans.catalog import all_jobs
+from tailwatch.warehouse.layers import Warehouse
+from tests.builders import arrow_table, body, history, report, tuples
 
-def test_ingest_report_and_analyse(spark, tmp_path, monkeypatch, capsys):
-    def run(*arguments: object) -> tuple[int, str]:
-        return cli.main(list(map(str, arguments))), capsys.readouterr().out
 
+@pytest.fixture
+def run(spark, monkeypatch, capsys) -> Callable[..., tuple[int, str]]:
+    """Run a command and return its exit status and what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    seeds, inbox, root, output = (tmp_path / name for name in ("seeds", "inbox", "warehouse", "output"))
-    seeds.mkdir()
+    return lambda *arguments: (cli.main(list(map(str, arguments))), capsys.readouterr().out)
+
+
+@pytest.fixture
+def seeds(tmp_path):
+    folder = tmp_path / "seeds"
+    folder.mkdir()
+    (folder / "airports.csv").write_text("iata,name,country,latitude,longitude\nHUB,Central,Aland,10,21\n")
+    (folder / "airlines.csv").write_text("icao,name\nABC,Alpha Air\n")
+    return folder
+
+
+def test_ingest_report_and_analyse(run, seeds, tmp_path):
+    inbox, root, output = (tmp_path / name for name in ("inbox", "warehouse", "output"))
     inbox.mkdir()
-    (seeds / "airports.csv").write_text("iata,name,country,latitude,longitude\nHUB,Central,Aland,10,21\n")
-    (seeds / "airlines.csv").write_text("icao,name\nABC,Alpha Air\n")
     (inbox / "1.json").write_text(body(1000, "a", "b"))
 
     assert run("once", root, "--payloads", inbox, "--seeds", seeds) == (0, "2 rows offered\n")
@@ -32,3 +47,31 @@ def test_ingest_report_and_analyse(spark, tmp_path, monkeypatch, capsys):
     run("run", "snapshot_turnover", root, "--output", output)
     turnover = pd.read_parquet(output / "snapshot_turnover").sort_values("batch_time")
     assert turnover[["aircraft", "vanished"]].values.tolist() == [[2, 0], [1, 1]]
+
+
+def test_take_over_backfill_and_check(spark, run, seeds, tmp_path):
+    root, old = tmp_path / "warehouse", tmp_path / "old.parquet"
+    pq.write_table(arrow_table(schemas.HISTORY, [report(1, "a", callsign="ABC1"), report(86400, "a")]), old)
+    assert run("init", root, "--seeds", seeds, "--history", old)[0] == 0
+    assert run("backfill", root, "--days", "1970-01-01")[0] == 0
+    warehouse = Warehouse.open(spark, root)
+    assert tuples(warehouse.enriched.read()) == [(1, "a", "Alpha Air", None, "HUB", 110)]
+
+    assert run("check", root)[0] == 0
+    warehouse.raw.append(history(spark, report(1, "a")))
+    assert run("check", root)[0] == 1
+
+
+def test_a_live_table_goes_on_where_it_stopped(run, tmp_path):
+    reports = tmp_path / "state_vectors.parquet"
+    reports.mkdir()
+    for when in (0, 300):
+        pq.write_table(arrow_table(schemas.HISTORY, [report(when, "a")]), reports / f"{when}.parquet")
+        run("follow", "contact_sessions", tmp_path, tmp_path / "live", "--until-idle", "--output", tmp_path / str(when))
+    sessions = pd.read_parquet(tmp_path / "300" / "contact_sessions")
+    assert sessions[["start_time", "end_time", "reports"]].values.tolist() == [[0, 300, 2]]
+
+
+def test_jobs_are_listed_and_described(run):
+    assert [line.partition(":")[0] for line in run("jobs")[1].splitlines()] == list(all_jobs())
+    assert "One row per aircraft" in run("jobs", "flights_current")[1]

@@ -13,18 +13,16 @@ from tailwatch.plans.activity import STAGE_FLIGHTS_SQL
 from tailwatch.sources.datasets import read_history
 from tests.comparison import assert_same_rows, run_sql
 
+on_both_folders = pytest.mark.parametrize("data", ["sample", "awkward"])
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
 
-
-@pytest.fixture
-def flights(folder) -> pd.DataFrame:
+def exact_flights(folder: str) -> pd.DataFrame:
     return run_sql(STAGE_FLIGHTS_SQL, folder).to_pandas().eval("hour_start = batch_time // 3600 * 3600")
 
 
-def test_aircraft_counts(spark, folder, flights):
+@on_both_folders
+def test_aircraft_counts(spark, folders, data):
+    folder, flights = folders[data], exact_flights(folders[data])
     found = jobs.approx_aircraft_counts(spark, folder).toPandas().set_index(["origin_country", "hour_start"])
     assert found.reports.to_dict() == flights.groupby(["origin_country", "hour_start"]).size().to_dict()
     for country, rows in flights.groupby("origin_country"):
@@ -34,7 +32,9 @@ def test_aircraft_counts(spark, folder, flights):
                 assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_activity_percentiles(spark, folder, flights):
+@on_both_folders
+def test_activity_percentiles(spark, folders, data):
+    folder, flights = folders[data], exact_flights(folders[data])
     found = jobs.approx_activity_percentiles(spark, folder).toPandas().set_index(["hour_start", "measure"])
     readings = flights.melt("hour_start", ["altitude_ft", "speed_kts", "vertical_rate_fpm"], "measure").dropna()
     groups = readings.groupby(["hour_start", "measure"]).value
@@ -54,7 +54,9 @@ def assert_busy_cells(found: pd.DataFrame, positions: pd.DataFrame) -> None:
     assert all(abs(estimate - exact[cell]) <= 0.0005 * total for cell, estimate in estimates.items())
 
 
-def test_busy_cells(spark, folder, flights):
+@on_both_folders
+def test_busy_cells(spark, folders, data):
+    folder, flights = folders[data], exact_flights(folders[data])
     assert_busy_cells(jobs.approx_busy_cells(spark, folder).toPandas(), flights)
 
 
@@ -67,7 +69,9 @@ def test_busy_cells_among_far_more_cells_than_the_sketch_holds(spark):
     assert_busy_cells(sketches.busy_cells(positions).toPandas(), positions.toPandas())
 
 
-def test_map_sample(spark, folder, flights):
+@on_both_folders
+def test_map_sample(spark, folders, data):
+    folder, flights = folders[data], exact_flights(folders[data])
     sample = jobs.map_sample(spark, folder)
     assert_same_rows(sketches.map_sample(read_history(spark, folder).repartition(5)), sample)
 

@@ -1,8 +1,5 @@
 """Every job that has a defining statement returns exactly what that statement does."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tailwatch.plans.catalog import all_jobs, defining_sql
@@ -11,24 +8,7 @@ from tests.comparison import assert_same_rows, run_sql
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected jobs, started ahead in a few threads, as each is too small to occupy the machine."""
-
-    def run(name: str, data_dir: str):
-        return JOBS[name](spark, data_dir).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(request, results, name, data):
-    expected = run_sql(defining_sql(JOBS[name]), request.getfixturevalue(data))
-    assert_same_rows(results[name, data].result(), expected)
+def test_job_matches_its_definition(spark, folders, name, data):
+    assert_same_rows(JOBS[name](spark, folders[data]), run_sql(defining_sql(JOBS[name]), folders[data]))

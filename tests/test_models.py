@@ -15,24 +15,15 @@ from tests.comparison import assert_same_rows, run_sql
 
 KEY = ["batch_time", "icao24"]
 
+# The awkward tables are random, so there only rows and labels are checked, not accuracy.
+on_both_folders = pytest.mark.parametrize("data", ["sample", "awkward"])
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
 
-
-@pytest.fixture
-def learnable(folder, sample_dir) -> bool:
-    """The awkward tables are random, so there only rows and labels are checked, not accuracy."""
-    return folder == sample_dir
-
-
-@pytest.fixture
-def raw(folder) -> pd.DataFrame:
+def reports(folder: str) -> pd.DataFrame:
+    """The history in time order, with each report's hub and state."""
     rows = run_sql(f"SELECT * FROM {with_hub('state_vectors')} ORDER BY batch_time, icao24", folder).to_pandas()
-    return rows.assign(
-        held=rows.icao24.str.endswith(("0", "1", "2")), airborne=rows.on_ground.eq(False), grounded=rows.on_ground.eq(True)
-    )
+    held = rows.icao24.str.endswith(("0", "1", "2"))
+    return rows.assign(held=held, airborne=rows.on_ground.eq(False), grounded=rows.on_ground.eq(True))
 
 
 def for_rows(result, expected: pd.DataFrame) -> pd.DataFrame:
@@ -43,19 +34,23 @@ def for_rows(result, expected: pd.DataFrame) -> pd.DataFrame:
     return joined
 
 
-def test_ground_state(spark, folder, raw, learnable):
+@on_both_folders
+def test_ground_state(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     rows = for_rows(jobs.learn_ground_state(spark, folder), raw[raw.held | raw.on_ground.isna()])
     assert rows.probability.between(0, 1).all() and rows.held_out.equals(rows.held)
     assert rows.predicted_on_ground.equals(rows.probability >= 0.5)
     tested = rows[rows.held & rows.on_ground.notna()]
-    assert not learnable or (tested.predicted_on_ground != tested.grounded).sum() <= 0.25 * tested.grounded.sum()
+    assert data == "awkward" or (tested.predicted_on_ground != tested.grounded).sum() <= 0.25 * tested.grounded.sum()
 
 
-def test_missing_altitude(spark, folder, raw, learnable):
+@on_both_folders
+def test_missing_altitude(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     rows = for_rows(jobs.learn_missing_altitude(spark, folder), raw[raw.airborne & (raw.held | raw.baro_altitude.isna())])
     assert np.isfinite(rows.predicted_altitude).all()
     baseline = (rows.baro_altitude - raw.baro_altitude[raw.airborne & ~raw.held].median()).abs().mean()
-    assert not learnable or (rows.predicted_altitude - rows.baro_altitude).abs().mean() <= 0.2 * baseline
+    assert data == "awkward" or (rows.predicted_altitude - rows.baro_altitude).abs().mean() <= 0.2 * baseline
 
 
 def test_an_altitude_estimate_never_uses_the_altitude_itself_or_a_later_one(spark):
@@ -67,24 +62,28 @@ def test_an_altitude_estimate_never_uses_the_altitude_itself_or_a_later_one(spar
     assert estimate(5.0) == estimate(9000.0) == [(0, 0.0), (300, 1300.0)]
 
 
-def test_landings(spark, folder, raw, learnable):
+@on_both_folders
+def test_landings(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     next_on_ground = raw.batch_time.where(raw.grounded).groupby(raw.icao24).bfill()
     is_known = raw.batch_time.max() - raw.batch_time >= 900
     raw["label"] = (next_on_ground - raw.batch_time <= 900).astype(float).where(is_known)
     rows = for_rows(jobs.predict_landings(spark, folder), raw[raw.airborne & (raw.held | ~is_known)])
     assert rows.landed.astype(float).equals(rows.label) and rows.probability.between(0, 1).all()
     baseline = ((rows.label - raw.label[raw.airborne & ~raw.held].mean()) ** 2).mean()
-    assert not learnable or ((rows.label - rows.probability) ** 2).mean() <= 0.7 * baseline
+    assert data == "awkward" or ((rows.label - rows.probability) ** 2).mean() <= 0.7 * baseline
 
 
-def test_destinations(spark, folder, raw, learnable):
+@on_both_folders
+def test_destinations(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     raw["label"] = raw.nearest_airport.fillna("").astype("string").where(raw.grounded).groupby(raw.icao24).bfill()
     rows = for_rows(jobs.predict_destination(spark, folder), raw[raw.airborne & raw.held])
     assert rows.destination.fillna("").tolist() == rows.label.fillna("").tolist()
     assert rows.predicted.notna().all()
     tested = rows.dropna(subset="destination")
     baseline = (tested.nearest_airport != tested.destination).sum()
-    assert not learnable or (tested.predicted != tested.destination).sum() <= 0.7 * baseline
+    assert data == "awkward" or (tested.predicted != tested.destination).sum() <= 0.7 * baseline
 
 
 def test_no_destination_is_predicted_without_training_rows(spark):
@@ -93,14 +92,16 @@ def test_no_destination_is_predicted_without_training_rows(spark):
     assert tuples(arrivals.predict_destination(track, airports)) == [(1, "a0", "HUB", None)]
 
 
-def test_hub_forecast(spark, folder, raw, learnable):
+@on_both_folders
+def test_hub_forecast(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     loads = pd.crosstab(raw.batch_time, raw.nearest_airport).reindex(raw.batch_time.unique(), fill_value=0)
     loads = loads.loc[:, loads.iloc[:-12].any()]
     found = jobs.forecast_hub_traffic(spark, folder).toPandas().pivot(index="batch_time", columns="hub")
     assert found.actual.to_dict() == loads.iloc[-12:].to_dict()
     assert (found.forecast.values >= 0).all()
     error, baseline = (np.sqrt(((found.actual - guess).values ** 2).mean()) for guess in (found.forecast, loads.iloc[-13]))
-    assert not learnable or error <= 0.95 * baseline
+    assert data == "awkward" or error <= 0.95 * baseline
 
 
 def test_the_forecast_sees_nothing_of_the_held_out_snapshots(spark, awkward_dir):
@@ -109,7 +110,9 @@ def test_the_forecast_sees_nothing_of_the_held_out_snapshots(spark, awkward_dir)
     assert_same_rows(*(forecast.forecast_hub_traffic(rows, airports).drop("actual") for rows in (raw, without_last_crowd)))
 
 
-def test_anomaly_scores(spark, folder, raw):
+@on_both_folders
+def test_anomaly_scores(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     measured = raw[raw.airborne].dropna(subset=phases.MEASURES)
     rows = for_rows(jobs.learn_anomaly_scores(spark, folder), measured)
     assert (rows.band == rows.baro_altitude // 1500).all() and rows.outlier.equals(rows.score > 13.8)
@@ -122,7 +125,9 @@ def test_anomaly_scores(spark, folder, raw):
             assert band.score.values == pytest.approx((centred @ np.linalg.inv(pairs.cov()) * centred).sum(axis=1))
 
 
-def test_flight_phases(spark, folder, raw):
+@on_both_folders
+def test_flight_phases(spark, folders, data):
+    folder, raw = folders[data], reports(folders[data])
     rows = for_rows(jobs.learn_flight_phases(spark, folder), raw.dropna(subset=phases.MEASURES))
     points = (rows[phases.MEASURES] - rows[phases.MEASURES].mean()) / rows[phases.MEASURES].std(ddof=0)
     means = points.groupby(rows.phase).mean()
@@ -159,7 +164,9 @@ def test_corridors_keep_directions_apart_and_leave_out_a_detour(spark):
     assert (followed.corridor_flights == 6).all() and (followed.deviation_km < 100).all()
 
 
-def test_corridors_account_for_every_path(spark, folder):
+@on_both_folders
+def test_corridors_account_for_every_path(spark, folders, data):
+    folder = folders[data]
     found = jobs.cluster_flight_paths(spark, folder).toPandas()
     assert len(found) == corridors.flight_paths(read_history(spark, folder)).count()
     followed = found[~found.outlier]

@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tailwatch import schemas
-from tailwatch.sources.payloads import RECORD_PLACES, judge_payloads, parse_states, read_payloads, read_snapshots
+from tailwatch.sources.payloads import (
+    RECORD_PLACES,
+    judge_payloads,
+    parse_states,
+    payload_drift,
+    read_payloads,
+    read_snapshots,
+)
 from tests.builders import body, payloads, tuples
 
 FULL = ["7c01aa", "QXZ88   ", "Aland", 990, 995, 151.2, -33.9, 640.0, False, 71.5, 168.0, -3.9, None, 655.0, "0417", False, 0]
@@ -34,6 +41,21 @@ def test_only_records_without_a_position_are_dropped(spark):
     assert [(row["ord"], row["longitude"], row["latitude"]) for row in rows] == [(3, 0, 0), (4, 400, -95), (5, 1, 2.5)]
 
 
+@pytest.mark.parametrize("ensure_ascii", [True, False])
+def test_quotes_commas_and_brackets_inside_text_are_kept(spark, ensure_ascii):
+    texts = ['say "hi" now', '"', "back\\", '\\"', "a, b],[c", "Côte $1 d'Or", "null", "true"]
+    responses = [{"time": 1, "states": [[text, text, *FULL[2:]]]} for text in texts]
+    rows = parse_states(payloads(spark, *(json.dumps(response, ensure_ascii=ensure_ascii) for response in responses)))
+    assert tuples(rows, "payload_id", "icao24", "callsign") == [(n, text, text) for n, text in enumerate(texts)]
+
+
+def test_drift_tells_types_apart_that_read_alike(spark):
+    record = '[1, "1", 1e999, null, "null", true, "true", [1, [2]], "[1]", {"a": 1}, "{}", ""]'
+    drift = payload_drift(payloads(spark, f'{{"time": 1, "states": [{record}, {record}]}}'))
+    types = "number string number null string boolean string array string object string string".split()
+    assert tuples(drift) == [(place, kind, 2, 1, 1, 1) for place, kind in enumerate(types + ["absent"] * 5)]
+
+
 CASTS = {
     "squawk": {r'"\t A b\u00a0\u3000\n"': "A b", '"   "': None, '""': None, "7700": "7700", '"0123"': "0123", "null": None},
     "last_contact": {
@@ -63,8 +85,9 @@ def test_tokens_are_cast_leniently(spark, column):
 VERDICTS = {
     "malformed": [None, "", " ", "null", "5", '"text"', "<p>busy</p>", "[]", '[{"time": 1}]', '{"time": 1', "{'time': 1}"]
     + ['{"time": 1} {"time": 2}', '{"time": 1}}', '{"time": 1},', '{"time": 1}, "more": 2', '{"time": 1, "x": NaN}']
-    + ['{"time": 1}]}', '{}], "items": [{}, {"time": 1}']
-    + [f'{{"time": 1, "states": {states}}}' for states in ("3", '""', "{}", "false", "[null]", "[[], 3]", "[{}]")],
+    + ['{"time": 1}]}', '{}], "items": [{}, {"time": 1}', '{"time": 1},{"sentinel":true}', '{"time": 1, "x": "open}']
+    + [f'{{"time": 1, "states": {states}}}' for states in ("3", '""', "{}", "false", "[null]", "[[], 3]", "[{}]")]
+    + ['{"time": 1, "states": ["[1]"]}'],
     "no_time": ["{}", '{"Time": 1}']
     + [f'{{"time": {time}, "states": []}}' for time in ("null", '"1"', "1.0", "1e3", "true", "[1]", 2**63)],
     "empty": ['{"time": 1}', '{"time": -1, "states": null}', '\n{ "states": [],\n "time": 1, "x": {"a": 1, "a": 2} } '],

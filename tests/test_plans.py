@@ -15,6 +15,9 @@ from tailwatch.warehouse.layers import init_warehouse
 from tailwatch.warehouse.marts import newest_snapshot
 from tests.builders import history, report
 
+# Plans are read from standard output, which all threads share.
+pytestmark = pytest.mark.alone
+
 
 def explained(rows) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:

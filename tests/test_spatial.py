@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tailwatch.kernels import candidates
-from tailwatch.operators import joins, nearest, proximity, simplify
+from tailwatch.operators import joins, nearest, proximity, separation, simplify
 from tailwatch.plans import airfields as airfield_jobs
 from tailwatch.plans import tracks as track_jobs
 from tests.builders import load, report, table, tuples, whole_km, write_tables
@@ -91,7 +91,8 @@ def test_nearest_airfields_of_the_sample(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["close_encounters", "traffic_clusters"])
-def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize("crowded_rows", [0, 10**6], ids=["crowded", "thin"])
+def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, monkeypatch, name, crowded_rows):
     """Tight knots lie about the neighbour distance apart, so that only a few of their members link them."""
     rng = np.random.default_rng(5)
     knots = rng.uniform(-0.3, 0.3, (70, 2)) + (0, 180)
@@ -102,6 +103,8 @@ def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, mo
     ]
     folder = write_tables(tmp_path, state_vectors=rows)
     monkeypatch.setattr(proximity, "CELL_ROWS_PER_TASK", 5)
+    monkeypatch.setattr(proximity, "CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr(separation, "MAX_CHEAP_COMPARISONS", 12)
     assert_same_rows(getattr(track_jobs, name)(spark, folder), run_sql(getattr(track_jobs, f"{name.upper()}_SQL"), folder))
 
 

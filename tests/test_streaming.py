@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from tailwatch import schemas
 from tailwatch.plans import streams as jobs
-from tailwatch.sources.datasets import TABLES, read_history, read_table, table_path
+from tailwatch.sources.datasets import TABLES, read_table, table_path
 from tailwatch.sources.payloads import stream_payloads
 from tailwatch.streaming.aircraft import ContactSessions, LastKnown
+from tailwatch.streaming.coverage import RegionCoverage
 from tailwatch.streaming.emergencies import EmergencyDescents, EmergencyLog
-from tailwatch.streaming.ingest import ingest_loop, keep_running
+from tailwatch.streaming.ingest import ingest_loop
+from tailwatch.streaming.runner import keep_running
 from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality
 from tailwatch.warehouse import ingest
 from tailwatch.warehouse.layers import Warehouse
@@ -26,7 +28,7 @@ LIVE_TABLES = [
     (EmergencyLog, ["airports"], jobs.STREAM_EMERGENCY_ALERTS_SQL),
     (AnomalyWindows, [], jobs.STREAM_ANOMALY_WINDOWS_SQL),
     (AirlineActivity, ["airlines"], jobs.STREAM_AIRLINE_ACTIVITY_SQL),
-    (LastKnown, [], jobs.STREAM_LAST_KNOWN_SQL),
+    (LastKnown, ["state_vectors"], jobs.STREAM_LAST_KNOWN_SQL),
     (ContactSessions, [], jobs.STREAM_CONTACT_SESSIONS_SQL),
     (EmergencyDescents, [], jobs.STREAM_EMERGENCY_DESCENTS_SQL),
 ]
@@ -52,13 +54,31 @@ def test_rows_in_any_order_count_once_despite_a_crash(spark, awkward_dir, tmp_pa
     stream = spark.readStream.schema(TABLES[source]).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
     arguments = spark, tmp_path / "live", *(read_table(spark, awkward_dir, name) for name in lookups)
 
-    if kind is LastKnown:
-        kind(*arguments).start_from(read_history(spark, awkward_dir))
     with pytest.raises(StreamingQueryException, match="crash after writing"):
         Crashing(*arguments).catch_up(stream)
     assert_same_rows(kind(*arguments).catch_up(stream), run_sql(sql, awkward_dir))
 
 
+def test_region_coverage_resumes_from_the_state_store_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
+    def crash_after_writing(cells) -> None:
+        monkeypatch.undo()
+        live.cells.replace(cells)
+        raise RuntimeError("crash after writing")
+
+    rows = pq.read_table(table_path(awkward_dir, "state_vectors"))
+    deliver(tmp_path / "inbox", rows.slice(0, 500))
+    stream = spark.readStream.schema(schemas.HISTORY).parquet(str(tmp_path / "inbox"))
+    live = RegionCoverage(spark, tmp_path / "live")
+    live.catch_up(stream)
+
+    deliver(tmp_path / "inbox", rows.slice(500))
+    monkeypatch.setattr(live.cells, "replace", crash_after_writing)
+    with pytest.raises(StreamingQueryException, match="crash after writing"):
+        live.catch_up(stream)
+    resumed = RegionCoverage(spark, tmp_path / "live").catch_up(stream)
+    assert_same_rows(resumed, run_sql(jobs.STREAM_REGION_COVERAGE_SQL, awkward_dir))
+
+
 def test_a_late_report_joins_sessions_across_midnight_and_old_days_stay_untouched(spark, tmp_path):
     day = 86400
     live = ContactSessions(spark, tmp_path)

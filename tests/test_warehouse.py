@@ -10,22 +10,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tailwatch import schemas
-from tailwatch.warehouse import compaction
-from tailwatch.warehouse.ingest import refresh
+from tailwatch.plans import warehouse as jobs
+from tailwatch.warehouse import compaction, loading
+from tailwatch.warehouse.ingest import backfill, refresh
+from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 from tailwatch.warehouse.loading import append_states, land_staged
-from tailwatch.warehouse.locations import Location
+from tailwatch.warehouse.locations import Location, Owned
 from tailwatch.warehouse.lock import exclusive
 from tailwatch.warehouse.marts import backfill_enrichment
 from tailwatch.warehouse.tables import PartitionedTable, Table, by_day
 from tests.builders import body, frame, history, payloads, report, staged, tuples
+from tests.comparison import run_sql
 
 DAY = 86400
 HUB = {"iata": "HUB", "latitude": 10.0, "longitude": 21.0}
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
+def set_up(spark, tmp_path) -> Warehouse:
+    """An empty warehouse that knows one hub."""
     made = init_warehouse(spark, tmp_path / "warehouse")
     made.airports.append(frame(spark, schemas.AIRPORTS, [HUB]))
     return made
@@ -39,7 +42,8 @@ def data_files(table: Table) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(table.folder.path).rglob("*.parquet")}
 
 
-def test_first_write_wins_and_offered_rows_are_reported(spark, warehouse):
+def test_first_write_wins_and_offered_rows_are_reported(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
     first = staged(1, report(1, "a", callsign="FIRST"), report(1, "a", callsign="SECOND", squawk="1200"), report(1, "A"))
     assert append_states(warehouse.raw, loads(spark, first[::-1])) == 3
     before = data_files(warehouse.raw)
@@ -51,8 +55,17 @@ def test_first_write_wins_and_offered_rows_are_reported(spark, warehouse):
     assert before.items() <= data_files(warehouse.raw).items()
 
 
+def test_a_delivery_of_too_many_snapshots_to_list_is_checked_by_day(spark, tmp_path, monkeypatch):
+    warehouse = set_up(spark, tmp_path)
+    monkeypatch.setattr(loading, "MAX_LISTED_SNAPSHOTS", 2)
+    append_states(warehouse.raw, loads(spark, staged(1, report(2, "a"))))
+    assert append_states(warehouse.raw, loads(spark, staged(2, *(report(when, "a") for when in (1, 2, 3, DAY))))) == 4
+    assert tuples(warehouse.raw.read(), "batch_time", "load_id") == [(1, 2), (2, 1), (3, 2), (DAY, 2)]
+
+
 @pytest.mark.parametrize("keyless", [report(None, "b"), report(1, None)])
-def test_a_null_key_fails_a_load_before_it_writes(spark, warehouse, keyless):
+def test_a_null_key_fails_a_load_before_it_writes(spark, tmp_path, keyless):
+    warehouse = set_up(spark, tmp_path)
     with pytest.raises(PySparkException, match="must not be null"):
         append_states(warehouse.raw, loads(spark, staged(1, report(1, "a"), keyless)))
     assert append_states(warehouse.raw, loads(spark)) == 0
@@ -69,7 +82,8 @@ DELIVERIES = [
 
 
 @pytest.mark.parametrize("way", ["one by one", "together", "after a crash"])
-def test_marts_do_not_depend_on_how_loads_are_grouped(spark, warehouse, way):
+def test_marts_do_not_depend_on_how_loads_are_grouped(spark, tmp_path, way):
+    warehouse = set_up(spark, tmp_path)
     if way == "after a crash":
         land_staged(warehouse, loads(spark, *DELIVERIES[:4]))
     for group in [[load] for load in DELIVERIES] if way == "one by one" else [DELIVERIES]:
@@ -81,7 +95,8 @@ def test_marts_do_not_depend_on_how_loads_are_grouped(spark, warehouse, way):
     assert tuples(warehouse.rejected_loads.read()) == [(3, 2, 1)]
 
 
-def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, warehouse):
+def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
     # The second and third responses are corrupted on purpose.
     waiting = payloads(spark, body(5, "a", "b"), "<p>busy</p>", body(6, "c", " "), body(5, "a", callsign="LATER"))
     assert refresh(warehouse, payloads=waiting) == 3
@@ -95,13 +110,15 @@ def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, warehouse):
     assert tuples(warehouse.quarantine.read(), "status", "body") == set_aside
 
 
-def test_times_outside_the_calendar_are_stored(spark, warehouse):
+def test_times_outside_the_calendar_are_stored(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
     refresh(warehouse, payloads=payloads(spark, body(-(2**63), "a"), body(0, "b"), body(2**63 - 1, "c")))
     assert warehouse.raw.read().count() == warehouse.metrics.read().count() == 3
     assert tuples(warehouse.current.read(), "icao24") == [("c",)]
 
 
-def test_tables_can_be_queried_in_sql(spark, warehouse):
+def test_tables_can_be_queried_in_sql(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
     warehouse.register_views()
     assert tuples(spark.sql("SELECT iata FROM seed_airports UNION ALL SELECT icao24 FROM marts_flights_current")) == [("HUB",)]
 
@@ -138,21 +155,80 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"
 
 
-def test_a_repeated_backfill_replaces_its_rows(spark, warehouse, tmp_path):
+def test_a_replacement_disturbs_no_reader_and_a_failed_one_changes_nothing(spark, tmp_path):
+    table = Table(spark, tmp_path / "table")
+    table.replace(spark.range(1))
+    reader = table.read()
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(spark.range(3).where("assert_true(id < 2, 'stopped') IS NULL"))
+    assert (reader.count(), table.read().count()) == (1, 2)
+
+
+def test_a_table_clears_away_only_versions_that_it_wrote_itself(spark, tmp_path):
+    Table(spark, tmp_path).replace(spark.range(1))
+    table = Table(spark, tmp_path)
+    for _ in range(4):
+        table.replace(spark.range(2))
+    assert table.retired() == [f"{tmp_path}/version={number}" for number in (0, 3)]
+
+
+def test_a_backfill_of_one_day_leaves_the_others(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    warehouse.raw.append(history(spark, report(1, "a"), report(DAY, "a")))
+    backfill(warehouse)
+    warehouse.raw.append(history(spark, report(2, "a"), report(DAY + 1, "a")))
+    backfill(warehouse, ["1970-01-02"])
+    assert tuples(warehouse.enriched.read(), "batch_time") == [(1,), (DAY,), (DAY + 1,)]
+
+
+def test_the_check_finds_what_a_stray_writer_breaks(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+
+    def violations() -> dict[str, int]:
+        return dict(tuples(check_warehouse(warehouse).where("violations > 0"), "invariant", "violations"))
+
+    assert violations() == {}
+    refresh(warehouse, staged=loads(spark, *DELIVERIES))
+    assert violations() == {}
+
+    warehouse.raw.append(history(spark, report(100, "a"), report(100, None), report(2 * DAY, "e", latitude=None)))
+    warehouse.metrics.append(frame(spark, schemas.METRICS, [{"batch_time": 200, "total_aircraft": 9}]))
+    assert violations() == {
+        "raw keys are complete": 1,
+        "raw keys are unique": 1,
+        "raw rows are positioned": 1,
+        "metrics rows are unique": 1,
+        "metrics count only stored aircraft": 1,
+        "metrics reach the newest snapshot": 1,
+        "staging is the newest snapshot": 3,
+        "current flights are the newest snapshot": 3,
+    }
+
+
+def test_a_warehouse_loaded_from_awkward_tables_is_sound(spark, awkward_dir):
+    findings = jobs.check_warehouse(spark, awkward_dir).toPandas().set_index("invariant")
+    assert not findings.violations.any()
+    assert findings.checked["raw keys are unique"] == len(run_sql(jobs.LOAD_STATES_SQL, awkward_dir))
+
+
+def test_a_repeated_backfill_replaces_its_rows(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
     enriched = PartitionedTable(spark, tmp_path / "enriched", by_day("batch_time"))
     for rows in ([report(1, "a"), report(DAY, "b")], [report(1, "a")]):
         backfill_enrichment(enriched, history(spark, *rows), warehouse.airports.read(), warehouse.airlines.read())
     assert tuples(enriched.read()) == [(1, "a", None, None, "HUB", 110)]
 
 
-@pytest.fixture
-def fragmented(spark, warehouse) -> Warehouse:
+def set_up_fragmented(spark, tmp_path) -> Warehouse:
+    warehouse = set_up(spark, tmp_path)
     rows = [report(day * DAY + second, "a", callsign="") for day in (0, 1) for second in range(12)]
     warehouse.raw.append(history(spark, *rows).repartition(8))
     return warehouse
 
 
-def test_compaction_changes_no_row_and_later_loads_still_see_the_keys(spark, fragmented):
+def test_compaction_changes_no_row_and_later_loads_still_see_the_keys(spark, tmp_path):
+    fragmented = set_up_fragmented(spark, tmp_path)
     before, old_files = tuples(fragmented.raw.read()), data_files(fragmented.raw)
     assert compaction.compact_warehouse(fragmented) == ["1970-01-01", "1970-01-02"]
     assert compaction.compact_warehouse(fragmented) == []
@@ -164,23 +240,25 @@ def test_compaction_changes_no_row_and_later_loads_still_see_the_keys(spark, fra
     assert fragmented.raw.read().count() == len(before) + 1
 
 
-def test_compaction_that_is_stopped_between_days_loses_and_repeats_nothing(fragmented, monkeypatch):
-    before, move_to = tuples(fragmented.raw.read()), Location.move_to
+def test_compaction_that_is_stopped_between_days_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    fragmented = set_up_fragmented(spark, tmp_path)
+    before, move_to = tuples(fragmented.raw.read()), Owned.move_to
 
-    def fail_on_second_day(source: Location, target: Location) -> None:
+    def fail_on_second_day(source: Owned, target: Location) -> Owned:
         if "1970-01-02" in target.path:
             raise OSError("stopped")
-        move_to(source, target)
+        return move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Location, "move_to", fail_on_second_day)
+        patch.setattr(Owned, "move_to", fail_on_second_day)
         compaction.compact_warehouse(fragmented)
     assert tuples(fragmented.raw.read()) == before
     assert compaction.compact_warehouse(fragmented) == ["1970-01-02"]
     assert tuples(fragmented.raw.read()) == before
 
 
-def test_compaction_retires_nothing_if_a_count_is_off(fragmented, monkeypatch):
+def test_compaction_retires_nothing_if_a_count_is_off(spark, tmp_path, monkeypatch):
+    fragmented = set_up_fragmented(spark, tmp_path)
     publish = fragmented.raw.publish
     monkeypatch.setattr(fragmented.raw, "publish", lambda rows, *rest: publish(rows.where("batch_time != 3"), *rest))
     with pytest.raises(compaction.CompactionError):
@@ -189,7 +267,9 @@ def test_compaction_retires_nothing_if_a_count_is_off(fragmented, monkeypatch):
     assert fragmented.raw.read().count() == 24
 
 
-def test_racing_refreshes_store_each_key_once(spark, warehouse):
+def test_racing_refreshes_store_each_key_once(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+
     def write(load_id: int) -> None:
         rows = staged(load_id, report(1, "shared"), report(1, str(load_id)))
         refresh(Warehouse.open(spark, warehouse.root), staged=loads(spark, rows))
@@ -200,6 +280,7 @@ def test_racing_refreshes_store_each_key_once(spark, warehouse):
     assert warehouse.metrics.read().count() == 1
 
 
+@pytest.mark.alone
 def test_the_lock_admits_one_holder_even_beyond_its_lease(spark, tmp_path):
     holders = []
 
@@ -216,6 +297,7 @@ def test_the_lock_admits_one_holder_even_beyond_its_lease(spark, tmp_path):
     assert not os.listdir(tmp_path)
 
 
+@pytest.mark.alone
 def test_the_lock_of_a_crashed_writer_is_outbid_but_not_removed(spark, tmp_path):
     (tmp_path / "1").touch()
     started = time.time()
