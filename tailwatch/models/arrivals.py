@@ -86,7 +86,7 @@ def _candidates(airborne: DataFrame, hubs: DataFrame) -> DataFrame:
     lat, lon = F.col("latitude"), F.col("longitude")
     north, east = Vector.at(lat + 90, lon), Vector.at(F.lit(0.0), lon + 90)
     track = F.radians("true_track")
-    heading = (towards_north * F.cos(track) + towards_east * F.sin(track) for towards_north, towards_east in zip(north, east))
+    heading = (northward * F.cos(track) + eastward * F.sin(track) for northward, eastward in zip(north, east))
     located = compute_once(
         airborne, **dict(zip(AXES, position())), **{f"heading_{axis}": part for axis, part in zip(AXES, heading)}
     )

@@ -20,7 +20,9 @@ CELL_DEVIATIONS = 0.1
 Centres = dict[int, list[float]]
 
 
-def learn_flight_phases(raw: DataFrame, cuts_m: Sequence[float] = STARTING_CUTS_M, unsettled: float = 0.01) -> DataFrame:
+def learn_flight_phases(
+    raw: DataFrame, cuts_m: Sequence[float] = STARTING_CUTS_M, unsettled: float = 0.01
+) -> DataFrame:
     """The ``phase`` of every report that has all three measures, numbered by rising mean altitude.
 
     At most the share ``unsettled`` of the reports is nearer to another phase's mean than to its own.
@@ -42,7 +44,8 @@ def learn_flight_phases(raw: DataFrame, cuts_m: Sequence[float] = STARTING_CUTS_
         return points.select(*STATE_KEY, F.col("band").alias("phase"))
 
     cell = [F.floor(F.col(name) / CELL_DEVIATIONS).alias(f"cell_{name}") for name in MEASURES]
-    merged = points.groupBy("band", *cell).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in MEASURES))
+    cell_means = [F.avg(name).alias(name) for name in MEASURES]
+    merged = points.groupBy("band", *cell).agg(F.count("*").alias("weight"), *cell_means)
     groups = len(cuts_m) + 1
     _, rough = _settle(materialize(merged), F.col("band"), groups, unsettled / 2)
     group, centres = _settle(points, _nearest(rough)["id"], groups, unsettled)
@@ -53,7 +56,8 @@ def learn_flight_phases(raw: DataFrame, cuts_m: Sequence[float] = STARTING_CUTS_
 
 def _settle(points: DataFrame, group: Column, groups: int, unsettled: float) -> tuple[Column, Centres]:
     """Lloyd's iteration from the grouping ``group``; returns the final grouping and its groups' means."""
-    sums = F.sum("weight").alias("weight"), F.array(*(F.sum(F.col(name) * F.col("weight")) for name in MEASURES)).alias("sums")
+    weighted = [F.sum(F.col(name) * F.col("weight")) for name in MEASURES]
+    sums = F.sum("weight").alias("weight"), F.array(*weighted).alias("sums")
     means = _means(points.groupBy(group.alias("id")).agg(*sums).collect())
     while True:
         centres = _with_new_seeds(points, means, groups)

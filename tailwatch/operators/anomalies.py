@@ -132,7 +132,7 @@ def anomaly_episodes(
     history is sorted once and all other reports are left out of the search for runs.
     """
     names = thresholds.each_broken(lambda rule: rule.name)
-    marked = flights.select("icao24", "batch_time", "altitude_ft", "speed_kts", "vertical_rate_fpm", names.alias("hits"))
+    marked = flights.withColumn("hits", names)
     concerned = F.array_union("hits", F.coalesce("previous.hits", "hits"))
     relevant = with_recent(marked, ["icao24"], ["hits"], max_gap_s).withColumn("rule", F.explode(concerned))
 

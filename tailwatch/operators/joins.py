@@ -56,7 +56,8 @@ def salt_hot_keys(
         return side.select("*", key).join(F.broadcast(hot), "_key", "left").select(*side.columns, salt.alias("_salt"))
 
     parts = F.coalesce("_parts", F.lit(1))
-    return salted(rows, F.pmod(F.hash(*rows.columns), parts)), salted(others, F.explode(F.sequence(F.lit(0), parts - 1)))
+    one_part, every_part = F.pmod(F.hash(*rows.columns), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return salted(rows, one_part), salted(others, every_part)
 
 
 def _balanced(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:

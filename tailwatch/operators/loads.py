@@ -107,7 +107,7 @@ def load_turn() -> Column:
 
 
 def mark_late(snapshots: DataFrame) -> DataFrame:
-    """Add ``late`` to one row per snapshot and the ``load_id`` that first stored it: whether a newer one came before."""
+    """Add ``late`` to snapshots with the ``load_id`` that first stored them: whether a newer one came before."""
     return (
         materialize(snapshots.withColumn("turn", load_turn()))
         .transform(with_least_later, [], "turn", "newer_turn")

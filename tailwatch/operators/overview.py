@@ -40,7 +40,8 @@ def rankings(current: DataFrame, k: int = 10, panels: Sequence[str] = PANELS) ->
         .groupBy("panel", "label")
         .agg(F.count("*").alias("aircraft"))
     )
-    return top_per_key(counts, ["panel"], [F.desc("aircraft"), "label"], k).select("panel", "place", "label", "aircraft")
+    leaders = top_per_key(counts, ["panel"], [F.desc("aircraft"), "label"], k)
+    return leaders.select("panel", "place", "label", "aircraft")
 
 
 def _ranking(current: DataFrame, panel: str, k: int) -> DataFrame:

@@ -123,7 +123,8 @@ class Neighbourhood:
         return probes.join(homes.hint("merge"), keys).select(*self.scope, "a", "b")
 
     def _in_home_cell(self, rows: DataFrame, size: int) -> DataFrame:
-        return self._with_cell(rows.withColumn("_cube", cube_id(Vector.named(), size * self.distance)), self._layer(size))
+        cube = cube_id(Vector.named(), size * self.distance)
+        return self._with_cell(rows.withColumn("_cube", cube), self._layer(size))
 
     def _in_cells_within_reach(self, size: int) -> DataFrame:
         spread = with_cubes_near(self.rows, "_cube", Vector.named(), size * self.distance, self.distance)

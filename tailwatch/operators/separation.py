@@ -131,8 +131,8 @@ def _confirmed(points: DataFrame, pairs: DataFrame, km: int) -> DataFrame:
 
     def facing(end: str, other: str) -> DataFrame:
         ends = pairs.select(*LINK, F.col(end).alias("node"), other)
-        reaching = join_lookup(points.select(*NODE, *AXES), ends, NODE).where(_boxes_within((here, here), _box(other), km))
-        return reaching.select(*LINK, *AXES).distinct()
+        members = join_lookup(points.select(*NODE, *AXES), ends, NODE)
+        return members.where(_boxes_within((here, here), _box(other), km)).select(*LINK, *AXES).distinct()
 
     partners = facing("destination", "a").select(*LINK, *here.aliased("partner_"))
     is_partner = is_within(here, Vector.named("partner_"), km)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailwatch.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_on_map, wrap_degrees
 from tailwatch.kernels.thinning import thin_pieces
 from tailwatch.operators.joins import join_lookup
-from tailwatch.runtime import materialize
+from tailwatch.runtime import materialize, store
 
 ROWS_PER_TASK = 250_000
 
@@ -26,12 +26,10 @@ def simplify_tracks(raw: DataFrame, tolerance_km: int = 5) -> DataFrame:
     """
     rows = raw.where(is_on_map()).select("icao24", F.lit(_WHOLE_TRACK).alias("piece"), *POINT)
     short = []
-    while True:
-        long = materialize(rows.groupBy(PIECE).count().where(F.col("count") > ROWS_PER_TASK).select(PIECE))
-        if long.isEmpty():
-            break
-        short.append(join_lookup(rows, long, PIECE, "left_anti"))
-        rows = materialize(_split(join_lookup(rows, long, PIECE, "left_semi"), tolerance_km))
+    while not (long := _long_pieces(rows)).isEmpty():
+        framed, is_long = join_lookup(rows, long, PIECE, "left"), F.col("first").isNotNull()
+        short.append(framed.where(~is_long).select(rows.columns))
+        rows = store(_split(framed.where(is_long), tolerance_km))
 
     pieces = reduce(DataFrame.unionByName, short, rows).repartition(*PIECE).sortWithinPartitions(*PIECE, "batch_time")
     thinned = pieces.mapInArrow(
@@ -41,12 +39,16 @@ def simplify_tracks(raw: DataFrame, tolerance_km: int = 5) -> DataFrame:
     return thinned.where(F.col("batch_time") != F.col("piece")).drop("piece")
 
 
-def _split(rows: DataFrame, tolerance_km: int) -> DataFrame:
-    """Cut each piece in two at its worst point, or reduce it to its ends if no point is too far off."""
-    point, time = F.struct(*POINT), F.col("batch_time")
-    ends = materialize(rows.groupBy(PIECE).agg(F.min(point).alias("first"), F.max(point).alias("last")))
-    framed = join_lookup(rows, ends, PIECE)
+def _long_pieces(rows: DataFrame) -> DataFrame:
+    """The pieces that are too long for one task, each with its ``first`` and ``last`` point."""
+    first, last = (F.struct(*(end(name, "batch_time").alias(name) for name in POINT)) for end in (F.min_by, F.max_by))
+    pieces = rows.groupBy(PIECE).agg(F.count("*").alias("rows"), first.alias("first"), last.alias("last"))
+    return materialize(pieces.where(F.col("rows") > ROWS_PER_TASK).drop("rows"))
+
 
+def _split(framed: DataFrame, tolerance_km: int) -> DataFrame:
+    """Cut each piece in two at its worst point, or reduce it to its ends if no point is too far off."""
+    time = F.col("batch_time")
     worst = F.min(F.struct((-_replay_error_km()).alias("negated_km"), "batch_time"))
     cuts = framed.groupBy(PIECE).agg(F.when(-worst["negated_km"] > tolerance_km, worst["batch_time"]).alias("cut"))
     cut, is_end = F.col("cut"), time.isin(F.col("first.batch_time"), F.col("last.batch_time"))

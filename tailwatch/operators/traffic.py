@@ -30,7 +30,7 @@ def airline_leaderboard(raw: DataFrame, airlines: DataFrame, k: int = 10) -> Dat
     places = materialize(counts.withColumn("place", place))
 
     snapshots = with_previous(places.where(F.col("place") == 1).select("batch_time"), [])
-    earlier = places.select(F.col("batch_time").alias("previous_time"), "airline", F.col("place").alias("previous_place"))
+    earlier = places.select("batch_time", "airline", "place").toDF("previous_time", "airline", "previous_place")
     return (
         places.where(F.col("place") <= k)
         .join(snapshots.select("batch_time", F.col("previous.batch_time").alias("previous_time")), "batch_time")

@@ -17,6 +17,7 @@ from tailwatch.plans.inputs import all_flights
 from tailwatch.sources.datasets import read_history, read_table, read_tables
 
 _STEP_KM = arc_km("earlier.latitude", "earlier.longitude", "latitude", "longitude")
+_LEG_ENDS = [f"{end}({angle}, batch_time)" for end in ("min_by", "max_by") for angle in ("latitude", "longitude")]
 _FLOWN = "NOT on_ground AND NOT earlier.on_ground AND batch_time - earlier.batch_time <= 900"
 _CRUISING = f"""(
     SELECT * FROM {flights()} NATURAL JOIN (SELECT batch_time, icao24, true_track FROM state_vectors)
@@ -60,15 +61,15 @@ ROUTE_EFFICIENCY_SQL = f"""
 WITH known AS (SELECT * FROM {flights()} WHERE on_ground IS NOT NULL AND {USABLE}),
 legs AS (
     SELECT first(callsign ORDER BY batch_time) FILTER (callsign IS NOT NULL) AS callsign, sum({_STEP_KM}) AS flown,
-        {arc_km(*(f"{end}({angle}, batch_time)" for end in ("min_by", "max_by") for angle in ("latitude", "longitude")))}
-            AS direct
+        {arc_km(*_LEG_ENDS)} AS direct
     FROM (
         SELECT *, lag(r) OVER (PARTITION BY icao24, run ORDER BY batch_time) AS earlier
         FROM {numbered_runs("known", "on_ground", 900)} r)
     WHERE NOT on_ground GROUP BY icao24, run
     HAVING NOT bool_or(round({_STEP_KM}) > 100 + (batch_time - earlier.batch_time) / 2))
 SELECT airline, count(*) AS legs, round(sum(flown))::BIGINT AS flown_km, round(sum(direct))::BIGINT AS direct_km,
-    round(max(flown - direct))::BIGINT AS longest_detour_km, {percent("flown_km - direct_km", "direct_km")} AS excess_pct
+    round(max(flown - direct))::BIGINT AS longest_detour_km,
+    {percent("flown_km - direct_km", "direct_km")} AS excess_pct
 FROM {with_airline("legs")} WHERE direct >= 100 GROUP BY airline"""
 
 

@@ -150,4 +150,5 @@ def frozen(raw: str) -> str:
     return f"""(
     SELECT * FROM {raw}
     QUALIFY coalesce(batch_time > max(batch_time) OVER (
-        ORDER BY coalesce(load_id::HUGEINT, -1e30::HUGEINT) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""
+        ORDER BY coalesce(load_id::HUGEINT, -1e30::HUGEINT)
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""

@@ -96,10 +96,13 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _VALUES = sorted(set(STATE.names) - set(STATE_KEY))
+_NAMED_IF_DIFFERENT = [f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _VALUES]
 
 REDELIVERY_CONFLICTS_SQL = f"""
 SELECT batch_time, icao24, count(*) AS deliveries, count(DISTINCT ({", ".join(_VALUES)})) AS versions,
     bool_or(is_stored) AS "stored",
-    concat_ws(',', {", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _VALUES)}) AS fields
-FROM (SELECT {STATE_COLUMNS}, true AS is_stored FROM state_vectors UNION ALL SELECT {STATE_COLUMNS}, false FROM {_KEYED})
+    concat_ws(',', {", ".join(_NAMED_IF_DIFFERENT)}) AS fields
+FROM (
+    SELECT {STATE_COLUMNS}, true AS is_stored FROM state_vectors
+    UNION ALL SELECT {STATE_COLUMNS}, false FROM {_KEYED})
 GROUP BY batch_time, icao24 HAVING versions > 1"""

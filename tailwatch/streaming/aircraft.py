@@ -68,7 +68,7 @@ class ContactSessions(LiveTable):
         )
         # Joining within days first leaves an aircraft at most one spell per gap, however many reports it has.
         arrived = materialize(self._joined(singles, F.floor(F.col("start_time") / DAY_S)))
-        horizon = arrived.orderBy("start_time").limit(1).withColumn("end_time", F.col("start_time") - self.max_gap_s)
+        horizon = arrived.agg((F.min("start_time") - self.max_gap_s).alias("end_time")).dropna()
         for first_day in self.sessions.partitions_of(horizon):
             days = [day for day in self.sessions.partitions() if day >= first_day]
             spells = self.sessions.read(days, before=epoch).unionByName(arrived)

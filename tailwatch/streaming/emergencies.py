@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwatch import schemas
 from tailwatch.functions.labels import blank_to_null, emergency_label, is_emergency
 from tailwatch.functions.numbers import to_fpm
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
-from tailwatch.functions.times import CONTACT_GAP_S, HOUR_S, floor_to
+from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.enrichment import with_hub
-from tailwatch.runtime import materialize
-from tailwatch.streaming.live_table import LiveTable, merge_into
-from tailwatch.warehouse.tables import Partitioning, by_hash, by_hour
+from tailwatch.runtime import concurrently, materialize
+from tailwatch.streaming.live_table import LiveTable, known_around, merge_into
+from tailwatch.warehouse.tables import by_day, by_hash
 
 
 class EmergencyLog(LiveTable):
@@ -56,8 +55,8 @@ class EmergencyLog(LiveTable):
 class EmergencyDescents(LiveTable):
     """Pairs of an emergency squawk and a steep descent of one aircraft, at most ``within_s`` seconds apart.
 
-    Reports of either kind are remembered by the hour. A pair is appended by the micro-batch that
-    brings the later-arriving of its two reports, and so exactly once.
+    Reports of either kind are logged. A pair is appended by the micro-batch that brings the later-arriving
+    of its two reports, and so exactly once. ``within_s`` may be at most a day.
     """
 
     inputs = ("batch_time", "icao24", "squawk", "vertical_rate")
@@ -68,25 +67,23 @@ class EmergencyDescents(LiveTable):
         super().__init__(spark, path)
         self.descent, self.within_s = thresholds.rule("Steep descent"), within_s
         measured = "squawk string, vertical_rate_fpm long"
-        self.signals = self.stored("signals", f"icao24 string, batch_time long, {measured}", by_hour("batch_time"))
-        self.pairs = self.stored(
-            "pairs",
-            f"icao24 string, emergency_time long, descent_time long, {measured}, epoch long",
-            Partitioning("micro_batch", schemas.LONG, lambda: F.col("epoch")),
-        )
+        signal = f"icao24 string, batch_time long, {measured}"
+        pair = f"icao24 string, emergency_time long, descent_time long, {measured}"
+        self.signals = self.stored("signals", signal, by_day("batch_time"), append_only=True)
+        self.pairs = self.stored("pairs", pair, by_day("emergency_time", "emergency_date"), append_only=True)
 
     def update(self, batch: DataFrame, epoch: int) -> None:
         measured = batch.withColumn("vertical_rate_fpm", to_fpm(F.col("vertical_rate")))
         arrived = materialize(measured.where(is_emergency() | self.descent.broken).select(self.signals.schema.names))
         time = F.col("batch_time")
-        in_reach = F.sequence(floor_to(time - self.within_s, HOUR_S), time + self.within_s, F.lit(HOUR_S))
-        hours = self.signals.partitions_of(arrived.select(F.explode(in_reach).alias("batch_time")))
-        if not hours:
-            return
-        known = self.signals.read(hours, before=epoch)
+        in_reach = F.explode(F.array(time - self.within_s, time, time + self.within_s)).alias("batch_time")
+        known = known_around(self.signals, arrived.select(in_reach), epoch)
         signals = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        self.pairs.publish(self._new_pairs(signals).withColumn("epoch", F.lit(epoch)), [], epoch)
-        self.signals.publish(signals, [], epoch)
+        concurrently(
+            self.spark,
+            lambda: self.pairs.publish(self._new_pairs(signals), [], epoch),
+            lambda: self.signals.publish(arrived.hint("rebalance"), [], epoch, order=["batch_time"]),
+        )
 
     def _new_pairs(self, signals: DataFrame) -> DataFrame:
         """An equi-join on aircraft and time slot, so that a report meets only those of three slots."""
@@ -105,4 +102,4 @@ class EmergencyDescents(LiveTable):
         return emergencies.join(descents, ["icao24", "slot"]).where(close & (F.col("new_emergency") | F.col("is_new")))
 
     def read(self) -> DataFrame:
-        return self.pairs.read().drop("epoch")
+        return self.pairs.read()

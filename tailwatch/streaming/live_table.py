@@ -10,12 +10,16 @@ from abc import abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tailwatch.runtime import materialize
 from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, Follower, start_stream
-from tailwatch.warehouse.tables import PartitionedTable, Partitioning
+from tailwatch.warehouse.tables import AppendLog, PartitionedTable, Partitioning
+
+# A micro-batch that touches more partitions than this reads them whole.
+MAX_TIME_FILTERS = 32
 
 
 class LiveTable(Follower):
@@ -40,14 +44,30 @@ class LiveTable(Follower):
 
         return start_stream(stream.select(*self.inputs), step, self.checkpoint, interval_s)
 
-    def stored(self, name: str, columns: str | StructType, partitioning: Partitioning) -> PartitionedTable:
+    def stored(
+        self, name: str, columns: str | StructType, partitioning: Partitioning, append_only: bool = False
+    ) -> PartitionedTable:
         """Open, or create, one of the tables that hold the state."""
-        table = PartitionedTable(self.spark, f"{self.path}/{name}", partitioning)
+        table = (AppendLog if append_only else PartitionedTable)(self.spark, f"{self.path}/{name}", partitioning)
         table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
         self._tables.append(table)
         return table
 
 
+def known_around(table: PartitionedTable, times: DataFrame, epoch: int) -> DataFrame:
+    """What a table held before micro-batch ``epoch`` between the first and last of ``times`` in each partition.
+
+    ``times`` has one column, the one that the table is partitioned on. Files outside those spans are
+    skipped by their statistics, so a micro-batch reads minutes of state and not days.
+    """
+    (time,) = times.columns
+    spans = times.groupBy(table.partitioning.value().cast("string")).agg(F.min(time), F.max(time)).collect()
+    known = table.read([partition for partition, _, _ in spans], before=epoch)
+    if not 0 < len(spans) <= MAX_TIME_FILTERS:
+        return known
+    return known.where(" OR ".join(f"{time} BETWEEN {first} AND {last}" for _, first, last in spans))
+
+
 def merge_into(
     table: PartitionedTable, changes: DataFrame, epoch: int, combine: Callable[[DataFrame], DataFrame]
 ) -> list[str]:

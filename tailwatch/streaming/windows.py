@@ -9,10 +9,12 @@ from tailwatch.functions.numbers import to_feet, whole
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.functions.times import floor_to
 from tailwatch.operators.enrichment import with_airline_or_other
+from tailwatch.operators.joins import new_rows
 from tailwatch.operators.quality import MIN_COVERAGE, TALLIES, mark_low_coverage, quality_tallies, snapshot_shares
 from tailwatch.operators.staging import with_units
-from tailwatch.streaming.live_table import LiveTable, merge_into
-from tailwatch.warehouse.tables import by_day, by_hour
+from tailwatch.runtime import concurrently, materialize
+from tailwatch.streaming.live_table import LiveTable, known_around, merge_into
+from tailwatch.warehouse.tables import by_day
 
 
 def _added_up(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,28 +43,35 @@ class BatchQuality(LiveTable):
 class WindowTotals(LiveTable):
     """Sums and exact distinct aircraft per ``window_start`` and ``label``.
 
-    Distinct counts cannot be added up, so each aircraft's share of each window is stored too, and the
-    totals of the touched hours are derived from those shares.
+    Distinct counts cannot be added up. So the ``members`` of each window are logged, and an aircraft adds
+    to the count only in the micro-batch that first brings it into the window.
     """
 
     def __init__(self, spark: SparkSession, path: str, label: str, sums: str):
         super().__init__(spark, path)
         self.keys = ["window_start", label]
-        columns = f"window_start long, {label} string, {sums}"
-        self.shares = self.stored("shares", f"{columns}, icao24 string", by_hour("window_start"))
-        self.totals = self.stored("totals", f"{columns}, aircraft long", by_hour("window_start"))
+        keys, days = f"window_start long, {label} string", by_day("window_start", "window_date")
+        self.members = self.stored("members", f"{keys}, icao24 string", days, append_only=True)
+        self.totals = self.stored("totals", f"{keys}, {sums}, aircraft long", days)
 
     @abstractmethod
     def contributions(self, batch: DataFrame) -> DataFrame:
-        """What each report adds to each of its windows, in the columns of the shares."""
+        """What each report adds to the sums of each of its windows, with the keys and ``icao24``."""
 
     def update(self, batch: DataFrame, epoch: int) -> None:
-        def per_aircraft(rows: DataFrame) -> DataFrame:
-            return _added_up(rows, [*self.keys, "icao24"])
-
-        if hours := merge_into(self.shares, per_aircraft(self.contributions(batch)), epoch, per_aircraft):
-            counted = self.shares.read(hours).drop("icao24").withColumn("aircraft", F.lit(1))
-            self.totals.publish(_added_up(counted, self.keys), hours, epoch)
+        def per_window(rows: DataFrame) -> DataFrame:
+            return _added_up(rows.drop("icao24"), self.keys)
+
+        member = [*self.keys, "icao24"]
+        shares = materialize(_added_up(self.contributions(batch), member))
+        known = known_around(self.members, shares.select("window_start"), epoch)
+        joined = new_rows(shares.select(member), known, member)
+        changes = shares.unionByName(joined.withColumn("aircraft", F.lit(1)), allowMissingColumns=True)
+        concurrently(
+            self.spark,
+            lambda: self.members.publish(joined, [], epoch, order=["window_start"]),
+            lambda: merge_into(self.totals, per_window(changes), epoch, per_window),
+        )
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructField, StructType
 
 from tailwatch import schemas
-from tailwatch.functions.times import HOUR_S, floor_to, utc_date
+from tailwatch.functions.times import utc_date
 from tailwatch.warehouse.locations import Location, Owned
 
 LATEST = float("inf")
@@ -128,11 +128,6 @@ def by_day(epoch: str, name: str = "snapshot_date") -> Partitioning:
     return Partitioning(name, DateType(), lambda: utc_date(F.col(epoch)))
 
 
-def by_hour(epoch: str) -> Partitioning:
-    """One partition per clock hour of a column of epoch seconds."""
-    return Partitioning("hour", schemas.LONG, lambda: floor_to(F.col(epoch), HOUR_S))
-
-
 def by_hash(key: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, over which the values of ``key`` are spread evenly."""
     return Partitioning(f"bucket_of_{buckets}", schemas.INT, lambda: F.pmod(F.hash(key), F.lit(buckets)))
@@ -185,7 +180,10 @@ class PartitionedTable(TypedFolder):
 
     def read_partitioned(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> DataFrame:
         """Like :meth:`read`, with the partition column last, so that filters on it prune folders."""
-        folders = [self.location(*current).path for current in self.current_versions(partitions, before).items()]
+        return self._read_versions(self.current_versions(partitions, before).items())
+
+    def _read_versions(self, versions: Iterable[tuple[str, int]]) -> DataFrame:
+        folders = [self.location(partition, version).path for partition, version in versions]
         levels = [StructField(self.partitioning.name, self.partitioning.kind), StructField("version", schemas.LONG)]
         reader = self.spark.read.schema(StructType(self.schema.fields + levels)).option("basePath", self.folder.path)
         return reader.parquet(*folders).drop("version")
@@ -247,3 +245,21 @@ class PartitionedTable(TypedFolder):
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partitioning.name, self.partitioning.value())
+
+
+class AppendLog(PartitionedTable):
+    """A partitioned table in which each version adds to those before it instead of superseding them.
+
+    Publishing under a number that is there already changes nothing, so an append is safe to repeat.
+    """
+
+    def read_partitioned(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> DataFrame:
+        wanted = self.partitions() if partitions is None else partitions
+        stored = [(partition, version) for partition in wanted for version in self.versions(partition)]
+        return self._read_versions((partition, version) for partition, version in stored if version < before)
+
+    def retired(self) -> list[str]:
+        return []
+
+    def drop_superseded(self, before: int) -> None:
+        """No version of a log is ever superseded."""

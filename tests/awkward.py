@@ -37,7 +37,8 @@ def _reports(rng: random.Random, times: list[int]) -> list[dict]:
     def add(time: int, icao24: str, place: tuple[float, float], spread: float, values: dict) -> None:
         latitude, longitude = (round(angle + rng.uniform(-spread, spread), 4) for angle in place)
         when = datetime.fromtimestamp(rng.choice(stored_at[time]), timezone.utc)
-        rows.append(dict(values, batch_time=time, icao24=icao24, latitude=latitude, longitude=longitude, ingested_at=when))
+        position = {"latitude": latitude, "longitude": longitude}
+        rows.append(dict(values, batch_time=time, icao24=icao24, ingested_at=when, **position))
 
     for icao24 in ["000000", "ABCDE1", "abcde1", " abcde1", "", *(f"c0ffe{n}" for n in range(7))]:
         values, place, present = {}, PLACES[0], True

@@ -31,7 +31,8 @@ def staged(load_id: int, *rows: dict) -> list[dict]:
 
 def body(time: object, *addresses: object, callsign: str = "ABC1") -> str:
     """A feed response with one short, positioned record per address."""
-    return json.dumps({"time": time, "states": [[address, callsign, "Aland", 1, 2, 20.0, 10.0] for address in addresses]})
+    records = [[address, callsign, "Aland", 1, 2, 20.0, 10.0] for address in addresses]
+    return json.dumps({"time": time, "states": records})
 
 
 def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:

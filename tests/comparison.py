@@ -22,7 +22,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table]
     table = pa.table(columns, table.column_names)
     keys = pa.table([pc.round(c, 5) if pa.types.is_floating(c.type) else c for c in table], table.column_names)
@@ -32,8 +33,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by floating-point error."""
-    actual, expected = (_in_order(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]

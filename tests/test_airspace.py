@@ -40,7 +40,8 @@ def test_a_known_wind_is_recovered_except_on_a_single_airway(spark):
         level = {"latitude": latitude, "baro_altitude": 10_000.0, "vertical_rate": 0.0}
         return [report(n, name, true_track=to, velocity=speeds[n], **level) for n, to in enumerate(tracks)]
 
-    rows = cruising("varied", 10.0, [*map(float, range(0, 280, 7)), None]) + cruising("airway", 30.0, [90.0, 270.0] * 20)
+    rows = cruising("varied", 10.0, [*map(float, range(0, 280, 7)), None])
+    rows += cruising("airway", 30.0, [90.0, 270.0] * 20)
     rows += cruising("few", 50.0, [0.0, 120.0, 240.0])
     assert tuples(airspace.winds_aloft(history(spark, *rows))) == [(1, 2, 30_000, 40, 58, -19, 447)]
 
@@ -64,13 +65,14 @@ def test_winds_of_the_sample_are_the_least_squares_fit(spark, sample_dir):
 def test_only_individual_codes_near_one_hub_conflict(spark):
     uses = [("a", "4711", 10.0), ("b", "4711", 11.0), ("far", "4711", 20.0), ("c", "7000", 10.0), ("d", "7000", 10.0)]
     raw = history(spark, *(report(1, name, squawk=code, latitude=latitude) for name, code, latitude in uses))
-    assert tuples(airspace.squawk_conflicts(raw, frame(spark, schemas.AIRPORTS, [HUB]))) == [("HUB", "4711", 1, 1, 1, 2)]
+    found = airspace.squawk_conflicts(raw, frame(spark, schemas.AIRPORTS, [HUB]))
+    assert tuples(found) == [("HUB", "4711", 1, 1, 1, 2)]
 
 
 def test_every_outcome_of_an_emergency(spark):
     rows = [report(0, name, squawk="7700", on_ground=name == "parked") for name in ("parked", "down", "on", "gone")]
-    rows += [report(3600, "down", on_ground=True), report(300, "on", squawk="1200"), report(3601, "gone", on_ground=True)]
-    rows += [report(9000, "now", squawk="7600")]
+    rows += [report(3600, "down", on_ground=True), report(300, "on", squawk="1200")]
+    rows += [report(3601, "gone", on_ground=True), report(9000, "now", squawk="7600")]
     found = outcomes.emergency_outcomes(stage_flights(history(spark, *rows)), frame(spark, schemas.AIRFIELDS, [FIELD]))
     assert tuples(found, "icao24", "outcome", "ground_time", "ident") == [
         ("down", "landed", 3600, "FLD"),
@@ -97,7 +99,11 @@ def test_an_outage_of_the_whole_feed_is_no_reception_gap(spark):
 
 @pytest.mark.parametrize(
     ("metres", "spikes"),
-    [([9000.0, 20_000.0, 9100.0], [(65_617, 29_692, True)]), ([9000.0, 20_000.0, 20_000.0], []), ([None, 2e4, 0.0], [])],
+    [
+        ([9000.0, 20_000.0, 9100.0], [(65_617, 29_692, True)]),
+        ([9000.0, 20_000.0, 20_000.0], []),
+        ([None, 20_000.0, 0.0], []),
+    ],
     ids=["spike", "step", "unknown neighbour"],
 )
 def test_a_spike_needs_both_neighbours_to_contradict_it(spark, metres, spikes):

@@ -45,7 +45,8 @@ def test_runs_are_joined_across_slices(series, max_gap_s):
                 runs.append((state, [when]))
         nothing = [(None, [None])]
         for before, (state, times), after in zip(nothing + runs, runs, runs[1:] + nothing):
-            expected.append((key, times[0], times[-1], state, len(times), sum(times), before[1][-1], after[1][0], after[0]))
+            neighbours = before[1][-1], after[1][0], after[0]
+            expected.append((key, times[0], times[-1], state, len(times), sum(times), *neighbours))
 
     found = sequences.runs(frame, ["key"], F.col("value"), max_gap_s, {"sum": (F.sum, F.col("batch_time"))})
     sides = "before.batch_time", "after.batch_time", "after.state"
@@ -117,7 +118,8 @@ def test_percentiles_interpolate_like_numpy(spark):
     rng = random.Random(4)
     groups = {size: [rng.randrange(-9, 40) for _ in range(size)] for size in (1, 2, 3, 20, 21, 500)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]] + [(0, None)]
-    found = tuples(percentiles(table(spark, "size long, n long", rows), ["size"], F.col("n"), {"a": 0, "b": 50, "c": 95, "d": 100}))
+    wanted = {"least": 0, "median": 50, "high": 95, "greatest": 100}
+    found = tuples(percentiles(table(spark, "size long, n long", rows), ["size"], F.col("n"), wanted))
     assert found[0] == (0, 1, None, None, None, None)
     for size, count, *values in found[1:]:
         assert count == size + 1 and values == pytest.approx(np.percentile(groups[size], [0, 50, 95, 100]))
@@ -148,7 +150,8 @@ def solved_ranks(edges: list[tuple]) -> dict:
 
 
 def test_page_rank_on_a_cycle_a_shuttle_and_a_dead_end(spark):
-    edges = [(n, 0, 1) for n in range(10, 40)] + [(0, 1, 5), (1, 0, 1), (2, 3, 1), (3, 4, 1), (4, 2, 1), (10, 2, 3), (11, 5, 1)]
+    edges = [(n, 0, 1) for n in range(10, 40)] + [(0, 1, 5), (1, 0, 1)]
+    edges += [(2, 3, 1), (3, 4, 1), (4, 2, 1), (10, 2, 3), (11, 5, 1)]
     ranks = graphs.page_rank(table(spark, "origin long, destination long, weight long", edges))
     assert dict(tuples(ranks)) == pytest.approx(solved_ranks(edges), rel=1e-3)
 

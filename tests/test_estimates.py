@@ -84,6 +84,6 @@ def test_map_sample(spark, folders, data):
 
 
 def test_map_sample_keeps_shares(spark, sample_dir):
-    rows = run_sql(STAGE_FLIGHTS_SQL, sample_dir).to_pandas().merge(jobs.map_sample(spark, sample_dir).toPandas(), "left")
+    rows = exact_flights(sample_dir).merge(jobs.map_sample(spark, sample_dir).toPandas(), "left")
     for selected in (rows.on_ground.eq(True), rows.batch_time % 3600 < 1800):
         assert rows.weight[selected].sum() / len(rows) == pytest.approx(selected.mean(), abs=0.05)

@@ -47,7 +47,8 @@ def test_ground_state(spark, folders, data):
 @on_both_folders
 def test_missing_altitude(spark, folders, data):
     folder, raw = folders[data], reports(folders[data])
-    rows = for_rows(jobs.learn_missing_altitude(spark, folder), raw[raw.airborne & (raw.held | raw.baro_altitude.isna())])
+    asked = raw[raw.airborne & (raw.held | raw.baro_altitude.isna())]
+    rows = for_rows(jobs.learn_missing_altitude(spark, folder), asked)
     assert np.isfinite(rows.predicted_altitude).all()
     baseline = (rows.baro_altitude - raw.baro_altitude[raw.airborne & ~raw.held].median()).abs().mean()
     assert data == "awkward" or (rows.predicted_altitude - rows.baro_altitude).abs().mean() <= 0.2 * baseline
@@ -56,7 +57,8 @@ def test_missing_altitude(spark, folders, data):
 def test_an_altitude_estimate_never_uses_the_altitude_itself_or_a_later_one(spark):
     def estimate(own: float) -> list[tuple]:
         altitudes = {0: 1000.0, 300: own, 600: own}
-        track = history(spark, *(report(when, "a0", baro_altitude=m, vertical_rate=1.0) for when, m in altitudes.items()))
+        climb = [report(when, "a0", baro_altitude=metres, vertical_rate=1.0) for when, metres in altitudes.items()]
+        track = history(spark, *climb)
         return tuples(imputation.learn_missing_altitude(track), "batch_time", "predicted_altitude")[:2]
 
     assert estimate(5.0) == estimate(9000.0) == [(0, 0.0), (300, 1300.0)]
@@ -100,14 +102,16 @@ def test_hub_forecast(spark, folders, data):
     found = jobs.forecast_hub_traffic(spark, folder).toPandas().pivot(index="batch_time", columns="hub")
     assert found.actual.to_dict() == loads.iloc[-12:].to_dict()
     assert (found.forecast.values >= 0).all()
-    error, baseline = (np.sqrt(((found.actual - guess).values ** 2).mean()) for guess in (found.forecast, loads.iloc[-13]))
+    guesses = found.forecast, loads.iloc[-13]
+    error, baseline = (np.sqrt(((found.actual - guess).values ** 2).mean()) for guess in guesses)
     assert data == "awkward" or error <= 0.95 * baseline
 
 
 def test_the_forecast_sees_nothing_of_the_held_out_snapshots(spark, awkward_dir):
     raw, airports = read_history(spark, awkward_dir), read_table(spark, awkward_dir, "airports")
     without_last_crowd = raw.where(~F.col("icao24").startswith("d"))
-    assert_same_rows(*(forecast.forecast_hub_traffic(rows, airports).drop("actual") for rows in (raw, without_last_crowd)))
+    forecasts = [forecast.forecast_hub_traffic(rows, airports).drop("actual") for rows in (raw, without_last_crowd)]
+    assert_same_rows(*forecasts)
 
 
 @on_both_folders
@@ -160,7 +164,8 @@ def test_corridors_keep_directions_apart_and_leave_out_a_detour(spark):
     found = corridors.cluster_flight_paths(history(spark, *rows)).toPandas()
     assert set(found.icao24[found.outlier]) == {"detour", "elsewhere"}
     followed = found[~found.outlier]
-    assert sorted(followed.groupby("corridor").icao24.agg(lambda names: tuple(set(names.str[:4])))) == [("east",), ("west",)]
+    directions = followed.groupby("corridor").icao24.agg(lambda names: tuple(set(names.str[:4])))
+    assert sorted(directions) == [("east",), ("west",)]
     assert (followed.corridor_flights == 6).all() and (followed.deviation_km < 100).all()
 
 

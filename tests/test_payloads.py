@@ -16,7 +16,8 @@ from tailwatch.sources.payloads import (
 )
 from tests.builders import body, payloads, tuples
 
-FULL = ["7c01aa", "QXZ88   ", "Aland", 990, 995, 151.2, -33.9, 640.0, False, 71.5, 168.0, -3.9, None, 655.0, "0417", False, 0]
+FULL = ["7c01aa", "QXZ88   ", "Aland", 990, 995, 151.2, -33.9, 640.0, False, 71.5, 168.0, -3.9]
+FULL += [None, 655.0, "0417", False, 0]
 
 
 def parse(spark, *records: list) -> list[dict]:
@@ -57,10 +58,14 @@ def test_drift_tells_types_apart_that_read_alike(spark):
 
 
 CASTS = {
-    "squawk": {r'"\t A b\u00a0\u3000\n"': "A b", '"   "': None, '""': None, "7700": "7700", '"0123"': "0123", "null": None},
+    "squawk": {
+        **{r'"\t A b\u00a0\u3000\n"': "A b", "7700": "7700", '"0123"': "0123"},
+        **dict.fromkeys(['"   "', '""', "null"]),
+    },
     "last_contact": {
         **{"1.9": 1, "-1.9": -1, "1e3": 1000, '" +12 "': 12, "true": 1, "false": 0, str(2**63 - 1): 2**63 - 1},
-        **dict.fromkeys(['"1.9"', '"1e3"', '"x"', '"true"', '""', "[1]", "{}", str(2**63), "1e30", "9.223372036854775808e18"]),
+        **dict.fromkeys(['"1.9"', '"1e3"', '"x"', '"true"', '""', "[1]", "{}"]),
+        **dict.fromkeys([str(2**63), "1e30", "9.223372036854775808e18"]),
     },
     "velocity": {
         **{"3": 3.0, '" -2.5e1 "': -25.0, '".5"': 0.5, "true": 1.0, "0.30000000000000004": 0.1 + 0.2},
@@ -83,7 +88,8 @@ def test_tokens_are_cast_leniently(spark, column):
 
 
 VERDICTS = {
-    "malformed": [None, "", " ", "null", "5", '"text"', "<p>busy</p>", "[]", '[{"time": 1}]', '{"time": 1', "{'time': 1}"]
+    "malformed": [None, "", " ", "null", "5", '"text"', "<p>busy</p>", "[]", '[{"time": 1}]']
+    + ['{"time": 1', "{'time': 1}"]
     + ['{"time": 1} {"time": 2}', '{"time": 1}}', '{"time": 1},', '{"time": 1}, "more": 2', '{"time": 1, "x": NaN}']
     + ['{"time": 1}]}', '{}], "items": [{}, {"time": 1}', '{"time": 1},{"sentinel":true}', '{"time": 1, "x": "open}']
     + [f'{{"time": 1, "states": {states}}}' for states in ("3", '""', "{}", "false", "[null]", "[[], 3]", "[{}]")]

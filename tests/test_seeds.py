@@ -14,13 +14,15 @@ from tests.builders import load, table, tuples
 
 
 def files(spark, *offers: tuple[str, str]):
-    return table(spark, "file_id long, file_name string, content string", [(n, *offer) for n, offer in enumerate(offers)])
+    numbered = [(file_id, *offer) for file_id, offer in enumerate(offers)]
+    return table(spark, "file_id long, file_name string, content string", numbered)
 
 
 def test_quoting_and_line_ends(spark):
     text = 'code,title\r\nA, padded \r\nB,"x, ""y"""\nC,"two\r\nlines"\n,""\nE,\nF,""""\nG,back\\slash é'
     records = csv_records(files(spark, ("airlines.csv", text)), schemas.AIRLINES)
-    expected = {"A": " padded ", "B": 'x, "y"', "C": "two\r\nlines", None: "", "E": None, "F": '"', "G": "back\\slash é"}
+    expected = {"A": " padded ", "B": 'x, "y"', "C": "two\r\nlines", None: ""}
+    expected |= {"E": None, "F": '"', "G": "back\\slash é"}
     assert dict(tuples(records, "icao", "name")) == expected
     assert records.where("problem IS NOT NULL").isEmpty()
 
@@ -68,7 +70,10 @@ def test_sample_files_load_as_the_standard_csv_module_reads_them(spark, sample_d
         seed = offer.file_name.removesuffix(".csv")
         records = [(record + [""] * 3)[:5] for record in csv.reader(io.StringIO(offer.content, newline=""))][1:]
         try:
-            rows = [(seed, *(text or None for text in r[:3]), *(float(x) if x else None for x in r[3:])) for r in records]
+            rows = [
+                (seed, *(text or None for text in record[:3]), *(float(text) if text else None for text in record[3:]))
+                for record in records
+            ]
         except ValueError:
             continue
         expected[seed] = expected.get(seed) or rows

@@ -8,6 +8,7 @@ from tailwatch.kernels import candidates
 from tailwatch.operators import joins, nearest, proximity, separation, simplify
 from tailwatch.plans import airfields as airfield_jobs
 from tailwatch.plans import tracks as track_jobs
+from tailwatch.plans.catalog import defining_sql
 from tests.builders import load, report, table, tuples, whole_km, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -68,7 +69,8 @@ def test_whole_kilometres_tie_and_go_to_the_least_code(spark):
     point = table(spark, "latitude double, longitude double", [(0.0, 0.0)])
     sites = [(None, 0.0, 0.897), ("BBB", 0.0, 0.898), ("AAB", 0.0, 0.902), ("AAA", 0.0, 0.905), ("A", None, 0.0)]
     assert tuples(nearest.with_nearest(point, table(spark, SITES, sites), "code", "km"), "code", "km") == [("AAB", 100)]
-    assert tuples(nearest.with_nearest(point, table(spark, SITES, sites[-1:]), "code", "km"), "code", "km") == [(None, None)]
+    unplaced = table(spark, SITES, sites[-1:])
+    assert tuples(nearest.with_nearest(point, unplaced, "code", "km"), "code", "km") == [(None, None)]
 
 
 def test_nearest_airfields_of_the_sample(spark, sample_dir):
@@ -86,8 +88,8 @@ def test_nearest_airfields_of_the_sample(spark, sample_dir):
     both = rough.merge(exact, on=["batch_time", "icao24"], suffixes=("", "_least"), validate="1:1")
     assert len(both) == len(raw) and (both.distance_km <= 1.1 * both.distance_km_least + 5).all()
     placed = rough.merge(raw).merge(fields, on="ident")
-    is_true = whole_km(placed.latitude_x, placed.longitude_x, placed.latitude_y, placed.longitude_y) == placed.distance_km
-    assert is_true.groupby([placed.batch_time, placed.icao24]).any().all()
+    true_km = whole_km(placed.latitude_x, placed.longitude_x, placed.latitude_y, placed.longitude_y)
+    assert (true_km == placed.distance_km).groupby([placed.batch_time, placed.icao24]).any().all()
 
 
 @pytest.mark.parametrize("name", ["close_encounters", "traffic_clusters"])
@@ -105,7 +107,8 @@ def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, mo
     monkeypatch.setattr(proximity, "CELL_ROWS_PER_TASK", 5)
     monkeypatch.setattr(proximity, "CROWDED_ROWS", crowded_rows)
     monkeypatch.setattr(separation, "MAX_CHEAP_COMPARISONS", 12)
-    assert_same_rows(getattr(track_jobs, name)(spark, folder), run_sql(getattr(track_jobs, f"{name.upper()}_SQL"), folder))
+    job = getattr(track_jobs, name)
+    assert_same_rows(job(spark, folder), run_sql(defining_sql(job), folder))
 
 
 def thinned(time: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> set[int]:

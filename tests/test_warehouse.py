@@ -44,10 +44,11 @@ def data_files(table: Table) -> dict[Path, int]:
 
 def test_first_write_wins_and_offered_rows_are_reported(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
-    first = staged(1, report(1, "a", callsign="FIRST"), report(1, "a", callsign="SECOND", squawk="1200"), report(1, "A"))
+    repeats = report(1, "a", callsign="FIRST"), report(1, "a", callsign="SECOND", squawk="1200")
+    first, second = staged(1, *repeats, report(1, "A")), staged(2, report(1, "a", callsign="THIRD"), report(DAY, "a"))
     assert append_states(warehouse.raw, loads(spark, first[::-1])) == 3
     before = data_files(warehouse.raw)
-    assert append_states(warehouse.raw, loads(spark, staged(2, report(1, "a", callsign="THIRD"), report(DAY, "a")))) == 2
+    assert append_states(warehouse.raw, loads(spark, second)) == 2
 
     stored = [(1, "A", None, None), (1, "a", "FIRST", None), (DAY, "a", None, None)]
     assert tuples(warehouse.raw.read(), "batch_time", "icao24", "callsign", "squawk") == stored
@@ -120,7 +121,8 @@ def test_times_outside_the_calendar_are_stored(spark, tmp_path):
 def test_tables_can_be_queried_in_sql(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
     warehouse.register_views()
-    assert tuples(spark.sql("SELECT iata FROM seed_airports UNION ALL SELECT icao24 FROM marts_flights_current")) == [("HUB",)]
+    codes = spark.sql("SELECT iata FROM seed_airports UNION ALL SELECT icao24 FROM marts_flights_current")
+    assert tuples(codes) == [("HUB",)]
 
 
 def test_only_a_warehouse_that_was_set_up_can_be_opened(spark, tmp_path):
@@ -276,7 +278,8 @@ def test_racing_refreshes_store_each_key_once(spark, tmp_path):
 
     with ThreadPoolExecutor(2) as pool:
         list(pool.map(write, [1, 2]))
-    assert tuples(warehouse.raw.read(), "icao24") == tuples(warehouse.current.read(), "icao24") == [("1",), ("2",), ("shared",)]
+    for table in (warehouse.raw, warehouse.current):
+        assert tuples(table.read(), "icao24") == [("1",), ("2",), ("shared",)]
     assert warehouse.metrics.read().count() == 1
 
 
