@@ -101,7 +101,8 @@ def _anomalies(spark: SparkSession, arguments: Namespace) -> None:
 
 def _quality(spark: SparkSession, arguments: Namespace) -> int:
     """Report coverage and freshness; the exit status is 1 unless the newest snapshot is healthy."""
-    raw = Warehouse.open(spark, arguments.warehouse).raw.read()
+    history = Warehouse.open(spark, arguments.warehouse).raw
+    raw = history.read(history.partitions()[-arguments.last_days :] if arguments.last_days else None)
     report = reports.quality_report(raw, arguments.as_of, arguments.min_cov, arguments.max_age_min)
     _present(spark, report, arguments.output)
     return int(report["gate"].where("healthy").isEmpty())
@@ -184,6 +185,7 @@ def _parser() -> ArgumentParser:
         _quality: [
             warehouse,
             output,
+            _option("--last-days", type=int, help="profile only this many of the newest days; default all"),
             _option("--as-of", type=int, help="epoch seconds to judge the age by; default now"),
             _option("--min-cov", type=float, default=MIN_COVERAGE, help="least altitude coverage in percent"),
             _option("--max-age-min", type=float, default=MAX_AGE_MIN, help="greatest age in minutes"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, is_positioned, position
-from tailwatch.models.trees import BinnedTree, binned, is_held_out
+from tailwatch.functions.numbers import binned
+from tailwatch.models.trees import BinnedTree, is_held_out
 from tailwatch.operators.enrichment import hub_sites, with_hub
 from tailwatch.operators.joins import compute_once, join_lookup
 from tailwatch.operators.nearest import with_nearest

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tailwatch.functions.numbers import binned
 from tailwatch.functions.times import HOUR_S
-from tailwatch.models.trees import BinnedTree, binned, is_held_out
+from tailwatch.models.trees import BinnedTree, is_held_out
 from tailwatch.operators.sequences import with_nearby
 from tailwatch.schemas import STATE_KEY
 

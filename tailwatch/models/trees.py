@@ -18,12 +18,6 @@ def is_held_out() -> Column:
     return F.substring("icao24", -1, 1).isin(*HELD_OUT_ENDINGS)
 
 
-def binned(value: Column, low: float, high: float, step: float) -> Column:
-    """The number of a value's bin, with everything beyond the ends in the end bins and null in bin -1."""
-    held = F.least(F.greatest(value, F.lit(low)), F.lit(high))
-    return F.when(value.isNull(), -1).otherwise(F.floor((held - low) / step))
-
-
 @dataclass(frozen=True)
 class BinnedTree:
     """A tree that predicts the mean of a label, which for a label of 0 or 1 is a probability."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailwatch import schemas
 from tailwatch.functions.labels import UNLISTED_AIRLINE, airline_prefix, emergency_label, is_emergency
-from tailwatch.operators.joins import join_lookup
+from tailwatch.operators.joins import join_lookup, measure
 from tailwatch.operators.nearest import Slack, with_nearest
 from tailwatch.operators.proximity import nearest_within
 from tailwatch.operators.staging import latest_snapshot, stage_flights
@@ -20,7 +20,7 @@ def airline_names(airlines: DataFrame) -> DataFrame:
 def with_airline(rows: DataFrame, airlines: DataFrame) -> DataFrame:
     """Add ``airline``, looked up by callsign prefix; null if the list cannot name it."""
     prefixed = rows.withColumn("prefix", airline_prefix(F.col("callsign")))
-    return join_lookup(prefixed, airline_names(airlines), ["prefix"], "left").drop("prefix")
+    return join_lookup(prefixed, airline_names(airlines), ["prefix"], "left", measure(airlines)).drop("prefix")
 
 
 def with_airline_or_other(rows: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -10,10 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.operators.joins import fits_broadcast
+from tailwatch.operators.joins import fits_broadcast, join_lookup, measure
 from tailwatch.runtime import materialize, store
 
-RELAXATIONS_PER_CHECKPOINT = 3
 RANK_STEPS_PER_CHECKPOINT = 6
 
 # After this many checkpoints only plain steps are taken, which are certain to converge.
@@ -74,24 +73,23 @@ def least_costs(sources: DataFrame, edges: DataFrame, extend: Column) -> DataFra
     """The least ``cost`` of every ``node`` that can be reached from ``sources``, which hold both columns.
 
     ``extend`` is the cost at an edge's destination, given the edge's columns and the ``cost`` at its
-    origin; null if the edge cannot be taken. Only nodes whose cost has just fallen are expanded.
+    origin; null if the edge cannot be taken. Only nodes whose cost has just fallen are expanded, and while
+    those are few enough to broadcast, the edges are never shuffled.
     """
-    best = sources.select("node", "cost", F.lit(True).alias("fell"))
-    while True:
-        for _ in range(RELAXATIONS_PER_CHECKPOINT):
-            kept = F.struct("node", "cost", F.lit(False).alias("fell"))
-            offered = F.struct(F.col("destination").alias("node"), extend.alias("cost"), F.lit(True).alias("fell"))
-            best = (
-                best.join(edges, F.col("fell") & (F.col("node") == F.col("origin")), "left")
-                .select(F.inline(F.array(kept, offered)))
-                .where(F.col("node").isNotNull() & F.col("cost").isNotNull())
-                .groupBy("node")
-                .agg(F.min(F.struct("cost", "fell")).alias("best"))
-                .select("node", "best.*")
-            )
-        best = materialize(best)
-        if best.where("fell").isEmpty():
-            return best.drop("fell")
+    best = materialize(sources.select("node", "cost", F.lit(True).alias("fell")))
+    while frontier_bytes := measure(frontier := best.where("fell").select(F.col("node").alias("origin"), "cost")):
+        offers = join_lookup(edges, frontier, ["origin"], lookup_bytes=frontier_bytes).select(
+            F.col("destination").alias("node"), extend.alias("cost"), F.lit(True).alias("fell")
+        )
+        # At an equal cost the kept row sorts first, so a cost that is only matched does not count as fallen.
+        best = materialize(
+            best.withColumn("fell", F.lit(False))
+            .unionByName(offers.where(F.col("cost").isNotNull()))
+            .groupBy("node")
+            .agg(F.min(F.struct("cost", "fell")).alias("best"))
+            .select("node", "best.*")
+        )
+    return best.drop("fell")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

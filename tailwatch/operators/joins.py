@@ -17,10 +17,15 @@ SPLIT_KEYS = 10_000
 _WORD_BYTES = 8
 
 
+def measure(rows: DataFrame) -> int:
+    """About how many bytes ``rows`` take in memory, from their actual values; 0 only if there are none."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+    return rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to hand to every executor."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-    return (rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0) <= BROADCAST_BYTES
+    return measure(rows) <= BROADCAST_BYTES
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -60,19 +65,24 @@ def salt_hot_keys(
     return salted(rows, one_part), salted(others, every_part)
 
 
-def _balanced(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
-    if fits_broadcast(lookup):
+def _balanced(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if (measure(lookup) if lookup_bytes is None else lookup_bytes) <= BROADCAST_BYTES:
         return rows, F.broadcast(lookup), list(on)
     return *salt_hot_keys(rows, lookup, on, KEY_ROWS_PER_TASK), [*on, "_salt"]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+) -> DataFrame:
     """Join many rows to a lookup table without sending all rows of a hot key to one task.
 
-    A lookup that measures small is broadcast; a larger one is shuffled, with hot keys salted. ``lookup``
-    is read twice, so materialize a costly one. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that measures small is broadcast; a larger one is shuffled, with hot keys salted. Unless
+    a bound from :func:`measure` is passed in, ``lookup`` is read twice, so materialize a costly one.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    rows, lookup, keys = _balanced(rows, lookup, on)
+    rows, lookup, keys = _balanced(rows, lookup, on, lookup_bytes)
     return rows.join(lookup, keys, how).drop("_salt")
 
 

@@ -78,16 +78,21 @@ def load_audit(staged: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def redelivery_conflicts(staged: DataFrame, raw: DataFrame) -> DataFrame:
-    """Keys that were delivered with different values, which first-write-wins hides, and the fields that differ."""
+    """Keys that were delivered with different values, which first-write-wins hides, and the fields that differ.
+
+    Most keys come only once. They are ruled out by their keys alone, so that only the others' values are compared.
+    """
     delivered = drop_unpositioned(staged).where(~lacks_key()).select(*STATE.names, F.lit(False).alias("stored"))
     stored = _snapshots_shared_with(raw.select(*STATE.names, F.lit(True).alias("stored")), staged)
+    pooled = delivered.unionByName(stored)
+    repeated = materialize(pooled.groupBy(STATE_KEY).count().where(F.col("count") > 1).select(STATE_KEY))
     values = sorted(set(STATE.names) - set(STATE_KEY))
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     return (
-        delivered.unionByName(stored)
+        join_lookup(pooled, repeated, STATE_KEY, "left_semi")
         .groupBy(STATE.names)
         .agg(F.count("*").alias("copies"), F.bool_or("stored").alias("stored"))
         .groupBy(STATE_KEY)

@@ -1,16 +1,20 @@
-"""Signs that the feed is missing aircraft, which the coverage of the rows that did arrive cannot show."""
+"""Faults of the feed that field coverage cannot show: missing aircraft, and values that change their meaning."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tailwatch.functions.numbers import grid_index, percent
+from tailwatch.functions.numbers import binned, grid_index, percent
 from tailwatch.functions.times import HOUR_S
 from tailwatch.operators.sequences import sum_between, with_nearby, with_previous, with_recent
+from tailwatch.operators.traffic import with_hour
 from tailwatch.runtime import materialize
 
 # A mean over fewer snapshots than this is too unsteady to judge the next one by.
 MIN_EARLIER_SNAPSHOTS = 3
 
+# The low end, high end and width of the bins in which each measure's distribution is compared.
+DRIFT_BINS = {"altitude_ft": (0, 50_000, 5000), "speed_kts": (0, 700, 50), "vertical_rate_fpm": (-4500, 4500, 1000)}
+
 
 def reception_gaps(raw: DataFrame, cell_degrees: float = 10, max_silence_s: int = HOUR_S) -> DataFrame:
     """Per map cell, how often an aircraft heard there in flight missed snapshots before it was heard in flight again.
@@ -66,3 +70,36 @@ def volume_anomalies(raw: DataFrame, tolerance_pct: int = 15) -> DataFrame:
             percent(found, usual).alias("pct_of_expected"),
         )
     )
+
+
+def value_drift(flights: DataFrame, max_shift: float = 0.3) -> DataFrame:
+    """Per hour and measure, the ``shift``: the share of reports that must change bins to match the hour before.
+
+    That is the total variation distance between the two histograms, in which null is a bin of its own.
+    """
+    bins = {measure: binned(F.col(measure), *limits) for measure, limits in DRIFT_BINS.items()}
+    histograms = (
+        with_hour(flights)
+        .withColumns(bins)
+        .unpivot("hour_start", list(bins), "measure", "bin")
+        .groupBy("hour_start", "measure", "bin")
+        .count()
+    )
+    hour, count, nothing = F.col("hour_start"), F.col("count"), F.lit(0).cast("long")
+    roles = F.array(
+        F.struct(hour, count.alias("now"), nothing.alias("before")),
+        F.struct((hour + HOUR_S).alias("hour_start"), nothing.alias("now"), count.alias("before")),
+    )
+    whole_hour = Window.partitionBy("hour_start", "measure")
+    now, before = (F.try_divide(side, F.sum(side).over(whole_hour)) for side in ("now", "before"))
+    return (
+        histograms.select("measure", "bin", F.inline(roles))
+        .repartition("hour_start", "measure")
+        .groupBy("hour_start", "measure", "bin")
+        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .withColumn("moved", F.abs(now - before))
+        .groupBy("hour_start", "measure")
+        .agg(F.sum("now").alias("reports"), F.round(F.sum("moved") / 2, 9).alias("shift"))
+        .where(F.col("shift").isNotNull())
+        .withColumn("drifted", F.col("shift") > max_shift)
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailwatch.functions.geo import is_usable_position
+from tailwatch.functions.numbers import grid_index, percent
 from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.enrichment import airfield_sites
 from tailwatch.operators.graphs import connected_components, least_costs, page_rank
-from tailwatch.operators.joins import join_lookup
+from tailwatch.operators.joins import join_lookup, new_rows
 from tailwatch.operators.proximity import sites_within
 from tailwatch.operators.quantiles import percentiles
 from tailwatch.operators.sequences import runs, with_running_total
@@ -17,6 +19,9 @@ from tailwatch.schemas import STATE_KEY
 AIRFIELD_RADIUS_KM = 5
 ROUTE = ["origin", "destination"]
 
+# An aircraft that is faster than this is not taxiing, whatever its ground flag says.
+MAX_TAXI_MPS = 20
+
 
 def placements(raw: DataFrame, airfields: DataFrame, km: int = AIRFIELD_RADIUS_KM) -> DataFrame:
     """The key of each grounded report within ``km`` of an airfield, with the nearest one's ``ident``."""
@@ -24,6 +29,28 @@ def placements(raw: DataFrame, airfields: DataFrame, km: int = AIRFIELD_RADIUS_K
     return nearby.groupBy(STATE_KEY).agg(F.min(F.struct("distance_km", "code"))["code"].alias("ident"))
 
 
+def unlisted_airfields(
+    raw: DataFrame, airfields: DataFrame, cell_degrees: float = 0.125, min_reports: int = 3
+) -> DataFrame:
+    """The map cells in which aircraft stood or taxied repeatedly although no listed airfield is near."""
+    standing = raw.where(F.col("on_ground") & (F.col("velocity") <= MAX_TAXI_MPS) & is_usable_position())
+    explained = sites_within(standing, STATE_KEY, airfield_sites(airfields), AIRFIELD_RADIUS_KM)
+    return (
+        new_rows(standing, explained, STATE_KEY)
+        .groupBy(
+            grid_index(F.col("latitude"), cell_degrees).alias("cell_y"),
+            grid_index(F.col("longitude"), cell_degrees).alias("cell_x"),
+        )
+        .agg(
+            F.avg("latitude").alias("latitude"),
+            F.avg("longitude").alias("longitude"),
+            F.count("*").alias("reports"),
+            F.count_distinct("icao24").alias("aircraft"),
+        )
+        .where(F.col("reports") >= min_reports)
+    )
+
+
 def airfield_visits(raw: DataFrame, airfields: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
     """Each aircraft's stays on the ground at one airfield, and whether it was seen to land and take off."""
     known = raw.where(F.col("on_ground").isNotNull()).select(*STATE_KEY, "on_ground")
@@ -112,6 +139,25 @@ def route_traffic(hops: DataFrame) -> DataFrame:
     )
 
 
+def callsign_routes(hops: DataFrame, raw: DataFrame) -> DataFrame:
+    """The route that each callsign flew most often, taking a hop's callsign from its report on arrival."""
+    callsign = F.upper(F.trim("callsign")).alias("callsign")
+    arrivals = raw.where("on_ground").select("icao24", F.col("batch_time").alias("arrival_time"), callsign)
+    usual = F.min(F.struct(-F.col("count"), *ROUTE))
+    return (
+        hops.join(arrivals.where(F.col("callsign") != ""), ["icao24", "arrival_time"])
+        .groupBy("callsign", *ROUTE)
+        .count()
+        .groupBy("callsign")
+        .agg(
+            *(usual[end].alias(end) for end in ROUTE),
+            F.sum("count").alias("hops"),
+            F.count("*").alias("routes"),
+            percent(F.max("count"), F.sum("count")).alias("on_route_pct"),
+        )
+    )
+
+
 def _routes(hops: DataFrame) -> DataFrame:
     return materialize(hops.groupBy(ROUTE).agg(F.count("*").alias("weight")))
 

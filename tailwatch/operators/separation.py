@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import AXES, Vector, cosine_to_km, position, reach
+from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.graphs import connected_components
 from tailwatch.operators.joins import having_match, join_lookup
 from tailwatch.operators.proximity import Neighbourhood, cube_id, is_within
+from tailwatch.operators.sequences import runs
 from tailwatch.runtime import materialize, store
 
 SNAPSHOT = ["batch_time"]
@@ -40,6 +42,14 @@ def close_encounters(flights: DataFrame, km: int = 5, vertical_ft: int = 1000, f
     )
 
 
+def encounter_episodes(encounters: DataFrame, max_gap_s: int = CONTACT_GAP_S) -> DataFrame:
+    """Each pair's encounters that follow each other within ``max_gap_s`` seconds as one row, with the closest."""
+    closest = F.struct("distance_km", "vertical_ft", F.col("batch_time").alias("closest_time"))
+    pair = ["icao24_a", "icao24_b"]
+    episodes = runs(encounters, pair, F.lit(True), max_gap_s, {"closest": (F.min, closest)})
+    return episodes.select(*pair, "start_time", "end_time", F.col("reports").alias("snapshots"), "closest.*")
+
+
 def traffic_clusters(raw: DataFrame, km: int = 5) -> DataFrame:
     """Members of groups of airborne aircraft that are chained together by steps of at most ``km``.
 

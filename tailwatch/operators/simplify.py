@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_on_map, wrap_degrees
 from tailwatch.kernels.thinning import thin_pieces
-from tailwatch.operators.joins import join_lookup
+from tailwatch.operators.joins import join_lookup, measure
 from tailwatch.runtime import materialize, store
 
 ROWS_PER_TASK = 250_000
@@ -26,8 +26,8 @@ def simplify_tracks(raw: DataFrame, tolerance_km: int = 5) -> DataFrame:
     """
     rows = raw.where(is_on_map()).select("icao24", F.lit(_WHOLE_TRACK).alias("piece"), *POINT)
     short = []
-    while not (long := _long_pieces(rows)).isEmpty():
-        framed, is_long = join_lookup(rows, long, PIECE, "left"), F.col("first").isNotNull()
+    while long_bytes := measure(long := _long_pieces(rows)):
+        framed, is_long = join_lookup(rows, long, PIECE, "left", long_bytes), F.col("first").isNotNull()
         short.append(framed.where(~is_long).select(rows.columns))
         rows = store(_split(framed.where(is_long), tolerance_km))
 

@@ -57,16 +57,16 @@ def busy_cells(raw: DataFrame, min_share: float = 0.001, cell_degrees: float = 1
     the history is scanned once and only sketches are shuffled, merged in two stages.
     """
     tracked = math.ceil(16 / min_share)
-    cell = F.struct(
-        grid_index(F.col("latitude"), cell_degrees).alias("cell_y"),
-        grid_index(F.col("longitude"), cell_degrees).alias("cell_x"),
-    )
-    packed = F.shiftleft(cell["cell_y"].cast("long"), 32) + (cell["cell_x"].cast("long") + 2**31)
+    cell_y, cell_x = (grid_index(F.col(angle), cell_degrees).cast("long") for angle in ("latitude", "longitude"))
+    # The sketch takes a single number, so both indices are packed into one.
+    packed = F.shiftleft(cell_y, 32) + (cell_x + 2**31)
     item = F.col("item")
     return (
         raw.select(packed.alias("cell"), (F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(cell, {tracked})").alias("sketch"))
+        # Unlike a global aggregate, a grouped one does not try to combine zero sketches, which fails.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")))
         .where(item.isNotNull() & (F.col("count") >= F.col("rows") * 0.75 * min_share))

@@ -8,15 +8,17 @@ from tailwatch.plans.definitions import (
     AIRFIELDS,
     BY_AIRCRAFT,
     EMERGENCY,
+    USABLE,
     floor_to,
     km_between,
     numbered_runs,
+    percent,
     within_km,
 )
 from tailwatch.plans.inputs import all_flights
 from tailwatch.plans.tracks import EMERGENCY_EPISODES_SQL
 from tailwatch.runtime import use_all_cores
-from tailwatch.sources.datasets import read_table, read_tables
+from tailwatch.sources.datasets import read_history, read_table, read_tables
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -76,6 +78,21 @@ FROM (
 QUALIFY place <= 3"""
 
 
+def unlisted_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose additions to the airfield list from where aircraft stand with no listed airfield within 5 km.
+
+    One row per cell of an eighth of a degree that has three or more such reports, with their mean position.
+    """
+    return routes.unlisted_airfields(*_inputs(spark, data_dir))
+
+
+UNLISTED_AIRFIELDS_SQL = f"""
+SELECT floor(s.latitude * 8)::INT AS cell_y, floor(s.longitude * 8)::INT AS cell_x, avg(s.latitude) AS latitude,
+    avg(s.longitude) AS longitude, count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM state_vectors s ANTI JOIN {_PLACED} USING (batch_time, icao24)
+WHERE on_ground AND velocity <= 20 AND {USABLE} GROUP BY cell_y, cell_x HAVING reports >= 3"""
+
+
 def airfield_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect stays at airfields, from which turnarounds and movements follow.
 
@@ -171,6 +188,26 @@ SELECT origin, destination, count(*) AS hops, count(DISTINCT icao24) AS aircraft
 FROM hops GROUP BY ALL"""
 
 
+def callsign_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a timetable from the history, so that a current flight's callsign can suggest where it is going.
+
+    One row per callsign, ignoring case and padding: its most frequent route, its hops and different routes,
+    and the percentage of its hops that were on that route.
+    """
+    return routes.callsign_routes(_hops(spark, data_dir), read_history(spark, data_dir))
+
+
+CALLSIGN_ROUTES_SQL = f"""
+WITH {_NETWORK},
+flown AS (
+    SELECT upper(trim(s.callsign, ' ')) AS plain, origin, destination, count(*) AS n
+    FROM hops h JOIN state_vectors s ON s.icao24 = h.icao24 AND s.batch_time = h.arrival_time GROUP BY ALL)
+SELECT plain AS callsign, first(origin ORDER BY n DESC, origin) AS origin,
+    first(destination ORDER BY n DESC, origin, destination) AS destination, sum(n)::BIGINT AS hops,
+    count(*) AS routes, {percent("max(n)", "sum(n)")} AS on_route_pct
+FROM flown WHERE plain <> '' GROUP BY plain"""
+
+
 def route_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the parts of the route network that no flight connects with each other.
 
@@ -191,7 +228,7 @@ FROM reached GROUP BY ident"""
 
 
 def airfield_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank airfields by their weight in the route network, to review which deserve to be hubs.
+    """Rank airfields by their weight in the route network, to tell which deserve to be hubs.
 
     One row per airfield with a hop: its departures, its arrivals and its PageRank score with damping 0.85.
     Scores sum to 1 and are each right to within 0.1%.

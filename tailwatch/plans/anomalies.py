@@ -43,7 +43,7 @@ EXTREME_ALTITUDE_SQL = f"SELECT * FROM {NEWEST_FLIGHTS} WHERE altitude_ft >= 500
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Apply the anomaly rules to the whole history, to review past alerts.
+    """Apply the anomaly rules to the whole history, to look back on past alerts.
 
     One row per report and rule that it breaks, with the rule's label in ``anomaly``.
     """

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tailwatch.operators import enrichment, overview, staging
 from tailwatch.plans import definitions
 from tailwatch.plans.definitions import ALERT, CURRENT, EMERGENCY, NEWEST_FLIGHTS, STATE_COLUMNS, newest, with_rules
-from tailwatch.plans.inputs import enriched_flights, newest_flights, warehouse_with_current
+from tailwatch.plans.inputs import enriched_flights, new_warehouse, newest_flights, warehouse_with_current
+from tailwatch.runtime import concurrently
 from tailwatch.schemas import STATE
 from tailwatch.sources.datasets import read_history, read_table
 from tailwatch.warehouse import marts, reports
@@ -74,9 +75,13 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Every part is stored as a table. Returns the rankings: for each of the panels ``airline``, ``hub`` and
     ``country``, the ten labels with the most current aircraft.
     """
-    warehouse = warehouse_with_current(spark, data_dir)
+    warehouse, history = new_warehouse(spark, data_dir, seeds=True), read_history(spark, data_dir)
     with warehouse.writing():
-        marts.backfill_metrics(warehouse.metrics, read_history(spark, data_dir))
+        concurrently(
+            spark,
+            lambda: marts.rebuild_current(warehouse, staging.latest_snapshot(history)),
+            lambda: marts.backfill_metrics(warehouse.metrics, history),
+        )
     return reports.deliver(spark, reports.overview_report(warehouse), f"{warehouse.root}/reports/overview")["rankings"]
 
 

@@ -11,6 +11,7 @@ from tailwatch.plans.definitions import (
     QUALITY,
     SHARES,
     flights,
+    floor_to,
     km_between,
     numbered_runs,
     percent,
@@ -327,3 +328,29 @@ SELECT a.batch_time, CASE WHEN a."rows" < avg(b."rows") THEN 'drop' ELSE 'surge'
 FROM {QUALITY} a JOIN {QUALITY} b ON a.batch_time - b.batch_time BETWEEN 1 AND 3600
 GROUP BY a.batch_time, a."rows"
 HAVING abs(a."rows" * count(*) - sum(b."rows")) > 0.15 * sum(b."rows") AND count(*) >= 3"""
+
+
+def value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch values that keep their type but change their meaning, such as feet arriving in place of metres.
+
+    One row per measure and hour that follows an hour with reports. ``shift`` runs from 0 for an unchanged
+    distribution to 1 for one with nothing in common, and above 0.3 the hour has ``drifted``.
+    """
+    return reception.value_drift(all_flights(spark, data_dir))
+
+
+VALUE_DRIFT_SQL = f"""
+WITH readings AS (
+    SELECT {floor_to(3600)} AS hour_start, unnest(['altitude_ft', 'speed_kts', 'vertical_rate_fpm']) AS measure,
+        unnest([altitude_ft / 5000, speed_kts / 50, (vertical_rate_fpm + 4500) / 1000]) AS steps,
+        unnest([10, 14, 9]) AS last_bin
+    FROM {flights()}),
+shares AS (
+    SELECT hour_start, measure, bin, count(*) AS n, n / sum(n) OVER (PARTITION BY hour_start, measure) AS p
+    FROM (SELECT *, CASE WHEN steps IS NULL THEN -1 ELSE least(greatest(floor(steps), 0), last_bin) END AS bin
+        FROM readings)
+    GROUP BY hour_start, measure, bin)
+SELECT a.hour_start, a.measure, sum(a.n)::BIGINT AS reports,
+    round(1 - sum(least(a.p, coalesce(b.p, 0))), 9) AS shift, shift > 0.3 AS drifted
+FROM shares a LEFT JOIN shares b ON (b.hour_start + 3600, b.measure, b.bin) = (a.hour_start, a.measure, a.bin)
+WHERE a.hour_start - 3600 IN (SELECT hour_start FROM shares) GROUP BY a.hour_start, a.measure"""

@@ -158,6 +158,23 @@ FROM {within_km("en_route", "en_route", 5)}
 WHERE a.batch_time = b.batch_time AND a.icao24 < b.icao24 AND vertical_ft < 1000"""
 
 
+def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count close encounters as events, which tells a single crossing from two aircraft that stay together.
+
+    One row per pair and run of encounters at most 15 minutes apart, with the separation and time of the closest.
+    """
+    return separation.encounter_episodes(close_encounters(spark, data_dir))
+
+
+_BY_PAIR = "PARTITION BY icao24_a, icao24_b ORDER BY batch_time"
+
+ENCOUNTER_EPISODES_SQL = f"""
+SELECT icao24_a, icao24_b, min(batch_time) AS start_time, max(batch_time) AS end_time, count(*) AS snapshots,
+    min(distance_km) AS distance_km, first(vertical_ft ORDER BY distance_km, vertical_ft) AS vertical_ft,
+    first(batch_time ORDER BY distance_km, vertical_ft, batch_time) AS closest_time
+FROM {numbered_runs(f"({CLOSE_ENCOUNTERS_SQL})", "true", 900, _BY_PAIR)} GROUP BY icao24_a, icao24_b, run"""
+
+
 def traffic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find congested patches of airspace, where aircraft are strung together by steps of at most 5 km.
 

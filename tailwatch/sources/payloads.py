@@ -4,6 +4,8 @@ A response is ``{"time": <epoch seconds>, "states": [[...], ...]}``, each record
 Everything here works row by row inside the JVM, and parses a body once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -80,6 +82,12 @@ def _typed(record: Column, name: str) -> Column:
     return _CASTS[schemas.STATE[name].dataType](tokens.field(record, RECORD_PLACES[name]))
 
 
+@cache
+def _typed_columns() -> dict[str, Column]:
+    """The casts of all fields of ``state``; building them takes thousands of calls into the JVM, so it is done once."""
+    return {name: _typed(F.col("state"), name) for name in RECORD_PLACES}
+
+
 def _is_positioned(record: Column) -> Column:
     return _typed(record, "longitude").isNotNull() & _typed(record, "latitude").isNotNull()
 
@@ -138,7 +146,7 @@ def unnest_records(opened: DataFrame) -> DataFrame:
 
 def type_records(records: DataFrame) -> DataFrame:
     """Replace the positional ``state`` by typed columns; what is absent or cannot be cast is null."""
-    return compute_once(records, **{name: _typed(F.col("state"), name) for name in RECORD_PLACES}).drop("state")
+    return compute_once(records, **_typed_columns()).drop("state")
 
 
 def parse_states(payloads: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tailwatch import schemas
 from tailwatch.functions.times import CONTACT_GAP_S, DAY_S
@@ -9,6 +10,7 @@ from tailwatch.operators.joins import first_per_key
 from tailwatch.operators.loads import STAGED_ORDER, drop_unpositioned, lacks_key
 from tailwatch.runtime import materialize
 from tailwatch.streaming.live_table import LiveTable, merge_into
+from tailwatch.streaming.runner import DEFAULT_INTERVAL_S
 from tailwatch.warehouse.locations import Location
 from tailwatch.warehouse.tables import by_day, by_hash
 
@@ -22,12 +24,16 @@ class LastKnown(LiveTable):
     inputs = tuple(schemas.STAGED.names)
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None, buckets: int = 8):
-        """Open the table, filling it from ``history`` unless a stream has been started on it before."""
         super().__init__(spark, path)
+        self.history = history
         self.states = self.stored("states", schemas.STAGED, by_hash("icao24", buckets))
-        if history is not None and not Location(spark, self.checkpoint).exists():
-            newest = first_per_key(history.select(schemas.STATE.names), ["icao24"], [F.desc("batch_time")])
+
+    def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
+        """Follow ``stream``; the very first start fills the table from the initial history beforehand."""
+        if self.history is not None and not Location(self.spark, self.checkpoint).exists():
+            newest = first_per_key(self.history.select(schemas.STATE.names), ["icao24"], [F.desc("batch_time")])
             self.states.publish(newest, [], version=-1)
+        return super().start(stream, interval_s)
 
     def update(self, batch: DataFrame, epoch: int) -> None:
         def newest(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def refresh(warehouse: Warehouse, *, payloads: DataFrame | None = None, staged:
         if staged is not None:
             offered = land_staged(warehouse, staged)
         refresh_marts(warehouse)
-    log.info("%d rows offered to %s; marts refreshed", offered, warehouse.root)
+    log.info("the marts of %s are refreshed", warehouse.root)
     return offered
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailwatch import schemas
+from tailwatch.runtime import concurrently
 from tailwatch.sources.seeds import csv_records
 from tailwatch.warehouse.locations import Location
 from tailwatch.warehouse.lock import exclusive
@@ -90,8 +91,11 @@ def init_warehouse(spark: SparkSession, root: str, lookup_files: DataFrame | Non
             elif added := table.evolve_schema(schema):
                 log.info("added %s to %s", ", ".join(added), table.folder.path)
         if lookup_files is not None:
-            for file_name, table in (("airports.csv", warehouse.airports), ("airlines.csv", warehouse.airlines)):
-                seed_from_files(table, lookup_files.where(F.col("file_name") == file_name))
+            concurrently(
+                spark,
+                lambda: seed_from_files(warehouse.airports, lookup_files.where(F.col("file_name") == "airports.csv")),
+                lambda: seed_from_files(warehouse.airlines, lookup_files.where(F.col("file_name") == "airlines.csv")),
+            )
     return warehouse
 
 

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import is_positioned
@@ -33,6 +33,8 @@ PAYLOAD_ORDER = ["load_id", "payload_id", "ord"]
 # A delivery of more snapshots than this is checked against the whole days that they lie in.
 MAX_LISTED_SNAPSHOTS = 300
 
+MAX_LOGGED = 10
+
 
 class _Extent(NamedTuple):
     """The size of a delivery, its days, and its snapshot times unless they are too many to list."""
@@ -49,6 +51,7 @@ def append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str] =
     """
     extent = _extent(raw, require_keys(rows))
     _append_unseen(raw, dedupe_states(rows, order).withColumn("ingested_at", F.current_timestamp()), extent)
+    log.info("%d rows offered to %s", extent.rows, raw.folder.path)
     return extent.rows
 
 
@@ -57,7 +60,7 @@ def import_history(raw: PartitionedTable, history: DataFrame) -> None:
     if raw.partitions():
         _append_unseen(raw, history, _extent(raw, require_keys(history)))
     else:
-        raw.append(require_keys(history), order=["batch_time"])
+        raw.append(require_keys(raw.gathered(history)), order=["batch_time"])
 
 
 def _extent(raw: PartitionedTable, rows: DataFrame) -> _Extent:
@@ -86,10 +89,11 @@ def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
     A load with a positioned row that lacks its key is recorded as rejected and stores nothing.
     """
     rejected = materialize(rejected_loads(load_tallies(staged)))
+    complaint = F.format_string("load %d is rejected for %d null key(s)", "load_id", "null_keys")
     offered, _ = concurrently(
         warehouse.spark,
         lambda: append_states(warehouse.raw, accepted_rows(staged, rejected)),
-        lambda: _set_aside(warehouse.rejected_loads, rejected, ["load_id"], "load(s) rejected for null keys"),
+        lambda: _set_aside(warehouse.rejected_loads, rejected, ["load_id"], complaint),
     )
     return offered
 
@@ -121,11 +125,17 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
 def quarantine(table: Table, judged: DataFrame) -> None:
     """Keep the payloads that cannot be loaded, with their status and body, once each."""
     unloadable = judged.where(F.col("status").isin(*UNLOADABLE))
-    _set_aside(table, unloadable, ["payload_id", "run_id"], "payload(s) cannot be loaded")
+    complaint = F.format_string("payload %d of run %d is quarantined: %s", "payload_id", "run_id", "status")
+    _set_aside(table, unloadable, ["payload_id", "run_id"], complaint)
 
 
-def _set_aside(table: Table, refused: DataFrame, keys: list[str], what: str) -> None:
+def _set_aside(table: Table, refused: DataFrame, keys: list[str], complaint: Column) -> None:
+    """Record what has not been refused before, and log the ``complaint`` about each of the first few."""
     unrecorded = refused if table.is_empty() else new_rows(refused, table.read(), keys)
-    if count := unrecorded.count():
+    complaints = unrecorded.select(*keys, complaint.alias("text")).orderBy(*keys).take(MAX_LOGGED + 1)
+    if complaints:
         table.append(unrecorded.select(table.schema.names).dropDuplicates(keys))
-        log.warning("%d %s; see %s", count, what, table.folder.path)
+    for row in complaints[:MAX_LOGGED]:
+        log.warning("%s", row.text)
+    if len(complaints) > MAX_LOGGED:
+        log.warning("more were set aside; all of them are in %s", table.folder.path)

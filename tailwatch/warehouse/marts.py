@@ -91,4 +91,4 @@ def backfill_enrichment(
     """Replace ``table``, or only these days of it, with the airline, emergency label and hub of every report."""
     table.create(schemas.ENRICHED_HISTORY)
     days = table.partitions() if days is None else days
-    table.publish(enrich(history, airports, airlines), days, table.next_version(days))
+    table.publish(enrich(table.gathered(history), airports, airlines), days, table.next_version(days))

@@ -19,6 +19,11 @@ from tailwatch.functions.times import utc_date
 from tailwatch.warehouse.locations import Location, Owned
 
 LATEST = float("inf")
+
+# Rows count as scattered if so few in a row already belong to more than so many partitions.
+SCATTER_PROBE_ROWS = 1000
+SCATTERED_PARTITIONS = 8
+
 _SCHEMA_FILE = "_schema-"
 
 
@@ -192,6 +197,16 @@ class PartitionedTable(TypedFolder):
         """Whether the table has no rows."""
         return not self.partitions() or self.read().isEmpty()
 
+    def gathered(self, scan: DataFrame) -> DataFrame:
+        """A scan's rows, brought together by partition if each task would otherwise write a small file into each.
+
+        Rows that are stored in time order, as most histories are, are not shuffled.
+        """
+        name, value = self.partitioning.name, self.partitioning.value()
+        if len(set(scan.select(value.cast("string")).take(SCATTER_PROBE_ROWS))) <= SCATTERED_PARTITIONS:
+            return scan
+        return scan.withColumn(name, value).hint("rebalance", name).drop(name)
+
     def append(self, rows: DataFrame, partitions: Iterable[str] | None = None, order: Iterable[str] = ()) -> None:
         """Add rows, sorted by ``order`` within each file. Naming their ``partitions`` saves listing the others."""
         name, version = self.partitioning.name, F.lit(0)

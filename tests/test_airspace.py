@@ -110,3 +110,13 @@ def test_a_spike_needs_both_neighbours_to_contradict_it(spark, metres, spikes):
     rows = [report(86400 + 300 * (n - 1), "a", baro_altitude=value) for n, value in enumerate(metres)]
     found = plausibility.sensor_spikes(stage_flights(history(spark, *rows)))
     assert tuples(found, "reading", "expected", "alerted") == spikes
+
+
+def test_feet_in_place_of_metres_are_drift(spark):
+    def hour(start: int, factor: float) -> list[dict]:
+        return [report(start, str(n), baro_altitude=n * 1000 * factor, velocity=200.0) for n in range(1, 11)]
+
+    raw = history(spark, *hour(0, 1.0), *hour(3600, 1.0), *hour(7200, 3.28084), *hour(14400, 1.0))
+    drift = reception.value_drift(stage_flights(raw))
+    assert tuples(drift.where("shift > 0")) == [(7200, "altitude_ft", 10, 0.7, True)]
+    assert drift.count() == 6

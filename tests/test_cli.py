@@ -40,7 +40,7 @@ def test_ingest_report_and_analyse(run, seeds, tmp_path):
     assert "Alpha Air" in run("overview", root)[1]
     assert "Steep climb" in run("anomalies", root, "--climb", 1000)[1]
     assert run("quality", root, "--as-of", 1400, "--min-cov", 0)[0] == 0
-    status, text = run("quality", root, "--as-of", 1400)
+    status, text = run("quality", root, "--as-of", 1400, "--last-days", 1)
     assert status == 1 and "altitude coverage 0.0% (< 90%)" in text
     assert run("compact", root)[0] == 0
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tailwatch.plans.catalog import all_jobs, defining_sql
+from tests.builders import write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
@@ -12,3 +13,8 @@ JOBS = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_definition(spark, folders, name, data):
     assert_same_rows(JOBS[name](spark, folders[data]), run_sql(defining_sql(JOBS[name]), folders[data]))
+
+
+@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(JOBS) - {"check_warehouse"}))
+def test_job_without_a_definition_gives_no_rows_for_empty_tables(spark, tmp_path, name):
+    assert all_jobs()[name](spark, write_tables(tmp_path)).collect() == []

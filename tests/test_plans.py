@@ -36,7 +36,11 @@ def count(plan: str, operator: str) -> int:
         ("batch_quality", 1),
         ("fill_missing_fields", 1),
         ("resample_tracks", 1),
+        ("sensor_spikes", 1),
+        ("winds_aloft", 1),
         ("activity_metrics", 2),
+        ("value_drift", 2),
+        ("holding_patterns", 2),
         ("flight_legs", 2),
         ("frozen_positions", 2),
         ("hub_traffic_hourly", 2),

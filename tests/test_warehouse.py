@@ -64,6 +64,13 @@ def test_a_delivery_of_too_many_snapshots_to_list_is_checked_by_day(spark, tmp_p
     assert tuples(warehouse.raw.read(), "batch_time", "load_id") == [(1, 2), (2, 1), (3, 2), (DAY, 2)]
 
 
+def test_a_history_in_no_order_is_not_imported_as_a_file_per_task_and_day(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    scattered = history(spark, *(report(day * DAY, str(n)) for n in range(16) for day in range(10))).repartition(4)
+    loading.import_history(warehouse.raw, scattered)
+    assert (warehouse.raw.read().count(), len(data_files(warehouse.raw))) == (160, 10)
+
+
 @pytest.mark.parametrize("keyless", [report(None, "b"), report(1, None)])
 def test_a_null_key_fails_a_load_before_it_writes(spark, tmp_path, keyless):
     warehouse = set_up(spark, tmp_path)
@@ -111,6 +118,14 @@ def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, tmp_path):
     assert tuples(warehouse.quarantine.read(), "status", "body") == set_aside
 
 
+def test_the_first_refusals_are_logged_and_all_are_recorded(spark, tmp_path, caplog):
+    warehouse = set_up(spark, tmp_path)
+    land_staged(warehouse, loads(spark, *(staged(load_id, report(1, None)) for load_id in range(12))))
+    assert caplog.messages[0] == "load 0 is rejected for 1 null key(s)"
+    assert len(caplog.messages) == 11 and warehouse.rejected_loads.folder.path in caplog.messages[-1]
+    assert warehouse.rejected_loads.read().count() == 12
+
+
 def test_times_outside_the_calendar_are_stored(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
     refresh(warehouse, payloads=payloads(spark, body(-(2**63), "a"), body(0, "b"), body(2**63 - 1, "c")))
