@@ -25,6 +25,7 @@ from tailwatch.warehouse.compaction import compact_warehouse
 from tailwatch.warehouse.ingest import adopt, backfill, ingest_once, refresh
 from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
+from tailwatch.warehouse.tables import Table
 
 SHOWN_ROWS = 30
 
@@ -141,7 +142,7 @@ def _stream(start: Callable[[float | None], StreamingQuery], arguments: Namespac
 
 def _present(spark: SparkSession, report: reports.Report, output: str | None) -> None:
     for name, part in (reports.deliver(spark, report, output) if output else report).items():
-        print(name)
+        print(Table(spark, f"{output}/{name}").location().path if output else name)
         part.show(SHOWN_ROWS, truncate=False)
 
 

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import AXES, Vector, cosine_to_km, is_positioned, position, reach
-from tailwatch.operators.joins import join_lookup, salt_hot_keys, top_per_key
+from tailwatch.operators.joins import join_lookup, measure, salt_hot_keys, top_per_key
 from tailwatch.runtime import materialize
 
 FIRST_SEARCH_KM = 40
@@ -44,19 +44,22 @@ def with_cubes_near(rows: DataFrame, name: str, point: Vector, side: float, dist
     return spread.select(*rows.columns, _numbered(*Vector.named("_near_"), side).alias(name))
 
 
-def sites_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: int) -> DataFrame:
-    """The keys of each point with ``code`` and ``distance_km`` of every site at most ``km`` whole km away."""
+def sites_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: int, k: int = 1) -> DataFrame:
+    """The keys of each point with ``code`` and ``distance_km`` of the sites at most ``km`` whole km away.
+
+    Of sites at the very same place, only the ``k`` least codes can be among a point's ``k`` nearest, so
+    a heap of them is not multiplied by the points around it.
+    """
     side = 2 * reach(km)
     here, there = Vector.named(), Vector.named("site_")
-    homes = (
-        sites.where(is_positioned())
-        .select("code", *position().aliased("site_"))
-        .distinct()
-        .withColumn("cube", cube_id(there, side))
-    )
+    place = [f"site_{axis}" for axis in AXES]
+    listed = sites.where(is_positioned()).select("code", *position().aliased("site_"))
+    listed = listed.withColumn("cube", cube_id(there, side))
+    rank = F.dense_rank().over(Window.partitionBy(place).orderBy("code"))
+    homes = listed.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank").distinct()
     probes = with_cubes_near(points.select(*keys, *position().aliased()), "cube", here, side, reach(km))
     return (
-        join_lookup(probes, homes, ["cube"])
+        join_lookup(probes, homes, ["cube"], lookup_bytes=measure(listed))
         .where(is_within(here, there, km))
         .select(*keys, "code", cosine_to_km(here.dot(there)).alias("distance_km"))
     )
@@ -75,7 +78,7 @@ def nearest_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km:
     """
 
     def search(among: DataFrame, radius_km: int) -> DataFrame:
-        found = sites_within(among, keys, sites, radius_km)
+        found = sites_within(among, keys, sites, radius_km, k)
         per_code = found.groupBy(*keys, "code").agg(F.min("distance_km").alias("distance_km"))
         return top_per_key(per_code, keys, ["distance_km", "code"], k)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch import schemas
 from tailwatch.warehouse.layers import Warehouse
+from tailwatch.warehouse.locations import Location
 
 TABLES = {
     "state_vectors": schemas.HISTORY,
@@ -45,6 +46,8 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """A table's files as a stream; ``options`` go to Spark's file source."""
+    if not Location(spark, table_path(data_dir, table)).exists():
+        raise FileNotFoundError(f"there is no table at {table_path(data_dir, table)}")
     # The file source takes a plain path for a folder, whereas a pattern matches a single file as well.
     pattern = table_path(data_dir, f"{{{table}}}")
     return spark.readStream.schema(TABLES[table]).options(**options).parquet(pattern)

@@ -75,9 +75,7 @@ class EmergencyDescents(LiveTable):
     def update(self, batch: DataFrame, epoch: int) -> None:
         measured = batch.withColumn("vertical_rate_fpm", to_fpm(F.col("vertical_rate")))
         arrived = materialize(measured.where(is_emergency() | self.descent.broken).select(self.signals.schema.names))
-        time = F.col("batch_time")
-        in_reach = F.explode(F.array(time - self.within_s, time, time + self.within_s)).alias("batch_time")
-        known = known_around(self.signals, arrived.select(in_reach), epoch)
+        known = known_around(self.signals, arrived, "batch_time", epoch, self.within_s)
         signals = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         concurrently(
             self.spark,

@@ -54,14 +54,19 @@ class LiveTable(Follower):
         return table
 
 
-def known_around(table: PartitionedTable, times: DataFrame, epoch: int) -> DataFrame:
-    """What a table held before micro-batch ``epoch`` between the first and last of ``times`` in each partition.
+def known_around(table: PartitionedTable, rows: DataFrame, time: str, epoch: int, margin_s: int = 0) -> DataFrame:
+    """What a table held before micro-batch ``epoch``, at least as far as it lies within ``margin_s`` of ``rows``.
 
-    ``times`` has one column, the one that the table is partitioned on. Files outside those spans are
-    skipped by their statistics, so a micro-batch reads minutes of state and not days.
+    The table is partitioned on the column ``time``, into spans no shorter than the margin. Files of other
+    times are skipped by their statistics, so a micro-batch reads minutes of state and not days.
     """
-    (time,) = times.columns
-    spans = times.groupBy(table.partitioning.value().cast("string")).agg(F.min(time), F.max(time)).collect()
+    in_reach = F.array(*(F.col(time) + shift for shift in {-margin_s, 0, margin_s}))
+    spans = (
+        rows.select(F.col(time).alias("own_time"), F.explode(in_reach).alias(time))
+        .groupBy(table.partitioning.value().cast("string"))
+        .agg(F.min("own_time") - margin_s, F.max("own_time") + margin_s)
+        .collect()
+    )
     known = table.read([partition for partition, _, _ in spans], before=epoch)
     if not 0 < len(spans) <= MAX_TIME_FILTERS:
         return known
@@ -70,10 +75,8 @@ def known_around(table: PartitionedTable, times: DataFrame, epoch: int) -> DataF
 
 def merge_into(
     table: PartitionedTable, changes: DataFrame, epoch: int, combine: Callable[[DataFrame], DataFrame]
-) -> list[str]:
-    """Rewrite the partitions that ``changes`` touch as ``combine`` of old and new rows, and name them."""
+) -> None:
+    """Rewrite the partitions that ``changes`` touch as ``combine`` of old and new rows."""
     changes = materialize(changes)
-    touched = table.partitions_of(changes)
-    if touched:
+    if touched := table.partitions_of(changes):
         table.publish(combine(table.read(touched, before=epoch).unionByName(changes)), touched, epoch)
-    return touched

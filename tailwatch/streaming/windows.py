@@ -64,7 +64,7 @@ class WindowTotals(LiveTable):
 
         member = [*self.keys, "icao24"]
         shares = materialize(_added_up(self.contributions(batch), member))
-        known = known_around(self.members, shares.select("window_start"), epoch)
+        known = known_around(self.members, shares, "window_start", epoch)
         joined = new_rows(shares.select(member), known, member)
         changes = shares.unionByName(joined.withColumn("aircraft", F.lit(1)), allowMissingColumns=True)
         concurrently(

@@ -1,6 +1,7 @@
 """Reading feed responses. All bodies here, the corrupted ones included, are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from tailwatch import schemas
 from tailwatch.sources.payloads import (
     RECORD_PLACES,
     judge_payloads,
+    open_payloads,
     parse_states,
     payload_drift,
     read_payloads,
@@ -107,6 +109,34 @@ def test_every_payload_gets_the_first_status_that_applies(spark):
     assert dict(tuples(judge_payloads(payloads(spark, *expected)), "body", "status")) == expected
 
 
+def strictly_read(text: str) -> tuple[bool, int | None, int | None]:
+    """Whether a body is well formed, its time and its number of records, according to the json module."""
+    try:
+        response = json.loads(text, parse_constant=int)
+    except ValueError:
+        return False, None, None
+    states = response.get("states") if isinstance(response, dict) else 0
+    if states is not None and not (isinstance(states, list) and all(isinstance(record, list) for record in states)):
+        return False, None, None
+    if type(response.get("time")) is not int:
+        return True, None, None
+    return True, response["time"], None if states is None else len(states)
+
+
+def test_randomly_damaged_bodies_are_judged_as_the_json_module_would(spark):
+    rng, bodies = random.Random(6), []
+    for _ in range(5000):
+        records = [["a", rng.choice(["b", 'q"', "\\", "é"]), 1.5, None, [2], {"k": True}], []]
+        text = json.dumps({"time": 17, "states": records[: rng.randrange(3)]}, indent=rng.choice([None, 0]))
+        for _ in range(rng.randrange(1, 4)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(["", "null", *'"\\[]{},: .-0e\t']) + text[place + rng.randrange(2) :]
+        bodies.append(text)
+    opened = open_payloads(payloads(spark, *bodies))
+    found = opened.selectExpr("body", "well_formed", "batch_time", "array_size(states)").collect()
+    assert {row.body: row[1:] for row in found} == {text: strictly_read(text) for text in bodies}
+
+
 def test_response_files_are_read_whole(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({"time": 7, "states": [FULL, FULL[:3]]}, indent=2))
     (tmp_path / "b.json").write_text('{"time": 8, "states": null}')

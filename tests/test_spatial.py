@@ -73,6 +73,17 @@ def test_whole_kilometres_tie_and_go_to_the_least_code(spark):
     assert tuples(nearest.with_nearest(point, unplaced, "code", "km"), "code", "km") == [(None, None)]
 
 
+def test_a_heap_of_sites_at_one_place_yields_only_the_codes_that_can_win(spark):
+    point = table(spark, "id long, latitude double, longitude double", [(1, 0.0, 0.0)])
+    sites = table(spark, SITES, [(f"S{n % 50:02}", 0.0, 0.1) for n in range(200)] + [("Z", 0.0, 0.0)])
+    assert proximity.sites_within(point, ["id"], sites, 20, k=3).count() == 4
+    assert tuples(proximity.nearest_within(point, ["id"], sites, 200, 3), "place", "code") == [
+        (1, "Z"),
+        (2, "S00"),
+        (3, "S01"),
+    ]
+
+
 def test_nearest_airfields_of_the_sample(spark, sample_dir):
     raw = load(sample_dir, "state_vectors")
     fields = load(sample_dir, "airfields").dropna(subset=["ident", "latitude", "longitude"]).sort_values("ident")

@@ -10,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from tailwatch import schemas
 from tailwatch.plans import streams as jobs
+from tailwatch.plans.inputs import new_warehouse
 from tailwatch.sources.datasets import TABLES, read_table, table_path
 from tailwatch.sources.payloads import stream_payloads
 from tailwatch.streaming.aircraft import ContactSessions, LastKnown
 from tailwatch.streaming.coverage import RegionCoverage
 from tailwatch.streaming.emergencies import EmergencyDescents, EmergencyLog
-from tailwatch.streaming.ingest import ingest_loop
+from tailwatch.streaming.ingest import ingest_loop, stream_loads
 from tailwatch.streaming.runner import keep_running
 from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality
 from tailwatch.warehouse import ingest
 from tailwatch.warehouse.layers import Warehouse
+from tailwatch.warehouse.reports import snapshot_ledger
 from tests.builders import arrow_table, body, history, report, tuples
 from tests.comparison import assert_same_rows, run_sql
 
@@ -79,6 +81,28 @@ def test_region_coverage_resumes_from_the_state_store_after_a_crash(spark, awkwa
     assert_same_rows(resumed, run_sql(jobs.STREAM_REGION_COVERAGE_SQL, awkward_dir))
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="state_vectors"):
+        jobs.stream_batch_quality(spark, str(tmp_path))
+
+
+def test_a_late_emergency_meets_earlier_descents_on_both_sides_of_midnight(spark, tmp_path):
+    midnight = 86400
+    live = EmergencyDescents(spark, tmp_path)
+    descents = [midnight + offset for offset in (-1501, -1500, -1, 0, 300, 301)]
+    live.update(history(spark, *(report(when, "a", vertical_rate=-20.0) for when in descents)), 0)
+    live.update(history(spark, report(midnight - 600, "a", squawk="7700")), 1)
+    assert tuples(live.read(), "descent_time") == [(when,) for when in descents[1:-1]]
+
+
+def test_a_window_counts_an_aircraft_once_and_earlier_members_are_not_rewritten(spark, tmp_path):
+    live = AnomalyWindows(spark, tmp_path, steps=1)
+    for epoch, sightings in enumerate([[(0, "a")], [(1, "a")], [], [(2, "a"), (2, "b")]]):
+        live.update(history(spark, *(report(*sighting, velocity=400.0) for sighting in sightings)), epoch)
+    assert tuples(live.read()) == [(0, "Overspeed", 4, 2)]
+    assert live.members.versions("1970-01-01") == [0, 3]
+
+
 def test_a_late_report_joins_sessions_across_midnight_and_old_days_stay_untouched(spark, tmp_path):
     day = 86400
     live = ContactSessions(spark, tmp_path)
@@ -102,6 +126,30 @@ def test_a_running_stream_clears_away_only_its_own_superseded_versions(spark, tm
     assert run(range(1, 5)).tallies.versions("1970-01-01") == [0, 3, 4]
 
 
+def waves(data_dir: str, table: str, column: str) -> list[pa.Table]:
+    """A table's whole runs or loads, in three deliveries of different sizes."""
+    bounds = [(1, 2), (3, 3), (4, 99)]
+    path = table_path(data_dir, table)
+    return [pq.read_table(path, filters=[(column, ">=", first), (column, "<=", last)]) for first, last in bounds]
+
+
+def test_runs_that_arrive_apart_give_the_metrics_of_runs_taken_together(spark, awkward_dir, tmp_path):
+    warehouse = new_warehouse(spark, awkward_dir, seeds=True, history=True)
+    for wave in waves(awkward_dir, "feed_payloads", "run_id"):
+        deliver(tmp_path, wave)
+        payloads = stream_payloads(spark, str(tmp_path), "parquet")
+        ingest_loop(spark, warehouse.root, payloads, interval_s=None).awaitTermination()
+    assert_same_rows(warehouse.metrics.read(), run_sql(jobs.INGEST_LOOP_SQL, awkward_dir))
+
+
+def test_loads_that_arrive_apart_give_the_ledger_of_loads_taken_together(spark, awkward_dir, tmp_path):
+    warehouse = new_warehouse(spark, awkward_dir)
+    for wave in waves(awkward_dir, "staged_states", "load_id"):
+        deliver(tmp_path, wave)
+        stream_loads(warehouse, spark.readStream.schema(schemas.STAGED).parquet(str(tmp_path)), None).awaitTermination()
+    assert_same_rows(snapshot_ledger(warehouse), run_sql(jobs.STREAM_LATE_BATCHES_SQL, awkward_dir))
+
+
 def test_the_loop_repairs_the_marts_after_a_crash_and_ignores_redelivery(spark, tmp_path, monkeypatch):
     def arrive(run_id: int, *bodies: str) -> None:
         rows = [{"payload_id": run_id * 10 + n, "run_id": run_id, "body": text} for n, text in enumerate(bodies)]
