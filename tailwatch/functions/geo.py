@@ -45,6 +45,11 @@ class Vector(NamedTuple):
         """The dot product; for unit vectors, the cosine of the angle between them."""
         return self.x * other.x + self.y * other.y + self.z * other.z
 
+    def unit(self) -> "Vector":
+        """The vector scaled to length 1; the zero vector stays as it is."""
+        length = F.greatest(F.sqrt(self.dot(self)), F.lit(1e-30))
+        return Vector(*(component / length for component in self))
+
 
 def position() -> Vector:
     """The unit vector of a row's ``latitude`` and ``longitude``."""
@@ -86,6 +91,13 @@ def cosine_to_km(cosine: Column) -> Column:
     return whole_km(F.acos(clamp_unit(cosine)) * EARTH_RADIUS_KM)
 
 
+def cosine_to_arc(to_start: Column, to_end: Column, span: Column) -> Column:
+    """The cosine of a point's angle to a great-circle arc, from those to the arc's ends and that between them."""
+    is_abreast = (span < 1 - 1e-9) & (to_start > span * to_end) & (to_end > span * to_start)
+    squared = F.try_divide(to_start * to_start + to_end * to_end - 2 * span * to_start * to_end, 1 - span * span)
+    return F.greatest(F.when(is_abreast, F.sqrt(F.abs(squared))), to_start, to_end)
+
+
 def reach(km: int) -> float:
     """A straight-line length, in Earth radii, that covers all distances of at most ``km`` whole km."""
     return 2 * math.sin(min((km + 0.501) / EARTH_RADIUS_KM, math.pi) / 2)

@@ -1,17 +1,60 @@
-"""Grouping flight paths into corridors."""
+"""Grouping flight paths into corridors.
+
+A corridor is a band around an axis, and a path follows it if it stays inside the band and goes the same
+way. It need not fly the whole length, as reception often starts late or breaks off.
+
+Paths are never compared with each other. Like paths are merged into bundles, whose number the size of the
+globe bounds. Every lane, a grid cube together with a direction, elects the most travelled bundle that
+passes through it as an axis, and a bundle chooses among the axes of the lanes around its waypoints.
+"""
+
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, is_usable_position, position, reach, whole_km
+from tailwatch.functions.geo import AXES, Vector, cosine_to_arc, cosine_to_km, is_usable_position, position, reach
 from tailwatch.functions.times import CONTACT_GAP_S
-from tailwatch.operators.joins import first_per_key, join_lookup
+from tailwatch.operators.joins import compute_once, first_per_key, join_lookup
 from tailwatch.operators.proximity import cube_id, with_cubes_near
 from tailwatch.operators.sequences import runs
-from tailwatch.runtime import materialize
+from tailwatch.runtime import materialize, store
 
 WAYPOINTS = ("first", "centre", "last")
 SHAPE = [f"{waypoint}_{axis}" for waypoint in WAYPOINTS for axis in AXES]
+LANE = ["cube", "direction"]
+
+# Headings are unit vectors too, and are gridded into directions about 40 degrees wide.
+DIRECTION_SIDE = 0.7
+MIN_HEADING_COSINE = 0.7
+
+
+def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int = 3) -> DataFrame:
+    """Every path with its ``corridor``, that corridor's flights and the path's deviation from its axis.
+
+    A bundle's mean path keeps within ``width_km`` of its axis; a single path may stray somewhat farther.
+    There is no chaining, so corridors cannot bleed into each other. A path whose corridor has fewer than
+    ``min_flights`` flights follows none and is an ``outlier``.
+    """
+    side = reach(width_km)
+    cubes = [cube_id(Vector.named(f"{waypoint}_"), side) for waypoint in WAYPOINTS]
+    paths = materialize(flight_paths(raw).withColumn("bundle", F.concat_ws("/", *cubes)))
+    bundles = materialize(_bundles(paths))
+
+    followed = materialize(_best_axes(bundles, _elected_axes(bundles, side), width_km))
+    sizes = followed.groupBy("corridor").agg(F.sum("flights").alias("corridor_flights"))
+    members = store(followed.join(sizes.where(F.col("corridor_flights") >= min_flights), "corridor"))
+    is_outlier = F.col("corridor").isNull()
+    return _with_deviation(join_lookup(paths, members, ["bundle"], "left")).select(
+        "icao24",
+        "start_time",
+        "end_time",
+        "reports",
+        "corridor",
+        "corridor_flights",
+        F.when(~is_outlier, F.col("deviation_km")).alias("deviation_km"),
+        is_outlier.alias("outlier"),
+    )
 
 
 def flight_paths(raw: DataFrame, min_reports: int = 3) -> DataFrame:
@@ -19,68 +62,88 @@ def flight_paths(raw: DataFrame, min_reports: int = 3) -> DataFrame:
 
     The centre tells paths between the same ends apart when one of them bows out or detours.
     """
-    trusted = is_usable_position() & F.col("on_ground").isNotNull()
+    trusted = raw.where(is_usable_position() & F.col("on_ground").isNotNull())
     fix = F.struct("batch_time", *position().aliased())
     measures = {"first": (F.min, fix), "last": (F.max, fix), **{axis: (F.sum, fix[axis]) for axis in AXES}}
-    legs = runs(raw.where(trusted), ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S, measures)
+    legs = runs(trusted, ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S, measures)
     return legs.where(F.col("state") & (F.col("reports") >= min_reports)).select(
         "icao24",
         "start_time",
         "end_time",
         "reports",
         *Vector.named("first.").aliased("first_"),
-        *Vector(*(total / F.col("reports") for total in Vector.named())).aliased("centre_"),
+        *Vector.named().unit().aliased("centre_"),
         *Vector.named("last.").aliased("last_"),
     )
 
 
-def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int = 3) -> DataFrame:
-    """Every path with its ``corridor``, that corridor's flights and the path's deviation from its axis.
+def _bundles(paths: DataFrame) -> DataFrame:
+    """Each ``bundle`` with its ``flights``, its mean waypoints and its heading."""
+    sums = paths.groupBy("bundle").agg(F.count("*").alias("flights"), *(F.sum(name).alias(name) for name in SHAPE))
+    means = [part for point in WAYPOINTS for part in Vector.named(f"{point}_").unit().aliased(f"{point}_")]
+    heading = Vector(*(to - start for start, to in zip(Vector.named("first_"), Vector.named("last_"))))
+    return sums.select("bundle", "flights", *means, *heading.unit().aliased("heading_"))
 
-    Paths whose waypoints share grid cubes are merged into bundles, so a busy route is one row. Each
-    bundle follows the busiest bundle within ``width_km`` at all waypoints, possibly itself; there is no
-    chaining, so corridors cannot bleed into each other. A path whose corridor has fewer than
-    ``min_flights`` flights follows none and is an ``outlier``.
-    """
-    width = reach(width_km)
-    cubes = [cube_id(Vector.named(f"{waypoint}_"), width) for waypoint in WAYPOINTS]
-    paths = materialize(flight_paths(raw).withColumn("bundle", F.concat_ws("/", *cubes)))
-    bundles = materialize(
-        paths.groupBy("bundle").agg(F.count("*").alias("flights"), *(F.avg(name).alias(name) for name in SHAPE))
-    )
 
-    first, last, side = Vector.named("first_"), Vector.named("last_"), 3 * width
-    leaders = bundles.select(
-        cube_id(first, side).alias("from_cube"), cube_id(last, side).alias("to_cube"), F.struct("*").alias("axis")
-    )
-    options = (
-        bundles.transform(with_cubes_near, "from_cube", first, side, width)
-        .transform(with_cubes_near, "to_cube", last, side, width)
-        .join(leaders, ["from_cube", "to_cube"])
-        .where(_offset_from_axis() <= width)
+def _lanes(bundles: DataFrame, side: float) -> DataFrame:
+    """Each bundle once per step of a cube's side along its way, with the lane that it is in there."""
+    first, centre, last = (Vector.named(f"{waypoint}_") for waypoint in WAYPOINTS)
+    steps = F.ceil(F.sqrt(F.abs(2 - 2 * F.least(centre.dot(first), centre.dot(last)))) / side)
+    outward = F.abs("step") / F.col("steps")
+    end = (F.when(F.col("step") < 0, start).otherwise(finish) for start, finish in zip(first, last))
+    return (
+        bundles.withColumn("steps", F.greatest(steps, F.lit(1)))
+        .withColumn("step", F.explode(F.sequence(-F.col("steps"), F.col("steps"))))
+        .select("*", *Vector(*(at + (to - at) * outward for at, to in zip(centre, end))).aliased())
+        .select(
+            "bundle",
+            "flights",
+            cube_id(Vector.named().unit(), side).alias("cube"),
+            cube_id(Vector.named("heading_"), DIRECTION_SIDE).alias("direction"),
+        )
     )
-    chosen = first_per_key(options, ["bundle"], [F.desc("axis.flights"), "axis.bundle"])
-    followed = materialize(chosen.select("bundle", "flights", F.col("axis.bundle").alias("corridor"), "axis"))
-    sizes = followed.groupBy("corridor").agg(F.sum("flights").alias("corridor_flights"))
-    members = followed.join(sizes.where(F.col("corridor_flights") >= min_flights), "corridor")
 
-    return join_lookup(paths, members, ["bundle"], "left").select(
-        "icao24",
-        "start_time",
-        "end_time",
-        "reports",
-        "corridor",
-        "corridor_flights",
-        whole_km(_offset_from_axis() * EARTH_RADIUS_KM).alias("deviation_km"),
-        F.col("corridor").isNull().alias("outlier"),
+
+def _elected_axes(bundles: DataFrame, side: float) -> DataFrame:
+    """Each lane's ``axis``: of the bundles in it, the one whose lanes together carry the most ``traffic``."""
+    lanes = materialize(_lanes(bundles, side))
+    loads = lanes.groupBy(LANE).agg(F.sum("flights").alias("load"))
+    travelled = lanes.join(loads, LANE).groupBy("bundle").agg(F.sum("load").alias("traffic"))
+    elected = first_per_key(lanes.join(travelled, "bundle"), LANE, [F.desc("traffic"), "bundle"])
+    return materialize(elected.join(bundles, "bundle").select(*LANE, *_as_axis(F.col("traffic"))))
+
+
+def _as_axis(traffic: Column) -> list[Column]:
+    shape = F.struct(*SHAPE, *Vector.named("heading_"))
+    return [F.col("bundle").alias("corridor"), traffic.alias("traffic"), shape.alias("axis")]
+
+
+def _best_axes(bundles: DataFrame, axes: DataFrame, width_km: int) -> DataFrame:
+    """For each bundle, the most travelled of the nearby axes that it follows, or else itself."""
+    side, heading = reach(width_km), Vector.named("heading_")
+    waypoints = F.array(*(F.struct(*Vector.named(f"{waypoint}_").aliased()) for waypoint in WAYPOINTS))
+    around = (
+        bundles.select("*", F.inline(waypoints))
+        .transform(with_cubes_near, "cube", Vector.named(), side, side / 3)
+        .transform(with_cubes_near, "direction", heading, DIRECTION_SIDE, DIRECTION_SIDE / 8)
     )
+    same_way = join_lookup(around, axes, LANE).where(heading.dot(Vector.named("axis.heading_")) >= MIN_HEADING_COSINE)
+    own = bundles.select("bundle", "flights", *_as_axis(F.lit(0)))
+    options = _with_deviation(same_way).where(F.col("deviation_km") <= width_km).select(own.columns).union(own)
+    return first_per_key(options, ["bundle"], [F.desc("traffic"), "corridor"])
+
 
+def _with_deviation(rows: DataFrame) -> DataFrame:
+    """Add ``deviation_km``: how far a row's farthest waypoint is from the line through those of its ``axis``."""
 
-def _offset_from_axis() -> Column:
-    """The greatest straight-line distance between a row's waypoints and those in its struct ``axis``."""
+    def cosine(a: str, b: str) -> Column:
+        return F.expr(" + ".join(f"{a}_{axis} * axis.{b}_{axis}" for axis in AXES))
 
-    def squared(waypoint: str) -> Column:
-        ours, theirs = Vector.named(f"{waypoint}_"), Vector.named(f"axis.{waypoint}_")
-        return sum(F.pow(a - b, 2) for a, b in zip(ours, theirs))
+    def to_axis(point: str) -> Column:
+        arcs = [(f"{point}_to_{start}", f"{point}_to_{end}", f"span_{start}") for start, end in pairwise(WAYPOINTS)]
+        return F.greatest(*(cosine_to_arc(*map(F.col, arc)) for arc in arcs))
 
-    return F.sqrt(F.greatest(*map(squared, WAYPOINTS)))
+    cosines = {f"{ours}_to_{theirs}": cosine(ours, theirs) for ours in WAYPOINTS for theirs in WAYPOINTS}
+    spans = {f"span_{start}": cosine(f"axis.{start}", end) for start, end in pairwise(WAYPOINTS)}
+    farthest = F.least(*map(to_axis, WAYPOINTS))
+    return compute_once(rows.withColumns(cosines | spans), deviation_km=cosine_to_km(farthest))

@@ -55,27 +55,26 @@ def sensor_spikes(
         readings = F.struct("batch_time", *SPIKE_SIZES)
         return {"before": F.lag(readings).over(window), "after": F.lead(readings).over(window)}
 
-    since_s = F.col("batch_time") - F.col("before.batch_time")
-    until_s = F.col("after.batch_time") - F.col("batch_time")
-
-    def spike(measure: str) -> Column:
-        before, reading, after = (F.col(side + measure).cast("double") for side in ("before.", "", "after."))
-        size, from_before, from_after = SPIKE_SIZES[measure], reading - before, reading - after
-        stands_out = ((from_before > size) & (from_after > size)) | ((from_before < -size) & (from_after < -size))
-        broken = F.array(*(rule.broken for rule in thresholds.rules if rule.measure == measure))
-        finding = F.struct(
+    def in_context(measure: str) -> Column:
+        return F.struct(
             F.lit(measure).alias("measure"),
+            F.lit(SPIKE_SIZES[measure]).alias("size"),
             F.col(measure).alias("reading"),
-            whole((before * until_s + after * since_s) / (since_s + until_s)).alias("expected"),
-            F.array_max(broken).alias("alerted"),
+            F.col(f"before.{measure}").cast("double").alias("earlier"),
+            F.col(f"after.{measure}").cast("double").alias("later"),
         )
-        return F.when(stands_out, finding)
 
+    since_s = F.col("batch_time") - F.col("before.batch_time")
+    until_s = F.col("after.batch_time") - F.col("batch_time")
+    rise, fall, size = F.col("reading") - F.col("earlier"), F.col("reading") - F.col("later"), F.col("size")
+    expected = whole((F.col("earlier") * until_s + F.col("later") * since_s) / (since_s + until_s))
+    alerted = F.greatest(*((F.col("measure") == rule.measure) & rule.broken for rule in thresholds.rules))
     return (
         with_nearby(flights, ["icao24"], neighbours, max_gap_s, max_gap_s)
         .where((since_s <= max_gap_s) & (until_s <= max_gap_s))
-        .select("batch_time", "icao24", F.inline(F.array(*map(spike, SPIKE_SIZES))))
-        .where(F.col("measure").isNotNull())
+        .select("*", F.inline(F.array(*map(in_context, SPIKE_SIZES))))
+        .where(((rise > size) & (fall > size)) | ((rise < -size) & (fall < -size)))
+        .select("batch_time", "icao24", "measure", "reading", expected.alias("expected"), alerted.alias("alerted"))
     )
 
 

@@ -1,5 +1,7 @@
 """One writer at a time per warehouse, across threads, processes and machines."""
 
+import itertools
+import logging
 import threading
 import time
 from collections.abc import Iterator
@@ -7,6 +9,8 @@ from contextlib import contextmanager
 
 from tailwatch.warehouse.locations import Location, Owned
 
+log = logging.getLogger(__name__)
+
 LEASE_S = 300.0
 POLL_S = 0.1
 
@@ -36,10 +40,12 @@ def exclusive(folder: Location, lease_s: float = LEASE_S) -> Iterator[None]:
 
 
 def _draw_ticket(folder: Location, lease_s: float) -> Owned:
-    while True:
+    for attempt in itertools.count():
         last = max(map(int, folder.names()), default=0)
         touched_at = (folder / str(last)).modified_at() if last else 0.0
         is_free = touched_at is not None and time.time() - touched_at > lease_s
         if is_free and (ticket := (folder / str(last + 1)).claim()):
             return ticket
+        if attempt == 0:
+            log.info("waiting for the writer that holds %s; a crashed one is outbid after %g s", folder.path, lease_s)
         time.sleep(POLL_S)

@@ -169,6 +169,25 @@ def test_corridors_keep_directions_apart_and_leave_out_a_detour(spark):
     assert (followed.corridor_flights == 6).all() and (followed.deviation_km < 100).all()
 
 
+def test_a_flight_heard_for_part_of_its_way_joins_the_corridor_that_it_lies_in(spark):
+    def flight(name: str, places: list[tuple[float, float]]) -> list[dict]:
+        return [report(n * 300, name, latitude=lat, longitude=lon) for n, (lat, lon) in enumerate(places)]
+
+    route = [(0.0, float(longitude)) for longitude in range(1, 80)]
+    rows = flight("whole", route) + flight("start", route[:6])
+    rows += flight("beside", [(1.0, lon) for _, lon in route[15:25]])
+    rows += flight("crossing", [(latitude, 20.0) for latitude in (-0.5, 0.0, 0.5)])
+    rows += flight("hovering", route[9:10] * 3)
+    found = corridors.cluster_flight_paths(history(spark, *rows))
+    assert tuples(found, "icao24", "corridor_flights", "deviation_km") == [
+        ("beside", 3, 111),
+        ("crossing", None, None),
+        ("hovering", None, None),
+        ("start", 3, 0),
+        ("whole", 3, 0),
+    ]
+
+
 @on_both_folders
 def test_corridors_account_for_every_path(spark, folders, data):
     folder = folders[data]

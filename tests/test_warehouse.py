@@ -120,9 +120,12 @@ def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, tmp_path):
 
 def test_the_first_refusals_are_logged_and_all_are_recorded(spark, tmp_path, caplog):
     warehouse = set_up(spark, tmp_path)
-    land_staged(warehouse, loads(spark, *(staged(load_id, report(1, None)) for load_id in range(12))))
-    assert caplog.messages[0] == "load 0 is rejected for 1 null key(s)"
-    assert len(caplog.messages) == 11 and warehouse.rejected_loads.folder.path in caplog.messages[-1]
+    with caplog.at_level("INFO", "tailwatch"):
+        land_staged(warehouse, loads(spark, *(staged(load_id, report(1, None)) for load_id in range(12))))
+    warnings = [record.message for record in caplog.records if record.levelname == "WARNING"]
+    assert warnings[0] == "load 0 is rejected for 1 null key(s)"
+    assert len(warnings) == 11 and warehouse.rejected_loads.folder.path in warnings[-1]
+    assert set(caplog.messages) - set(warnings) == {f"0 rows offered to {warehouse.raw.folder.path}"}
     assert warehouse.rejected_loads.read().count() == 12
 
 
