@@ -50,7 +50,8 @@ RAW = columns(HISTORY, load_id=LONG)
 STAGED = columns(columns(stage_id=LONG, load_id=LONG), STATE)
 
 PAYLOADS = columns(payload_id=LONG, run_id=LONG, fetched_at=TIMESTAMP, body=STRING)
-QUARANTINE = columns(payload_id=LONG, run_id=LONG, status=STRING, body=STRING)
+PAYLOADS_FROM_FILES = columns(PAYLOADS, file=STRING)
+QUARANTINE = columns(payload_id=LONG, run_id=LONG, status=STRING, body=STRING, file=STRING)
 REJECTED_LOADS = columns(load_id=LONG, offered=LONG, null_keys=LONG)
 
 LOOKUP_FILES = columns(file_id=LONG, file_name=STRING, content=STRING)

@@ -49,7 +49,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def read_payloads(spark: SparkSession, path: str, layout: str = "responses") -> DataFrame:
-    """The payloads in the files under ``path``.
+    """The payloads in the files under ``path``, each with the ``file`` that it came from.
 
     In layout ``responses`` every file is one response as it was fetched, and files with the same
     modification time form a run. In ``json`` (one object per line) and ``parquet``, files hold many
@@ -67,14 +67,16 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) ->
     if layout not in LAYOUTS:
         raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
     reader = reader.option("recursiveFileLookup", "true")
+    file = F.col("_metadata.file_path")
     if layout != "responses":
-        return reader.schema(schemas.PAYLOADS).format(layout).load(path)
+        return reader.schema(schemas.PAYLOADS).format(layout).load(path).withColumn("file", file)
     written_at = F.col("_metadata.file_modification_time")
     return reader.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.xxhash64(file).alias("payload_id"),
         F.unix_millis(written_at).alias("run_id"),
         written_at.alias("fetched_at"),
         F.col("value").alias("body"),
+        file.alias("file"),
     )
 
 

@@ -21,7 +21,7 @@ from tailwatch.operators.loads import (
     require_keys,
 )
 from tailwatch.runtime import concurrently, materialize, use_all_cores
-from tailwatch.schemas import STATE_KEY
+from tailwatch.schemas import PAYLOADS_FROM_FILES, STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import PartitionedTable, Table
@@ -104,12 +104,12 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
     A payload that cannot be loaded gives no rows and goes to the quarantine.
     """
     unloadable = F.col("status").isin(*UNLOADABLE)
-    judged = judge_payloads(use_all_cores(payloads)).select(
+    judged = judge_payloads(use_all_cores(payloads.to(PAYLOADS_FROM_FILES))).select(
         "payload_id",
         "run_id",
         "status",
         "batch_time",
-        F.when(unloadable, F.col("body")).alias("body"),
+        *(F.when(unloadable, F.col(name)).alias(name) for name in ("body", "file")),
         F.when(F.col("status") == "ok", F.col("states")).alias("states"),
     )
     parsed = materialize(type_records(unnest_records(judged)).where(unloadable | is_positioned()))
@@ -123,7 +123,7 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
 
 
 def quarantine(table: Table, judged: DataFrame) -> None:
-    """Keep the payloads that cannot be loaded, with their status and body, once each."""
+    """Keep the payloads that cannot be loaded, with their status, body and file, once each."""
     unloadable = judged.where(F.col("status").isin(*UNLOADABLE))
     complaint = F.format_string("payload %d of run %d is quarantined: %s", "payload_id", "run_id", "status")
     _set_aside(table, unloadable, ["payload_id", "run_id"], complaint)
@@ -134,7 +134,7 @@ def _set_aside(table: Table, refused: DataFrame, keys: list[str], complaint: Col
     unrecorded = refused if table.is_empty() else new_rows(refused, table.read(), keys)
     complaints = unrecorded.select(*keys, complaint.alias("text")).orderBy(*keys).take(MAX_LOGGED + 1)
     if complaints:
-        table.append(unrecorded.select(table.schema.names).dropDuplicates(keys))
+        table.append(unrecorded.to(table.schema).dropDuplicates(keys))
     for row in complaints[:MAX_LOGGED]:
         log.warning("%s", row.text)
     if len(complaints) > MAX_LOGGED:

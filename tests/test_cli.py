@@ -28,14 +28,17 @@ def seeds(tmp_path):
     return folder
 
 
-def test_ingest_report_and_analyse(run, seeds, tmp_path):
+def test_ingest_report_and_analyse(spark, run, seeds, tmp_path):
     inbox, root, output = (tmp_path / name for name in ("inbox", "warehouse", "output"))
     inbox.mkdir()
     (inbox / "1.json").write_text(body(1000, "a", "b"))
 
     assert run("once", root, "--payloads", inbox, "--seeds", seeds) == (0, "2 rows offered\n")
     (inbox / "2.json").write_text(body(1300, "a"))
+    # An error page in place of a response, made up for the test.
+    (inbox / "3.json").write_text("<p>busy</p>")
     assert run("loop", root, "--payloads", inbox, "--until-idle")[0] == 0
+    assert Warehouse.open(spark, root).quarantine.read().first().file.endswith("/inbox/3.json")
     assert "3 rows offered" in run("refresh", root, "--payloads", inbox)[1]
     assert "Alpha Air" in run("overview", root)[1]
     assert "Steep climb" in run("anomalies", root, "--climb", 1000)[1]
