@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.operators.joins import fits_broadcast, join_lookup, measure
-from tailwatch.runtime import materialize, store
+from tailwatch.operators.joins import join_lookup, measure
+from tailwatch.runtime import WorkingTables, materialize, store
 
 RANK_STEPS_PER_CHECKPOINT = 6
 
@@ -35,36 +35,40 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
         F.struct(F.col("origin").alias("node"), F.col("destination").alias("other")),
         F.struct(F.col("destination").alias("node"), F.col("origin").alias("other")),
     )
-    links = store(edges.select(*scope, F.inline(both_ways)).distinct())
-    merges = []
-    while not merges or not links.isEmpty():
-        merges.append(store(_merge_targets(links, scope, seed=len(merges))))
-        links = store(_contracted(links, merges[-1], scope))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.select(*scope, F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merge.join(later, [*scope, "component"], "left").select(
-            *scope, "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
-
-
-def _merge_targets(links: DataFrame, scope: list[str], seed: int) -> DataFrame:
+    with WorkingTables() as working:
+        links = working.store(edges.select(*scope, F.inline(both_ways)).distinct())
+        # A merge has a row per node, and a node has at least one link, which is as wide.
+        merge_bytes = measure(links)
+        merges = []
+        while not merges or not links.isEmpty():
+            merges.append(working.store(_merge_targets(links, scope, len(merges), 2 * merge_bytes)))
+            earlier, links = links, working.store(_contracted(links, merges[-1], scope, merge_bytes))
+            working.release(earlier)
+
+        labels = merges.pop()
+        for merge in reversed(merges):
+            later = labels.select(*scope, F.col("node").alias("component"), F.col("component").alias("final"))
+            labels = join_lookup(merge, later, [*scope, "component"], "left", merge_bytes).select(
+                *scope, "node", F.coalesce("final", "component").alias("component")
+            )
+        return store(labels)
+
+
+def _merge_targets(links: DataFrame, scope: list[str], seed: int, ranked_bytes: int) -> DataFrame:
     """For each ``node``, as its ``component``, the node within two links whose hash is least."""
     own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("node", "other"))
     one_away = links.groupBy(*scope, "node").agg(F.least(own, F.min(other)).alias("first"))
     return (
-        links.join(one_away, [*scope, "node"])
+        join_lookup(links, one_away, [*scope, "node"], lookup_bytes=ranked_bytes)
         .groupBy(*scope, F.col("other").alias("node"))
         .agg(F.min("first")["id"].alias("component"))
     )
 
 
-def _contracted(links: DataFrame, merge: DataFrame, scope: list[str]) -> DataFrame:
+def _contracted(links: DataFrame, merge: DataFrame, scope: list[str], merge_bytes: int) -> DataFrame:
     """The links between different merged nodes. Renaming one end and reversing the link, twice, renames both."""
     for _ in range(2):
-        renamed = links.join(merge, [*scope, "node"])
+        renamed = join_lookup(links, merge, [*scope, "node"], lookup_bytes=merge_bytes)
         links = renamed.select(*scope, F.col("other").alias("node"), F.col("component").alias("other"))
     return links.where(F.col("node") != F.col("other")).distinct()
 
@@ -107,7 +111,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     # A flow without a share carries each node's own masses along, so that a step reads them once.
     flows = materialize(flows.unionByName(nodes.withColumn("destination", F.col("origin")), allowMissingColumns=True))
     masses = flows.where(F.col("share").isNull()).select("origin", *(F.lit(1.0).alias(name) for name in _MASSES))
-    placed = F.broadcast if fits_broadcast(masses) else lambda rows: rows
+    mass_bytes = measure(masses)
 
     newest, earlier = _MASSES[:2]
     step = [(1 + F.coalesce(F.sum(F.col(newest) * F.col("share")), F.lit(0.0))).alias(newest)]
@@ -117,7 +121,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     for checkpoint in itertools.count():
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            masses = flows.join(placed(masses), "origin").groupBy(F.col("destination").alias("origin")).agg(*step)
+            inflows = join_lookup(flows, masses, ["origin"], lookup_bytes=mass_bytes)
+            masses = inflows.groupBy(F.col("destination").alias("origin")).agg(*step)
         masses = materialize(masses)
         low, high, total, gram = masses.agg(F.min(moves[0]), F.max(moves[0]), F.sum(earlier), products).first()
         if total is None or (high < 1 and (1 - low) / (1 - high) <= 1 + tolerance):

@@ -11,9 +11,6 @@ from tailwatch.runtime import materialize
 BROADCAST_BYTES = 128 * 2**20
 KEY_ROWS_PER_TASK = 1_000_000
 
-# Any key beyond this many of the most frequent holds under a 10,000th of the rows and is joined unsplit.
-SPLIT_KEYS = 10_000
-
 _WORD_BYTES = 8
 
 
@@ -41,30 +38,44 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def salt_hot_keys(
-    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int
+    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join with a further key, ``_salt``, that cuts each hot key of ``rows`` into parts.
+    """Both sides of a join with a further key, ``_salt``, that cuts every hot key of ``rows`` into parts.
 
     A hot key's rows are dealt out over as many parts as their number calls for, and only that key's
-    ``others`` are copied to each part. ``rows`` is read twice.
+    ``others`` are copied to each part. ``rows`` is read twice, unless the ``count`` of its rows per key
+    is at hand in ``counts``.
     """
     key = F.xxhash64(*on).alias("_key")
-    hot = materialize(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"))
-        .limit(SPLIT_KEYS)
-    )
+    counts = rows.groupBy(key).count() if counts is None else counts.select(key, "count")
+    hot = counts.where(F.col("count") > rows_per_task).groupBy("_key")
+    hot = materialize(hot.agg(F.ceil(F.sum("count") / rows_per_task).alias("_parts")))
+    hot_bytes = measure(hot)
+    parts = F.coalesce("_hot._parts", F.lit(1))
+    hot = hot.select(F.col("_key").alias("_hot_key"), F.struct("_parts").alias("_hot"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key).join(F.broadcast(hot), "_key", "left").select(*side.columns, salt.alias("_salt"))
-
-    parts = F.coalesce("_parts", F.lit(1))
-    one_part, every_part = F.pmod(F.hash(*rows.columns), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+        if not hot_bytes:
+            return side.withColumn("_salt", F.lit(0))
+        keyed = side.select(F.struct("*").alias("_row"), key.alias("_hot_key"))
+        if hot_bytes <= BROADCAST_BYTES:
+            marked = keyed.join(F.broadcast(hot), "_hot_key", "left")
+        else:
+            # A long list of hot keys is itself joined with salt, of which far fewer keys are in need.
+            keyed, copies = salt_hot_keys(keyed, hot, ["_hot_key"], 64 * rows_per_task)
+            marked = keyed.join(copies, ["_hot_key", "_salt"], "left")
+        return marked.select("_row.*", salt.alias("_salt"))
+
+    one_part, every_part = F.pmod(F.hash("_row"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
     return salted(rows, one_part), salted(others, every_part)
 
 
+def join_counted(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a stored aggregate of themselves, whose ``count`` per key tells which keys to salt."""
+    rows, copies = salt_hot_keys(rows, groups, on, KEY_ROWS_PER_TASK, counts=groups)
+    return rows.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def _balanced(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_bytes: int | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

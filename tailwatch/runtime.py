@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder where jobs keep checkpoints and working tables."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,8 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tailwatch.warehouse.locations import Owned
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A step that runs this long may leave shuffle files that are worth freeing before the next one starts.
+LONG_STEP_S = 4
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -58,9 +64,43 @@ def store(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan, which multiplies without bound in a loop of joins.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+class WorkingTables:
+    """Stored tables that are only needed for a while. They are removed at the end of the ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, Owned] = {}
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`store`, for rows that nothing reads after the block."""
+        folder = Owned(rows.sparkSession, scratch_path(rows.sparkSession, "rows"))
+        table = _written(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove some of the tables early."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+    def __enter__(self) -> "WorkingTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark, started = rows.sparkSession, time.monotonic()
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if time.monotonic() - started > LONG_STEP_S:
+        # Spark frees a query's shuffle files when its plan is garbage collected, which may take half an
+        # hour. Its listeners let go of the plan a moment after the write.
+        time.sleep(0.2)
+        spark._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -55,22 +55,34 @@ class Location:
         """Create this folder and those above it, where they are missing."""
         self._fs.mkdirs(self._hadoop_path)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def qualified(self) -> str:
+        """The path with its file system spelled out."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toString()
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Make ``text`` the content of a small file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Make ``content`` the content of a small file."""
         stream = self._fs.create(self._hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
     def draft(self) -> "Owned":
         """An unused hidden path in this folder, at which to prepare output before it is renamed into place."""
         return Owned(self.spark, f"{self.path}/_draft-{uuid.uuid4().hex}")
