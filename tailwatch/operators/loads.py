@@ -13,6 +13,9 @@ from tailwatch.schemas import STATE, STATE_KEY
 
 STAGED_ORDER = ["load_id", "stage_id"]
 
+# What tells the loads of the stored history apart.
+LOAD = ["turn", "load_id"]
+
 
 def lacks_key() -> Column:
     """Whether a row has no aircraft address or no snapshot time."""
@@ -34,9 +37,9 @@ def dedupe_states(rows: DataFrame, order: Sequence[str] = tuple(STAGED_ORDER)) -
     return first_per_key(rows, STATE_KEY, order)
 
 
-def load_tallies(staged: DataFrame) -> DataFrame:
-    """Per load: rows ``staged``, those ``offered`` with a position, and the ``null_keys`` that reject it."""
-    return staged.groupBy("load_id").agg(
+def load_tallies(staged: DataFrame, *within: str) -> DataFrame:
+    """Per load, or part of one: rows ``staged``, those ``offered`` with a position, and ``null_keys`` among these."""
+    return staged.groupBy("load_id", *within).agg(
         F.count("*").alias("staged"),
         F.count_if(is_positioned()).alias("offered"),
         F.count_if(is_positioned() & lacks_key()).alias("null_keys"),
@@ -59,6 +62,12 @@ def _snapshots_shared_with(raw: DataFrame, staged: DataFrame) -> DataFrame:
     return join_lookup(raw, materialize(staged.select("batch_time").distinct()), ["batch_time"], "left_semi")
 
 
+def unseen_rows(staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows by which loading onto ``raw`` would make it grow, without writing anything."""
+    firsts = dedupe_states(accepted_rows(staged, materialize(rejected_loads(load_tallies(staged)))))
+    return new_rows(firsts, _snapshots_shared_with(raw.select(STATE_KEY), staged), STATE_KEY)
+
+
 def load_audit(staged: DataFrame, raw: DataFrame) -> DataFrame:
     """What loading onto ``raw`` would do with each load's rows, without writing anything."""
     tallies = materialize(load_tallies(staged))
@@ -106,22 +115,23 @@ def redelivery_conflicts(staged: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def load_turn() -> Column:
-    """A stored row's place in the order of loads; imported rows have no ``load_id`` and come before all others."""
-    return F.coalesce("load_id", F.lit(-(2**63)))
+def load_order() -> Column:
+    """A stored row's place in the order of loads; imported rows have no turn or load and come before all others."""
+    return F.struct(*(F.coalesce(name, F.lit(-(2**63))).alias(name) for name in LOAD))
 
 
 def mark_late(snapshots: DataFrame) -> DataFrame:
-    """Add ``late`` to snapshots with the ``load_id`` that first stored them: whether a newer one came before."""
+    """Add ``late`` to snapshots with the turn and load that first stored them: whether a newer one came before."""
     return (
-        materialize(snapshots.withColumn("turn", load_turn()))
-        .transform(with_least_later, [], "turn", "newer_turn")
-        .withColumn("late", F.coalesce(F.col("newer_turn") < F.col("turn"), F.lit(False)))
-        .drop("turn", "newer_turn")
+        materialize(snapshots.withColumn("arrival", load_order()))
+        .transform(with_least_later, [], "arrival", "newer_arrival")
+        .withColumn("late", F.coalesce(F.col("newer_arrival") < F.col("arrival"), F.lit(False)))
+        .drop("turn", "arrival", "newer_arrival")
     )
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """Per stored snapshot: the load that brought it first, its rows, and whether it was late."""
-    first_load, rows = F.min_by("load_id", load_turn()).alias("load_id"), F.count("*").alias("raw_rows")
-    return mark_late(raw.groupBy("batch_time").agg(first_load, rows)).withColumnRenamed("load_id", "first_load_id")
+    first_load, rows = (F.min_by(name, load_order()).alias(name) for name in LOAD), F.sum("count").alias("raw_rows")
+    snapshots = raw.groupBy("batch_time", *LOAD).count().groupBy("batch_time").agg(*first_load, rows)
+    return mark_late(snapshots).withColumnRenamed("load_id", "first_load_id")

@@ -37,20 +37,20 @@ REQUIRE_KEYS_SQL = f"SELECT turn AS stage_id, load_id, {STATE_COLUMNS} FROM {STA
 def dedupe_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the third loading rule: of the staged rows with one key, the first delivered is kept whole.
 
-    Delivery order is ``load_id``, then ``stage_id``.
+    Delivery order is ``load_id``, then ``stage_id``. Rows of rejected loads are not among them.
     """
-    return loads.dedupe_states(drop_unpositioned(spark, data_dir).where(~loads.lacks_key()))
+    return loads.dedupe_states(require_keys(spark, data_dir))
 
 
-DEDUPE_STATES_SQL = f"SELECT DISTINCT ON (batch_time, icao24) * FROM {_KEYED} ORDER BY load_id, stage_id"
+DEDUPE_STATES_SQL = f"SELECT DISTINCT ON (batch_time, icao24) * FROM ({REQUIRE_KEYS_SQL}) ORDER BY load_id, stage_id"
 
 
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the last loading rule: only keys that the history does not have yet are added to it.
 
-    One row per such staged key.
+    These are exactly the rows by which ``load_states`` makes the history grow.
     """
-    return joins.new_rows(dedupe_states(spark, data_dir), read_history(spark, data_dir), STATE_KEY).select(STATE.names)
+    return loads.unseen_rows(*read_tables(spark, data_dir, "staged_states", "state_vectors")).select(STATE.names)
 
 
 NEW_ROWS_SQL = f"SELECT {STATE_COLUMNS} FROM ({DEDUPE_STATES_SQL}) ANTI JOIN state_vectors USING (batch_time, icao24)"

@@ -44,7 +44,7 @@ def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_warehouse(spark, data_dir)
     with warehouse.writing():
-        loading.import_history(warehouse.raw, read_history(spark, data_dir))
+        loading.import_history(warehouse.raw, read_history(spark, data_dir), has_unique_keys=True)
         loading.land_staged(warehouse, read_table(spark, data_dir, "staged_states"))
     return warehouse.raw.read().select(STATE.names)
 

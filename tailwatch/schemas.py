@@ -46,7 +46,8 @@ STATE = columns(
 )
 HISTORY = columns(STATE, ingested_at=TIMESTAMP)
 LEGACY_HISTORY = StructType([field for field in HISTORY if field.name != "squawk"])
-RAW = columns(HISTORY, load_id=LONG)
+# Each source numbers its loads by itself; the turn orders the writes of all sources.
+RAW = columns(HISTORY, load_id=LONG, turn=LONG)
 STAGED = columns(columns(stage_id=LONG, load_id=LONG), STATE)
 
 PAYLOADS = columns(payload_id=LONG, run_id=LONG, fetched_at=TIMESTAMP, body=STRING)

@@ -19,6 +19,9 @@ DAYS_PER_STEP = 32
 # Files may be as small as this share of the target size where cores would otherwise stay idle.
 SMALLEST_SHARE = 1 / 8
 
+# Marks a rewritten day, followed by the number of files that it was given.
+_COMPACTED = "_compacted-"
+
 
 class CompactionError(RuntimeError):
     """A rewritten day does not have as many rows as the files it was to replace."""
@@ -43,8 +46,10 @@ def compact_warehouse(warehouse: Warehouse, file_bytes: int = FILE_BYTES) -> lis
 
 
 def _is_fragmented(table: PartitionedTable, day: str, file_bytes: int) -> bool:
+    """Whether a day has over twice the files that its size needs, unless compaction itself left it so."""
     folder = table.location(day, table.versions(day)[-1])
-    return len(folder.names()) > 2 * math.ceil(folder.size() / (file_bytes * SMALLEST_SHARE))
+    files = len(folder.names())
+    return files > 2 * math.ceil(folder.size() / file_bytes) and not (folder / f"{_COMPACTED}{files}").exists()
 
 
 def rewrite_days(table: PartitionedTable, days: Sequence[str], order: Sequence[str], file_bytes: int) -> None:
@@ -68,4 +73,7 @@ def rewrite_days(table: PartitionedTable, days: Sequence[str], order: Sequence[s
     tasks = max(len(days), size / file_bytes, min(cores, size / (file_bytes * SMALLEST_SHARE)))
     arranged = stored.repartitionByRange(math.ceil(tasks), *order)
     table.publish(arranged, days, table.next_version(days), order, confirm)
+    for current in table.current_versions(days).items():
+        folder = table.location(*current)
+        (folder / f"{_COMPACTED}{len(folder.names())}").write_text("")
     log.info("compacted %d rows of %d day(s) in %s", sum(expected.values()), len(days), table.folder.path)

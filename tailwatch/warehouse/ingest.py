@@ -4,36 +4,63 @@ Every step can be repeated, after a crash or with files delivered again, without
 """
 
 import logging
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailwatch.runtime import concurrently
+from tailwatch.runtime import WorkingTables, concurrently
 from tailwatch.warehouse.layers import Warehouse, init_warehouse, seed_if_empty
 from tailwatch.warehouse.loading import import_history, land_payloads, land_staged
 from tailwatch.warehouse.marts import backfill_enrichment, backfill_metrics, refresh_marts
 
 log = logging.getLogger(__name__)
 
+# A backlog of payloads is landed in groups of whole runs of about this size.
+GROUP_BYTES = 64 * 2**30
+
 
 def refresh(warehouse: Warehouse, *, payloads: DataFrame | None = None, staged: DataFrame | None = None) -> int:
     """Land feed payloads or typed loads in an existing warehouse, refresh its marts and return the rows offered.
 
-    With nothing to land, the marts are still brought in line with what is stored.
+    With nothing to land, the marts are still brought in line with what is stored. After each group of a
+    backlog the marts are refreshed, and other writers get their turn.
     """
     if payloads is not None and staged is not None:
         raise ValueError("payloads and staged rows number their loads separately; refresh with one at a time")
-    with warehouse.writing():
-        offered = 0
-        if payloads is not None:
-            offered = land_payloads(warehouse, payloads)
-        if staged is not None:
-            offered = land_staged(warehouse, staged)
-        refresh_marts(warehouse)
-    log.info("the marts of %s are refreshed", warehouse.root)
+    offered = 0
+    with WorkingTables() as working:
+        for group in [None] if payloads is None else _groups_of_runs(payloads, working):
+            with warehouse.writing():
+                if group is not None:
+                    offered += land_payloads(warehouse, group)
+                if staged is not None:
+                    offered += land_staged(warehouse, staged)
+                refresh_marts(warehouse)
+            log.info("the marts of %s are refreshed", warehouse.root)
     return offered
 
 
+def _groups_of_runs(payloads: DataFrame, working: WorkingTables) -> Iterator[DataFrame]:
+    """The payloads in groups of consecutive whole runs, found from one row per run."""
+    sizes = payloads.groupBy("run_id").agg(F.sum(F.octet_length("body"))).dropna().collect()
+    cuts, filled = [], 0
+    for run_id, size in sorted(sizes):
+        if filled and filled + size > GROUP_BYTES:
+            cuts.append(run_id)
+            filled = 0
+        filled += size
+    if cuts:
+        # Stored in the order of the runs, so that each group reads only its own files.
+        payloads = working.store(payloads.orderBy("run_id", "payload_id"))
+    rest = payloads
+    for cut in cuts:
+        yield rest.where(F.col("run_id").isNull() | (F.col("run_id") < cut))
+        rest = payloads.where(F.col("run_id") >= cut)
+    yield rest
+
+
 def ingest_once(spark: SparkSession, root: str, payloads: DataFrame, lookup_files: DataFrame | None = None) -> int:
     """Set the warehouse up, ingest the waiting payloads and return the rows offered."""
     return refresh(init_warehouse(spark, root, lookup_files), payloads=payloads)
@@ -44,13 +71,24 @@ def adopt(
     history: DataFrame | None = None,
     airports: DataFrame | None = None,
     airlines: DataFrame | None = None,
+    *,
+    has_unique_keys: bool = False,
 ) -> None:
-    """Take over tables kept elsewhere: lookup lists where the seeds are empty, and a history with its metrics."""
+    """Take over tables kept elsewhere: lookup lists where the seeds are empty, and a history with its metrics.
+
+    Metrics can never be corrected, so they are derived from what the import has stored, once it has succeeded.
+    """
+
+    def take_over_history() -> None:
+        had_rows = bool(warehouse.raw.partitions())
+        import_history(warehouse.raw, history, has_unique_keys)
+        stored = warehouse.raw.read()
+        backfill_metrics(warehouse.metrics, stored, stored.where(F.col("load_id").isNull()) if had_rows else None)
+
     seeds = (warehouse.airports, airports), (warehouse.airlines, airlines)
     steps = [partial(seed_if_empty, seed, rows) for seed, rows in seeds if rows is not None]
     if history is not None:
-        steps.append(partial(import_history, warehouse.raw, history))
-        steps.append(partial(backfill_metrics, warehouse.metrics, history))
+        steps.append(take_over_history)
     with warehouse.writing():
         concurrently(warehouse.spark, *steps)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailwatch import schemas
 from tailwatch.functions.geo import is_positioned
-from tailwatch.operators.loads import lacks_key
+from tailwatch.operators.loads import first_deliveries, lacks_key
 from tailwatch.operators.staging import newest_time, stage_flights
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.marts import newest_snapshot
@@ -52,12 +52,13 @@ def _raw_keys(raw: DataFrame) -> DataFrame:
 
 
 def _metrics_rows(raw: DataFrame, metrics: DataFrame, newest: Column) -> DataFrame:
-    stored = raw.groupBy("batch_time").agg(F.count("*").alias("stored"))
+    stored = first_deliveries(raw).withColumnRenamed("raw_rows", "stored")
     written = metrics.groupBy("batch_time").agg(F.count("*").alias("copies"), F.max("total_aircraft").alias("counted"))
     snapshots = stored.join(written, "batch_time", "full").fillna(0, ["stored", "copies"])
     violates = {
         "metrics rows are unique": F.col("copies") > 1,
         "metrics count only stored aircraft": F.col("counted") > F.col("stored"),
+        "on-time snapshots have metrics": ~F.col("late") & (F.col("copies") == 0),
         "metrics reach the newest snapshot": F.col("is_newest") & (F.col("copies") == 0),
     }
     return _findings(snapshots.withColumn("is_newest", F.col("batch_time") == newest), violates)

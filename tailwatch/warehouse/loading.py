@@ -4,6 +4,7 @@ Callers hold the warehouse's writer lock; :mod:`tailwatch.warehouse.ingest` has
 """
 
 import logging
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,11 +17,12 @@ from tailwatch.operators.loads import (
     STAGED_ORDER,
     accepted_rows,
     dedupe_states,
+    drop_unpositioned,
     load_tallies,
     rejected_loads,
     require_keys,
 )
-from tailwatch.runtime import concurrently, materialize, use_all_cores
+from tailwatch.runtime import WorkingTables, concurrently, materialize, use_all_cores
 from tailwatch.schemas import PAYLOADS_FROM_FILES, STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
@@ -33,8 +35,6 @@ PAYLOAD_ORDER = ["load_id", "payload_id", "ord"]
 # A delivery of more snapshots than this is checked against the whole days that they lie in.
 MAX_LISTED_SNAPSHOTS = 300
 
-MAX_LOGGED = 10
-
 
 class _Extent(NamedTuple):
     """The size of a delivery, its days, and its snapshot times unless they are too many to list."""
@@ -49,23 +49,46 @@ def append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str] =
 
     A null key raises before anything is written, and no rows write nothing. ``rows`` is read twice.
     """
-    extent = _extent(raw, require_keys(rows))
-    _append_unseen(raw, dedupe_states(rows, order).withColumn("ingested_at", F.current_timestamp()), extent)
-    log.info("%d rows offered to %s", extent.rows, raw.folder.path)
-    return extent.rows
+    return _append_states(raw, rows, order, _extent(raw, _rows_per_snapshot(rows)))
+
 
+def import_history(raw: PartitionedTable, history: DataFrame, has_unique_keys: bool = False) -> None:
+    """Store the new keys among the positioned rows of a history, keeping their ``ingested_at``.
 
-def import_history(raw: PartitionedTable, history: DataFrame) -> None:
-    """Store the new keys of a history that has one row per key, keeping its ``ingested_at``."""
+    Of rows with one key, the first ingested is kept; a caller who knows that there are none can save that
+    shuffle with ``has_unique_keys``. A null key raises, and nothing is stored.
+    """
+    rows = positioned = drop_unpositioned(history)
+    if not has_unique_keys:
+        rows = dedupe_states(positioned, ["ingested_at", *history.drop("ingested_at", *STATE_KEY).columns])
     if raw.partitions():
-        _append_unseen(raw, history, _extent(raw, require_keys(history)))
+        _append_unseen(raw, rows, _extent(raw, _rows_per_snapshot(positioned)))
     else:
-        raw.append(require_keys(raw.gathered(history)), order=["batch_time"])
+        raw.append(raw.gathered(require_keys(rows)), order=["batch_time"])
+
+
+def _append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str], extent: _Extent) -> int:
+    stamps = {"ingested_at": F.current_timestamp(), "turn": F.lit(_next_turn(raw))}
+    _append_unseen(raw, dedupe_states(rows, order).withColumns(stamps), extent)
+    log.info("%d rows offered to %s", extent.rows, raw.folder.path)
+    return extent.rows
+
+
+def _next_turn(raw: PartitionedTable) -> int:
+    """A number above that of every earlier write. It keeps up with the clock, in case a crash empties its file."""
+    counter = raw.folder / "_turn"
+    last = int(counter.read_text() or 0) if counter.exists() else 0
+    turn = max(last + 1, time.time_ns() // 1000)
+    counter.write_text(str(turn))
+    return turn
+
 
+def _rows_per_snapshot(rows: DataFrame) -> DataFrame:
+    return require_keys(rows).groupBy("batch_time").agg(F.count("icao24").alias("rows"))
 
-def _extent(raw: PartitionedTable, rows: DataFrame) -> _Extent:
-    day = raw.partitioning.value().cast("string").alias("day")
-    snapshots = rows.groupBy("batch_time").agg(day, F.count("icao24").alias("rows"))
+
+def _extent(raw: PartitionedTable, rows_per_snapshot: DataFrame) -> _Extent:
+    snapshots = rows_per_snapshot.withColumn("day", raw.partitioning.value().cast("string"))
     tallies = snapshots.take(MAX_LISTED_SNAPSHOTS + 1)
     times = [tally.batch_time for tally in tallies]
     if len(tallies) > MAX_LISTED_SNAPSHOTS:
@@ -80,7 +103,7 @@ def _append_unseen(raw: PartitionedTable, rows: DataFrame, extent: _Extent) -> N
     stored = raw.read(extent.days)
     if extent.times:
         stored = stored.where(F.col("batch_time").isin(extent.times))
-    raw.append(new_rows(rows, stored, STATE_KEY), extent.days, order=["batch_time"])
+    raw.append(raw.gathered(new_rows(rows, stored, STATE_KEY)), extent.days, order=["batch_time"])
 
 
 def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -88,11 +111,16 @@ def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
 
     A load with a positioned row that lacks its key is recorded as rejected and stores nothing.
     """
-    rejected = materialize(rejected_loads(load_tallies(staged)))
+    parts = materialize(load_tallies(staged, "batch_time").where(F.col("offered") > 0))
+    totals = (F.sum(name).alias(name) for name in ("offered", "null_keys"))
+    rejected = rejected_loads(parts.groupBy("load_id").agg(*totals))
+    faulty = rejected_loads(parts)
+    accepted = new_rows(parts, faulty, ["load_id"]).groupBy("batch_time").agg(F.sum("offered").alias("rows"))
+    raw = warehouse.raw
     complaint = F.format_string("load %d is rejected for %d null key(s)", "load_id", "null_keys")
     offered, _ = concurrently(
         warehouse.spark,
-        lambda: append_states(warehouse.raw, accepted_rows(staged, rejected)),
+        lambda: _append_states(raw, accepted_rows(staged, faulty), STAGED_ORDER, _extent(raw, accepted)),
         lambda: _set_aside(warehouse.rejected_loads, rejected, ["load_id"], complaint),
     )
     return offered
@@ -112,13 +140,14 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
         *(F.when(unloadable, F.col(name)).alias(name) for name in ("body", "file")),
         F.when(F.col("status") == "ok", F.col("states")).alias("states"),
     )
-    parsed = materialize(type_records(unnest_records(judged)).where(unloadable | is_positioned()))
-    records = parsed.where(~unloadable).withColumnRenamed("run_id", "load_id")
-    offered, _ = concurrently(
-        warehouse.spark,
-        lambda: append_states(warehouse.raw, records, PAYLOAD_ORDER),
-        lambda: quarantine(warehouse.quarantine, parsed),
-    )
+    with WorkingTables() as working:
+        parsed = working.store(type_records(unnest_records(judged)).where(unloadable | is_positioned()))
+        records = parsed.where(~unloadable).withColumnRenamed("run_id", "load_id")
+        offered, _ = concurrently(
+            warehouse.spark,
+            lambda: append_states(warehouse.raw, records, PAYLOAD_ORDER),
+            lambda: quarantine(warehouse.quarantine, parsed),
+        )
     return offered
 
 
@@ -130,12 +159,11 @@ def quarantine(table: Table, judged: DataFrame) -> None:
 
 
 def _set_aside(table: Table, refused: DataFrame, keys: list[str], complaint: Column) -> None:
-    """Record what has not been refused before, and log the ``complaint`` about each of the first few."""
+    """Record what has not been refused before, and log the ``complaint`` about each, a partition at a time."""
     unrecorded = refused if table.is_empty() else new_rows(refused, table.read(), keys)
-    complaints = unrecorded.select(*keys, complaint.alias("text")).orderBy(*keys).take(MAX_LOGGED + 1)
-    if complaints:
-        table.append(unrecorded.to(table.schema).dropDuplicates(keys))
-    for row in complaints[:MAX_LOGGED]:
-        log.warning("%s", row.text)
-    if len(complaints) > MAX_LOGGED:
-        log.warning("more were set aside; all of them are in %s", table.folder.path)
+    unrecorded = unrecorded.to(table.schema).dropDuplicates(keys)
+    logged = 0
+    for logged, (text,) in enumerate(unrecorded.sortWithinPartitions(keys).select(complaint).toLocalIterator(), 1):
+        log.warning("%s", text)
+    if logged:
+        table.append(unrecorded)

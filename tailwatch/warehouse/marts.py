@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailwatch import schemas
 from tailwatch.operators.enrichment import enrich
 from tailwatch.operators.joins import first_per_key, new_rows
-from tailwatch.operators.loads import load_turn, mark_late, require_keys
+from tailwatch.operators.loads import LOAD, load_order, mark_late, require_keys
 from tailwatch.operators.metrics import activity_metrics
 from tailwatch.operators.staging import stage_flights, with_units
 from tailwatch.runtime import concurrently
@@ -34,6 +34,18 @@ def newest_snapshot(raw: PartitionedTable) -> DataFrame:
     return raw.read([day]).where(F.col("batch_time") == batch_time)
 
 
+def recent_snapshots(raw: PartitionedTable, count: int) -> DataFrame:
+    """The stored rows of the ``count`` newest snapshots; earlier days are neither read nor listed."""
+    days, times = [], []
+    for day in reversed(raw.partitions()):
+        if len(times) == count:
+            break
+        newest_first = raw.read([day]).select("batch_time").distinct().orderBy(F.desc("batch_time"))
+        times += [row.batch_time for row in newest_first.take(count - len(times))]
+        days.append(day)
+    return raw.read(days).where(F.col("batch_time") >= min(times, default=0))
+
+
 def rebuild_current(warehouse: Warehouse, snapshot: DataFrame) -> None:
     """Replace the staging table and the current-flights mart with one snapshot's aircraft."""
     warehouse.staging.replace(stage_flights(snapshot))
@@ -44,8 +56,8 @@ def append_metrics(warehouse: Warehouse) -> None:
     """Write the metrics row, once and for all, of each snapshot that is newer than all with a row.
 
     A row covers what the snapshot's first load stored, and a snapshot that was overtaken by a newer
-    one gets none. Raw rows remember their load, so the outcome is the same whether this runs after
-    every load, after many, or after a crash.
+    one gets none. Raw rows remember their turn and load, so the outcome is the same whether this runs
+    after every load, after many, or after a crash, and whichever source the loads came from.
     """
     days, is_pending = warehouse.raw.partitions(), F.lit(True)
     if newest := _newest(warehouse.metrics):
@@ -54,15 +66,17 @@ def append_metrics(warehouse: Warehouse) -> None:
     pending = warehouse.raw.read(days).where(is_pending)
     if pending.isEmpty():
         return
-    per_load = activity_metrics(with_units(pending), within=["load_id"])
-    first_loads = mark_late(first_per_key(per_load, ["batch_time"], [load_turn()]))
-    warehouse.metrics.append(first_loads.where(~F.col("late")), days)
+    per_load = activity_metrics(with_units(pending), within=LOAD)
+    first_loads = mark_late(first_per_key(per_load, ["batch_time"], [load_order()]))
+    warehouse.metrics.append_in_order(first_loads.where(~F.col("late")))
 
 
-def backfill_metrics(metrics: PartitionedTable, history: DataFrame) -> None:
-    """Give every snapshot of ``history`` that has no metrics row one, from all its rows."""
+def backfill_metrics(metrics: PartitionedTable, history: DataFrame, snapshots: DataFrame | None = None) -> None:
+    """Give the ``snapshots`` of ``history``, or all, a metrics row from all their rows, unless they have one."""
     figures = activity_metrics(stage_flights(require_keys(history, ["batch_time"])))
-    metrics.append(figures if metrics.is_empty() else new_rows(figures, metrics.read(), ["batch_time"]))
+    if snapshots is not None:
+        figures = figures.join(snapshots.select("batch_time").distinct(), "batch_time", "left_semi")
+    metrics.append_in_order(figures if metrics.is_empty() else new_rows(figures, metrics.read(), ["batch_time"]))
 
 
 def refresh_current(warehouse: Warehouse) -> None:

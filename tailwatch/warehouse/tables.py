@@ -6,7 +6,7 @@ between, and a crash loses both. Here, replaced content is written aside and ren
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,11 +20,11 @@ from tailwatch.warehouse.locations import Location, Owned
 
 LATEST = float("inf")
 
-# Rows count as scattered if so few in a row already belong to more than so many partitions.
-SCATTER_PROBE_ROWS = 1000
-SCATTERED_PARTITIONS = 8
+# A partition of a log is read from at most this many folders.
+MAX_LOG_VERSIONS = 12
 
 _SCHEMA_FILE = "_schema-"
+_FOLDED_SINCE = "_since-"
 
 
 def _versions(folder: Location) -> list[int]:
@@ -133,9 +133,9 @@ def by_day(epoch: str, name: str = "snapshot_date") -> Partitioning:
     return Partitioning(name, DateType(), lambda: utc_date(F.col(epoch)))
 
 
-def by_hash(key: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, over which the values of ``key`` are spread evenly."""
-    return Partitioning(f"bucket_of_{buckets}", schemas.INT, lambda: F.pmod(F.hash(key), F.lit(buckets)))
+def undivided() -> Partitioning:
+    """One partition for all rows, for a log whose keys have no time."""
+    return Partitioning("part", schemas.INT, lambda: F.lit(0))
 
 
 class PartitionedTable(TypedFolder):
@@ -156,7 +156,8 @@ class PartitionedTable(TypedFolder):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
-        return sorted(row[0] for row in rows.select(self.partitioning.value().cast("string")).distinct().collect())
+        values = rows.select(self.partitioning.value().cast("string").alias("partition"))
+        return sorted(row.partition for row in values.distinct().collect())
 
     def versions(self, partition: str) -> list[int]:
         """The stored versions of a partition, oldest first."""
@@ -197,15 +198,13 @@ class PartitionedTable(TypedFolder):
         """Whether the table has no rows."""
         return not self.partitions() or self.read().isEmpty()
 
-    def gathered(self, scan: DataFrame) -> DataFrame:
-        """A scan's rows, brought together by partition if each task would otherwise write a small file into each.
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows brought together by partition, so that not every task writes a small file into each.
 
-        Rows that are stored in time order, as most histories are, are not shuffled.
+        Spark splits a large partition over as many tasks as its size calls for.
         """
-        name, value = self.partitioning.name, self.partitioning.value()
-        if len(set(scan.select(value.cast("string")).take(SCATTER_PROBE_ROWS))) <= SCATTERED_PARTITIONS:
-            return scan
-        return scan.withColumn(name, value).hint("rebalance", name).drop(name)
+        name = self.partitioning.name
+        return rows.withColumn(name, self.partitioning.value()).hint("rebalance", name).drop(name)
 
     def append(self, rows: DataFrame, partitions: Iterable[str] | None = None, order: Iterable[str] = ()) -> None:
         """Add rows, sorted by ``order`` within each file. Naming their ``partitions`` saves listing the others."""
@@ -217,6 +216,17 @@ class PartitionedTable(TypedFolder):
         writer = placed.sortWithinPartitions(name, "version", *order).write.partitionBy(name, "version")
         writer.mode("append").parquet(self.folder.path)
 
+    def append_in_order(self, rows: DataFrame) -> None:
+        """Add a few rows as one file per partition, lowest partition first, so that a crash leaves no gap."""
+        name = self.partitioning.name
+        with self.folder.draft() as draft:
+            self._with_partition(rows).repartition(name).write.partitionBy(name).parquet(draft.path)
+            for partition in self._partitions_in(draft):
+                written = draft / f"{name}={partition}"
+                target = self.location(partition, max(self.versions(partition), default=0))
+                for file in written.names():
+                    (written / file).move_to(target / file)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, as a new version of every partition."""
         self.create(rows.schema)
@@ -229,10 +239,12 @@ class PartitionedTable(TypedFolder):
         version: int,
         order: Iterable[str] = (),
         verify: Callable[[DataFrame], None] | None = None,
+        marks: Mapping[str, str] | None = None,
     ) -> None:
         """Store ``rows`` as a new version of their partitions; those of ``partitions`` without rows become empty.
 
         ``verify`` sees the written rows before any reader does and may raise to prevent the change.
+        ``marks`` names an empty file for some of the partitions, which appears together with their rows.
         A partition that has this version already, from an interrupted attempt, is left alone.
         """
         name = self.partitioning.name
@@ -247,6 +259,8 @@ class PartitionedTable(TypedFolder):
                 target, written = self.location(partition, version), output / f"{name}={partition}"
                 if not target.exists():
                     written.make_folder()
+                    if marks and partition in marks:
+                        (written / marks[partition]).write_text("")
                     self._published.setdefault(partition, {})[version] = written.move_to(target)
 
     def drop_superseded(self, before: int) -> None:
@@ -256,25 +270,80 @@ class PartitionedTable(TypedFolder):
                 own.pop(version).discard()
 
     def _partitions_in(self, folder: Location) -> list[str]:
-        return [name.partition("=")[2] for name in folder.names()]
+        prefix, names = f"{self.partitioning.name}=", folder.names()
+        if not all(name.startswith(prefix) for name in names):
+            raise ValueError(f"{folder.path} is not partitioned by {self.partitioning.name}")
+        return [name.removeprefix(prefix) for name in names]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumn(self.partitioning.name, self.partitioning.value())
 
 
 class AppendLog(PartitionedTable):
-    """A partitioned table in which each version adds to those before it instead of superseding them.
+    """A partitioned table in which each version adds to those before it, so that a write costs what it brings.
 
-    Publishing under a number that is there already changes nothing, so an append is safe to repeat.
+    When a partition has too many versions, the next one folds the newest of them in and so supersedes them.
+    It stops at a version that is much larger than all after it, so a row is rewritten only a few times.
     """
 
+    def add(
+        self,
+        rows: DataFrame,
+        version: int,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        order: Iterable[str] = (),
+    ) -> None:
+        """Store ``rows``, which are read twice, as ``version``; doing so again changes nothing.
+
+        Where versions are folded, ``combine`` may reduce their rows to fewer that mean the same.
+        """
+        if not (touched := self.partitions_of(rows)):
+            return
+        due = {partition: old for partition in touched if (old := self._due_for_folding(partition, version))}
+        if due:
+            earlier = self._read_versions((partition, number) for partition, old in due.items() for number in old)
+            rows = earlier.unionByName(rows, allowMissingColumns=True).select(self.schema.names)
+            rows = combine(rows) if combine else rows
+        marks = {part: f"{_FOLDED_SINCE}{self._since(part, old[-1])}" for part, old in due.items()}
+        self.publish(self.gathered(rows), [], version, order, marks=marks)
+
+    def live_versions(self, partition: str, before: float = LATEST) -> list[int]:
+        """The versions that together hold a partition as it stood ``before`` one, newest first."""
+        live = []
+        for version in reversed(self.versions(partition)):
+            if version < before:
+                live.append(version)
+                before = self._since(partition, version)
+        return live
+
     def read_partitioned(self, partitions: Iterable[str] | None = None, before: float = LATEST) -> DataFrame:
         wanted = self.partitions() if partitions is None else partitions
-        stored = [(partition, version) for partition in wanted for version in self.versions(partition)]
-        return self._read_versions((partition, version) for partition, version in stored if version < before)
+        return self._read_versions((part, version) for part in wanted for version in self.live_versions(part, before))
 
     def retired(self) -> list[str]:
-        return []
+        return [
+            self.location(partition, version).path
+            for partition in self.partitions()
+            for version in sorted(set(self.versions(partition)) - set(self.live_versions(partition)))
+        ]
 
     def drop_superseded(self, before: int) -> None:
-        """No version of a log is ever superseded."""
+        for partition, own in self._published.items():
+            if before - 1 in own:
+                for version in {number for number in own if number < before} - {*self.live_versions(partition, before)}:
+                    own.pop(version).discard()
+
+    def _since(self, partition: str, version: int) -> int:
+        """The oldest version whose rows this one holds."""
+        marks = self.location(partition, version).names(_FOLDED_SINCE)
+        return int(marks[0].removeprefix(_FOLDED_SINCE)) if marks else version
+
+    def _due_for_folding(self, partition: str, before: int) -> list[int]:
+        live = self.live_versions(partition, before)
+        if len(live) < MAX_LOG_VERSIONS:
+            return []
+        sizes = [self.location(partition, version).size() for version in live]
+        count = max(MAX_LOG_VERSIONS // 2, 1)
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return live[:count]

@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tailwatch import schemas
+from tailwatch.operators.loads import unseen_rows
 from tailwatch.plans import warehouse as jobs
-from tailwatch.warehouse import compaction, loading
-from tailwatch.warehouse.ingest import backfill, refresh
+from tailwatch.warehouse import compaction, ingest, loading
+from tailwatch.warehouse.ingest import adopt, backfill, refresh
 from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 from tailwatch.warehouse.loading import append_states, land_staged
@@ -71,6 +72,76 @@ def test_a_history_in_no_order_is_not_imported_as_a_file_per_task_and_day(spark,
     assert (warehouse.raw.read().count(), len(data_files(warehouse.raw))) == (160, 10)
 
 
+def test_the_first_rows_of_a_history_do_not_decide_how_it_is_written(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    in_order = history(spark, *(report(0, f"first{n}") for n in range(1500))).coalesce(1)
+    scattered = history(spark, *(report(day * DAY, str(n)) for n in range(16) for day in range(10))).repartition(4)
+    loading.import_history(warehouse.raw, in_order.union(scattered), has_unique_keys=True)
+    assert len(data_files(warehouse.raw)) == 10
+
+
+def test_an_import_stores_each_key_once_and_no_unpositioned_row(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    revised = report(1, "a", callsign="AFTER", ingested_at=report(9, "a")["ingested_at"])
+    adopt(warehouse, history(spark, revised, report(1, "a", callsign="FIRST"), report(1, "b", latitude=None)))
+    assert tuples(warehouse.raw.read(), "icao24", "callsign") == [("a", "FIRST")]
+    assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(1, 1)]
+
+
+def test_a_failed_import_writes_no_metrics(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    with pytest.raises(Exception, match="must not be null"):
+        adopt(warehouse, history(spark, report(1, "a"), report(1, None)))
+    assert warehouse.raw.is_empty() and warehouse.metrics.is_empty()
+    adopt(warehouse, history(spark, report(1, "a")))
+    assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(1, 1)]
+
+
+def test_a_refresh_after_a_crashed_loop_loses_no_metrics_row(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    loading.land_payloads(warehouse, payloads(spark, body(100, "a"), run_id=40))
+    refresh(warehouse, staged=loads(spark, staged(1, report(200, "a"), report(100, "b"))))
+    assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(100, 1), (200, 1)]
+
+
+def test_a_crash_between_the_days_of_a_metrics_commit_loses_no_row(spark, tmp_path, monkeypatch):
+    warehouse, move_to = set_up(spark, tmp_path), Owned.move_to
+
+    def fail_on_second_day(source: Owned, target: Location) -> Owned:
+        if "activity_metrics/snapshot_date=1970-01-02" in target.path:
+            raise OSError("stopped")
+        return move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Owned, "move_to", fail_on_second_day)
+        refresh(warehouse, staged=loads(spark, staged(1, *(report(day * DAY, "a") for day in range(3)))))
+    assert tuples(warehouse.metrics.read(), "batch_time") == [(0,)]
+    refresh(warehouse)
+    assert tuples(warehouse.metrics.read(), "batch_time") == [(0,), (DAY,), (2 * DAY,)]
+
+
+def test_a_backlog_is_landed_in_groups_of_whole_runs(spark, tmp_path, monkeypatch):
+    runs = {1: [body(200, "a"), body(200, "b")], 2: [body(100, "a")], 3: [body(200, "c")], 4: [body(300, "a")]}
+    rows = [{"payload_id": 10 * run + n, "run_id": run, "body": text} for run in runs for n, text in enumerate(runs[run])]
+    warehouse, groups = set_up(spark, tmp_path), []
+
+    def land(target: Warehouse, group) -> int:
+        groups.append([run for (run,) in tuples(group, "run_id")])
+        return loading.land_payloads(target, group)
+
+    monkeypatch.setattr(ingest, "GROUP_BYTES", 2 * len(body(200, "a")))
+    monkeypatch.setattr(ingest, "land_payloads", land)
+    assert refresh(warehouse, payloads=frame(spark, schemas.PAYLOADS, rows[::-1])) == 5
+    assert groups == [[1, 1], [2, 3], [4]]
+    assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(200, 2), (300, 1)]
+
+
+def test_unseen_rows_are_those_by_which_the_history_grows(spark):
+    stored = history(spark, report(200, "a"), report(7, "z"))
+    expected = [(100, "a"), (200, "b"), (300, "a"), (DAY, "c"), (DAY, "d")]
+    assert tuples(unseen_rows(loads(spark, *DELIVERIES), stored), "batch_time", "icao24") == expected
+
+
 @pytest.mark.parametrize("keyless", [report(None, "b"), report(1, None)])
 def test_a_null_key_fails_a_load_before_it_writes(spark, tmp_path, keyless):
     warehouse = set_up(spark, tmp_path)
@@ -118,13 +189,12 @@ def test_bad_payloads_are_quarantined_once_and_stop_nothing(spark, tmp_path):
     assert tuples(warehouse.quarantine.read(), "status", "body") == set_aside
 
 
-def test_the_first_refusals_are_logged_and_all_are_recorded(spark, tmp_path, caplog):
+def test_every_refusal_is_logged_and_recorded(spark, tmp_path, caplog):
     warehouse = set_up(spark, tmp_path)
     with caplog.at_level("INFO", "tailwatch"):
         land_staged(warehouse, loads(spark, *(staged(load_id, report(1, None)) for load_id in range(12))))
     warnings = [record.message for record in caplog.records if record.levelname == "WARNING"]
-    assert warnings[0] == "load 0 is rejected for 1 null key(s)"
-    assert len(warnings) == 11 and warehouse.rejected_loads.folder.path in warnings[-1]
+    assert sorted(warnings) == sorted(f"load {load_id} is rejected for 1 null key(s)" for load_id in range(12))
     assert set(caplog.messages) - set(warnings) == {f"0 rows offered to {warehouse.raw.folder.path}"}
     assert warehouse.rejected_loads.read().count() == 12
 
@@ -220,6 +290,7 @@ def test_the_check_finds_what_a_stray_writer_breaks(spark, tmp_path):
         "raw rows are positioned": 1,
         "metrics rows are unique": 1,
         "metrics count only stored aircraft": 1,
+        "on-time snapshots have metrics": 2,
         "metrics reach the newest snapshot": 1,
         "staging is the newest snapshot": 3,
         "current flights are the newest snapshot": 3,
@@ -260,6 +331,15 @@ def test_compaction_changes_no_row_and_later_loads_still_see_the_keys(spark, tmp
     assert fragmented.raw.read().count() == len(before) + 1
 
 
+def test_files_at_a_fifteenth_of_the_target_size_are_compacted_once(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    warehouse.raw.append(history(spark, *(report(second, "a") for second in range(300))).repartition(30))
+    target = 15 * sum(path.stat().st_size for path in data_files(warehouse.raw)) // 30
+    assert compaction.compact_warehouse(warehouse, target) == ["1970-01-01"]
+    assert compaction.compact_warehouse(warehouse, target) == []
+    assert warehouse.raw.read().count() == 300 and len(warehouse.raw.read().inputFiles()) < 20
+
+
 def test_compaction_that_is_stopped_between_days_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     fragmented = set_up_fragmented(spark, tmp_path)
     before, move_to = tuples(fragmented.raw.read()), Owned.move_to
