@@ -18,11 +18,11 @@ from tailwatch.plans.live import LIVE_TABLES, open_live_table
 from tailwatch.runtime import build_session, materialize
 from tailwatch.sources.payloads import LAYOUTS, read_payloads, stream_payloads
 from tailwatch.sources.seeds import read_lookup_files
-from tailwatch.streaming.ingest import ingest_loop
+from tailwatch.streaming.ingest import ingest_loop, ingest_new_files
 from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, keep_running
 from tailwatch.warehouse import reports
 from tailwatch.warehouse.compaction import compact_warehouse
-from tailwatch.warehouse.ingest import adopt, backfill, ingest_once, refresh
+from tailwatch.warehouse.ingest import adopt, backfill, refresh
 from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 from tailwatch.warehouse.tables import Table
@@ -50,9 +50,9 @@ def _init(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _once(spark: SparkSession, arguments: Namespace) -> None:
-    """Set the warehouse up and ingest the waiting payloads."""
-    payloads = read_payloads(spark, arguments.payloads, arguments.layout)
-    print(f"{ingest_once(spark, arguments.warehouse, payloads, _lookup_files(spark, arguments))} rows offered")
+    """Set the warehouse up and ingest the payloads that have come since the last time."""
+    warehouse = init_warehouse(spark, arguments.warehouse, _lookup_files(spark, arguments))
+    print(f"{ingest_new_files(warehouse, arguments.payloads, arguments.layout)} rows offered")
 
 
 def _loop(spark: SparkSession, arguments: Namespace) -> None:

@@ -18,6 +18,7 @@ MAX_AGE_MIN = 15
 COVERAGES = ["altitude_cov", "callsign_cov", "squawk_cov"]
 SHARES = [*COVERAGES, "fresh_pos_pct"]
 TALLIES = ["rows", "with_altitude", "with_callsign", "with_squawk", "fresh"]
+MAP_CELL = ["cell_y", "cell_x"]
 
 
 def quality_tallies(raw: DataFrame, keys: Sequence[Column | str], max_lag_s: int = MAX_LAG_S) -> DataFrame:
@@ -59,13 +60,20 @@ def position_freshness(raw: DataFrame, max_lag_s: int = MAX_LAG_S) -> DataFrame:
     return batch_quality(raw, max_lag_s).select("batch_time", "fresh_pos_pct")
 
 
+def region_tallies(raw: DataFrame, cell_degrees: float) -> DataFrame:
+    """The tallies of each map cell; coordinates out of range make cells like any other."""
+    angles = zip(("latitude", "longitude"), MAP_CELL)
+    return quality_tallies(raw, [grid_index(F.col(angle), cell_degrees).alias(name) for angle, name in angles])
+
+
+def region_shares(tallies: DataFrame) -> DataFrame:
+    """Tallies per map cell as percentages."""
+    return tallies.select(*MAP_CELL, "rows", *_shares())
+
+
 def coverage_by_region(raw: DataFrame, cell_degrees: float = 10) -> DataFrame:
     """Field coverage and position freshness per map cell, to locate poor reception."""
-    cell = [
-        grid_index(F.col("latitude"), cell_degrees).alias("cell_y"),
-        grid_index(F.col("longitude"), cell_degrees).alias("cell_x"),
-    ]
-    return quality_tallies(raw, cell).select("cell_y", "cell_x", "rows", *_shares())
+    return region_shares(region_tallies(raw, cell_degrees))
 
 
 def quality_trend(quality: DataFrame) -> DataFrame:

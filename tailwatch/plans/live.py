@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch.sources.datasets import read_tables, stream_table
 from tailwatch.streaming.aircraft import ContactSessions, LastKnown
-from tailwatch.streaming.coverage import RegionCoverage
 from tailwatch.streaming.emergencies import EmergencyDescents, EmergencyLog
-from tailwatch.streaming.runner import BYTES_PER_MICRO_BATCH, Follower
-from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality
+from tailwatch.streaming.live_table import LiveTable
+from tailwatch.streaming.runner import BYTES_PER_MICRO_BATCH
+from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality, RegionCoverage
 
 # Each table's class, the input that it follows, and the inputs that it is constructed with.
 LIVE_TABLES = {
@@ -22,7 +22,7 @@ LIVE_TABLES = {
 }
 
 
-def open_live_table(spark: SparkSession, name: str, data_dir: str, path: str) -> tuple[Follower, DataFrame]:
+def open_live_table(spark: SparkSession, name: str, data_dir: str, path: str) -> tuple[LiveTable, DataFrame]:
     """The live table kept at ``path``, which is created if need be, and the stream for it to follow."""
     kind, followed, given = LIVE_TABLES[name]
     table = kind(spark, path, *read_tables(spark, data_dir, *given))

@@ -4,23 +4,27 @@ In the live tables, late rows count and the order of arrival does not matter. A
 ``path`` of an earlier run goes on where that one stopped; without one it starts in the shared folder.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwatch.operators.loads import first_deliveries
 from tailwatch.plans.definitions import (
     ALERT,
     EMERGENCY,
     HISTORY_OFFERS,
-    ON_MAP,
     POSITIONED,
     QUALITY,
     SHARES,
     STAGED_OFFERS,
     STATE_COLUMNS,
+    enriched,
     flights,
     floor_to,
     frozen,
     metrics,
+    newest,
     numbered_runs,
     stored,
     with_airline,
@@ -60,9 +64,11 @@ INGEST_LOOP_SQL = f"SELECT * FROM {metrics(frozen(stored(HISTORY_OFFERS, PAYLOAD
 
 
 def refresh_beside_loop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh with the staged loads while the loop ingests payloads, and count each snapshot's rows and keys.
+    """Refresh with the staged loads while the loop ingests payloads, and show that both leave the warehouse sound.
 
-    The two writers take turns under the warehouse's lock, so the counts are equal whichever goes first.
+    One row per snapshot: its rows and distinct ``aircraft`` in the history, its aircraft in the current-flights
+    mart, and ``metrics_sound``: whether it has exactly one metrics row, or none if it came late. Which snapshots
+    are late depends on which writer gets the lock first; no column does.
     """
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
     loop = ingest.stream_ingest(warehouse, stream_table(spark, data_dir, "feed_payloads"), interval_s=0)
@@ -71,13 +77,22 @@ def refresh_beside_loop(spark: SparkSession, data_dir: str) -> DataFrame:
         loop.processAllAvailable()
     finally:
         loop.stop()
-    counts = F.count("*").alias("raw_rows"), F.count_distinct("icao24").alias("aircraft")
-    return warehouse.raw.read().groupBy("batch_time").agg(*counts)
+    raw = warehouse.raw.read()
+    counts = [
+        raw.groupBy("batch_time").agg(F.count_distinct("icao24").alias("aircraft")),
+        warehouse.current.read().groupBy("batch_time").agg(F.count("*").alias("current_aircraft")),
+        warehouse.metrics.read().groupBy("batch_time").agg(F.count("*").alias("metrics_rows")),
+    ]
+    snapshots = reduce(lambda left, right: left.join(right, "batch_time", "left"), counts, first_deliveries(raw))
+    is_sound = (F.col("metrics_rows") == F.when(F.col("late"), 0).otherwise(1)).alias("metrics_sound")
+    return snapshots.fillna(0).select("batch_time", "raw_rows", "aircraft", "current_aircraft", is_sound)
 
 
 REFRESH_BESIDE_LOOP_SQL = f"""
-SELECT batch_time, count(*) AS raw_rows, count(DISTINCT icao24) AS aircraft
-FROM {stored(HISTORY_OFFERS, STAGED_OFFERS, PAYLOAD_OFFERS)} GROUP BY batch_time"""
+WITH raw AS {stored(HISTORY_OFFERS, STAGED_OFFERS, PAYLOAD_OFFERS)}
+SELECT batch_time, count(*) AS raw_rows, count(DISTINCT icao24) AS aircraft,
+    count(nearest_airport_km) AS current_aircraft, true AS metrics_sound
+FROM raw LEFT JOIN {enriched(newest("raw"))} USING (batch_time, icao24) GROUP BY batch_time"""
 
 
 def stream_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,11 +222,11 @@ WHERE e.{EMERGENCY} AND d.vertical_rate_fpm <= -2500 AND abs(e.batch_time - d.ba
 def stream_region_coverage(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Keep the map of reception quality current as rows land, without rescanning the history.
 
-    One row per ten-degree cell of the map: its rows, field coverage and position freshness.
+    The rows are those of ``coverage_by_region``: one per ten-degree cell, also where it is out of range.
     """
     return _caught_up(spark, data_dir, "region_coverage", path)
 
 
 STREAM_REGION_COVERAGE_SQL = f"""
 SELECT floor(latitude / 10)::INT AS cell_y, floor(longitude / 10)::INT AS cell_x, {SHARES}
-FROM state_vectors WHERE {ON_MAP} GROUP BY ALL"""
+FROM state_vectors GROUP BY ALL"""

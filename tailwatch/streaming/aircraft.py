@@ -9,24 +9,25 @@ from tailwatch.functions.times import CONTACT_GAP_S, DAY_S
 from tailwatch.operators.joins import first_per_key
 from tailwatch.operators.loads import STAGED_ORDER, drop_unpositioned, lacks_key
 from tailwatch.runtime import materialize
-from tailwatch.streaming.live_table import LiveTable, merge_into
+from tailwatch.streaming.live_table import LiveTable
 from tailwatch.streaming.runner import DEFAULT_INTERVAL_S
 from tailwatch.warehouse.locations import Location
-from tailwatch.warehouse.tables import by_day, by_hash
+from tailwatch.warehouse.tables import by_day, undivided
 
 
 class LastKnown(LiveTable):
     """Each aircraft's newest report, so that one missing from the newest snapshot can still be found.
 
-    Of equally new reports the one from the initial history wins, then the first delivered.
+    Of equally new reports the one from the initial history wins, then the first delivered. Each micro-batch
+    logs the newest of its own reports, and a reader picks the newest of the log.
     """
 
     inputs = tuple(schemas.STAGED.names)
 
-    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None):
         super().__init__(spark, path)
         self.history = history
-        self.states = self.stored("states", schemas.STAGED, by_hash("icao24", buckets))
+        self.states = self.stored("states", schemas.STAGED, undivided(), append_only=True)
 
     def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
         """Follow ``stream``; the very first start fills the table from the initial history beforehand."""
@@ -36,21 +37,21 @@ class LastKnown(LiveTable):
         return super().start(stream, interval_s)
 
     def update(self, batch: DataFrame, epoch: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return first_per_key(rows, ["icao24"], [F.desc("batch_time"), *map(F.asc_nulls_first, STAGED_ORDER)])
-
         usable = drop_unpositioned(batch).where(~lacks_key()).select(schemas.STAGED.names)
-        merge_into(self.states, newest(usable), epoch, newest)
+        self.states.add(materialize(self._newest(usable)), epoch, self._newest)
 
     def read(self) -> DataFrame:
-        return self.states.read().select(schemas.STATE.names)
+        return self._newest(self.states.read()).select(schemas.STATE.names)
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["icao24"], [F.desc("batch_time"), *map(F.asc_nulls_first, STAGED_ORDER)])
 
 
 class ContactSessions(LiveTable):
     """Spells of unbroken contact with each aircraft; a late report can join two of them.
 
-    Sessions are stored under the day they end. A report can only change sessions that end after
-    ``max_gap_s`` seconds before it, so earlier days are neither read nor rewritten.
+    Sessions are stored under the day they end, and only the days whose sessions change are rewritten.
     """
 
     inputs = ("batch_time", "icao24", "latitude", "longitude", "on_ground")
@@ -74,20 +75,40 @@ class ContactSessions(LiveTable):
         )
         # Joining within days first leaves an aircraft at most one spell per gap, however many reports it has.
         arrived = materialize(self._joined(singles, F.floor(F.col("start_time") / DAY_S)))
-        horizon = arrived.agg((F.min("start_time") - self.max_gap_s).alias("end_time")).dropna()
-        for first_day in self.sessions.partitions_of(horizon):
-            days = [day for day in self.sessions.partitions() if day >= first_day]
+        if days := self._changed_days(arrived, epoch):
             spells = self.sessions.read(days, before=epoch).unionByName(arrived)
-            self.sessions.publish(self._joined(spells, F.lit(0)), days, epoch)
-
-    def _joined(self, spells: DataFrame, period: Column) -> DataFrame:
-        """Join each aircraft's spells of one period that overlap or are at most a gap apart."""
+            self.sessions.publish(self._joined(spells, F.lit(0)), days, epoch, order=["start_time"])
+
+    def _changed_days(self, arrived: DataFrame, epoch: int) -> list[str]:
+        """The days on which a session ends, or ended until now, that the arrived spells become part of.
+
+        Earlier days are not listed, and the files of later sessions are skipped by their statistics.
+        """
+        gap = self.max_gap_s
+        reach = arrived.agg((F.min("start_time") - gap).alias("end_time"), (F.max("end_time") + gap).alias("until"))
+        since, until, first_day = reach.select("*", self.sessions.partitioning.value().cast("string")).first()
+        if since is None:
+            return []
+        stored = self.sessions.read([day for day in self.sessions.partitions() if day >= first_day], before=epoch)
+        in_reach = stored.where((F.col("end_time") >= since) & (F.col("start_time") <= until))
+        spells = in_reach.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+        is_changed = F.max("is_new").over(Window.partitionBy("icao24", "period", "session"))
+        changed = self._numbered(spells, F.lit(0)).withColumn("is_changed", is_changed).where("is_changed")
+        return self.sessions.partitions_of(changed)
+
+    def _numbered(self, spells: DataFrame, period: Column) -> DataFrame:
+        """Give each aircraft's spells of one ``period`` the same ``session`` if they are at most a gap apart."""
         window = Window.partitionBy("icao24", "period").orderBy("start_time", "end_time")
         heard_until = F.max("end_time").over(window.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spells.withColumn("period", period)
             .withColumn("opens", F.col("start_time") - heard_until > self.max_gap_s)
             .withColumn("session", F.count_if("opens").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        )
+
+    def _joined(self, spells: DataFrame, period: Column) -> DataFrame:
+        return (
+            self._numbered(spells, period)
             .groupBy("icao24", "period", "session")
             .agg(
                 F.min("start_time").alias("start_time"),

@@ -9,8 +9,8 @@ from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.functions.times import CONTACT_GAP_S
 from tailwatch.operators.enrichment import with_hub
 from tailwatch.runtime import concurrently, materialize
-from tailwatch.streaming.live_table import LiveTable, known_around, merge_into
-from tailwatch.warehouse.tables import by_day, by_hash
+from tailwatch.streaming.live_table import LiveTable, known_around
+from tailwatch.warehouse.tables import by_day, undivided
 
 
 class EmergencyLog(LiveTable):
@@ -18,14 +18,14 @@ class EmergencyLog(LiveTable):
 
     inputs = ("batch_time", "icao24", "callsign", "latitude", "longitude", "squawk")
 
-    def __init__(self, spark: SparkSession, path: str, airports: DataFrame, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, airports: DataFrame):
         super().__init__(spark, path)
         self.airports = airports
         columns = (
             "icao24 string, alert string, first_time long, last_time long, reports long, "
             "callsign string, hub string, hub_km long"
         )
-        self.entries = self.stored("entries", columns, by_hash("icao24", buckets))
+        self.entries = self.stored("entries", columns, undivided(), append_only=True)
 
     def update(self, batch: DataFrame, epoch: int) -> None:
         reports = with_hub(batch.where(is_emergency()), self.airports).withColumns(
@@ -37,7 +37,7 @@ class EmergencyLog(LiveTable):
                 "callsign": blank_to_null(F.col("callsign")),
             }
         )
-        merge_into(self.entries, self._combined(reports), epoch, self._combined)
+        self.entries.add(materialize(self._combined(reports)), epoch, self._combined)
 
     @staticmethod
     def _combined(entries: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ class EmergencyLog(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self.entries.read()
+        return self._combined(self.entries.read())
 
 
 class EmergencyDescents(LiveTable):
@@ -79,8 +79,8 @@ class EmergencyDescents(LiveTable):
         signals = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         concurrently(
             self.spark,
-            lambda: self.pairs.publish(self._new_pairs(signals), [], epoch),
-            lambda: self.signals.publish(arrived.hint("rebalance"), [], epoch, order=["batch_time"]),
+            lambda: self.pairs.add(materialize(self._new_pairs(signals)), epoch),
+            lambda: self.signals.add(arrived, epoch, order=["batch_time"]),
         )
 
     def _new_pairs(self, signals: DataFrame) -> DataFrame:

@@ -4,9 +4,12 @@ The raw table itself is the state that recognises repeats. There is no watermark
 for being late and no key is forgotten for being old.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tailwatch.sources.payloads import stream_payloads
 from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, start_stream
 from tailwatch.warehouse.ingest import refresh
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
@@ -37,3 +40,18 @@ def ingest_loop(
 ) -> StreamingQuery:
     """Set the warehouse up and start ingesting, from where an earlier run of the loop stopped."""
     return stream_ingest(init_warehouse(spark, root, lookup_files), payloads, interval_s)
+
+
+def ingest_new_files(warehouse: Warehouse, inbox: str, layout: str = "responses") -> int:
+    """Land the payload files that no earlier call has taken from ``inbox``, and return the rows offered.
+
+    The progress is kept apart from the loop's, so this may run beside it.
+    """
+    progress = f"{warehouse.root}/_checkpoints/once-{hashlib.sha256(f'{layout} {inbox}'.encode()).hexdigest()[:16]}"
+    offered = []
+
+    def land(batch: DataFrame, _: int) -> None:
+        offered.append(refresh(warehouse, payloads=batch))
+
+    start_stream(stream_payloads(warehouse.spark, inbox, layout), land, progress, None).awaitTermination()
+    return sum(offered) if offered else refresh(warehouse)

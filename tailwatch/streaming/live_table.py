@@ -1,12 +1,12 @@
 """The base of the tables that a stream keeps up to date and whose keys grow without bound.
 
 Reports can be hours late and must still count, so no watermark can bound a streaming aggregation's
-state. The state is kept in the stored tables instead: a micro-batch reads and rewrites only the
-partitions it touches, as a version that bears its number. Repeating a micro-batch after a crash
-starts from the versions before it, so every row counts exactly once.
+state. The state is kept in the stored tables instead: a micro-batch adds its changes to a log, or
+rewrites the few days that it touches, as a version that bears its number. Repeating a micro-batch
+after a crash starts from the versions before it, so every row counts exactly once.
 """
 
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,28 +15,41 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tailwatch.runtime import materialize
-from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, Follower, start_stream
+from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, start_stream
 from tailwatch.warehouse.tables import AppendLog, PartitionedTable, Partitioning
 
 # A micro-batch that touches more partitions than this reads them whole.
 MAX_TIME_FILTERS = 32
 
 
-class LiveTable(Follower):
-    """A result into which each micro-batch is merged."""
+class LiveTable(ABC):
+    """A result stored under ``path``, together with the progress of the stream that is merged into it."""
 
     # The columns that update() reads. Spark does not prune a scan across the edge of a micro-batch.
     inputs: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.path = str(path)
+        self.checkpoint = f"{self.path}/_checkpoint"
         self._tables: list[PartitionedTable] = []
 
     @abstractmethod
     def update(self, batch: DataFrame, epoch: int) -> None:
         """Take in micro-batch number ``epoch``; doing so again changes nothing."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as it stands."""
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Take in everything that is waiting, stop, and return the result."""
+        self.start(stream, interval_s=None).awaitTermination()
+        return self.read()
+
     def start(self, stream: DataFrame, interval_s: float | None = DEFAULT_INTERVAL_S) -> StreamingQuery:
+        """Follow ``stream`` from where this result last stopped."""
+
         def step(batch: DataFrame, epoch: int) -> None:
             for table in self._tables:
                 table.drop_superseded(before=epoch)

@@ -1,4 +1,4 @@
-"""Totals per snapshot and per time window, kept current as reports arrive."""
+"""Totals per snapshot, per map cell and per time window, kept current as reports arrive."""
 
 from abc import abstractmethod
 
@@ -10,11 +10,20 @@ from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
 from tailwatch.functions.times import floor_to
 from tailwatch.operators.enrichment import with_airline_or_other
 from tailwatch.operators.joins import new_rows
-from tailwatch.operators.quality import MIN_COVERAGE, TALLIES, mark_low_coverage, quality_tallies, snapshot_shares
+from tailwatch.operators.quality import (
+    MAP_CELL,
+    MIN_COVERAGE,
+    TALLIES,
+    mark_low_coverage,
+    quality_tallies,
+    region_shares,
+    region_tallies,
+    snapshot_shares,
+)
 from tailwatch.operators.staging import with_units
 from tailwatch.runtime import concurrently, materialize
 from tailwatch.streaming.live_table import LiveTable, known_around, merge_into
-from tailwatch.warehouse.tables import by_day
+from tailwatch.warehouse.tables import by_day, undivided
 
 
 def _added_up(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,6 +49,25 @@ class BatchQuality(LiveTable):
         return mark_low_coverage(snapshot_shares(self.tallies.read()), self.min_cov)
 
 
+class RegionCoverage(LiveTable):
+    """Field coverage and position freshness of each map cell, also of those out of range, over all reports so far."""
+
+    inputs = (*BatchQuality.inputs, "latitude", "longitude")
+
+    def __init__(self, spark: SparkSession, path: str, cell_degrees: float = 10):
+        super().__init__(spark, path)
+        self.cell_degrees = cell_degrees
+        columns = ", ".join([*(f"{name} int" for name in MAP_CELL), *(f"{name} long" for name in TALLIES)])
+        self.cells = self.stored("cells", columns, undivided(), append_only=True)
+
+    def update(self, batch: DataFrame, epoch: int) -> None:
+        tallies = materialize(region_tallies(batch, self.cell_degrees))
+        self.cells.add(tallies, epoch, lambda rows: _added_up(rows, MAP_CELL))
+
+    def read(self) -> DataFrame:
+        return region_shares(_added_up(self.cells.read(), MAP_CELL))
+
+
 class WindowTotals(LiveTable):
     """Sums and exact distinct aircraft per ``window_start`` and ``label``.
 
@@ -65,11 +93,11 @@ class WindowTotals(LiveTable):
         member = [*self.keys, "icao24"]
         shares = materialize(_added_up(self.contributions(batch), member))
         known = known_around(self.members, shares, "window_start", epoch)
-        joined = new_rows(shares.select(member), known, member)
+        joined = materialize(new_rows(shares.select(member), known, member))
         changes = shares.unionByName(joined.withColumn("aircraft", F.lit(1)), allowMissingColumns=True)
         concurrently(
             self.spark,
-            lambda: self.members.publish(joined, [], epoch, order=["window_start"]),
+            lambda: self.members.add(joined, epoch, order=["window_start"]),
             lambda: merge_into(self.totals, per_window(changes), epoch, per_window),
         )
 

@@ -34,6 +34,7 @@ def test_ingest_report_and_analyse(spark, run, seeds, tmp_path):
     (inbox / "1.json").write_text(body(1000, "a", "b"))
 
     assert run("once", root, "--payloads", inbox, "--seeds", seeds) == (0, "2 rows offered\n")
+    assert run("once", root, "--payloads", inbox) == (0, "0 rows offered\n")
     (inbox / "2.json").write_text(body(1300, "a"))
     # An error page in place of a response, made up for the test.
     (inbox / "3.json").write_text("<p>busy</p>")

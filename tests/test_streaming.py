@@ -11,22 +11,23 @@ from pyspark.errors import StreamingQueryException
 from tailwatch import schemas
 from tailwatch.plans import streams as jobs
 from tailwatch.plans.inputs import new_warehouse
+from tailwatch.plans.quality import COVERAGE_BY_REGION_SQL
 from tailwatch.sources.datasets import TABLES, read_table, table_path
 from tailwatch.sources.payloads import stream_payloads
 from tailwatch.streaming.aircraft import ContactSessions, LastKnown
-from tailwatch.streaming.coverage import RegionCoverage
 from tailwatch.streaming.emergencies import EmergencyDescents, EmergencyLog
 from tailwatch.streaming.ingest import ingest_loop, stream_loads
 from tailwatch.streaming.runner import keep_running
-from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality
-from tailwatch.warehouse import ingest
+from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQuality, RegionCoverage
+from tailwatch.warehouse import ingest, tables
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.reports import snapshot_ledger
-from tests.builders import arrow_table, body, history, report, tuples
+from tests.builders import arrow_table, body, frame, history, report, staged, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 LIVE_TABLES = [
     (BatchQuality, [], jobs.STREAM_BATCH_QUALITY_SQL),
+    (RegionCoverage, [], COVERAGE_BY_REGION_SQL),
     (EmergencyLog, ["airports"], jobs.STREAM_EMERGENCY_ALERTS_SQL),
     (AnomalyWindows, [], jobs.STREAM_ANOMALY_WINDOWS_SQL),
     (AirlineActivity, ["airlines"], jobs.STREAM_AIRLINE_ACTIVITY_SQL),
@@ -61,24 +62,28 @@ def test_rows_in_any_order_count_once_despite_a_crash(spark, awkward_dir, tmp_pa
     assert_same_rows(kind(*arguments).catch_up(stream), run_sql(sql, awkward_dir))
 
 
-def test_region_coverage_resumes_from_the_state_store_after_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    def crash_after_writing(cells) -> None:
-        monkeypatch.undo()
-        live.cells.replace(cells)
-        raise RuntimeError("crash after writing")
+def test_many_micro_batches_leave_few_folders_and_never_rewrite_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOG_VERSIONS", 4)
+    fleet = history(spark, *(report(0, f"{n * 7919:x}", latitude=n / 997) for n in range(20_000)))
+    live = LastKnown(spark, tmp_path / "live", fleet)
+    for load in range(1, 13):
+        deliver(tmp_path / "inbox", arrow_table(schemas.STAGED, staged(load, report(load, "0"), report(load, f"new{load}"))))
+    reader = spark.readStream.schema(schemas.STAGED).option("maxFilesPerTrigger", 1)
+    known = live.catch_up(reader.parquet(str(tmp_path / "inbox")))
 
-    rows = pq.read_table(table_path(awkward_dir, "state_vectors"))
-    deliver(tmp_path / "inbox", rows.slice(0, 500))
-    stream = spark.readStream.schema(schemas.HISTORY).parquet(str(tmp_path / "inbox"))
-    live = RegionCoverage(spark, tmp_path / "live")
-    live.catch_up(stream)
+    assert known.count() == 20_012 and tuples(known.where("icao24 = '0'"), "batch_time") == [(12,)]
+    bulk, *changes = (live.states.location("0", version) for version in live.states.versions("0"))
+    assert bulk.path.endswith("version=-1") and sum(change.size() for change in changes) < bulk.size() / 10
+    assert len(changes) <= 4
 
-    deliver(tmp_path / "inbox", rows.slice(500))
-    monkeypatch.setattr(live.cells, "replace", crash_after_writing)
-    with pytest.raises(StreamingQueryException, match="crash after writing"):
-        live.catch_up(stream)
-    resumed = RegionCoverage(spark, tmp_path / "live").catch_up(stream)
-    assert_same_rows(resumed, run_sql(jobs.STREAM_REGION_COVERAGE_SQL, awkward_dir))
+
+def test_a_repeated_micro_batch_counts_once_also_when_it_folds_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOG_VERSIONS", 2)
+    for epoch in (0, 1, 2, 2, 3, 4, 4):
+        live = RegionCoverage(spark, tmp_path)
+        live.update(history(spark, report(epoch, "a", latitude=-95.0)), epoch)
+    assert tuples(live.read(), "cell_y", "cell_x", "rows") == [(-10, 2, 5)]
+    assert live.cells.live_versions("0") == [4] and len(live.cells.retired()) == 4
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
@@ -113,6 +118,14 @@ def test_a_late_report_joins_sessions_across_midnight_and_old_days_stay_untouche
     assert live.sessions.versions("1970-01-01") == [0]
 
 
+def test_a_late_report_leaves_the_sessions_of_later_days_untouched(spark, tmp_path):
+    live = ContactSessions(spark, tmp_path)
+    live.update(history(spark, *(report(day * 86400 + 5000, "a") for day in range(30))), 0)
+    live.update(history(spark, report(86400 + 5300, "a")), 1)
+    assert [day for day, version in live.sessions.current_versions().items() if version] == ["1970-01-02"]
+    assert live.read().count() == 30 and tuples(live.read().where("reports = 2"), "end_time") == [(86400 + 5300,)]
+
+
 def test_a_running_stream_clears_away_only_its_own_superseded_versions(spark, tmp_path):
     def run(times: range) -> BatchQuality:
         for when in times:
