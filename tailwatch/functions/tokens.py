@@ -24,6 +24,7 @@ JSON_TYPES = ("null", "boolean", "number", "string", "array", "object")
 TYPE_BY_LEAD = {" ": "string", "f": "boolean", "t": "boolean", "[": "array", "{": "object"}
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+.0-9eE]*+)'
 
 
 def mark_strings(json: Column) -> Column:
@@ -35,6 +36,11 @@ def mark_strings(json: Column) -> Column:
     return F.when(json.contains('\\"'), F.regexp_replace(json, _JSON_STRING, '" $1')).otherwise(after_every_quote)
 
 
+def quote_numbers(json: Column) -> Column:
+    """JSON text with every number in quotes, so that the parser keeps its spelling."""
+    return F.regexp_replace(json, _UP_TO_NUMBER, '$1"$2"')
+
+
 def field(record: Column, place: int) -> Column:
     """The token at a zero-based place of a record; null past its end."""
     return F.get(record, place)

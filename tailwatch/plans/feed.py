@@ -73,13 +73,10 @@ PAYLOAD_OFFERS = f"""(
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unnest the payload files into untyped records, to see what the feed sent before any cast.
 
-    One row per record of each readable payload, with its zero-based place ``ord`` and its number of tokens.
+    One row per record of each readable payload, with its zero-based place ``ord``, its tokens as text in
+    ``state``, and their JSON ``types``.
     """
-    records = payloads.read_snapshots(spark, table_path(data_dir, "feed_payloads"), "parquet", strict=False)
-    return records.select("payload_id", "batch_time", "ord", F.array_size("state").alias("tokens"))
-
-
-READ_SNAPSHOTS_SQL = f"SELECT payload_id, batch_time, ord, json_array_length(state)::INT AS tokens FROM {_RECORDS}"
+    return payloads.read_snapshots(spark, table_path(data_dir, "feed_payloads"), "parquet", strict=False)
 
 
 def parse_states(spark: SparkSession, data_dir: str) -> DataFrame:

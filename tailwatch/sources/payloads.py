@@ -60,7 +60,8 @@ def read_payloads(spark: SparkSession, path: str, layout: str = "responses") ->
 
 def stream_payloads(spark: SparkSession, path: str, layout: str = "responses", **options: str) -> DataFrame:
     """Like :func:`read_payloads`, as the files arrive. A run's files must appear together."""
-    return _load(spark.readStream.options(**options), path, layout)
+    # By default, Spark would pass over a file that is a week older than the newest it has seen.
+    return _load(spark.readStream.option("maxFileAge", "36500d").options(**options), path, layout)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
@@ -158,12 +159,30 @@ def parse_states(payloads: DataFrame) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, path: str, layout: str = "responses", strict: bool = True) -> DataFrame:
-    """The untyped records of payload files. A body that is unreadable or has no time fails the job if ``strict``."""
+    """The records of payload files as they were sent: the tokens of each in ``state``, and their JSON ``types``.
+
+    A string is its content, a number its very spelling, and an array or object its JSON text. A body that is
+    unreadable or has no time fails the job if ``strict``.
+    """
     opened = open_payloads(read_payloads(spark, path, layout))
     if strict:
         problem = F.raise_error(F.format_string("payload %d is malformed or has no time", "payload_id"))
         opened = opened.withColumn("states", F.when(F.col("batch_time").isNull(), problem).otherwise(F.col("states")))
-    return unnest_records(opened).where(F.col("ord").isNotNull()).select("payload_id", "batch_time", "ord", "state")
+
+    def parsed(body: Column) -> Column:
+        return F.when(F.col("states").isNotNull(), F.from_json(body, "states array<array<string>>")["states"])
+
+    def as_sent(kind: Column, place: Column) -> Column:
+        return F.when(kind == "number", F.get("record.spelled", place)).otherwise(F.get("record.plain", place))
+
+    readings = compute_once(opened, plain=parsed(F.col("body")), spelled=parsed(tokens.quote_numbers(F.col("body"))))
+    records = F.posexplode(F.arrays_zip("states", "plain", "spelled")).alias("ord", "record")
+    types = F.transform("record.states", lambda token: F.get(F.lit(list(tokens.JSON_TYPES)), tokens.token_type(token)))
+    return (
+        readings.select("payload_id", "batch_time", records)
+        .withColumn("types", types)
+        .select("payload_id", "batch_time", "ord", F.transform("types", as_sent).alias("state"), "types")
+    )
 
 
 def payload_drift(payloads: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tailwatch import schemas
+from tailwatch.plans import feed
 from tailwatch.sources.payloads import (
     RECORD_PLACES,
     judge_payloads,
@@ -16,7 +17,7 @@ from tailwatch.sources.payloads import (
     read_payloads,
     read_snapshots,
 )
-from tests.builders import body, payloads, tuples
+from tests.builders import body, load, payloads, tuples
 
 FULL = ["7c01aa", "QXZ88   ", "Aland", 990, 995, 151.2, -33.9, 640.0, False, 71.5, 168.0, -3.9]
 FULL += [None, 655.0, "0417", False, 0]
@@ -148,6 +149,31 @@ def test_response_files_are_read_whole(spark, tmp_path):
     assert read_snapshots(spark, str(tmp_path), strict=False).count() == 2
 
 
+def test_a_record_comes_back_token_for_token(spark, tmp_path):
+    odd = r'[" a1958b", "7", 1.50, -2E+3, "say \"1\"", [1,"x"], {"k":2}]'
+    (tmp_path / "a.json").write_text(f'{{"time": 7, "states": [{json.dumps(FULL)}, {odd}]}}')
+    full, other = tuples(read_snapshots(spark, str(tmp_path)), "ord", "state", "types")
+    assert [token if kind == "string" else json.loads(token or "null") for token, kind in zip(*full[1:])] == FULL
+    assert other[1] == [" a1958b", "7", "1.50", "-2E+3", 'say "1"', '[1,"x"]', '{"k":2}']
+    assert other[2] == ["string", "string", "number", "number", "string", "array", "object"]
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_the_job_returns_every_record_of_every_readable_payload(spark, folders, data):
+    bodies = load(folders[data], "feed_payloads").dropna(subset="body").set_index("payload_id").body
+    expected = {
+        (payload_id, place): record
+        for payload_id, text in bodies.items()
+        if strictly_read(text)[2]
+        for place, record in enumerate(json.loads(text)["states"])
+    }
+    found = {
+        (row.payload_id, row.ord): [t if kind in ("string", "null") else json.loads(t) for t, kind in zip(row.state, row.types)]
+        for row in feed.read_snapshots(spark, folders[data]).collect()
+    }
+    assert found == expected
+
+
 def test_an_unknown_layout_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="layout"):
         read_payloads(spark, str(tmp_path), "xml")
