@@ -1,4 +1,9 @@
-"""Quarter map cells until each has few sites that can be the nearest to a point inside it."""
+"""Quarter map cells until each has few sites that can be the nearest to a point inside it.
+
+What becomes of a cell depends on its candidates alone, so the result is the same however the work is divided.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,30 +13,50 @@ TOP_COLUMNS = 360 // TOP_DEGREES
 TOP_CELLS = TOP_COLUMNS * 180 // TOP_DEGREES
 DEPTH = 9
 
-# Splitting stops at this many (cell, site) pairs; cells then keep more candidates and stay exact.
-MAX_PAIRS = 1_000_000
+# Each cell of this level has a directory of the levels at which its parts are finished.
+DIRECTORY_LEVEL = 3
+
+
+class Fineness(NamedTuple):
+    """A cell is quartered while it has more than ``cell_sites`` candidates.
+
+    ``tie`` is the angle within which two distances may count as equal. ``slack`` is a share and an angle by
+    which the best candidate may be farther than the nearest site.
+    """
+
+    cell_sites: int
+    tie: float
+    slack: tuple[float, float] | None = None
 
 
-def candidate_cells(
-    sites: pa.Table, top_cells: range, cell_sites: int, tie: float, slack: tuple[float, float] | None = None
-) -> pa.Table:
-    """Cells that tile ``top_cells``, as ``level``, ``row``, ``column`` and their candidate ``sites``.
+def region_index(sites: pa.Table, region: tuple[int, int, int], fineness: Fineness) -> pa.Table:
+    """The index of the cell at a level, row and column, given all ``sites`` that can be nearest to a point in it.
 
-    A cell is quartered while it has more than ``cell_sites`` candidates. ``tie`` is the angle within
-    which two distances may count as equal. ``slack`` is a share and an angle by which the best
-    candidate may be farther than the nearest site.
+    Rows with ``sites`` are the cells that tile the region. Rows with ``levels`` are its directories: a square
+    grid, row by row, of the level of the cell in which each part of the directory's own cell lies.
     """
+    cells = _finished_cells(sites.sort_by([(axis, "ascending") for axis in "xyz"]), region, fineness)
+    return pa.concat_tables([cells, _directories(cells, region)], promote_options="default")
+
+
+def can_win(sites: np.ndarray, anchor: np.ndarray, region: tuple[int, int, int], tie: float) -> np.ndarray:
+    """Which of some of a cell's sites can beat or tie its ``anchor``, the nearest to its centre of all its sites."""
+    level, row, column = region
+    vectors, discs = np.column_stack([sites, anchor]), _discs(level, np.array([row]), np.array([column]))
+    return _compare_with_anchor(vectors, np.array([vectors.shape[1]]), *discs, tie, None)[0][:-1]
+
+
+def _finished_cells(sites: pa.Table, region: tuple[int, int, int], fineness: Fineness) -> pa.Table:
     vectors = np.stack([sites[axis].to_numpy() for axis in "xyz"])
     records = sites.combine_chunks().to_batches()[0].to_struct_array()
-    rows, columns = np.divmod(np.array(top_cells), TOP_COLUMNS)
-    counts = np.full(len(rows), len(sites))
-    site = np.tile(np.arange(len(sites)), len(rows))
-    finished = []
-    for level in range(DEPTH + 1):
+    rows, columns = np.array([region[1]]), np.array([region[2]])
+    counts, site, finished = np.array([len(sites)]), np.arange(len(sites)), []
+    for level in range(region[0], DEPTH + 1):
         cell = np.repeat(np.arange(len(rows)), counts)
-        can_win, is_needed = _compare_with_anchor(vectors[:, site], counts, *_discs(level, rows, columns), tie, slack)
-        counts, needed = (np.bincount(cell[mask], minlength=len(rows)) for mask in (can_win, is_needed))
-        done = (needed <= cell_sites) | (level == DEPTH) | (counts.sum() > MAX_PAIRS)
+        masks = _compare_with_anchor(vectors[:, site], counts, *_discs(level, rows, columns), *fineness[1:])
+        (is_rival, is_needed, _), (counts, needed, tied) = masks, (np.bincount(cell[mask]) for mask in masks)
+        # No quartering parts a heap of sites that tie at the cell's centre.
+        done = (needed <= np.maximum(fineness.cell_sites, 2 * tied)) | (level == DEPTH)
         offsets = np.append(0, np.cumsum(needed[done])).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, records.take(site[is_needed & done[cell]]))
         finished.append(
@@ -39,12 +64,30 @@ def candidate_cells(
         )
         if done.all():
             break
-        site, counts = np.tile(site[can_win & ~done[cell]], 4), np.tile(counts[~done], 4)
+        site, counts = np.tile(site[is_rival & ~done[cell]], 4), np.tile(counts[~done], 4)
         rows = np.concatenate([rows[~done] * 2 + up for up in (0, 0, 1, 1)])
         columns = np.concatenate([columns[~done] * 2 + right for right in (0, 1, 0, 1)])
     return pa.concat_tables(finished)
 
 
+def _directories(cells: pa.Table, region: tuple[int, int, int]) -> pa.Table:
+    top, first_row, first_column = region
+    levels, rows, columns = (cells[name].to_numpy() for name in ("level", "row", "column"))
+    grid = np.full((1, 1), top, np.int8)
+    for level in range(top + 1, max(levels.max(), DIRECTORY_LEVEL) + 1):
+        grid, here = grid.repeat(2, axis=0).repeat(2, axis=1), levels == level
+        grid[rows[here] - first_row * len(grid), columns[here] - first_column * len(grid)] = level
+
+    across = 2 ** (DIRECTORY_LEVEL - top)
+    side = len(grid) // across
+    squares = grid.reshape(across, side, across, side).swapaxes(1, 2).reshape(-1, side, side)
+    steps = side >> np.maximum(squares.max(axis=(1, 2)).astype(int) - DIRECTORY_LEVEL, 0)
+    row, column = np.divmod(np.arange(len(squares)), across)
+    place = {"level": np.full(len(row), DIRECTORY_LEVEL), "row": first_row * across + row}
+    listed = [square[::step, ::step].ravel() for square, step in zip(squares, steps)]
+    return pa.table({**place, "column": first_column * across + column, "levels": listed})
+
+
 def _discs(level: int, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The centres, as unit vectors, and the angular radii of discs that cover the cells."""
     size = np.radians(TOP_DEGREES / 2**level)
@@ -60,8 +103,8 @@ def _compare_with_anchor(
     radii: np.ndarray,
     tie: float,
     slack: tuple[float, float] | None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which sites can beat or tie their cell's anchor, the site nearest its centre, and which by over the slack.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which sites can beat or tie their cell's anchor, which by over the slack, and which tie it at the centre.
 
     At a point p, a site s leads the anchor a by p·(s - a) in cosine. Moving p from the centre to
     anywhere in the disc raises that by at most radius × |s - a|.
@@ -80,16 +123,17 @@ def _compare_with_anchor(
 
     horizon = np.arccos(np.clip(best, -1, 1)) + 2 * radii + tie
     in_range = cosines >= per_site(np.where(horizon < np.pi, np.cos(horizon), -2))
-    can_win = in_range & (greatest_lead >= per_site(-tie * np.minimum(horizon + radii, 1)))
+    tying_lead = per_site(-tie * np.minimum(horizon + radii, 1))
+    is_rival, is_tied = in_range & (greatest_lead >= tying_lead), cosines - per_site(best) >= tying_lead
     if slack is None:
-        return can_win, can_win
+        return is_rival, is_rival, is_tied
 
-    rivals = places[can_win]
+    rivals = places[is_rival]
     angle, radius = np.arccos(np.clip(cosines[rivals], -1, 1)), per_site(radii)[rivals]
     near, far = np.maximum(angle - radius, 0), np.minimum(angle + radius, np.pi)
     allowed = near * slack[0] + slack[1]
     harmless_lead = np.minimum(*(np.cos(end) - np.cos(np.minimum(end + allowed, np.pi)) for end in (near, far)))
-    is_needed = np.zeros_like(can_win)
+    is_needed = np.zeros_like(is_rival)
     is_needed[rivals] = greatest_lead[rivals] > harmless_lead
     is_needed[anchors] = True
-    return can_win, is_needed
+    return is_rival, is_needed, is_tied

@@ -4,33 +4,55 @@ Sites are rows of ``code``, ``latitude`` and ``longitude``. Distances are compar
 kilometres, and ties go to the least code, nulls last.
 
 The globe is cut into cells, small where sites are dense and large at sea, each listing the few sites
-that can be nearest to a point in it. Rows are joined to their cell and look at those sites only. A
-list too long for one such index is dealt into shards, and the best answer over the shards wins.
+that can be nearest to a point in it. A row looks the level of its cell up in a small directory, is
+joined to that one cell and looks at its sites only. The index depends on the distinct sites alone:
+not on the length or order of the list, nor on where and in how many parts it is built.
 """
 
+import hashlib
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tailwatch import __version__
 from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, cosine_to_km, is_positioned, position
-from tailwatch.kernels.candidates import DEPTH, TOP_CELLS, TOP_DEGREES, candidate_cells
+from tailwatch.kernels.candidates import (
+    DEPTH,
+    DIRECTORY_LEVEL,
+    TOP_CELLS,
+    TOP_COLUMNS,
+    TOP_DEGREES,
+    Fineness,
+    can_win,
+    region_index,
+)
 from tailwatch.operators.joins import compute_once, join_lookup
-from tailwatch.runtime import materialize
+from tailwatch.runtime import WorkingTables, shared_folder
+from tailwatch.warehouse.locations import Location
 
+# A list this short is indexed on the spot, in less time than a job takes to start.
 SHORT_LIST_SITES = 1000
+
+# A region with more candidates than this is quartered before a task gets it.
+REGION_SITES = 200_000
+
+# The candidates at which a cell is finished. An exact answer does not depend on that number, so a short list
+# can afford finer cells; one with slack does, and has the same for every list.
 SHORT_LIST_CELL_SITES = 4
-SHARD_SITES = 200_000
-SHARD_CELL_SITES = 32
-TASKS_PER_SHARD = 8
+LONG_LIST_CELL_SITES = 32
+SLACK_CELL_SITES = 16
 
 # Distances that differ by less than this can be equal in whole kilometres.
 TIE_KM = 1.001
 
-_CELLS = "level long, row long, column long, sites array<struct<x double, y double, z double, code string>>"
+_REGION = ["level", "row", "column"]
+_SITE = "x double, y double, z double, code string"
+_INDEX = f"level long, row long, column long, sites array<struct<{_SITE}>>, levels array<tinyint>"
 
 
 class Slack(NamedTuple):
@@ -51,90 +73,141 @@ def with_nearest(
     first_sites = sites.take(SHORT_LIST_SITES + 1)
     if not first_sites:
         return rows.withColumns({code: F.lit(None).cast("string"), km: F.lit(None).cast("long")})
-    located = rows.select("*", *(point or position()).aliased("_"))
     if len(first_sites) <= SHORT_LIST_SITES:
-        found = _search_short_list(located, first_sites)
+        fineness = _fineness(SHORT_LIST_CELL_SITES, slack)
+        cells = _short_list_index(first_sites, fineness)
+        index, index_bytes = rows.sparkSession.createDataFrame(cells, _INDEX), 2 * cells.nbytes
     else:
-        found = _search_long_list(located, sites, slack)
+        fineness = _fineness(LONG_LIST_CELL_SITES, slack)
+        index, index_bytes = _stored_index(sites, fineness), None
+
+    located = _in_cells(rows.select("*", *(point or position()).aliased("_")), index)
+    candidates = index.where(F.col("sites").isNotNull()).select(_cell_id(*map(F.col, _REGION)), "sites")
+    matched = join_lookup(located, candidates.toDF("_cell", "_sites"), ["_cell"], lookup_bytes=index_bytes)
+    found = _choose(matched, fineness.cell_sites, breaks_ties=slack is None)
     return found.select(*rows.columns, F.col("_code").alias(code), F.col("_km").alias(km))
 
 
-def _search_short_list(located: DataFrame, sites: Sequence[Row]) -> DataFrame:
-    """A short list is indexed on the spot in less time than a job takes to start."""
+def _fineness(exact_cell_sites: int, slack: Slack | None) -> Fineness:
+    tie = TIE_KM / EARTH_RADIUS_KM
+    if slack is None:
+        return Fineness(exact_cell_sites, tie)
+    # Both distances are compared as whole kilometres, which may use up part of the slack.
+    return Fineness(SLACK_CELL_SITES, tie, (slack.share, (slack.km - TIE_KM - slack.share / 2) / EARTH_RADIUS_KM))
+
+
+def _short_list_index(sites: Sequence[Row], fineness: Fineness) -> pa.Table:
     table = pa.Table.from_pylist(
         [site.asDict() for site in sites], pa.schema({**dict.fromkeys(AXES, pa.float64()), "code": pa.string()})
     )
     places = table.group_by(AXES).aggregate([("code", "min")]).rename_columns(table.column_names)
-    cells = candidate_cells(places, range(TOP_CELLS), SHORT_LIST_CELL_SITES, TIE_KM / EARTH_RADIUS_KM)
-    index = _keyed(located.sparkSession.createDataFrame(cells, _CELLS))
-    # The kernel's limit on (cell, site) pairs bounds this broadcast.
-    matched = _in_cells(located, cells["level"].unique().to_pylist()).join(F.broadcast(index), "_cell")
-    return _choose(matched, SHORT_LIST_CELL_SITES, may_overflow=max(map(len, cells["sites"])) > SHORT_LIST_CELL_SITES)
-
-
-def _search_long_list(located: DataFrame, sites: DataFrame, slack: Slack | None) -> DataFrame:
-    shards = math.ceil(sites.count() / SHARD_SITES)
-    index = materialize(_keyed(_sharded_cells(sites, shards, slack)))
-
-    def search(points: DataFrame) -> DataFrame:
-        matched = join_lookup(_in_cells(points, range(DEPTH + 1)), index, ["_cell"])
-        return _choose(matched, SHARD_CELL_SITES, may_overflow=True)
-
-    if shards == 1:
-        return search(located)
-    place = ["_x", "_y", "_z"]
-    best = F.min(F.struct("_km", F.isnull("_code"), "_code")).alias("best")
-    answers = search(located.select(place).distinct()).groupBy(place).agg(best)
-    return join_lookup(located, materialize(answers.select(*place, "best._km", "best._code")), place)
-
-
-def _sharded_cells(sites: DataFrame, shards: int, slack: Slack | None) -> DataFrame:
-    """Each task cuts up one part of the globe for one shard of the sites."""
-    tie, cell_sites, tasks = TIE_KM / EARTH_RADIUS_KM, SHARD_CELL_SITES, TASKS_PER_SHARD
-    # Both distances are compared as whole kilometres, which may use up part of the slack.
-    angles = slack and (slack.share, (slack.km - TIE_KM - slack.share / 2) / EARTH_RADIUS_KM)
-
-    def refine(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        top_cells = range(key[0].as_py() % tasks, TOP_CELLS, tasks)
-        return candidate_cells(shard.drop_columns("task"), top_cells, cell_sites, tie, angles)
-
-    first_task = F.pmod(F.hash(*AXES), F.lit(shards)) * tasks
-    return (
+    regions = [(0, *divmod(cell, TOP_COLUMNS)) for cell in range(TOP_CELLS)]
+    return pa.concat_tables(region_index(places, region, fineness) for region in regions).combine_chunks()
+
+
+def _stored_index(sites: DataFrame, fineness: Fineness) -> DataFrame:
+    """The index of a long list, kept in the shared folder under a digest of the list so that it is built once."""
+    spark = sites.sparkSession
+    sums = (F.sum(F.xxhash64(F.lit(seed), *sites.columns).cast("decimal(38)")) for seed in range(2))
+    summary = sites.agg(F.count("*"), *sums).first()
+    digest = hashlib.sha256(repr((__version__, fineness, *summary)).encode()).hexdigest()
+    folder = Location(spark, f"{shared_folder(spark)}/site-indexes")
+    target = folder / digest
+    if not target.exists():
+        with folder.draft() as draft, WorkingTables() as working:
+            _built_index(sites, summary[0], fineness, working).write.parquet(draft.path)
+            try:
+                draft.move_to(target)
+            except OSError:
+                # Another job may have stored the same index meanwhile.
+                if not target.exists():
+                    raise
+    return spark.read.schema(_INDEX).parquet(target.path)
+
+
+def _built_index(sites: DataFrame, count: int, fineness: Fineness, working: WorkingTables) -> DataFrame:
+    """Each task indexes a region of the globe from the sites that can be nearest to a point in it."""
+
+    def index(region: tuple[pa.Scalar, ...], candidates: pa.Table) -> pa.Table:
+        return region_index(candidates.drop_columns(_REGION), tuple(part.as_py() for part in region), fineness)
+
+    pending = (
         sites.groupBy(*AXES)
         .agg(F.min("code").alias("code"))
-        .withColumn("task", F.explode(F.sequence(first_task, first_task + tasks - 1)))
-        .repartitionById(shards * tasks, "task")
-        .groupBy("task")
-        .applyInArrow(refine, _CELLS)
+        .withColumn("top", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TOP_CELLS - 1))))
+        .selectExpr("0L AS level", f"top div {TOP_COLUMNS} AS row", f"top % {TOP_COLUMNS} AS column", *AXES, "code")
     )
+    ready = pending.limit(0)
+    for _ in range(DIRECTORY_LEVEL if count > REGION_SITES else 0):
+        pending = working.store(pending)
+        # There is at most one row for each cell above the directories' level.
+        anchored = pending.join(F.broadcast(working.store(_crowded_regions(pending))), _REGION, "left")
+        ready = ready.unionByName(anchored.where(F.col("anchor").isNull()).drop("anchor"))
+        pending = _quartered(anchored.where(F.col("anchor").isNotNull()), fineness.tie)
+    regions = ready.unionByName(pending).repartition(TOP_CELLS * math.ceil(count / REGION_SITES), *_REGION)
+    return regions.groupBy(_REGION).applyInArrow(index, _INDEX)
+
+
+def _crowded_regions(candidates: DataFrame) -> DataFrame:
+    """The regions with too many candidates, each with its ``anchor``: the one nearest to its centre."""
+    size = TOP_DEGREES / F.pow(2, "level")
+    centre = Vector.at((F.col("row") + 0.5) * size - 90, (F.col("column") + 0.5) * size - 180)
+    anchor = F.max(F.struct(Vector.named().dot(centre), F.array(*AXES).alias("at")))["at"].alias("anchor")
+    regions = candidates.groupBy(_REGION).agg(anchor, F.count("*").alias("sites"))
+    return regions.where(F.col("sites") > REGION_SITES).drop("sites")
+
+
+def _quartered(anchored: DataFrame, tie: float) -> DataFrame:
+    """The candidates that can beat or tie their region's anchor, in each of its four quarters."""
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            regions, places = np.unique([batch[name].to_numpy() for name in _REGION], axis=1, return_inverse=True)
+            for number, region in enumerate(regions.T):
+                part = batch.filter(places == number)
+                vectors = np.stack([part[axis].to_numpy() for axis in AXES])
+                yield part.filter(can_win(vectors, part["anchor"][0].as_py(), region, tie)).drop_columns("anchor")
 
-
-def _cell_id(level: Column, row: Column, column: Column) -> Column:
-    return (F.shiftleft(level.cast("long"), 48) + F.shiftleft(row, 24) + column).alias("_cell")
+    return (
+        anchored.mapInArrow(prune, f"level long, row long, column long, {_SITE}")
+        .withColumn("part", F.explode(F.lit([0, 1, 2, 3])))
+        .selectExpr("level + 1 AS level", "2 * row + part div 2 AS row", "2 * column + part % 2 AS column", *AXES, "code")
+    )
 
 
-def _keyed(cells: DataFrame) -> DataFrame:
-    return cells.select(_cell_id(F.col("level"), F.col("row"), F.col("column")), F.col("sites").alias("_sites"))
+def _cell_id(level: Column, row: Column, column: Column) -> Column:
+    return F.shiftleft(level.cast("long"), 48) + F.shiftleft(row, 24) + column
 
 
-def _in_cells(points: DataFrame, levels: Iterable[int]) -> DataFrame:
-    """Each point once per level with its ``_cell`` there; exactly one of those is in a shard's index."""
+def _in_cells(points: DataFrame, index: DataFrame) -> DataFrame:
+    """Each point with the one ``_cell`` of the index that holds it."""
     x, y, z = Vector.named("_")
     degrees = TOP_DEGREES / 2**DEPTH
 
     def finest(angle: Column, span: int) -> Column:
         return F.least(F.floor((F.degrees(angle) + span / 2) / degrees), F.lit(int(span / degrees) - 1))
 
-    row, column = (F.expr(f"shiftright({name}, {DEPTH} - _level)") for name in ("_row", "_column"))
+    def cell_at(level: Column) -> Column:
+        return _cell_id(level, *(F.call_function("shiftright", name, DEPTH - level) for name in ("_row", "_column")))
+
+    # All directories together hold at most one byte per cell of the finest level, which is 8 MB.
+    directories = index.where(F.col("levels").isNotNull()).select(
+        _cell_id(*map(F.col, _REGION)).alias("_directory"),
+        F.col("levels").alias("_levels"),
+        F.sqrt(F.size("levels")).cast("int").alias("_side"),
+    )
+    parts = 2 ** (DEPTH - DIRECTORY_LEVEL)
+    place = F.expr(f"int(_row % {parts} * _side div {parts} * _side + _column % {parts} * _side div {parts})")
     return (
         compute_once(points, _row=finest(F.atan2(z, F.sqrt(x * x + y * y)), 180), _column=finest(F.atan2(y, x), 360))
-        .withColumn("_level", F.explode(F.lit(list(levels))))
-        .select(*points.columns, _cell_id(F.col("_level"), row, column))
+        .withColumn("_directory", cell_at(F.lit(DIRECTORY_LEVEL)))
+        .join(F.broadcast(directories), "_directory")
+        .select(*points.columns, cell_at(F.get("_levels", place).cast("int")).alias("_cell"))
     )
 
 
-def _choose(matched: DataFrame, slots: int, may_overflow: bool) -> DataFrame:
-    """Take the greatest cosine for ``_km``, then the least code within that same whole kilometre.
+def _choose(matched: DataFrame, slots: int, breaks_ties: bool) -> DataFrame:
+    """Take the greatest cosine for ``_km``, and its code or, to break ties, the least in that whole kilometre.
 
     Spark interprets array lambdas, several times slower than it runs plain arithmetic. So a cell's
     first ``slots`` sites are spelled out, and lambdas serve only the rare cell that has more.
@@ -143,14 +216,15 @@ def _choose(matched: DataFrame, slots: int, may_overflow: bool) -> DataFrame:
     def per_site(template: str) -> str:
         spelled_out = f"array({', '.join(template.format(i=i) for i in range(slots))})"
         looped = f"transform(_sites, (_site, _i) -> {template.format(i='_i')})"
-        return f"IF(size(_sites) <= {slots}, {spelled_out}, {looped})" if may_overflow else spelled_out
+        return f"IF(size(_sites) <= {slots}, {spelled_out}, {looped})"
 
     cosines = per_site(" + ".join(f"_{axis} * get(_sites, {{i}}).{axis}" for axis in AXES))
     tied_codes = per_site("IF(get(_cosines, {i}) >= _tied, get(_sites, {i}).code, NULL)")
     best = F.array_max("_cosines")
+    matched = matched.withColumn("_cosines", F.expr(cosines))
+    if not breaks_ties:
+        nearest = F.get("_sites", F.array_position("_cosines", best).cast("int") - 1)
+        return compute_once(matched, _km=cosine_to_km(best), _code=nearest["code"])
     outer_edge = F.least((cosine_to_km(best) + 0.5) / EARTH_RADIUS_KM, F.lit(math.pi))
-    return (
-        matched.withColumn("_cosines", F.expr(cosines))
-        .transform(compute_once, _km=cosine_to_km(best), _tied=F.least(best, F.cos(outer_edge)))
-        .transform(compute_once, _code=F.array_min(F.expr(tied_codes)))
-    )
+    measured = compute_once(matched, _km=cosine_to_km(best), _tied=F.least(best, F.cos(outer_edge)))
+    return compute_once(measured, _code=F.array_min(F.expr(tied_codes)))

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +14,9 @@ from tailwatch.runtime import materialize
 FIRST_SEARCH_KM = 40
 CELL_ROWS_PER_TASK = 1000
 
-# The side of a grid cell, in search distances. Wide cells copy fewer rows across their edges, and narrow
-# ones compare fewer rows that are too far apart.
-WIDE_CELL = 16
-NARROW_CELL = 5
-
-# The rows in a wide cell that make it crowded, and the share of all rows from which that is estimated.
-CROWDED_ROWS = 400
-CENSUS_SHARE = 1 / 16
+# The side of a grid cell, in search distances. Wider cells would copy fewer rows across their edges, and
+# narrower ones compare fewer rows that are too far apart.
+CELL_SIDE = 5
 
 
 def _numbered(x: Column, y: Column, z: Column, side: float) -> Column:
@@ -95,7 +89,7 @@ class Neighbourhood:
     """A search for the rows of one ``scope`` whose points, in ``x``, ``y`` and ``z``, are within ``distance``.
 
     With ``height``, a pair must also have its second row at most 1 above the first, and not below it.
-    ``rows`` is read up to four times.
+    ``rows`` is read three times.
     """
 
     rows: DataFrame
@@ -103,38 +97,24 @@ class Neighbourhood:
     distance: float
     height: Column | None = None
 
-    @cached_property
-    def is_crowded(self) -> bool:
-        """Whether many rows share a wide cell anywhere. This only picks the grid; both give the same neighbours."""
-        census = self._in_home_cell(self.rows.sample(CENSUS_SHARE, seed=1), WIDE_CELL).groupBy("_cell").count()
-        return not census.where(F.col("count") > CROWDED_ROWS * CENSUS_SHARE).isEmpty()
-
     def candidates(self) -> DataFrame:
         """The scope and structs ``a`` and ``b`` of every ordered pair of neighbours, once, among some that are not.
 
-        A row is paired with itself too. Cells that are still crowded on the narrow grid are split over many tasks.
+        A row is paired with itself too. All cells are counted, and each crowded one is split over many tasks.
         """
-        size = NARROW_CELL if self.is_crowded else WIDE_CELL
+        side = CELL_SIDE * self.distance
         # The hash comes first because the sort of a join is fastest when its first key decides.
         keys = ["_cell", *self.scope, "_cube", "_layer"]
         record = F.struct(*(name for name in self.rows.columns if name not in self.scope))
-        homes = self._in_home_cell(self.rows, size).select(*keys, record.alias("b"))
-        probes = self._in_cells_within_reach(size).select(*keys, record.alias("a"))
-        if self.is_crowded:
-            homes, probes = salt_hot_keys(homes, probes, ["_cell"], CELL_ROWS_PER_TASK)
-            keys.append("_salt")
-        return probes.join(homes.hint("merge"), keys).select(*self.scope, "a", "b")
-
-    def _in_home_cell(self, rows: DataFrame, size: int) -> DataFrame:
-        cube = cube_id(Vector.named(), size * self.distance)
-        return self._with_cell(rows.withColumn("_cube", cube), self._layer(size))
-
-    def _in_cells_within_reach(self, size: int) -> DataFrame:
-        spread = with_cubes_near(self.rows, "_cube", Vector.named(), size * self.distance, self.distance)
-        return self._with_cell(spread, F.explode(F.sequence(self._layer(size), self._layer(size, above=1))))
-
-    def _layer(self, size: int, above: int = 0) -> Column:
-        return F.lit(0) if self.height is None else F.floor((self.height + above) / (size / NARROW_CELL))
+        homes = self._with_cell(self.rows.withColumn("_cube", cube_id(Vector.named(), side)), self._layer())
+        spread = with_cubes_near(self.rows, "_cube", Vector.named(), side, self.distance)
+        probes = self._with_cell(spread, F.explode(F.sequence(self._layer(), self._layer(above=1))))
+        homes, probes = homes.select(*keys, record.alias("b")), probes.select(*keys, record.alias("a"))
+        homes, probes = salt_hot_keys(homes, probes, ["_cell"], CELL_ROWS_PER_TASK)
+        return probes.join(homes.hint("merge"), [*keys, "_salt"]).select(*self.scope, "a", "b")
+
+    def _layer(self, above: int = 0) -> Column:
+        return F.lit(0) if self.height is None else F.floor(self.height + above)
 
     def _with_cell(self, rows: DataFrame, layer: Column) -> DataFrame:
         return rows.withColumn("_layer", layer).withColumn("_cell", F.xxhash64(*self.scope, "_cube", "_layer"))

@@ -4,7 +4,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tailwatch.kernels import candidates
 from tailwatch.operators import joins, nearest, proximity, separation, simplify
 from tailwatch.plans import airfields as airfield_jobs
 from tailwatch.plans import tracks as track_jobs
@@ -27,8 +26,8 @@ def distances(points: pd.DataFrame, sites: pd.DataFrame) -> np.ndarray:
     return whole_km(points[["latitude"]], points[["longitude"]], sites.latitude, sites.longitude)
 
 
-def search(spark, slack=None) -> tuple[pd.DataFrame, pd.DataFrame]:
-    rng = np.random.default_rng(3)
+def search(spark, slack=None, seed=3) -> tuple[pd.DataFrame, pd.DataFrame]:
+    rng = np.random.default_rng(seed)
     sites = table(spark, SITES, [(f"S{n % 350}" if n % 9 else None, *at) for n, at in enumerate(scattered(rng, 400))])
     corners = [(lat, lon) for lat in (-90.0, -45.0, 0.0, 90.0) for lon in (-180.0, -173.0, 0.0, 180.0)]
     points = table(spark, "latitude double, longitude double", [*map(tuple, scattered(rng, 3000)), *corners * 2])
@@ -37,32 +36,53 @@ def search(spark, slack=None) -> tuple[pd.DataFrame, pd.DataFrame]:
     return found, sites.toPandas().sort_values("code")
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [
-        [],
-        [(candidates, "MAX_PAIRS", 10)],
-        [(nearest, "SHORT_LIST_SITES", 10)],
-        [(nearest, "SHORT_LIST_SITES", 10), (nearest, "SHARD_SITES", 300), (joins, "BROADCAST_BYTES", 0)],
+# The limits under which a list takes each way to its index.
+WAYS = {
+    "short list": [],
+    "whole regions": [(nearest, "SHORT_LIST_SITES", 10)],
+    "quartered regions without broadcast": [
+        (nearest, "SHORT_LIST_SITES", 10),
+        (nearest, "REGION_SITES", 300),
+        (joins, "BROADCAST_BYTES", 0),
     ],
-    ids=["short list", "overfull cells", "one index", "shards without broadcast"],
-)
-def test_nearest_site_is_exact(spark, monkeypatch, limits):
-    for limit in limits:
+}
+
+
+@pytest.mark.parametrize("way", WAYS)
+def test_nearest_site_is_exact(spark, monkeypatch, way):
+    for limit in WAYS[way]:
         monkeypatch.setattr(*limit)
-    found, sites = search(spark)
+    found, sites = search(spark, seed=len(way))
     km = distances(found, sites)
     assert found.km.tolist() == km.min(axis=1).tolist()
     assert found.code.tolist() == sites.code.iloc[km.argmin(axis=1)].tolist()
 
 
-def test_slack_bounds_the_excess_distance(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "SHORT_LIST_SITES", 10)
-    monkeypatch.setattr(nearest, "SHARD_CELL_SITES", 2)
-    found, sites = search(spark, nearest.Slack(0.1, 5))
+def test_slack_bounds_the_excess_distance_and_every_way_gives_the_same_answers(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(nearest, "SLACK_CELL_SITES", 2)
+    answers = []
+    for number, limits in enumerate(WAYS.values()):
+        for limit in [*limits, (nearest, "shared_folder", lambda _: f"{tmp_path}/{number}")]:
+            monkeypatch.setattr(*limit)
+        found, sites = search(spark, nearest.Slack(0.1, 5))
+        answers.append(found.sort_values(["latitude", "longitude"]).values.tolist())
     least = distances(found, sites).min(axis=1)
     assert (found.km <= 1.1 * least + 5).all()
     assert (found.km > least).any()
+    assert answers[0] == answers[1] == answers[2]
+
+
+def test_a_repeated_row_changes_no_answer_and_a_long_list_is_indexed_once(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    listed = [(f"S{n}", *at) for n, at in enumerate(scattered(rng, nearest.SHORT_LIST_SITES))]
+    points = table(spark, "latitude double, longitude double", map(tuple, scattered(rng, 500)))
+
+    def answers(sites: list[tuple]) -> list[tuple]:
+        return tuples(nearest.with_nearest(points, table(spark, SITES, sites), "code", "km", nearest.Slack(0.1, 5)))
+
+    assert answers(listed + listed[:1]) == answers(listed)
+    monkeypatch.delattr(nearest, "_built_index")
+    assert answers(listed[:1] + listed) == answers(listed)
 
 
 def test_whole_kilometres_tie_and_go_to_the_least_code(spark):
@@ -104,8 +124,8 @@ def test_nearest_airfields_of_the_sample(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", ["close_encounters", "traffic_clusters"])
-@pytest.mark.parametrize("crowded_rows", [0, 10**6], ids=["crowded", "thin"])
-def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, monkeypatch, name, crowded_rows):
+@pytest.mark.parametrize("rows_per_task", [5, 10**6], ids=["split", "whole"])
+def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, monkeypatch, name, rows_per_task):
     """Tight knots lie about the neighbour distance apart, so that only a few of their members link them."""
     rng = np.random.default_rng(5)
     knots = rng.uniform(-0.3, 0.3, (70, 2)) + (0, 180)
@@ -115,8 +135,7 @@ def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, mo
         for n, (lat, lon) in enumerate(places)
     ]
     folder = write_tables(tmp_path, state_vectors=rows)
-    monkeypatch.setattr(proximity, "CELL_ROWS_PER_TASK", 5)
-    monkeypatch.setattr(proximity, "CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr(proximity, "CELL_ROWS_PER_TASK", rows_per_task)
     monkeypatch.setattr(separation, "MAX_CHEAP_COMPARISONS", 12)
     job = getattr(track_jobs, name)
     assert_same_rows(job(spark, folder), run_sql(defining_sql(job), folder))
