@@ -1,149 +1,219 @@
 """Grouping flight paths into corridors.
 
-A corridor is a band around an axis, and a path follows it if it stays inside the band and goes the same
-way. It need not fly the whole length, as reception often starts late or breaks off.
+A corridor is a band around an axis, and a path follows it if all its reports lie inside the band and it goes
+the same way. It need not fly the whole length, as reception often starts late or breaks off.
 
-Paths are never compared with each other. Like paths are merged into bundles, whose number the size of the
-globe bounds. Every lane, a grid cube together with a direction, elects the most travelled bundle that
-passes through it as an axis, and a bundle chooses among the axes of the lanes around its waypoints.
+A path is described by waypoints spaced evenly along its length. Paths are never compared with each other.
+Like paths are merged into bundles. Every lane, a grid cube together with a direction, elects the most travelled
+bundle that passes through it as an axis, and a bundle chooses among the axes of the lanes around its waypoints.
+Last, every report of a path is measured against the axis that its bundle has chosen.
 """
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import AXES, Vector, cosine_to_arc, cosine_to_km, is_usable_position, position, reach
-from tailwatch.functions.times import CONTACT_GAP_S
-from tailwatch.operators.joins import compute_once, first_per_key, join_lookup
+from tailwatch.functions.geo import (
+    AXES,
+    EARTH_RADIUS_KM,
+    Vector,
+    cosine_to_arc,
+    cosine_to_km,
+    is_usable_position,
+    position,
+    reach,
+)
+from tailwatch.functions.times import CONTACT_GAP_S, HOUR_S
+from tailwatch.operators.joins import first_per_key, join_lookup
+from tailwatch.operators.plausibility import is_jump
 from tailwatch.operators.proximity import cube_id, with_cubes_near
-from tailwatch.operators.sequences import runs
-from tailwatch.runtime import materialize, store
+from tailwatch.operators.sequences import runs, with_nearby, with_previous, with_running_total
+from tailwatch.runtime import WorkingTables, store
 
-WAYPOINTS = ("first", "centre", "last")
-SHAPE = [f"{waypoint}_{axis}" for waypoint in WAYPOINTS for axis in AXES]
+LEG = ["icao24", "start_time"]
 LANE = ["cube", "direction"]
 
+# A path is cut into so many segments of equal length.
+SEGMENTS = 12
+
 # Headings are unit vectors too, and are gridded into directions about 40 degrees wide.
 DIRECTION_SIDE = 0.7
 MIN_HEADING_COSINE = 0.7
 
 
 def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int = 3) -> DataFrame:
-    """Every path with its ``corridor``, that corridor's flights and the path's deviation from its axis.
+    """Every airborne leg with its ``corridor``, that corridor's flights and the leg's deviation from its axis.
 
-    A bundle's mean path keeps within ``width_km`` of its axis; a single path may stray somewhat farther.
-    There is no chaining, so corridors cannot bleed into each other. A path whose corridor has fewer than
-    ``min_flights`` flights follows none and is an ``outlier``.
+    ``deviation_km`` is that of the farthest report, and at most ``width_km`` for a leg that ``follows`` the
+    corridor. There is no chaining, so corridors cannot bleed into each other. A leg is an ``outlier`` if it
+    ``strays`` farther than that between its waypoints, or is ``alone``: fewer than ``min_flights`` go its way.
+    A leg without two different usable positions is ``too_short`` to tell.
     """
     side = reach(width_km)
-    cubes = [cube_id(Vector.named(f"{waypoint}_"), side) for waypoint in WAYPOINTS]
-    paths = materialize(flight_paths(raw).withColumn("bundle", F.concat_ws("/", *cubes)))
-    bundles = materialize(_bundles(paths))
-
-    followed = materialize(_best_axes(bundles, _elected_axes(bundles, side), width_km))
-    sizes = followed.groupBy("corridor").agg(F.sum("flights").alias("corridor_flights"))
-    members = store(followed.join(sizes.where(F.col("corridor_flights") >= min_flights), "corridor"))
-    is_outlier = F.col("corridor").isNull()
-    return _with_deviation(join_lookup(paths, members, ["bundle"], "left")).select(
-        "icao24",
-        "start_time",
-        "end_time",
-        "reports",
-        "corridor",
-        "corridor_flights",
-        F.when(~is_outlier, F.col("deviation_km")).alias("deviation_km"),
-        is_outlier.alias("outlier"),
-    )
+    with WorkingTables() as working:
+        known = raw.where(F.col("on_ground").isNotNull())
+        legs = runs(known, ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S).where("state")
+        legs = working.store(legs.select(*LEG, "end_time", "reports"))
+        fixes = working.store(_fixes(raw, legs))
+        paths = working.store(_paths(fixes, side, working))
+        segments = working.store(_bundle_segments(paths))
+        axes = working.store(_best_axes(segments, _elected_axes(segments, side, working), width_km, working))
+
+        chosen = working.store(join_lookup(paths.drop("waypoints"), axes, ["bundle"]).drop("bundle"))
+        measured = working.store(_deviations(join_lookup(fixes, chosen, LEG), [*LEG, "corridor"]))
+        keeps_inside = F.col("deviation_km") <= width_km
+        sizes = working.store(measured.groupBy("corridor").agg(F.count_if(keeps_inside).alias("corridor_flights")))
+        status = (
+            F.when(F.col("corridor").isNull(), "too_short")
+            .when(F.col("corridor_flights") < min_flights, "alone")
+            .when(keeps_inside, "follows")
+            .otherwise("strays")
+        )
+        judged = legs.join(join_lookup(measured, sizes, ["corridor"]), LEG, "left").withColumn("status", status)
 
+        def given(name: str, *statuses: str) -> Column:
+            return F.when(F.col("status").isin(*statuses), F.col(name)).alias(name)
 
-def flight_paths(raw: DataFrame, min_reports: int = 3) -> DataFrame:
-    """Airborne legs with their shape: the first and last position, and the centre of all positions.
+        membership = given("corridor", "follows"), given("corridor_flights", "follows")
+        is_outlier = F.col("status").isin("alone", "strays").alias("outlier")
+        deviation = given("deviation_km", "follows", "strays")
+        return store(judged.select(*legs.columns, *membership, deviation, is_outlier, "status"))
 
-    The centre tells paths between the same ends apart when one of them bows out or detours.
-    """
-    trusted = raw.where(is_usable_position() & F.col("on_ground").isNotNull())
-    fix = F.struct("batch_time", *position().aliased())
-    measures = {"first": (F.min, fix), "last": (F.max, fix), **{axis: (F.sum, fix[axis]) for axis in AXES}}
-    legs = runs(trusted, ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S, measures)
-    return legs.where(F.col("state") & (F.col("reports") >= min_reports)).select(
-        "icao24",
-        "start_time",
-        "end_time",
-        "reports",
-        *Vector.named("first.").aliased("first_"),
-        *Vector.named().unit().aliased("centre_"),
-        *Vector.named("last.").aliased("last_"),
+
+def _minus(a: Vector, b: Vector) -> Vector:
+    return Vector(*(to - start for to, start in zip(a, b)))
+
+
+def _between(start: Vector, end: Vector, share: Column) -> Vector:
+    return Vector(*(at + (to - at) * share for at, to in zip(start, end)))
+
+
+def _chord(a: Vector, b: Vector) -> Column:
+    return F.sqrt(sum(F.pow(difference, 2) for difference in _minus(a, b)))
+
+
+def _fixes(raw: DataFrame, legs: DataFrame) -> DataFrame:
+    """The usable positions of each leg. One that lies an impossible jump from two neighbours that agree is not."""
+    fix = F.struct("batch_time", *AXES)
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"earlier": F.lag(fix).over(window), "later": F.lead(fix).over(window)}
+
+    def jumps(a: Column, b: Column) -> Column:
+        km = _chord(Vector.within(a), Vector.within(b)) * EARTH_RADIUS_KM
+        return is_jump(km, b["batch_time"] - a["batch_time"])
+
+    earlier, later, time = F.col("earlier"), F.col("later"), F.col("batch_time")
+    in_contact = F.greatest(time - earlier["batch_time"], later["batch_time"] - time) <= CONTACT_GAP_S
+    is_spike = in_contact & jumps(earlier, fix) & jumps(fix, later) & ~jumps(earlier, later)
+    airborne = raw.where(~F.col("on_ground") & is_usable_position()).select("icao24", time, *position().aliased())
+    hours = F.explode(F.sequence(F.floor(F.col("start_time") / HOUR_S), F.floor(F.col("end_time") / HOUR_S)))
+    return (
+        with_nearby(airborne, ["icao24"], neighbours, CONTACT_GAP_S, CONTACT_GAP_S)
+        .where(~is_spike.eqNullSafe(True))
+        .withColumn("hour", F.floor(time / HOUR_S))
+        .join(legs.withColumn("hour", hours), ["icao24", "hour"])
+        .where(time.between(F.col("start_time"), F.col("end_time")))
+        .select(*LEG, "batch_time", *AXES)
     )
 
 
-def _bundles(paths: DataFrame) -> DataFrame:
-    """Each ``bundle`` with its ``flights``, its mean waypoints and its heading."""
-    sums = paths.groupBy("bundle").agg(F.count("*").alias("flights"), *(F.sum(name).alias(name) for name in SHAPE))
-    means = [part for point in WAYPOINTS for part in Vector.named(f"{point}_").unit().aliased(f"{point}_")]
-    heading = Vector(*(to - start for start, to in zip(Vector.named("first_"), Vector.named("last_"))))
-    return sums.select("bundle", "flights", *means, *heading.unit().aliased("heading_"))
+def _paths(fixes: DataFrame, side: float, working: WorkingTables) -> DataFrame:
+    """Each leg that moves, with its evenly spaced ``waypoints`` and a ``bundle`` that stands for their cubes."""
+    start, end = Vector.named("previous."), Vector.named()
+    steps = with_previous(fixes, LEG, AXES).withColumn("length", _chord(start, end)).where(F.col("length") > 0)
+    steps = working.store(steps)
+    totals = working.store(steps.groupBy(LEG).agg(F.sum("length").alias("total")))
+    steps = join_lookup(with_running_total(steps, LEG, "length", "flown"), totals, LEG)
+
+    # A step holds the waypoints that lie on it; the margin keeps rounding from losing one at its very end.
+    spacing = F.col("total") / SEGMENTS
+    first, last = (F.col("flown") - F.col("length")) / spacing, F.col("flown") / spacing
+    low, high = F.ceil(first - 1e-6), F.floor(last + 1e-6)
+    share = F.least(F.greatest(F.try_divide(F.col("number") - first, last - first), F.lit(0.0)), F.lit(1.0))
+    cubes = F.transform("waypoints", lambda waypoint: cube_id(Vector.within(waypoint), side))
+    return (
+        steps.withColumn("number", F.explode(F.when(low <= high, F.sequence(low, high))))
+        .select(*LEG, "number", "batch_time", *_between(start, end, share).aliased())
+        .groupBy(*LEG, "number")
+        .agg(*Vector(*(F.min_by(axis, "batch_time") for axis in AXES)).aliased())
+        .groupBy(LEG)
+        .agg(F.sort_array(F.collect_list(F.struct("number", *Vector.named().unit().aliased()))).alias("waypoints"))
+        .withColumn("bundle", F.hex(F.xxhash64(cubes)))
+    )
+
+
+def _bundle_segments(paths: DataFrame) -> DataFrame:
+    """Each ``bundle`` with its ``flights`` and the ``segments`` between its mean waypoints."""
+    means = [
+        F.struct(*Vector(*(F.sum(F.col("waypoints")[n][axis]) for axis in AXES)).aliased()) for n in range(SEGMENTS + 1)
+    ]
+    on_globe = F.transform("sums", lambda total: F.struct(*Vector.within(total).unit().aliased()))
+    waypoints = [F.col("waypoints")[n] for n in range(SEGMENTS + 1)]
+    segments = F.array(*(F.struct(start.alias("start"), end.alias("end")) for start, end in pairwise(waypoints)))
+    return (
+        paths.groupBy("bundle")
+        .agg(F.count("*").alias("flights"), F.array(*means).alias("sums"))
+        .withColumn("waypoints", on_globe)
+        .select("bundle", "flights", segments.alias("segments"))
+    )
 
 
-def _lanes(bundles: DataFrame, side: float) -> DataFrame:
-    """Each bundle once per step of a cube's side along its way, with the lane that it is in there."""
-    first, centre, last = (Vector.named(f"{waypoint}_") for waypoint in WAYPOINTS)
-    steps = F.ceil(F.sqrt(F.abs(2 - 2 * F.least(centre.dot(first), centre.dot(last)))) / side)
-    outward = F.abs("step") / F.col("steps")
-    end = (F.when(F.col("step") < 0, start).otherwise(finish) for start, finish in zip(first, last))
+def _along(bundles: DataFrame, step: float) -> DataFrame:
+    """Points at most ``step`` apart along each bundle, at least one per segment, with the heading there."""
+    start, end = Vector.named("start."), Vector.named("end.")
     return (
-        bundles.withColumn("steps", F.greatest(steps, F.lit(1)))
-        .withColumn("step", F.explode(F.sequence(-F.col("steps"), F.col("steps"))))
-        .select("*", *Vector(*(at + (to - at) * outward for at, to in zip(centre, end))).aliased())
+        bundles.select("bundle", "flights", F.inline("segments"))
+        .withColumn("steps", F.greatest(F.ceil(_chord(start, end) / step), F.lit(1)))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
         .select(
             "bundle",
             "flights",
-            cube_id(Vector.named().unit(), side).alias("cube"),
-            cube_id(Vector.named("heading_"), DIRECTION_SIDE).alias("direction"),
+            *_between(start, end, (F.col("step") - 0.5) / F.col("steps")).aliased(),
+            *_minus(end, start).aliased("heading_"),
         )
+        .select("bundle", "flights", *Vector.named().unit().aliased(), *Vector.named("heading_").unit().aliased("heading_"))
     )
 
 
-def _elected_axes(bundles: DataFrame, side: float) -> DataFrame:
-    """Each lane's ``axis``: of the bundles in it, the one whose lanes together carry the most ``traffic``."""
-    lanes = materialize(_lanes(bundles, side))
-    loads = lanes.groupBy(LANE).agg(F.sum("flights").alias("load"))
-    travelled = lanes.join(loads, LANE).groupBy("bundle").agg(F.sum("load").alias("traffic"))
+def _elected_axes(bundles: DataFrame, side: float, working: WorkingTables) -> DataFrame:
+    """Each lane's ``corridor``: of the bundles in it, the one whose lanes together carry the most ``traffic``."""
+    heading = Vector.named("heading_")
+    lane = cube_id(Vector.named(), side).alias("cube"), cube_id(heading, DIRECTION_SIDE).alias("direction")
+    lanes = _along(bundles, side / 2).groupBy("bundle", "flights", *lane)
+    lanes = working.store(lanes.agg(*Vector(*map(F.avg, heading)).aliased("way_")))
+    loads = working.store(lanes.groupBy(LANE).agg(F.sum("flights").alias("load")))
+    travelled = join_lookup(lanes, loads, LANE).groupBy("bundle").agg(F.sum("load").alias("traffic"))
     elected = first_per_key(lanes.join(travelled, "bundle"), LANE, [F.desc("traffic"), "bundle"])
-    return materialize(elected.join(bundles, "bundle").select(*LANE, *_as_axis(F.col("traffic"))))
+    return working.store(elected.withColumnRenamed("bundle", "corridor").drop("flights"))
 
 
-def _as_axis(traffic: Column) -> list[Column]:
-    shape = F.struct(*SHAPE, *Vector.named("heading_"))
-    return [F.col("bundle").alias("corridor"), traffic.alias("traffic"), shape.alias("axis")]
-
-
-def _best_axes(bundles: DataFrame, axes: DataFrame, width_km: int) -> DataFrame:
-    """For each bundle, the most travelled of the nearby axes that it follows, or else itself."""
+def _best_axes(bundles: DataFrame, elected: DataFrame, width_km: int, working: WorkingTables) -> DataFrame:
+    """For each bundle, the ``corridor`` and ``axis`` of the most travelled one nearby that it follows, or its own."""
     side, heading = reach(width_km), Vector.named("heading_")
-    waypoints = F.array(*(F.struct(*Vector.named(f"{waypoint}_").aliased()) for waypoint in WAYPOINTS))
     around = (
-        bundles.select("*", F.inline(waypoints))
+        _along(bundles, step=2)
         .transform(with_cubes_near, "cube", Vector.named(), side, side / 3)
         .transform(with_cubes_near, "direction", heading, DIRECTION_SIDE, DIRECTION_SIDE / 8)
     )
-    same_way = join_lookup(around, axes, LANE).where(heading.dot(Vector.named("axis.heading_")) >= MIN_HEADING_COSINE)
-    own = bundles.select("bundle", "flights", *_as_axis(F.lit(0)))
-    options = _with_deviation(same_way).where(F.col("deviation_km") <= width_km).select(own.columns).union(own)
-    return first_per_key(options, ["bundle"], [F.desc("traffic"), "corridor"])
-
-
-def _with_deviation(rows: DataFrame) -> DataFrame:
-    """Add ``deviation_km``: how far a row's farthest waypoint is from the line through those of its ``axis``."""
-
-    def cosine(a: str, b: str) -> Column:
-        return F.expr(" + ".join(f"{a}_{axis} * axis.{b}_{axis}" for axis in AXES))
-
-    def to_axis(point: str) -> Column:
-        arcs = [(f"{point}_to_{start}", f"{point}_to_{end}", f"span_{start}") for start, end in pairwise(WAYPOINTS)]
-        return F.greatest(*(cosine_to_arc(*map(F.col, arc)) for arc in arcs))
-
-    cosines = {f"{ours}_to_{theirs}": cosine(ours, theirs) for ours in WAYPOINTS for theirs in WAYPOINTS}
-    spans = {f"span_{start}": cosine(f"axis.{start}", end) for start, end in pairwise(WAYPOINTS)}
-    farthest = F.least(*map(to_axis, WAYPOINTS))
-    return compute_once(rows.withColumns(cosines | spans), deviation_km=cosine_to_km(farthest))
+    option = ["bundle", "corridor", "traffic"]
+    same_way = join_lookup(around, elected, LANE).where(heading.dot(Vector.named("way_")) >= MIN_HEADING_COSINE)
+    axes = bundles.select(F.col("bundle").alias("corridor"), F.col("segments").alias("axis"))
+    offered = join_lookup(working.store(same_way.select(option).distinct()), axes, ["corridor"]).join(bundles, "bundle")
+    waypoints = F.inline(F.array_append(F.col("segments.start"), F.element_at("segments.end", -1)))
+    fitting = _deviations(offered.select(*option, "axis", waypoints), option).where(F.col("deviation_km") <= width_km)
+    options = fitting.select(option).union(bundles.select("bundle", "bundle", F.lit(0)))
+    best = working.store(first_per_key(options, ["bundle"], [F.desc("traffic"), "corridor"]).drop("traffic"))
+    return join_lookup(best, axes, ["corridor"])
+
+
+def _deviations(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, ``deviation_km``: how far its farthest point is from the nearest segment of its ``axis``."""
+    here = Vector.named()
+
+    def cosine(segment: Column) -> Column:
+        start, end = Vector.within(segment["start"]), Vector.within(segment["end"])
+        return cosine_to_arc(here.dot(start), here.dot(end), start.dot(end))
+
+    return points.groupBy(keys).agg(cosine_to_km(F.min(F.array_max(F.transform("axis", cosine)))).alias("deviation_km"))

@@ -1,16 +1,12 @@
 """Forecasting how many aircraft will be nearest each hub."""
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.times import HOUR_S
 from tailwatch.operators.enrichment import with_hub
-from tailwatch.operators.sequences import with_nearby
+from tailwatch.operators.sequences import with_running_total
 from tailwatch.runtime import materialize
 
-# Pairs of snapshots that an outage has put further apart than this teach nothing about the next hour.
-MAX_PAIR_SPAN_S = 6 * HOUR_S
-
 # A hub's usual share drifts over the day, so this part of any excess is expected to stay for good.
 LASTING_EXCESS = 0.25
 
@@ -52,14 +48,11 @@ def _excess_left(loads: DataFrame, shares: DataFrame, snapshots: DataFrame, step
     loads, so the many zero loads never have to be produced.
     """
     snapshot = F.struct("batch_time", "total", "typical")
-
-    def earlier(window: WindowSpec) -> dict[str, Column]:
-        return {"earlier": F.reverse(F.collect_list(snapshot).over(window.rowsBetween(-steps, 0)))}
-
+    numbered = materialize(with_running_total(snapshots.withColumn("one", F.lit(1).cast("long")), [], "one", "number"))
     pairs = (
-        with_nearby(snapshots, [], earlier, before_s=MAX_PAIR_SPAN_S)
-        .select(snapshot.alias("b"), F.posexplode("earlier").alias("lag", "a"))
-        .where(F.col("b.batch_time") - F.col("a.batch_time") <= MAX_PAIR_SPAN_S)
+        numbered.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .select((F.col("number") - F.col("lag")).alias("number"), "lag", snapshot.alias("b"))
+        .join(numbered.select("number", snapshot.alias("a")), "number")
     )
     a, b = F.col("a"), F.col("b")
     squared_shares = shares.agg(F.sum(F.col("share") * F.col("share"))).scalar()

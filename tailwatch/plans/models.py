@@ -72,7 +72,9 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_flight_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the corridors that flights have in common, and the flights that keep to none.
 
-    One row per airborne leg of three or more reports: its ``corridor``, that corridor's flights and the leg's
-    deviation from its axis, or ``outlier`` if it follows none.
+    One row for each leg of ``flight_legs``: its ``corridor``, that corridor's flights, and how far the farthest
+    of the leg's reports lies from its axis. ``status`` tells why a leg has none: it ``strays`` from a corridor
+    that it mostly follows, it is ``alone`` on its way, or it is ``too_short`` to have a shape. The first two are
+    an ``outlier``.
     """
     return corridors.cluster_flight_paths(read_history(spark, data_dir))

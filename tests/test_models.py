@@ -9,8 +9,9 @@ from tailwatch import schemas
 from tailwatch.models import arrivals, corridors, forecast, imputation, phases
 from tailwatch.plans import models as jobs
 from tailwatch.plans.definitions import with_hub
+from tailwatch.plans.tracks import FLIGHT_LEGS_SQL
 from tailwatch.sources.datasets import read_history, read_table
-from tests.builders import frame, history, report, tuples
+from tests.builders import frame, history, report, table, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 KEY = ["batch_time", "icao24"]
@@ -107,6 +108,14 @@ def test_hub_forecast(spark, folders, data):
     assert data == "awkward" or error <= 0.95 * baseline
 
 
+def test_a_daily_feed_teaches_the_forecast_as_much_as_a_dense_one(spark):
+    def forecasts(cadence_s: int):
+        loads = [(hub, n * cadence_s, 10 + 4 * (-1) ** (n + (hub == "B"))) for n in range(20) for hub in "AB"]
+        return tuples(forecast.forecast_loads(table(spark, "hub string, batch_time long, load long", loads), steps=1))
+
+    assert forecasts(86400) == forecasts(300) == [("A", 1, 9.0), ("B", 1, 11.0)]
+
+
 def test_the_forecast_sees_nothing_of_the_held_out_snapshots(spark, awkward_dir):
     raw, airports = read_history(spark, awkward_dir), read_table(spark, awkward_dir, "airports")
     without_last_crowd = raw.where(~F.col("icao24").startswith("d"))
@@ -188,10 +197,33 @@ def test_a_flight_heard_for_part_of_its_way_joins_the_corridor_that_it_lies_in(s
     ]
 
 
+def test_the_whole_path_decides_whether_a_flight_follows_a_corridor(spark):
+    def flight(name: str, latitudes: np.ndarray) -> list[dict]:
+        return [report(n * 600, name, latitude=at, longitude=10.0 + n / 2) for n, at in enumerate(latitudes)]
+
+    straight = np.zeros(97)
+    rows = [row for name in "abc" for row in flight(name, straight)]
+    rows += flight("s-shaped", 5 * np.sin(np.linspace(0, 2 * np.pi, 97)))
+    # Its swerve lies between two waypoints, whereas no aircraft could have reached the spike.
+    rows += flight("swerving", np.where(np.arange(90) == 3, 1.5, 0)) + flight("spiked", np.where(np.arange(97) == 9, 30.0, 0))
+    rows += flight("two", straight[:2]) + flight("one", straight[:1])
+    found = corridors.cluster_flight_paths(history(spark, *rows))
+    assert tuples(found, "icao24", "status", "outlier", "corridor_flights", "deviation_km") == [
+        *((name, "follows", False, 5, 0) for name in "abc"),
+        ("one", "too_short", False, None, None),
+        ("s-shaped", "alone", True, None, None),
+        ("spiked", "follows", False, 5, 0),
+        ("swerving", "strays", True, None, 167),
+        ("two", "follows", False, 5, 0),
+    ]
+
+
 @on_both_folders
 def test_corridors_account_for_every_path(spark, folders, data):
     folder = folders[data]
     found = jobs.cluster_flight_paths(spark, folder).toPandas()
-    assert len(found) == corridors.flight_paths(read_history(spark, folder)).count()
-    followed = found[~found.outlier]
+    leg = ["icao24", "start_time", "end_time", "reports"]
+    assert sorted(found[leg].values.tolist()) == sorted(run_sql(FLIGHT_LEGS_SQL, folder).to_pandas()[leg].values.tolist())
+    followed = found[found.status == "follows"]
+    assert len(followed) == found.corridor.count() and (followed.deviation_km <= 150).all()
     assert (followed.groupby("corridor").icao24.transform("size") == followed.corridor_flights).all()
