@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import arc_km, is_usable_position, whole_km
+from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, arc_km, is_usable_position, km_from, position, whole_km
 from tailwatch.functions.labels import EMERGENCY_LABELS
 from tailwatch.functions.numbers import grid_index, percent, to_knots, whole
 from tailwatch.functions.times import CONTACT_GAP_S
@@ -17,6 +17,9 @@ from tailwatch.operators.tracks import AIRCRAFT, with_airborne_steps
 MIN_HOLDING_MPS = 50
 # A racetrack takes about four minutes, so a much shorter step can lie along one of its straights.
 MIN_HOLDING_STEP_S = 120
+# A hold reverses its course at least once, and stays within about this distance.
+MIN_HOLDING_TURN_DEGREES = 180
+MAX_HOLDING_EXTENT_KM = 50
 
 # Codes that any number of aircraft may use at once: unassigned, visual-flight and conspicuity codes.
 SHARED_SQUAWKS = ("0000", "1000", "1200", "2000", "7000", *EMERGENCY_LABELS)
@@ -26,33 +29,50 @@ CRUISE_FT = (18_000, 60_000)
 CRUISE_MPS = (50, 400)
 
 MIN_WIND_REPORTS = 30
+# An aircraft's reports on tracks within one sector of so many degrees are one pass through a cell.
+PASS_DEGREES = 30
+MIN_WIND_PASSES = 8
 # The determinant of the tracks' covariance: 0.25 if all directions are flown alike, 0 on a single airway.
 MIN_TRACK_SPREAD = 0.02
 
 
-def holding_patterns(flights: DataFrame, airports: DataFrame, max_progress: float = 0.4) -> DataFrame:
-    """Spells of at least two steps in which an aircraft got less than ``max_progress`` as far as it flew.
+def holding_patterns(raw: DataFrame, airports: DataFrame, max_progress: float = 0.4) -> DataFrame:
+    """Spells in which an aircraft turned by half a circle or more while it stayed in one small area.
 
-    A step that does not move at all is a frozen position, not a circle. The hub is the one nearest to
-    where the spell ended.
+    A spell is at least two steps between fixes that each got less than ``max_progress`` as far as the aircraft
+    flew in that time. Turns are taken the short way round, so ``turned_degrees`` is a lower bound. A step that
+    does not move at all is a frozen position, not a circle. The hub is the one nearest to where the spell ended.
     """
+    fixes = raw.where(is_usable_position() & F.col("time_position").isNotNull() & F.col("true_track").between(0, 360))
+    compared = ["latitude", "longitude", "on_ground", "time_position", "true_track"]
+    flown = ~F.col("on_ground") & ~F.col("previous.on_ground")
+    steps = with_recent(with_units(fixes), AIRCRAFT, compared, CONTACT_GAP_S).withColumns(
+        {
+            "step_s": F.when(flown, F.try_subtract("time_position", "previous.time_position")),
+            "step_km": km_from(F.col("previous")),
+        }
+    )
     flown_km = F.col("velocity") * F.col("step_s") / 1000
-    circles = (
+    lingers = (
         (F.col("velocity") >= MIN_HOLDING_MPS) & (F.col("step_km") > 0) & (F.col("step_km") < flown_km * max_progress)
     )
-    steps = with_airborne_steps(flights.where(is_usable_position()))
     telling = steps.where(F.col("step_s").isNull() | (F.col("step_s") >= MIN_HOLDING_STEP_S))
     measures = {
-        "held_s": (F.sum, F.col("step_s")),
+        "held_s": (F.try_sum, F.when(lingers, F.col("step_s"))),
+        "turned": (F.sum, 180 - F.abs(180 - F.abs(F.col("true_track") - F.col("previous.true_track")))),
         "min_altitude_ft": (F.min, F.col("altitude_ft")),
-        "last": (F.max, F.when(circles, F.struct("batch_time", "latitude", "longitude"))),
+        "last": (F.max, F.when(lingers, F.struct("batch_time", "latitude", "longitude"))),
+        **{f"{end.__name__}_{axis}": (end, at) for axis, at in zip(AXES, position()) for end in (F.min, F.max)},
     }
+    extent_km = F.sqrt(sum(F.pow(F.col(f"max_{axis}") - F.col(f"min_{axis}"), 2) for axis in AXES)) * EARTH_RADIUS_KM
     spells = (
-        runs(telling, AIRCRAFT, circles, CONTACT_GAP_S, measures)
+        runs(telling, AIRCRAFT, lingers, CONTACT_GAP_S, measures)
+        .withColumn("turned_degrees", whole(F.round("turned", 6)))
         .where(F.col("state") & (F.col("reports") >= 2))
-        .select("icao24", "start_time", "end_time", "held_s", "min_altitude_ft", "last.latitude", "last.longitude")
+        .where((F.col("turned_degrees") >= MIN_HOLDING_TURN_DEGREES) & (extent_km <= MAX_HOLDING_EXTENT_KM))
+        .select("icao24", "start_time", "end_time", "held_s", "turned_degrees", "min_altitude_ft", "last.*")
     )
-    return with_hub(spells, airports).drop("latitude", "longitude")
+    return with_hub(spells, airports).drop("batch_time", "latitude", "longitude")
 
 
 def route_efficiency(flights: DataFrame, airlines: DataFrame, min_direct_km: int = 100) -> DataFrame:
@@ -121,11 +141,33 @@ def winds_aloft(raw: DataFrame, cell_degrees: float = 10, layer_ft: int = 10_000
     """The mean wind per map cell and layer, from how the ground speed of cruising aircraft varies with their track.
 
     For a wind that is slow beside the aircraft, ground speed = airspeed + east × sin(track) + north × cos(track).
-    The least-squares fit follows from five covariances, so one aggregation fits all cells.
+    The least-squares fit follows from a few covariances, so one aggregation fits all cells.
+
+    Types of aircraft differ in airspeed by far more than most winds blow, and the reports of one aircraft on one
+    track repeat the same information. So each such pass counts once, ``error_kts`` is the standard error of the
+    wind vector, and a wind is ``significant`` only if it exceeds three times its error.
     """
-    speed, east, north = F.col("velocity"), F.sin(F.radians("true_track")), F.cos(F.radians("true_track"))
+    cell = [
+        grid_index(F.col("latitude"), cell_degrees).alias("cell_y"),
+        grid_index(F.col("longitude"), cell_degrees).alias("cell_x"),
+        (F.floor(F.col("altitude_ft") / layer_ft) * layer_ft).alias("from_ft"),
+    ]
+    passes = (
+        _cruising(raw)
+        .where(is_usable_position() & F.col("velocity").between(*CRUISE_MPS))
+        .groupBy(*cell, "icao24", F.floor(F.col("true_track") / PASS_DEGREES))
+        .agg(
+            F.count("*").alias("reports"),
+            F.avg("velocity").alias("speed"),
+            F.avg(F.sin(F.radians("true_track"))).alias("east"),
+            F.avg(F.cos(F.radians("true_track"))).alias("north"),
+        )
+    )
+    speed, east, north = F.col("speed"), F.col("east"), F.col("north")
     moments = {
-        "reports": F.count("*"),
+        "reports": F.sum("reports"),
+        "passes": F.count("*"),
+        "speed_speed": F.var_pop(speed),
         "mean_speed": F.avg(speed),
         "mean_east": F.avg(east),
         "mean_north": F.avg(north),
@@ -143,16 +185,13 @@ def winds_aloft(raw: DataFrame, cell_degrees: float = 10, layer_ft: int = 10_000
 
     eastward, northward = wind("east", "north"), wind("north", "east")
     airspeed = F.col("mean_speed") - eastward * F.col("mean_east") - northward * F.col("mean_north")
+    unexplained = F.abs(F.col("speed_speed") - eastward * F.col("east_speed") - northward * F.col("north_speed"))
+    error = F.sqrt(unexplained / (F.col("passes") - 3) * (F.col("east_east") + F.col("north_north")) / spread)
     return (
-        _cruising(raw)
-        .where(is_usable_position() & speed.between(*CRUISE_MPS))
-        .groupBy(
-            grid_index(F.col("latitude"), cell_degrees).alias("cell_y"),
-            grid_index(F.col("longitude"), cell_degrees).alias("cell_x"),
-            (F.floor(F.col("altitude_ft") / layer_ft) * layer_ft).alias("from_ft"),
-        )
+        passes.groupBy("cell_y", "cell_x", "from_ft")
         .agg(*(moment.alias(name) for name, moment in moments.items()))
-        .where((F.col("reports") >= MIN_WIND_REPORTS) & (spread >= MIN_TRACK_SPREAD))
+        .where((F.col("reports") >= MIN_WIND_REPORTS) & (F.col("passes") >= MIN_WIND_PASSES))
+        .where(spread >= MIN_TRACK_SPREAD)
         .select(
             "cell_y",
             "cell_x",
@@ -161,6 +200,8 @@ def winds_aloft(raw: DataFrame, cell_degrees: float = 10, layer_ft: int = 10_000
             to_knots(eastward).alias("eastward_kts"),
             to_knots(northward).alias("northward_kts"),
             to_knots(airspeed).alias("airspeed_kts"),
+            to_knots(error).alias("error_kts"),
+            (F.hypot(eastward, northward) > 3 * error).alias("significant"),
         )
     )
 

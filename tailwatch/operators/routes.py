@@ -1,11 +1,11 @@
 """Stays at airfields, the hops between them, and the route network that those hops make."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import is_usable_position
 from tailwatch.functions.numbers import grid_index, percent
-from tailwatch.functions.times import CONTACT_GAP_S
+from tailwatch.functions.times import CONTACT_GAP_S, HOUR_S
 from tailwatch.operators.enrichment import airfield_sites
 from tailwatch.operators.graphs import connected_components, least_costs, page_rank
 from tailwatch.operators.joins import join_lookup, new_rows
@@ -84,9 +84,10 @@ def turnaround_times(visits: DataFrame) -> DataFrame:
 
 
 def airfield_movements(visits: DataFrame) -> DataFrame:
-    """Per airfield and hour in which a stay began or ended: landings, take-offs and the most aircraft on the ground.
+    """Per airfield and hour in which an aircraft stood there: landings, take-offs and the most on the ground.
 
-    The stays are never expanded in time. Their ends become changes, whose running total is the number present.
+    The stays are never expanded in time. Their ends become changes, whose running total is the number present,
+    and only that number is carried through the hours without a change.
     """
     start = F.struct(F.col("start_time").alias("batch_time"), F.lit(1).alias("change"), F.col("landed").alias("seen"))
     end = F.struct(F.col("end_time").alias("batch_time"), F.lit(-1).alias("change"), F.col("took_off").alias("seen"))
@@ -101,13 +102,25 @@ def airfield_movements(visits: DataFrame) -> DataFrame:
             F.count_if(leaves & F.col("seen")).alias("takeoffs"),
         )
     )
+    hour = F.col("hour_start")
+    next_change = F.lead(hour).over(Window.partitionBy("ident").orderBy(hour))
+    is_first = F.col("later") == 0
     return (
         with_hour(with_running_total(moments, ["ident"], "change", "staying"))
         .groupBy("ident", "hour_start")
         .agg(
             F.sum("landings").alias("landings"),
             F.sum("takeoffs").alias("takeoffs"),
-            F.max(F.col("staying") + F.col("leaving")).alias("peak_on_ground"),
+            F.max(F.col("staying") + F.col("leaving")).alias("peak"),
+            F.max_by("staying", "batch_time").alias("staying"),
+        )
+        .withColumn("until", F.when(F.col("staying") > 0, next_change - HOUR_S).otherwise(hour))
+        .select("*", F.posexplode(F.sequence(hour, "until", F.lit(HOUR_S))).alias("later", "hour"))
+        .select(
+            "ident",
+            F.col("hour").alias("hour_start"),
+            *(F.when(is_first, F.col(name)).otherwise(0).alias(name) for name in ("landings", "takeoffs")),
+            F.when(is_first, F.col("peak")).otherwise(F.col("staying")).alias("peak_on_ground"),
         )
     )
 

@@ -132,7 +132,7 @@ FROM ({AIRFIELD_VISITS_SQL}) WHERE landed AND took_off GROUP BY ident"""
 def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the load on each airfield's runways and stands hour by hour.
 
-    One row per airfield and hour in which a stay began or ended: the landings and take-offs that were
+    One row per airfield and hour in which an aircraft stood there: the landings and take-offs that were
     seen, and the most aircraft that stood there at once.
     """
     return routes.airfield_movements(airfield_visits(spark, data_dir))
@@ -143,7 +143,11 @@ WITH visits AS MATERIALIZED ({AIRFIELD_VISITS_SQL}),
 moments AS (
     SELECT ident, batch_time, count(*) AS present, count(*) FILTER (landed AND batch_time = start_time) AS landings,
         count(*) FILTER (took_off AND batch_time = end_time) AS takeoffs
-    FROM (SELECT DISTINCT ident, unnest([start_time, end_time]) AS batch_time FROM visits) JOIN visits USING (ident)
+    FROM (
+        SELECT DISTINCT ident,
+            unnest([start_time, end_time] || range(ceil(start_time / 3600)::BIGINT * 3600, end_time, 3600)) AS batch_time
+        FROM visits)
+    JOIN visits USING (ident)
     WHERE batch_time BETWEEN start_time AND end_time GROUP BY ALL)
 SELECT ident, {floor_to(3600)} AS hour_start, sum(landings)::BIGINT AS landings, sum(takeoffs)::BIGINT AS takeoffs,
     max(present) AS peak_on_ground

@@ -28,22 +28,31 @@ _CRUISING = f"""(
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spells in which an aircraft circled instead of getting anywhere, a sign of congestion at a hub.
 
-    One row per spell of two or more steps between reports that each covered under 40% of the distance
-    flown, with the seconds held, the lowest altitude and the nearest hub.
+    One row per spell in which it turned by 180 degrees or more within 50 km, over two or more steps between
+    fixes that each covered under 40% of the distance flown. With it come the seconds held, the degrees turned,
+    the lowest altitude and the nearest hub.
     """
-    return airspace.holding_patterns(all_flights(spark, data_dir), read_table(spark, data_dir, "airports"))
+    return airspace.holding_patterns(*read_tables(spark, data_dir, "state_vectors", "airports"))
 
 
+_UNIT_VECTOR = [f"cos(radians(latitude)) * {side}(radians(longitude))" for side in ("cos", "sin")]
+_SQUARED_EXTENT = " + ".join(f"pow(max({at}) - min({at}), 2)" for at in [*_UNIT_VECTOR, "sin(radians(latitude))"])
+
 HOLDING_PATTERNS_SQL = f"""
-WITH steps AS (
-    SELECT *, CASE WHEN {_FLOWN} THEN batch_time - earlier.batch_time END AS step_s,
+WITH fixes AS (
+    SELECT * FROM {flights()} NATURAL JOIN (SELECT batch_time, icao24, time_position, true_track FROM state_vectors)
+    WHERE {USABLE} AND time_position IS NOT NULL AND true_track BETWEEN 0 AND 360),
+steps AS (
+    SELECT *, CASE WHEN {_FLOWN} THEN time_position - earlier.time_position END AS step_s,
+        abs(true_track - earlier.true_track) AS swing,
         coalesce(velocity >= 50 AND {_STEP_KM} > 0 AND {_STEP_KM} < 0.4 * velocity * step_s / 1000, false) AS circles
-    FROM (SELECT *, lag(f) OVER ({BY_AIRCRAFT}) AS earlier FROM {flights()} f WHERE {USABLE})
+    FROM (SELECT *, lag(f) OVER ({BY_AIRCRAFT}) AS earlier FROM fixes f)
     WHERE coalesce(step_s >= 120, true)),
 spells AS (
     SELECT icao24, min(batch_time) AS start_time, max(batch_time) AS end_time, sum(step_s)::BIGINT AS held_s,
-        min(altitude_ft) AS min_altitude_ft
-    FROM {numbered_runs("steps", "circles", 900)} WHERE circles GROUP BY icao24, run HAVING count(*) > 1)
+        round(round(sum(least(swing, 360 - swing)), 6))::BIGINT AS turned_degrees, min(altitude_ft) AS min_altitude_ft
+    FROM {numbered_runs("steps", "circles", 900)} WHERE circles GROUP BY icao24, run
+    HAVING count(*) > 1 AND turned_degrees >= 180 AND 6371 * sqrt({_SQUARED_EXTENT}) <= 50)
 SELECT s.*, nearest_airport AS hub, nearest_airport_km AS hub_km
 FROM spells s LEFT JOIN {with_hub("(SELECT * FROM steps WHERE circles)")} h
     ON h.icao24 = s.icao24 AND h.batch_time = s.end_time"""
@@ -92,7 +101,8 @@ GROUP BY thousands"""
 def winds_aloft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the wind from the ground speeds of cruising aircraft; a tailwind explains many overspeed alerts.
 
-    One row per ten-degree cell and 10,000 ft layer that has at least 30 reports on varied tracks.
+    One row per ten-degree cell and 10,000 ft layer that has at least 30 reports from 8 passes on varied tracks,
+    with the wind's standard error and whether the wind stands out from it.
     """
     return airspace.winds_aloft(read_history(spark, data_dir))
 

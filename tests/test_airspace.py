@@ -19,12 +19,19 @@ def track(icao24: str, places: list[tuple[float, float]], **values: object) -> l
     return [report(300 * n, icao24, latitude=lat, longitude=lon, **values) for n, (lat, lon) in enumerate(places)]
 
 
-def test_circling_is_holding_but_hovering_and_a_frozen_position_are_not(spark):
+def test_circling_is_holding_but_hovering_a_frozen_position_and_a_straight_flight_are_not(spark):
+    def flown(name: str, places: list, tracks: list[float], velocity: float = 110.0, fix_s: int = 300) -> list[dict]:
+        reports = track(name, places, velocity=velocity)
+        return [{**row, "true_track": tracks[n], "time_position": fix_s * n} for n, row in enumerate(reports)]
+
     circles = [(10.0, 19.0), (10.0, 19.3), (10.02, 19.3), (10.0, 19.32), (10.01, 19.3), (10.0, 19.6)]
-    rows = track("jet", circles, velocity=110.0) + track("helicopter", circles, velocity=30.0)
-    rows += track("frozen", [(10.0, 19.0)] * 6, velocity=110.0)
-    found = airspace.holding_patterns(stage_flights(history(spark, *rows)), frame(spark, schemas.AIRPORTS, [HUB]))
-    assert tuples(found) == [("jet", 600, 1200, 900, None, "HUB", 77)]
+    line = [(10.0, 19.0 + 0.03 * n) for n in range(6)]
+    turning, straight = [90.0, 90.0, 200.0, 340.0, 80.0, 90.0], [90.0] * 6
+    rows = flown("jet", circles, turning) + flown("helicopter", circles, turning, velocity=30.0)
+    rows += flown("frozen", [(10.0, 19.0)] * 6, turning) + flown("straight", line, straight)
+    rows += flown("lagging", line, turning, fix_s=30)
+    found = airspace.holding_patterns(history(spark, *rows), frame(spark, schemas.AIRPORTS, [HUB]))
+    assert tuples(found) == [("jet", 600, 1200, 900, 350, None, "HUB", 77)]
 
 
 def test_a_dog_leg_is_a_detour_but_a_jump_is_not(spark):
@@ -43,7 +50,17 @@ def test_a_known_wind_is_recovered_except_on_a_single_airway(spark):
     rows = cruising("varied", 10.0, [*map(float, range(0, 280, 7)), None])
     rows += cruising("airway", 30.0, [90.0, 270.0] * 20)
     rows += cruising("few", 50.0, [0.0, 120.0, 240.0])
-    assert tuples(airspace.winds_aloft(history(spark, *rows))) == [(1, 2, 30_000, 40, 58, -19, 447)]
+    assert tuples(airspace.winds_aloft(history(spark, *rows))) == [(1, 2, 30_000, 40, 58, -19, 447, 0, True)]
+
+
+def test_a_mixed_fleet_in_still_air_gives_no_significant_wind(spark):
+    """The turboprops happen to fly west more often, which looks like a strong wind from there."""
+    fleet = [(130.0, to) for to in (200.0, 250.0, 290.0, 330.0, 80.0)]
+    fleet += [(250.0, to) for to in (20.0, 70.0, 110.0, 160.0, 270.0)]
+    level = {"baro_altitude": 7000.0, "vertical_rate": 0.0}
+    rows = [report(t, str(n), velocity=speed, true_track=to, **level) for n, (speed, to) in enumerate(fleet) for t in range(50)]
+    (wind,) = airspace.winds_aloft(history(spark, *rows)).collect()
+    assert wind.eastward_kts > 50 and wind.error_kts > 50 and not wind.significant
 
 
 def test_winds_of_the_sample_are_the_least_squares_fit(spark, sample_dir):
@@ -55,10 +72,13 @@ def test_winds_of_the_sample_are_the_least_squares_fit(spark, sample_dir):
     )
     expected = []
     for cell, rows in cruise.groupby([cruise.latitude // 10, cruise.longitude // 10, cruise.feet // 10_000 * 10_000]):
-        headings = np.array([np.sin(np.radians(rows.true_track)), np.cos(np.radians(rows.true_track))])
-        if len(rows) >= 30 and np.linalg.det(np.cov(headings, bias=True)) >= 0.02:
-            fit = np.linalg.lstsq(np.vstack([headings, np.ones(len(rows))]).T, rows.velocity)[0]
-            expected.append((*cell, len(rows), *np.round(fit * KNOTS)))
+        angles = np.radians(rows.true_track)
+        passes = rows.assign(east=np.sin(angles), north=np.cos(angles), one=1.0).groupby(["icao24", rows.true_track // 30])
+        inputs, speeds = passes[["east", "north", "one"]].mean().values, passes.velocity.mean().values
+        if len(rows) >= 30 and len(inputs) >= 8 and np.linalg.det(np.cov(inputs[:, :2].T, bias=True)) >= 0.02:
+            fit, (squares,), *_ = np.linalg.lstsq(inputs, speeds)
+            error = np.sqrt(squares / (len(inputs) - 3) * np.linalg.inv(inputs.T @ inputs)[:2, :2].trace())
+            expected.append((*cell, len(rows), *np.round(np.append(fit, error) * KNOTS), np.hypot(*fit[:2]) > 3 * error))
     assert expected and tuples(jobs.winds_aloft(spark, sample_dir)) == expected
 
 
@@ -83,12 +103,13 @@ def test_every_outcome_of_an_emergency(spark):
     ]
 
 
-def test_an_aircraft_parked_for_days_counts_toward_the_peak_in_between(spark):
+def test_an_aircraft_parked_for_days_counts_in_every_hour_between(spark):
     day = 86400
-    rows = [report(when, "parked", on_ground=True) for when in (0, 4 * day)]
+    rows = [report(when, "parked", on_ground=True) for when in (0, 4 * day)] + [report(5 * day, "next", on_ground=True)]
     rows += [report(2 * day + when, "visitor", on_ground=when == 300) for when in (0, 300, 600)]
     visits = routes.airfield_visits(history(spark, *rows), frame(spark, schemas.AIRFIELDS, [FIELD]))
-    expected = [("FLD", 0, 0, 0, 1), ("FLD", 2 * day, 1, 1, 2), ("FLD", 4 * day, 0, 0, 1)]
+    expected = [("FLD", hour, *((1, 1, 2) if hour == 2 * day else (0, 0, 1))) for hour in range(0, 4 * day + 1, 3600)]
+    expected.append(("FLD", 5 * day, 0, 0, 1))
     assert tuples(routes.airfield_movements(visits)) == expected
 
 
