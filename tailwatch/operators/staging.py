@@ -18,6 +18,12 @@ def latest_snapshot(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("batch_time") == newest_time(raw))
 
 
+def latest_snapshots(raw: DataFrame, count: int) -> DataFrame:
+    """The rows of the ``count`` newest snapshots; of the others, only the times are read."""
+    newest = raw.select("batch_time").distinct().orderBy(F.desc("batch_time")).limit(count)
+    return raw.where(F.col("batch_time") >= newest.agg(F.min("batch_time")).scalar())
+
+
 def with_units(raw: DataFrame) -> DataFrame:
     """Add whole feet, knots and feet per minute beside the metric values."""
     return raw.withColumns(

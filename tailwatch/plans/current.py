@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwatch.operators import enrichment, overview, staging
+from tailwatch.operators import enrichment, overview
 from tailwatch.plans import definitions
 from tailwatch.plans.definitions import ALERT, CURRENT, EMERGENCY, NEWEST_FLIGHTS, STATE_COLUMNS, newest, with_rules
-from tailwatch.plans.inputs import enriched_flights, new_warehouse, newest_flights, warehouse_with_current
+from tailwatch.plans.inputs import (
+    enriched_flights,
+    new_warehouse,
+    newest_flights,
+    placeable_flights,
+    warehouse_with_current,
+)
 from tailwatch.runtime import concurrently
 from tailwatch.schemas import STATE
-from tailwatch.sources.datasets import read_history, read_table
+from tailwatch.sources.datasets import read_history, read_newest, read_table
 from tailwatch.warehouse import marts, reports
 
 
@@ -17,7 +23,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An aircraft that was last seen in an earlier snapshot is not among them.
     """
-    return staging.latest_snapshot(read_history(spark, data_dir)).select(STATE.names)
+    return read_newest(spark, data_dir).select(STATE.names)
 
 
 LATEST_SNAPSHOT_SQL = f"SELECT {STATE_COLUMNS} FROM {newest()}"
@@ -79,7 +85,7 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.writing():
         concurrently(
             spark,
-            lambda: marts.rebuild_current(warehouse, staging.latest_snapshot(history)),
+            lambda: marts.rebuild_current(warehouse, read_newest(spark, data_dir)),
             lambda: marts.backfill_metrics(warehouse.metrics, history),
         )
     return reports.deliver(spark, reports.overview_report(warehouse), f"{warehouse.root}/reports/overview")["rankings"]
@@ -100,7 +106,8 @@ def top_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Aircraft of no listed airline compete together as ``Other / GA``.
     """
-    return overview.top_airlines(enriched_flights(spark, data_dir))
+    airlines = read_table(spark, data_dir, "airlines")
+    return overview.top_airlines(enrichment.with_airline(placeable_flights(spark, data_dir), airlines))
 
 
 TOP_AIRLINES_SQL = f"SELECT place, label AS airline, aircraft FROM ({OVERVIEW_REPORT_SQL}) WHERE panel = 'airline'"
@@ -122,7 +129,7 @@ def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Aircraft without a country are left out.
     """
-    return overview.top_countries(enriched_flights(spark, data_dir))
+    return overview.top_countries(placeable_flights(spark, data_dir))
 
 
 TOP_COUNTRIES_SQL = f"SELECT place, label AS country, aircraft FROM ({OVERVIEW_REPORT_SQL}) WHERE panel = 'country'"

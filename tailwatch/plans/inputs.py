@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailwatch.operators.enrichment import flights_current
-from tailwatch.operators.staging import latest_snapshot, stage_flights
+from tailwatch import schemas
+from tailwatch.functions.geo import is_positioned
+from tailwatch.operators.enrichment import enrich
+from tailwatch.operators.staging import stage_flights
 from tailwatch.runtime import scratch_path
-from tailwatch.sources.datasets import read_history, read_tables
+from tailwatch.sources.datasets import read_history, read_newest, read_table, read_tables
 from tailwatch.warehouse.ingest import adopt
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 from tailwatch.warehouse.marts import rebuild_current
@@ -18,19 +20,25 @@ def all_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot in aviation units."""
-    return stage_flights(latest_snapshot(read_history(spark, data_dir)))
+    return stage_flights(read_newest(spark, data_dir))
 
 
 def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot with airlines, alerts and hubs, not stored."""
-    return flights_current(*read_tables(spark, data_dir, "state_vectors", "airports", "airlines"))
+    lookup_lists = read_tables(spark, data_dir, "airports", "airlines")
+    return enrich(newest_flights(spark, data_dir), *lookup_lists).select(schemas.CURRENT.names)
+
+
+def placeable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that :func:`enriched_flights` keeps, without a search: all, unless no airport has a position."""
+    return newest_flights(spark, data_dir).where(read_table(spark, data_dir, "airports").where(is_positioned()).exists())
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *, seeds: bool = False, history: bool = False) -> Warehouse:
     """A new warehouse in the shared folder that has, if asked for, taken over the lookup lists and the history."""
     warehouse = init_warehouse(spark, scratch_path(spark, "warehouse"))
     lookup_lists = read_tables(spark, data_dir, "airports", "airlines") if seeds else []
-    adopt(warehouse, read_history(spark, data_dir) if history else None, *lookup_lists)
+    adopt(warehouse, read_history(spark, data_dir) if history else None, *lookup_lists, has_unique_keys=True)
     return warehouse
 
 
@@ -38,5 +46,5 @@ def warehouse_with_current(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose staging table and current-flights mart hold the newest snapshot."""
     warehouse = new_warehouse(spark, data_dir, seeds=True)
     with warehouse.writing():
-        rebuild_current(warehouse, latest_snapshot(read_history(spark, data_dir)))
+        rebuild_current(warehouse, read_newest(spark, data_dir))
     return warehouse

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwatch.operators import plausibility, quality, reception
-from tailwatch.operators.staging import latest_snapshot
 from tailwatch.plans.definitions import (
     BY_AIRCRAFT,
     ON_MAP,
@@ -19,7 +18,7 @@ from tailwatch.plans.definitions import (
 )
 from tailwatch.plans.inputs import all_flights
 from tailwatch.runtime import scratch_path
-from tailwatch.sources.datasets import read_history, read_tables
+from tailwatch.sources.datasets import read_history, read_newest, read_tables
 from tailwatch.warehouse import reports
 
 
@@ -78,7 +77,7 @@ def recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Newest first; ``below_threshold`` marks an altitude coverage under 90%.
     """
-    return quality.recent_batches(batch_quality(spark, data_dir))
+    return quality.recent_batches(quality.batch_quality(read_newest(spark, data_dir, snapshots=20)))
 
 
 RECENT_BATCHES_SQL = f"""
@@ -96,8 +95,8 @@ BATCH_AGE_SQL = f"SELECT batch_time, {_AGE_S} FROM (SELECT max(batch_time) AS ba
 
 def latest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four quality figures of the newest snapshot: age, rows, altitude coverage and freshness."""
-    raw = read_history(spark, data_dir)
-    return quality.latest_quality(quality.batch_quality(latest_snapshot(raw)), _last_write(raw))
+    newest = quality.batch_quality(read_newest(spark, data_dir))
+    return quality.latest_quality(newest, _last_write(read_history(spark, data_dir)))
 
 
 LATEST_QUALITY_SQL = f"""
@@ -111,8 +110,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The verdict is that of ``quality_report``, but older snapshots are not profiled.
     """
-    raw = read_history(spark, data_dir)
-    return quality.quality_gate(quality.batch_quality(latest_snapshot(raw)), _last_write(raw))
+    newest = quality.batch_quality(read_newest(spark, data_dir))
+    return quality.quality_gate(newest, _last_write(read_history(spark, data_dir)))
 
 
 QUALITY_GATE_SQL = f"""

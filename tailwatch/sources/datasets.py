@@ -6,8 +6,10 @@ The root folder of a warehouse serves as well: it supplies the history and the t
 from pyspark.sql import DataFrame, SparkSession
 
 from tailwatch import schemas
+from tailwatch.operators.staging import latest_snapshot, latest_snapshots
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.locations import Location
+from tailwatch.warehouse.marts import newest_snapshot, recent_snapshots
 
 TABLES = {
     "state_vectors": schemas.HISTORY,
@@ -44,6 +46,16 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_vectors")
 
 
+def read_newest(spark: SparkSession, data_dir: str, snapshots: int = 1) -> DataFrame:
+    """The rows of the newest snapshot, or of several. A warehouse is read only as far back as their days."""
+    if Warehouse.is_set_up(spark, data_dir):
+        raw = Warehouse(spark, data_dir).raw
+        rows = newest_snapshot(raw) if snapshots == 1 else recent_snapshots(raw, snapshots)
+        return rows.select(schemas.HISTORY.names)
+    history = read_history(spark, data_dir)
+    return latest_snapshot(history) if snapshots == 1 else latest_snapshots(history, snapshots)
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """A table's files as a stream; ``options`` go to Spark's file source."""
     if not Location(spark, table_path(data_dir, table)).exists():

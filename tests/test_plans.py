@@ -7,13 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tailwatch import runtime
+from tailwatch import runtime, schemas
 from tailwatch.operators.enrichment import enrich
 from tailwatch.plans.catalog import all_jobs
 from tailwatch.sources.datasets import read_tables
 from tailwatch.warehouse.layers import init_warehouse
 from tailwatch.warehouse.marts import newest_snapshot
-from tests.builders import history, report
+from tests.builders import frame, history, report
 
 # Plans are read from standard output, which all threads share.
 pytestmark = pytest.mark.alone
@@ -37,7 +37,7 @@ def count(plan: str, operator: str) -> int:
         ("fill_missing_fields", 1),
         ("resample_tracks", 1),
         ("sensor_spikes", 1),
-        ("winds_aloft", 1),
+        ("winds_aloft", 2),
         ("activity_metrics", 2),
         ("value_drift", 2),
         ("holding_patterns", 2),
@@ -60,7 +60,7 @@ def test_only_the_needed_columns_are_read(spark, sample_dir):
 def test_enrichment_shuffles_only_the_airline_list(spark, sample_dir):
     plan = explained(enrich(*read_tables(spark, sample_dir, "state_vectors", "airports", "airlines")))
     assert re.findall(r"hashpartitioning\((\w+)#", plan) == ["icao"]
-    assert count(plan, "BroadcastHashJoin") == 2
+    assert count(plan, "BroadcastHashJoin") == 3 and "explode" not in plan
 
 
 def test_a_body_is_parsed_once(spark, sample_dir):
@@ -75,6 +75,15 @@ def test_the_newest_snapshot_is_read_from_its_day_only(spark, tmp_path):
     assert "EqualTo(batch_time,86400)" in explained(newest)
 
 
+@pytest.mark.parametrize(("name", "days"), [("latest_snapshot", 1), ("top_countries", 1), ("active_alerts", 1), ("recent_batches", 2)])
+def test_jobs_on_the_newest_snapshots_list_only_their_days_of_a_warehouse(spark, tmp_path, name, days):
+    warehouse = init_warehouse(spark, tmp_path)
+    warehouse.airports.append(frame(spark, schemas.AIRPORTS, [{"iata": "HUB", "latitude": 1.0, "longitude": 1.0}]))
+    warehouse.raw.append(history(spark, *(report(day * 86400 + n, "a", squawk="7700") for day in range(4) for n in range(12))))
+    listed = set(re.findall(r"snapshot_date=([\d-]+)", " ".join(all_jobs()[name](spark, str(tmp_path)).inputFiles())))
+    assert listed == set(["1970-01-04", "1970-01-03"][:days])
+
+
 def test_working_data_goes_to_the_configured_shared_folder(spark):
     assert runtime.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
