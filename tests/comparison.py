@@ -8,17 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tailwatch.sources.datasets import TABLES, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(table_path(data_dir, table))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
