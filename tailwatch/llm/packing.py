@@ -7,7 +7,6 @@ decomposition", 2024).
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tailwatch.llm.inputs import distinct_texts
-from tailwatch.llm.tasks import Columns, bounds_of, column_function, lists
+from tailwatch.llm.tasks import Columns, bounds_of, column_function, lists, resident
 from tailwatch.llm.word_cache import WordCache
 from tailwatch.llm.words import Words, utf8
 from tailwatch.runtime import store
@@ -55,7 +54,7 @@ def pack_documents(
     definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
 
     def cut(texts: pa.Array) -> Columns:
-        ids, bounds = _encoder(definition.value, by_word).encode(texts)
+        ids, bounds = resident(_Encoder, definition.value, by_word).encode(texts)
         return _pieces(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     pieces_of = column_function(cut, "doc_tokens long, pieces array<struct<start: long, length: long, ids: binary>>")
@@ -133,8 +132,3 @@ class _Encoder:
             return self._cache.encode(Words.between(utf8(texts)))
         encoded = self._encode_each(texts.to_pylist())
         return np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of(list(map(len, encoded)))
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> _Encoder:
-    return _Encoder(definition, by_word)

@@ -13,6 +13,8 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
+_OUTER_SPACES = rf"\A |(?<![ {MARKER}])[ {MARKER}]++\z|\G[ {MARKER}]++\z"
+
 
 class Piece(NamedTuple):
     text: str
@@ -69,7 +71,7 @@ class PieceModel:
         """What is done to a whole text before it is split into pieces."""
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.remove_extra_whitespaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(r"\A | \z"), "")]
+            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(_OUTER_SPACES), "")]
         if self.add_dummy_prefix:
             steps.append(normalizers.Prepend(" "))
         return normalizers.Sequence(steps)
@@ -87,7 +89,8 @@ class PieceModel:
         def surface(piece: Piece) -> bytes:
             if piece.type == BYTE:
                 return bytes.fromhex(piece.text[3:5])
-            return {CONTROL: "", UNKNOWN: self.unknown_surface}.get(piece.type, piece.text.replace(MARKER, " ")).encode()
+            reserved = {CONTROL: "", UNKNOWN: self.unknown_surface}
+            return reserved.get(piece.type, piece.text.replace(MARKER, " ")).encode()
 
         return list(map(surface, self.pieces))
 

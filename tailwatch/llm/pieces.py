@@ -7,18 +7,18 @@ library, so parity is verified for all of a corpus and not for a sample.
 
 import os
 import re
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tailwatch.llm.piece_model import CONTROL, MARKER, PieceModel
-from tailwatch.llm.tasks import Columns, bounds_of, column_function, lists
+from tailwatch.llm.tasks import Columns, bounds_of, column_function, lists, resident
 from tailwatch.llm.word_cache import WordCache
 from tailwatch.llm.words import Words, utf8
 from tailwatch.warehouse.locations import Location
@@ -43,7 +43,7 @@ def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFra
     """
     content = _broadcast_model(docs, model_path)
     encode = column_function(
-        lambda texts: _codec(content.value, threads).encode(texts),
+        lambda texts: resident(_Codec, content.value, threads).encode(texts),
         "ids array<int>, n_tokens long, parity boolean, round_trip boolean",
     )
     return docs.select("doc_id", encode(F.col("text").cast("string")).alias("encoded")).select("doc_id", "encoded.*")
@@ -56,11 +56,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     and a byte that is not valid UTF-8 as U+FFFD.
     """
     content = _broadcast_model(encoded, model_path)
-    decode = column_function(lambda ids: {"text": _decoder(content.value).decode(ids)}, "text string")
+    decode = column_function(lambda ids: {"text": resident(_Decoder.of, content.value).decode(ids)}, "text string")
     return encoded.select("doc_id", decode(F.col("ids").cast("array<long>"))["text"].alias("text"))
 
 
-def _broadcast_model(rows: DataFrame, model_path: str):
+def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
+    """The file's bytes, once they have been seen to be a model that can be rebuilt."""
     content = Location(rows.sparkSession, model_path).read_bytes()
     PieceModel.parse(content)
     return rows.sparkSession.sparkContext.broadcast(content)
@@ -71,24 +72,34 @@ class _Decoder:
 
     def __init__(self, model: PieceModel):
         self._unknown_id = model.unknown_id
-        self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         self._is_spoken = np.array([piece.type != CONTROL for piece in model.pieces])
+        surfaces = model.surfaces()
         drops_prefix = model.add_dummy_prefix or model.remove_extra_whitespaces
-        self._has_prefix = np.array([drops_prefix and piece.text.startswith(MARKER) for piece in model.pieces])
-
-    def spell(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-        spelled = pc.binary_join(lists(self._surfaces.take(ids), bounds), pa.scalar(b"", pa.large_binary())).to_pylist()
-        for n, (start, end) in enumerate(zip(bounds.tolist(), bounds[1:].tolist())):
-            first = next((piece for piece in ids[start:end] if self._is_spoken[piece]), None)
-            if first is not None and self._has_prefix[first]:
-                spelled[n] = spelled[n][1:]
-        return spelled
+        at_start = [text[drops_prefix and piece.text[0] == MARKER :] for piece, text in zip(model.pieces, surfaces)]
+        self._surfaces = pa.array(surfaces + at_start, pa.large_binary())
+
+    @classmethod
+    def of(cls, content: bytes) -> "_Decoder":
+        return cls(PieceModel.parse(content))
+
+    def spell(self, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        """The bytes between ``cuts`` of the texts whose ids lie between ``bounds``."""
+        entries = ids.copy()
+        for start, end in pairwise(bounds.tolist()):
+            first = next((at for at in range(start, end) if self._is_spoken[ids[at]]), None)
+            if first is not None:
+                entries[first] += len(self._is_spoken)
+        return pc.binary_join(lists(self._surfaces.take(entries), cuts), pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def decode(self, column: pa.ListArray) -> list[str]:
         ids = column.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        spelled = self.spell(ids, bounds_of(column.value_lengths().fill_null(0).to_numpy()))
-        return [_STRAY_BYTE.sub("�", text.decode(errors="surrogateescape")) for text in spelled]
+        ids = np.where((ids >= 0) & (ids < len(self._is_spoken)), ids, self._unknown_id)
+        bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy())
+        # The bytes on the two sides of a control piece do not make a character together.
+        cuts = np.union1d(bounds, np.flatnonzero(~self._is_spoken[ids]))
+        decoded = (part.decode(errors="surrogateescape") for part in self.spell(ids, bounds, cuts))
+        parts = [_STRAY_BYTE.sub("\ufffd", part) for part in decoded]
+        return ["".join(parts[start:end]) for start, end in pairwise(np.searchsorted(cuts, bounds))]
 
 
 class _Codec:
@@ -118,20 +129,10 @@ class _Codec:
             "ids": lists(ids, bounds),
             "n_tokens": np.diff(bounds),
             "parity": np.diff(disputes) == 0,
-            "round_trip": [text == spelled for text, spelled in zip(texts, self._decoder.spell(ids, bounds))],
+            "round_trip": [text == spelled for text, spelled in zip(texts, self._decoder.spell(ids, bounds, bounds))],
         }
 
     def _verified(self, texts: list[str]) -> list[list[int]]:
         rebuilt = self._tokenizer.encode_batch_fast(list(map(self._normalize, texts)), add_special_tokens=False)
         pairs = zip((encoding.ids for encoding in rebuilt), self._original.encode(texts, num_threads=1))
         return [ids if ids == expected else [*expected, _DISPUTED] for ids, expected in pairs]
-
-
-@lru_cache(maxsize=1)
-def _codec(content: bytes, threads: int) -> _Codec:
-    return _Codec(content, threads)
-
-
-@lru_cache(maxsize=1)
-def _decoder(content: bytes) -> _Decoder:
-    return _Decoder(PieceModel.parse(content))

@@ -4,8 +4,9 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,14 @@ CHUNK_BYTES = 2**20
 # What a step returns: its output columns by name, as lists, NumPy arrays or Arrow arrays.
 Columns = Mapping[str, Sequence]
 
+T = TypeVar("T")
+
 _shipping = threading.Lock()
-_shipped_to: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
+# What a Python worker keeps from task to task: for the running one, and left over from the one before.
+_in_use: dict[tuple, object] = {}
+_left_over: dict[tuple, object] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -49,13 +56,30 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def resident(build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, kept by a Python worker for as long as its tasks go on asking for it."""
+    key = build, *arguments
+    if key not in _in_use:
+        _in_use[key] = _left_over.pop(key) if key in _left_over else build(*arguments)
+    return _in_use[key]
+
+
+def _as_task(results: Iterator[T]) -> Iterator[T]:
+    """A worker outlives its tasks, so it gives back the memory that the next operator has no use for."""
+    yield from results
+    _left_over.clear()
+    _left_over.update(_in_use)
+    _in_use.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``step`` makes from the stream of each partition's batches."""
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(columns, fields) for columns in step(batches)), schema)
+    return rows.mapInArrow(lambda batches: _as_task(_batch(columns, fields) for columns in step(batches)), schema)
 
 
 def map_groups(
@@ -87,17 +111,23 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield batch, np.array([0, len(batch)])
 
 
-def column_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
-    """A function from columns to a struct. ``compute`` gets an Arrow array per argument, a chunk at a time."""
+def column_function(
+    compute: Callable[..., Columns], schema: str, chunk_size: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A function from columns to a struct. ``compute`` gets an Arrow array per argument, a chunk at a time.
+
+    A chunk has about ``chunk_size`` bytes, or list items, in its first argument.
+    """
     ship_package(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
+    def computed(arguments: list[pa.Array]) -> Iterator[pa.Array]:
+        for chunk in chunks(_sizes(arguments[0]), chunk_size):
+            yield _batch(compute(*(argument[chunk] for argument in arguments)), fields).to_struct_array()
+
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arguments = batch.flatten()
-            for chunk in chunks(_sizes(arguments[0]), CHUNK_BYTES):
-                yield _batch(compute(*(argument[chunk] for argument in arguments)), fields).to_struct_array()
+        return _as_task(result for batch in batches for result in computed(batch.flatten()))
 
     # Spark would otherwise run the function again for a filter on its result.
     function = F.arrow_udf(run, struct).asNondeterministic()
