@@ -1,5 +1,8 @@
 """Exact nearest neighbours among sparse vectors, from an inverted index that skips blocks of its lists."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 import numpy as np
 
 from tailwatch.llm.tasks import bounds_of, owners, ranges
@@ -10,16 +13,30 @@ BLOCK_ROWS = 64
 _ROUNDING = 1e-9
 
 
+class SparseVector(NamedTuple):
+    """Positive ``weights`` of ascending ``terms``, and one component, ``rest``, that all vectors have."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    rest: float = 0.0
+
+
 class BlockMaxIndex:
-    """Rows of positive weights, inverted by term, with each term's greatest weight in each block of rows.
+    """Vectors as rows, inverted by term, with each term's greatest weight in each block of rows.
 
     The maxima bound what a block can score. A search reads the most promising blocks first and stops when no
     other can reach its k-th best (Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011).
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, vocabulary_size: int):
-        rows, blocks = owners(bounds), -(-(len(bounds) - 1) // BLOCK_ROWS)
-        cells = terms.astype(np.int64) * blocks + rows // BLOCK_ROWS
+    def __init__(self, vectors: Sequence[SparseVector], vocabulary_size: int):
+        terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
+        weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
+        rows, blocks = owners(bounds_of([len(vector.terms) for vector in vectors])), -(-len(vectors) // BLOCK_ROWS)
+        self._rests = np.zeros((blocks, BLOCK_ROWS))
+        self._rests.flat[: len(vectors)] = [vector.rest for vector in vectors]
+        self._greatest_rests = self._rests.max(axis=1)
+
+        cells = terms * blocks + rows // BLOCK_ROWS
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = (rows[order] % BLOCK_ROWS).astype(np.uint8), weights[order]
         lengths = np.bincount(cells, minlength=vocabulary_size * blocks)
@@ -28,14 +45,16 @@ class BlockMaxIndex:
         self._maxima = np.zeros((vocabulary_size, blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the greatest positive products, best first and ties to the earlier, and the products."""
-        ceilings = weights @ self._maxima[terms]
+    def nearest(self, query: SparseVector, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of the rows that share a term with the query, the best ``k`` and their products; ties go to the earlier."""
+        ceilings = query.weights @ self._maxima[query.terms]
+        ceilings += (ceilings > 0) * query.rest * self._greatest_rests
         pending = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
         rows, products, floor, wave = np.empty(0, np.int64), np.empty(0), 0.0, 2
         while len(pending):
             blocks, pending = pending[:wave], pending[wave:]
-            scored = self._products(terms, weights, blocks)
+            scored = self._products(query.terms, query.weights, blocks)
+            scored += (scored > 0) * query.rest * self._rests[blocks]
             block, place = np.nonzero((scored >= floor) & (scored > 0))
             rows = np.concatenate([rows, blocks[block] * BLOCK_ROWS + place])
             products = np.concatenate([products, scored[block, place]])

@@ -1,9 +1,12 @@
 """Toxicity scores from the labelled examples that are nearest to a text by TF-IDF cosine.
 
 Over all words, a text's nearest neighbours share its topic and language, not its tone. The vectors therefore
-use only the terms, words and their beginnings, that the labels show to go with toxicity. The examples are a
-bounded sample and their index is broadcast, so scoring is one scan without a shuffle. Document frequencies
-are counted over the whole corpus.
+have a component only for the terms, words and their beginnings, that the labels show to go with toxicity,
+each scaled by how strongly it does. All other words share one further component, so that the angle also
+tells a text that is dense with such terms from a long one that happens to hold a few.
+
+The examples are a bounded sample and their index is broadcast, so scoring is one scan without a shuffle.
+Document frequencies are counted over the whole corpus.
 """
 
 import math
@@ -16,16 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwatch.llm.block_max import BlockMaxIndex
+from tailwatch.llm.block_max import BlockMaxIndex, SparseVector
 from tailwatch.llm.inputs import text_or_empty
 from tailwatch.llm.shingles import shingle_sets
-from tailwatch.llm.tasks import Columns, bounds_of, column_function, lists, map_batches, owners, text_chunks
+from tailwatch.llm.tasks import Columns, column_function, map_batches, owners, text_chunks
 from tailwatch.llm.words import HashNumbers, Words, utf8
 from tailwatch.operators.joins import first_per_key
 from tailwatch.runtime import WorkingTables
 
 # The beginnings of words, in bytes, that count as terms too, so that a word's other endings are recognised.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
+
+# A text's other words weigh this times the root of their number; a sure and rare insult weighs about 40.
+REST_WEIGHT = 2.5
 
 # The vote that the texts without any term cast beside the neighbours, whose votes weigh up to 1 each.
 PRIOR_WEIGHT = 0.05
@@ -40,7 +46,7 @@ class ToxicityModel:
     """The vocabulary with its weights, the indexed examples, and the line that turns votes into log odds."""
 
     vocabulary: HashNumbers
-    idf: np.ndarray
+    term_weights: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
@@ -60,19 +66,17 @@ class ToxicityModel:
         return column_function(lambda texts: model.value._assess(texts), schema)(text.cast("string"))
 
     def _assess(self, texts: pa.Array) -> Columns:
-        terms, counts, bounds = _term_counts(texts, self.vocabulary)
-        weights = _unit_weights(terms, counts, bounds, self.idf)
         shares, evidence = np.full(len(texts), self.prior), [[]] * len(texts)
-        for n in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[n], bounds[n + 1])
-            rows, cosines = self.index.nearest(terms[own], weights[own], self.k)
-            shares[n] = self.toxic_share(rows, cosines)
-            rows = rows[:EVIDENCE_ROWS]
-            evidence[n] = list(zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
+        for n, vector in enumerate(_unit_vectors(texts, self.vocabulary, self.term_weights)):
+            if len(vector.terms):
+                rows, cosines = self.index.nearest(vector, self.k)
+                shares[n] = self.toxic_share(rows, cosines)
+                rows = rows[:EVIDENCE_ROWS]
+                evidence[n] = list(zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
         return {"score": _sigmoid(self.slope * _logit(shares) + self.intercept), "evidence": evidence}
 
     def toxic_share(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The share of the votes for toxic, strictly between 0 and 1. A vote falls with the square of the cosine."""
+        """The share of the votes for toxic, strictly between 0 and 1. A vote weighs the square of its cosine."""
         votes = cosines**2
         prior = PRIOR_WEIGHT * self.k
         return float((votes @ self.labels[rows] + prior * self.prior) / (votes.sum() + prior))
@@ -104,16 +108,15 @@ def fit_toxicity(
         sample = texts.join(F.broadcast(chosen.limit(max_examples)), "doc_id")
         sample = sample.withColumn("family", column_function(_least_shingles, "least long")(F.col("text"))["least"])
         examples = working.store(first_per_key(sample, ["family", "toxic"], ["doc_id", "text"]))
-        vocabulary = _telling_terms(examples, vocabulary_size, working)
-        idf = _inverse_frequencies(texts, vocabulary)
+        vocabulary, log_odds = _telling_terms(examples, vocabulary_size, working)
+        term_weights = _inverse_frequencies(texts, vocabulary) * log_odds
 
         def vectors(chunk: pa.Array) -> Columns:
-            terms, counts, bounds = _term_counts(chunk, vocabulary)
-            return {"terms": lists(terms, bounds), "weights": lists(_unit_weights(terms, counts, bounds, idf), bounds)}
+            return dict(zip(SparseVector._fields, zip(*_unit_vectors(chunk, vocabulary, term_weights))))
 
-        vector = column_function(vectors, "terms array<int>, weights array<double>")(F.col("text")).alias("vector")
-        examples = working.store(examples.select("doc_id", "toxic", vector).select("doc_id", "toxic", "vector.*"))
-        return _calibrated(_indexed(examples, vocabulary, idf, k, max_postings), examples)
+        vector = column_function(vectors, "terms array<int>, weights array<double>, rest double")(F.col("text"))
+        examples = working.store(examples.select("doc_id", "toxic", vector.alias("vector")))
+        return _calibrated(_indexed(examples, vocabulary, term_weights, k, max_postings), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,20 +139,27 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield ~stems.hashes(), stems.bounds
 
 
-def _term_counts(texts: pa.Array, vocabulary: HashNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending terms of the vocabulary in each text, how often each occurs, and the bounds of each text's."""
-    uses = []
-    for hashes, bounds in _terms(texts):
+def _term_counts(texts: pa.Array, vocabulary: HashNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending terms of the vocabulary in each text, how often each occurs, their bounds, and its words."""
+    terms, uses = list(_terms(texts)), []
+    for hashes, bounds in terms:
         numbers = vocabulary.find(hashes)
         known = np.flatnonzero(numbers >= 0)
         uses.append((np.searchsorted(bounds, known, "right") - 1) << 32 | numbers[known])
     uses, counts = np.unique(np.concatenate(uses), return_counts=True)
-    return uses.astype(np.int32), counts, np.searchsorted(uses >> 32, np.arange(len(texts) + 1))
+    return uses.astype(np.int32), counts, np.searchsorted(uses >> 32, np.arange(len(texts) + 1)), np.diff(terms[0][1])
+
+
+def _unit_vectors(texts: pa.Array, vocabulary: HashNumbers, term_weights: np.ndarray) -> list[SparseVector]:
+    terms, counts, bounds, words = _term_counts(texts, vocabulary)
+    weights, rests = (1 + np.log(counts)) * term_weights[terms], REST_WEIGHT * np.sqrt(np.maximum(words, 1))
+    norms = np.sqrt(np.bincount(owners(bounds), weights**2, len(texts)) + rests**2)
+    spans = map(slice, bounds.tolist(), bounds[1:].tolist())
+    return [SparseVector(terms[own], weights[own] / norm, rest / norm) for own, rest, norm in zip(spans, rests, norms)]
 
 
-def _unit_weights(terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights, texts = (1 + np.log(counts)) * idf[terms], owners(bounds)
-    return weights / np.sqrt(np.bincount(texts, weights**2))[texts]
+def _vector(stored: dict) -> SparseVector:
+    return SparseVector(np.array(stored["terms"], np.int32), np.array(stored["weights"]), stored["rest"])
 
 
 def _least_shingles(texts: pa.Array) -> Columns:
@@ -157,8 +167,11 @@ def _least_shingles(texts: pa.Array) -> Columns:
     return {"least": [int(shingles[0]) if len(shingles) else 0 for shingles in shingle_sets(utf8(texts), 5)]}
 
 
-def _telling_terms(examples: DataFrame, size: int, working: WorkingTables) -> HashNumbers:
-    """The terms that toxic examples hold more often than chance explains for any of so many terms, by a G-test."""
+def _telling_terms(examples: DataFrame, size: int, working: WorkingTables) -> tuple[HashNumbers, np.ndarray]:
+    """The terms that go with toxicity, and by how much each raises its log odds.
+
+    Toxic examples must hold a term more often than chance explains for any of so many terms, by a G-test.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -176,16 +189,17 @@ def _telling_terms(examples: DataFrame, size: int, working: WorkingTables) -> Ha
     tested, toxic_uses, uses = counts.agg(F.count_if(F.col("toxic") > 1), F.sum("toxic"), F.sum("holders")).first()
 
     vocabulary = HashNumbers(16 * size)
-    if tested and toxic_uses < uses:
-        # The rate per use, not per example, since long texts hold more terms whatever their label.
-        expected, toxic = F.col("holders") * (toxic_uses / uses), F.col("toxic")
-        clean = F.col("holders") - toxic
-        surprise = toxic * F.log(toxic / expected)
-        surprise += F.when(clean > 0, clean * F.log(clean / (F.col("holders") - expected))).otherwise(0.0)
-        telling = counts.where((toxic > expected) & (surprise > math.log(tested)))
-        terms = telling.orderBy(surprise.desc(), "term").limit(size).select("term").collect()
-        vocabulary.add(np.array([row.term for row in terms], np.int64).view(np.uint64))
-    return vocabulary
+    if not tested or toxic_uses == uses:
+        return vocabulary, np.empty(0)
+    # The rate per use, not per example, since long texts hold more terms whatever their label.
+    rate, toxic, clean = toxic_uses / uses, F.col("toxic"), F.col("holders") - F.col("toxic")
+    surprise = toxic * F.log(toxic / F.col("holders") / rate)
+    surprise += F.when(clean > 0, clean * F.log(clean / F.col("holders") / (1 - rate))).otherwise(0.0)
+    log_odds = F.log((toxic + 0.5) / (clean + 0.5) * ((1 - rate) / rate))
+    telling = counts.where((toxic > F.col("holders") * rate) & (log_odds > 0) & (surprise > math.log(tested)))
+    chosen = telling.orderBy(surprise.desc(), "term").limit(size).select("term", log_odds).toArrow()
+    vocabulary.add(chosen[0].to_numpy().view(np.uint64))
+    return vocabulary, chosen[1].to_numpy()
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: HashNumbers) -> np.ndarray:
@@ -205,25 +219,21 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: HashNumbers) -> np.ndarra
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _indexed(examples: DataFrame, vocabulary: HashNumbers, idf: np.ndarray, k: int, max_postings: int) -> ToxicityModel:
-    has_terms = F.size("terms") > 0
+def _indexed(
+    examples: DataFrame, vocabulary: HashNumbers, term_weights: np.ndarray, k: int, max_postings: int
+) -> ToxicityModel:
+    has_terms = F.size("vector.terms") > 0
     blank, toxic_blank = examples.where(~has_terms).agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     rows, postings = [], 0
-    for row in examples.where(has_terms).orderBy(F.xxhash64("doc_id"), "terms").toLocalIterator():
-        if (postings := postings + len(row.terms)) > max_postings:
+    for doc_id, toxic, stored in examples.where(has_terms).orderBy(F.xxhash64("doc_id"), "vector").toLocalIterator():
+        if (postings := postings + len(stored.terms)) > max_postings:
             break
-        rows.append((row.doc_id, row.toxic, np.array(row.terms, np.int32), np.array(row.weights)))
+        rows.append((doc_id, toxic, _vector(stored)))
     # Examples with the same heaviest term share blocks, which makes the bounds of the other blocks low.
-    rows.sort(key=lambda row: (row[2][row[3].argmax()], row[0]))
-    doc_ids, labels, terms, weights = zip(*rows) if rows else ((), (), (), ())
-    index = BlockMaxIndex(
-        np.concatenate([np.empty(0, np.int32), *terms]),
-        np.concatenate([np.empty(0), *weights]),
-        bounds_of(list(map(len, terms))),
-        vocabulary.count,
-    )
-    prior = (toxic_blank + 0.5) / (blank + 2)
-    return ToxicityModel(vocabulary, idf, index, np.array(doc_ids, np.int64), np.array(labels, np.int32), prior, k)
+    rows.sort(key=lambda row: (row[2].terms[row[2].weights.argmax()], row[2].rest, row[0]))
+    doc_ids, labels, vectors = zip(*rows) if rows else ((), (), ())
+    index, prior = BlockMaxIndex(vectors, vocabulary.count), (toxic_blank + 0.5) / (blank + 2)
+    return ToxicityModel(vocabulary, term_weights, index, np.array(doc_ids, int), np.array(labels, int), prior, k)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -234,8 +244,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         model = shared.value
         for batch in batches:
             shares = []
-            for doc_id, terms, weights in zip(batch["doc_id"].to_pylist(), batch["terms"], batch["weights"]):
-                rows, cosines = model.index.nearest(terms.values.to_numpy(), weights.values.to_numpy(), model.k + 1)
+            for doc_id, stored in zip(batch["doc_id"].to_pylist(), batch["vector"]):
+                rows, cosines = model.index.nearest(_vector(stored.as_py()), model.k + 1)
                 others = np.flatnonzero(model.doc_ids[rows] != doc_id)[: model.k]
                 shares.append(model.toxic_share(rows[others], cosines[others]))
             yield {"share": shares, "toxic": batch["toxic"]}
