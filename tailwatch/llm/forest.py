@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.llm import vectors
-from tailwatch.llm.tasks import Columns, column_function, lists
+from tailwatch.llm.tasks import Columns, lists
 from tailwatch.llm.vectors import Space, matrix
 from tailwatch.runtime import WorkingTables, store
 
@@ -122,7 +122,7 @@ def approximate_neighbours(
             cells = shared.value.leaves_of(space.lift_rows(matrix(rows)))
             return {"cells": lists(cells.ravel(), np.arange(len(rows) + 1) * trees)}
 
-        indexed = working.store(_with_cells(corpus, file))
+        indexed = working.store(space.with_cells(corpus, file))
         leaf_rows = np.zeros(forest.offsets.size, np.int64)
         for leaf, count in indexed.select(F.explode("cells")).groupBy("col").count().collect():
             leaf_rows[leaf] = count
@@ -132,18 +132,14 @@ def approximate_neighbours(
             points = space.lift_queries(matrix(rows))
             return {"cells": [shared.value.probes(point, least_leaves, k + 1, leaf_rows) for point in points]}
 
-        hits = vectors.probe_cells(working.store(_with_cells(queries, probe)), indexed, k)
+        hits = vectors.probe_cells(working.store(space.with_cells(queries, probe)), indexed, k)
         return store(vectors.ranked(vectors.merge_hits(hits, k)).withColumn("measured_recall", F.lit(measured)))
 
 
-def _with_cells(rows: DataFrame, choose) -> DataFrame:
-    return rows.withColumn("cells", column_function(choose, "cells array<int>")(F.col("embedding"))["cells"])
-
-
 def _leaves_needed(
     forest: Forest, space: Space, trial: pa.RecordBatch, indexed: DataFrame, k: int, recall: float
 ) -> tuple[int, float]:
-    """The fewest leaves per query in which the trial queries find ``recall`` of their true neighbours, and the share."""
+    """The fewest leaves in which the trial queries find ``recall`` of their true neighbours, and what they find."""
     truth = vectors.ranked(vectors.scan_all(trial, indexed, k))
     homes: dict[int, list[list[int]]] = {}
     for query_id, cells in indexed.join(F.broadcast(truth), "vec_id").select("query_id", "cells").collect():

@@ -87,9 +87,8 @@ def exact_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 10, scale:
         ends = itertools.chain([0], (FIRST_ANNULI * GROWTH**step for step in itertools.count()))
         for first, last in itertools.takewhile(lambda span: span[0] < len(annuli.cells), itertools.pairwise(ends)):
             expand = partial(_expansion, annuli=shared, space=space, places=slice(first, last))
-            floors = hits.select(F.col("query_id").alias("vec_id"), F.get("scores", k - 1).cast("double").alias("floor"))
-            cells = column_function(expand, "cells array<int>")(F.col("embedding"), F.col("floor"))["cells"]
-            probes = queries.join(floors, "vec_id", "left").withColumn("cells", cells)
+            floors = hits.selectExpr("query_id AS vec_id", f"double(get(scores, {k - 1})) AS floor")
+            probes = space.with_cells(queries.join(floors, "vec_id", "left"), expand, F.col("floor"))
             probes = working.store(probes.where(F.size("cells") > 0))
             if probes.isEmpty():
                 break

@@ -4,23 +4,24 @@ An index puts every row into some *cells* and tells each query which to probe. Q
 meet in tiles of bounded size, so a cell that holds a third of all rows is spread like any other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailwatch.llm.inputs import one_row_per_id
-from tailwatch.llm.tasks import Columns, flattened, lists, map_batches, map_groups
+from tailwatch.llm.tasks import Columns, column_function, flattened, lists, map_batches, map_groups
 from tailwatch.llm.tiles import tiles_of
 
 # About this many queries and this many rows make a tile.
 TILE_ROWS = 1024
 
-# An index is fitted on a sample of at most this many components (16 MB), and has at most this many cells.
+# An index is fitted on a sample of at most so many rows and components (16 MB), and has at most so many cells.
+SAMPLE_ROWS = 2**15
 SAMPLE_VALUES = 2**21
 MAX_CELLS = 2**17
 
@@ -55,9 +56,14 @@ class Space:
         """The vectors of this dimension; no other has an inner product with the corpus."""
         return vectors.where(F.size("embedding") == self.dimension)
 
+    def with_cells(self, vectors: DataFrame, choose: Callable[..., Columns], *arguments: Column) -> DataFrame:
+        """Add the ``cells`` that ``choose`` gives for a few vectors at a time, since each may get very many."""
+        cells = column_function(choose, "cells array<int>", chunk_size=256 * self.dimension)
+        return vectors.withColumn("cells", cells(F.col("embedding"), *arguments)["cells"])
+
     def sample(self, corpus: DataFrame) -> np.ndarray:
-        """The lifted rows with the least hashes of their ids, at most ``SAMPLE_VALUES`` components in all."""
-        size = max(SAMPLE_VALUES // self.dimension, 1)
+        """The lifted rows with the least hashes of their ids, as many as a sample may have."""
+        size = min(max(SAMPLE_VALUES // self.dimension, 1), SAMPLE_ROWS)
         lot = F.xxhash64("vec_id") / 2.0**64 + 0.5
         drawn = corpus.where(lot <= 2 * (size + 32) / self.rows).orderBy(lot, "vec_id").limit(size)
         return self.lift_rows(matrix(drawn.toArrow()["embedding"].combine_chunks()))
