@@ -7,7 +7,7 @@ by itself in one scan, without a shuffle.
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -245,10 +245,14 @@ def _placed_cells(table: Element, style: _Style, outside: Element) -> Iterator[l
             if column < ALIGNED_COLUMNS:
                 free_from |= dict.fromkeys(range(column, column + span), number + _number(cell, "rowspan", 1))
             column += span
+        while cells and not cells[-1].lines:
+            cells.pop()
         yield cells
 
 
-def _displayed(parent: Element, style: _Style, tags, outside: Element) -> Iterator[tuple[Element, _Style]]:
+def _displayed(
+    parent: Element, style: _Style, tags: Container[str], outside: Element
+) -> Iterator[tuple[Element, _Style]]:
     """The rows or cells of a part of a table, through any groups around them. Other content goes to ``outside``."""
     for child in parent.children:
         if isinstance(child, str) or not (child.tag in tags or child.tag in ROW_GROUPS or child.tag == "form"):

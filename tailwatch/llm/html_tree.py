@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 # Elements below this depth become siblings, as in browsers, so that no page can exhaust the stack.
 MAX_DEPTH = 128
@@ -82,10 +82,13 @@ def parse_html(page: str) -> Element:
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of text with the tag after it: whether that ends an element, its name and its attributes."""
-    at = 1 if page.startswith("﻿") else 0
+    at = 1 if page.startswith("\ufeff") else 0
     while found := _MARKUP.search(page, at):
         slash, tag, attributes = found.groups("")
         tag = tag.lower()
+        if tag in ("style", "title") and attributes.endswith("/"):
+            # Drawings have such empty elements, which must not swallow the rest of the page.
+            tag = ""
         yield _resolved(page[at : found.start()]), bool(slash), tag, attributes
         at = found.end()
         if tag in RAW_TEXT and not slash:
@@ -147,7 +150,7 @@ class _TreeBuilder:
         elif tag not in ("body", "html"):
             self._close(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else _SCOPE)
 
-    def _depth_of(self, tags, scope) -> int:
+    def _depth_of(self, tags: Container[str], scope: Container[str]) -> int:
         """The depth of the innermost open element of ``tags`` that no element of ``scope`` lies within, or 0."""
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
@@ -156,7 +159,7 @@ class _TreeBuilder:
                 break
         return 0
 
-    def _close(self, tags, scope) -> bool:
+    def _close(self, tags: Container[str], scope: Container[str]) -> bool:
         if depth := self._depth_of(tags, scope):
             del self.open[depth:]
         return bool(depth)
