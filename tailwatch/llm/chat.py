@@ -73,8 +73,8 @@ def parse_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         return {"turns": turns, "loss_text": masked}
 
     parse = column_function(read, "turns array<struct<role: string, text: string>>, loss_text string")
-    rows = formatted.select("conv_id", "section", "part", "text", parse(F.col("text"), F.col("loss_spans")).alias("read"))
-    return rows.select("conv_id", "section", "part", "text", "read.*")
+    kept = "conv_id", "section", "part", "text"
+    return formatted.select(*kept, parse(F.col("text"), F.col("loss_spans")).alias("read")).select(*kept, "read.*")
 
 
 def conversation_digests(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailwatch.llm import forest, html_text, jaccard, packing, pieces, pii, pivots, repeats, toxicity
+from tailwatch.llm import chat, forest, html_text, jaccard, packing, pieces, pii, pivots, repeats, toxicity
 from tailwatch.llm.inputs import read_corpus_table
 from tailwatch.runtime import use_all_cores
 
@@ -38,7 +38,8 @@ def training_sequences(docs: DataFrame) -> DataFrame:
     """Documents as sequences of up to 4096 ids. Each holds one piece, whose ``offset`` is therefore 0."""
     packed = packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_OF_DOCUMENT, by_word=True)
     offset = F.lit(0).cast("long").alias("offset")
-    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", offset, "batch_id", "ids")
+    piece = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
+    return packed.select(*piece, "sequence_id", offset, "batch_id", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle FROM worded WHERE len(words) > 0),
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM worded WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(DISTINCT shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 overlapping AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle)
@@ -66,7 +68,8 @@ overlapping AS (
 links AS (
     SELECT one, other FROM overlapping JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * shared >= 80 * (a.n + b.n - shared)),
-reach AS (SELECT doc_id, doc_id AS reached FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached),
+reach AS (
+    SELECT doc_id, doc_id AS reached FROM sizes UNION SELECT doc_id, other FROM reach JOIN links ON one = reached),
 equal AS (
     SELECT one AS doc_id, min(other) AS class_id
     FROM overlapping JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -148,6 +151,11 @@ FROM scored QUALIFY rank <= 10
 """
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation for training, with the assistant's texts under the loss mask."""
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every web page into the text that a reader sees on it."""
     return html_text.extract_text(use_all_cores(read_corpus_table(spark, data_dir, "pages").select("page_id", "html")))

@@ -196,7 +196,8 @@ def redacted(text: Column, spans: Column) -> Column:
     def rewrite(ordered: Column, reached: Column, data: Column) -> Column:
         def up_to(span: Column, n: Column) -> Column:
             gap = F.substring(data, reached[n] + 1, span["byte_start"] - reached[n]).cast("string")
-            return F.when(span["byte_start"] >= reached[n], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            placeholder = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["byte_start"] >= reached[n], F.concat(gap, placeholder))
 
         rest = F.substring(data, F.element_at(reached, -1) + 1, F.length(data)).cast("string")
         return F.concat(F.array_join(F.transform(ordered, up_to), ""), rest)
