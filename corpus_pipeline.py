@@ -7,12 +7,14 @@ A null text passes through as null and is packed as an empty one. From the secon
 ``doc_id`` are one document and rows without one are left out. An empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailwatch.llm import jaccard, jobs, pii, repeats, toxicity
 from tailwatch.llm.inputs import read_corpus_table
-from tailwatch.runtime import WorkingTables, store
+from tailwatch.runtime import WorkingTables, build_session, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = working.store(stage(spark, docs, sf_dir))
         return store(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, which gets a subfolder per length")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.partitionBy("length").parquet(arguments.output)
