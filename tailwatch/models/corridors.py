@@ -162,7 +162,7 @@ def _bundle_segments(paths: DataFrame) -> DataFrame:
 
 def _along(bundles: DataFrame, step: float) -> DataFrame:
     """Points at most ``step`` apart along each bundle, at least one per segment, with the heading there."""
-    start, end = Vector.named("start."), Vector.named("end.")
+    start, end, heading = Vector.named("start."), Vector.named("end."), Vector.named("heading_")
     return (
         bundles.select("bundle", "flights", F.inline("segments"))
         .withColumn("steps", F.greatest(F.ceil(_chord(start, end) / step), F.lit(1)))
@@ -173,7 +173,7 @@ def _along(bundles: DataFrame, step: float) -> DataFrame:
             *_between(start, end, (F.col("step") - 0.5) / F.col("steps")).aliased(),
             *_minus(end, start).aliased("heading_"),
         )
-        .select("bundle", "flights", *Vector.named().unit().aliased(), *Vector.named("heading_").unit().aliased("heading_"))
+        .select("bundle", "flights", *Vector.named().unit().aliased(), *heading.unit().aliased("heading_"))
     )
 
 

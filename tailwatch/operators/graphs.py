@@ -37,16 +37,16 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     )
     with WorkingTables() as working:
         links = working.store(edges.select(*scope, F.inline(both_ways)).distinct())
-        # A merge has a row per node, and a node has at least one link, which is as wide.
-        merge_bytes = measure(links)
         merges = []
-        while not merges or not links.isEmpty():
-            merges.append(working.store(_merge_targets(links, scope, len(merges), 2 * merge_bytes)))
-            earlier, links = links, working.store(_contracted(links, merges[-1], scope, merge_bytes))
+        # A merge has a row per node and each node has a link, so the links' size bounds the merge's.
+        while (link_bytes := measure(links)) or not merges:
+            merge = working.store(_merge_targets(links, scope, len(merges), 2 * link_bytes))
+            earlier, links = links, working.store(_contracted(links, merge, scope, link_bytes))
             working.release(earlier)
+            merges.append((merge, link_bytes))
 
-        labels = merges.pop()
-        for merge in reversed(merges):
+        labels, _ = merges.pop()
+        for merge, merge_bytes in reversed(merges):
             later = labels.select(*scope, F.col("node").alias("component"), F.col("component").alias("final"))
             labels = join_lookup(merge, later, [*scope, "component"], "left", merge_bytes).select(
                 *scope, "node", F.coalesce("final", "component").alias("component")

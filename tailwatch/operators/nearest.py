@@ -171,7 +171,8 @@ def _quartered(anchored: DataFrame, tie: float) -> DataFrame:
     return (
         anchored.mapInArrow(prune, f"level long, row long, column long, {_SITE}")
         .withColumn("part", F.explode(F.lit([0, 1, 2, 3])))
-        .selectExpr("level + 1 AS level", "2 * row + part div 2 AS row", "2 * column + part % 2 AS column", *AXES, "code")
+        .selectExpr("level + 1", "2 * row + part div 2", "2 * column + part % 2", *AXES, "code")
+        .toDF(*_REGION, *AXES, "code")
     )
 
 

@@ -145,7 +145,8 @@ moments AS (
         count(*) FILTER (took_off AND batch_time = end_time) AS takeoffs
     FROM (
         SELECT DISTINCT ident,
-            unnest([start_time, end_time] || range(ceil(start_time / 3600)::BIGINT * 3600, end_time, 3600)) AS batch_time
+            unnest([start_time, end_time] || range(ceil(start_time / 3600)::BIGINT * 3600, end_time, 3600))
+                AS batch_time
         FROM visits)
     JOIN visits USING (ident)
     WHERE batch_time BETWEEN start_time AND end_time GROUP BY ALL)

@@ -31,7 +31,8 @@ def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placeable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that :func:`enriched_flights` keeps, without a search: all, unless no airport has a position."""
-    return newest_flights(spark, data_dir).where(read_table(spark, data_dir, "airports").where(is_positioned()).exists())
+    hubs = read_table(spark, data_dir, "airports").where(is_positioned())
+    return newest_flights(spark, data_dir).where(hubs.exists())
 
 
 def new_warehouse(spark: SparkSession, data_dir: str, *, seeds: bool = False, history: bool = False) -> Warehouse:

@@ -58,7 +58,7 @@ def test_a_mixed_fleet_in_still_air_gives_no_significant_wind(spark):
     fleet = [(130.0, to) for to in (200.0, 250.0, 290.0, 330.0, 80.0)]
     fleet += [(250.0, to) for to in (20.0, 70.0, 110.0, 160.0, 270.0)]
     level = {"baro_altitude": 7000.0, "vertical_rate": 0.0}
-    rows = [report(t, str(n), velocity=speed, true_track=to, **level) for n, (speed, to) in enumerate(fleet) for t in range(50)]
+    rows = [report(t, str(to), velocity=speed, true_track=to, **level) for speed, to in fleet for t in range(50)]
     (wind,) = airspace.winds_aloft(history(spark, *rows)).collect()
     assert wind.eastward_kts > 50 and wind.error_kts > 50 and not wind.significant
 
@@ -73,12 +73,14 @@ def test_winds_of_the_sample_are_the_least_squares_fit(spark, sample_dir):
     expected = []
     for cell, rows in cruise.groupby([cruise.latitude // 10, cruise.longitude // 10, cruise.feet // 10_000 * 10_000]):
         angles = np.radians(rows.true_track)
-        passes = rows.assign(east=np.sin(angles), north=np.cos(angles), one=1.0).groupby(["icao24", rows.true_track // 30])
+        terms = rows.assign(east=np.sin(angles), north=np.cos(angles), one=1.0)
+        passes = terms.groupby(["icao24", rows.true_track // 30])
         inputs, speeds = passes[["east", "north", "one"]].mean().values, passes.velocity.mean().values
         if len(rows) >= 30 and len(inputs) >= 8 and np.linalg.det(np.cov(inputs[:, :2].T, bias=True)) >= 0.02:
             fit, (squares,), *_ = np.linalg.lstsq(inputs, speeds)
             error = np.sqrt(squares / (len(inputs) - 3) * np.linalg.inv(inputs.T @ inputs)[:2, :2].trace())
-            expected.append((*cell, len(rows), *np.round(np.append(fit, error) * KNOTS), np.hypot(*fit[:2]) > 3 * error))
+            knots = np.round(np.append(fit, error) * KNOTS)
+            expected.append((*cell, len(rows), *knots, np.hypot(*fit[:2]) > 3 * error))
     assert expected and tuples(jobs.winds_aloft(spark, sample_dir)) == expected
 
 
@@ -113,6 +115,23 @@ def test_an_aircraft_parked_for_days_counts_in_every_hour_between(spark):
     assert tuples(routes.airfield_movements(visits)) == expected
 
 
+def test_only_a_place_where_aircraft_keep_standing_far_from_any_airfield_is_proposed(spark):
+    def standing(name: str, latitude: float, reports: int, velocity: float = 3.0) -> list[dict]:
+        return track(name, [(latitude, 20.0)] * reports, on_ground=True, velocity=velocity)
+
+    rows = standing("a", 11.0, 2) + standing("b", 11.0, 1) + standing("listed", 10.02, 5)
+    rows += standing("once", 12.0, 2) + standing("wrong flag", 13.0, 5, velocity=200.0)
+    found = routes.unlisted_airfields(history(spark, *rows), frame(spark, schemas.AIRFIELDS, [FIELD]))
+    assert tuples(found) == [(88, 160, 11.0, 20.0, 3, 2)]
+
+
+def test_a_partial_delivery_and_a_flood_stand_out_from_the_hour_before(spark):
+    volumes = [20] * 9 + [10, 21, 40]
+    rows = [report(300 * n, str(aircraft)) for n, volume in enumerate(volumes) for aircraft in range(volume)]
+    found = reception.volume_anomalies(history(spark, *rows, report(86400, "after an outage")))
+    assert tuples(found) == [(2700, "drop", 10, 20.0, 50.0), (3300, "surge", 40, 211 / 11, 208.5)]
+
+
 def test_an_outage_of_the_whole_feed_is_no_reception_gap(spark):
     rows = [report(when, "steady") for when in (0, 300, 600, 3000)] + [report(when, "patchy") for when in (0, 600)]
     assert tuples(reception.reception_gaps(history(spark, *rows))) == [(1, 2, 4, 1, 600, 25.0)]

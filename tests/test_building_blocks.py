@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tailwatch.operators import graphs, joins, sequences
 from tailwatch.operators.quantiles import percentiles
 from tailwatch.plans import airfields as jobs
+from tailwatch.runtime import WorkingTables, store
+from tailwatch.warehouse.locations import Location
 from tests.builders import table, tuples
 from tests.comparison import run_sql
 
@@ -103,14 +105,30 @@ def test_only_hot_keys_are_salted_and_into_as_many_parts_as_they_need(spark):
     assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 130
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 1000])
+def test_every_one_of_very_many_hot_keys_is_split(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(37_000).select(F.least(F.floor(F.col("id") / 3), F.lit(12_000)).alias("key"), "id")
+    dealt, copies = joins.salt_hot_keys(rows, rows.select("key").distinct(), ["key"], rows_per_task=2)
+    parts = copies.groupBy("key").agg(F.count("*").alias("parts"))
+    assert tuples(parts.groupBy("parts").count()) == [(2, 12_000), (500, 1)]
+    assert dealt.join(copies, ["key", "_salt"]).count() == 37_000
+
+
+def test_working_tables_are_removed_and_stored_ones_stay(spark):
+    with WorkingTables() as working:
+        passing = working.store(spark.range(3))
+        kept, (file, *_) = store(passing), passing.inputFiles()
+    assert kept.count() == 3 and not Location(spark, file).exists()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch, how):
     rows = table(spark, "key string, n long", [(["hot", "hot", "cold", "absent", None][n % 5], n) for n in range(200)])
     lookup = table(spark, "key string, name string", [("hot", "x"), ("hot", "y"), ("cold", None), (None, "z")])
-    assert joins.fits_broadcast(lookup)
+    assert 50 < joins.measure(lookup) <= joins.BROADCAST_BYTES
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 50)
     monkeypatch.setattr(joins, "KEY_ROWS_PER_TASK", 30)
-    assert not joins.fits_broadcast(lookup)
     assert tuples(joins.join_lookup(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
@@ -132,6 +150,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert tuples(groups.drop("component")) == [(0, 300, 301), (1000, 1199, 200), (5000, 5001, 2)]
 
 
+def test_a_hub_is_salted_in_a_graph_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "KEY_ROWS_PER_TASK", 20)
+    edges = table(spark, "origin long, destination long", [(0, n) for n in range(1, 200)] + [(300, 301)])
+    assert tuples(graphs.connected_components(edges).groupBy("component").count(), "count") == [(2,), (200,)]
+
+
 def test_least_costs_have_no_depth_limit_and_correct_early_guesses(spark):
     chain = [(n, n + 1, 1) for n in range(14)]
     edges = table(spark, "origin long, destination long, price long", chain + [(0, 10, 50), (14, 0, 1), (99, 0, 1)])

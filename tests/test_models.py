@@ -205,7 +205,8 @@ def test_the_whole_path_decides_whether_a_flight_follows_a_corridor(spark):
     rows = [row for name in "abc" for row in flight(name, straight)]
     rows += flight("s-shaped", 5 * np.sin(np.linspace(0, 2 * np.pi, 97)))
     # Its swerve lies between two waypoints, whereas no aircraft could have reached the spike.
-    rows += flight("swerving", np.where(np.arange(90) == 3, 1.5, 0)) + flight("spiked", np.where(np.arange(97) == 9, 30.0, 0))
+    rows += flight("swerving", np.where(np.arange(90) == 3, 1.5, 0))
+    rows += flight("spiked", np.where(np.arange(97) == 9, 30.0, 0))
     rows += flight("two", straight[:2]) + flight("one", straight[:1])
     found = corridors.cluster_flight_paths(history(spark, *rows))
     assert tuples(found, "icao24", "status", "outlier", "corridor_flights", "deviation_km") == [
@@ -223,7 +224,8 @@ def test_corridors_account_for_every_path(spark, folders, data):
     folder = folders[data]
     found = jobs.cluster_flight_paths(spark, folder).toPandas()
     leg = ["icao24", "start_time", "end_time", "reports"]
-    assert sorted(found[leg].values.tolist()) == sorted(run_sql(FLIGHT_LEGS_SQL, folder).to_pandas()[leg].values.tolist())
+    legs = run_sql(FLIGHT_LEGS_SQL, folder).to_pandas()
+    assert sorted(found[leg].values.tolist()) == sorted(legs[leg].values.tolist())
     followed = found[found.status == "follows"]
     assert len(followed) == found.corridor.count() and (followed.deviation_km <= 150).all()
     assert (followed.groupby("corridor").icao24.transform("size") == followed.corridor_flights).all()

@@ -149,11 +149,15 @@ def test_response_files_are_read_whole(spark, tmp_path):
     assert read_snapshots(spark, str(tmp_path), strict=False).count() == 2
 
 
+def as_value(token: str | None, kind: str) -> object:
+    return token if kind in ("string", "null") else json.loads(token)
+
+
 def test_a_record_comes_back_token_for_token(spark, tmp_path):
     odd = r'[" a1958b", "7", 1.50, -2E+3, "say \"1\"", [1,"x"], {"k":2}]'
     (tmp_path / "a.json").write_text(f'{{"time": 7, "states": [{json.dumps(FULL)}, {odd}]}}')
     full, other = tuples(read_snapshots(spark, str(tmp_path)), "ord", "state", "types")
-    assert [token if kind == "string" else json.loads(token or "null") for token, kind in zip(*full[1:])] == FULL
+    assert list(map(as_value, *full[1:])) == FULL
     assert other[1] == [" a1958b", "7", "1.50", "-2E+3", 'say "1"', '[1,"x"]', '{"k":2}']
     assert other[2] == ["string", "string", "number", "number", "string", "array", "object"]
 
@@ -168,7 +172,7 @@ def test_the_job_returns_every_record_of_every_readable_payload(spark, folders,
         for place, record in enumerate(json.loads(text)["states"])
     }
     found = {
-        (row.payload_id, row.ord): [t if kind in ("string", "null") else json.loads(t) for t, kind in zip(row.state, row.types)]
+        (row.payload_id, row.ord): list(map(as_value, row.state, row.types))
         for row in feed.read_snapshots(spark, folders[data]).collect()
     }
     assert found == expected

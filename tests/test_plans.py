@@ -75,11 +75,14 @@ def test_the_newest_snapshot_is_read_from_its_day_only(spark, tmp_path):
     assert "EqualTo(batch_time,86400)" in explained(newest)
 
 
-@pytest.mark.parametrize(("name", "days"), [("latest_snapshot", 1), ("top_countries", 1), ("active_alerts", 1), ("recent_batches", 2)])
+@pytest.mark.parametrize(
+    ("name", "days"), [("latest_snapshot", 1), ("top_countries", 1), ("active_alerts", 1), ("recent_batches", 2)]
+)
 def test_jobs_on_the_newest_snapshots_list_only_their_days_of_a_warehouse(spark, tmp_path, name, days):
     warehouse = init_warehouse(spark, tmp_path)
     warehouse.airports.append(frame(spark, schemas.AIRPORTS, [{"iata": "HUB", "latitude": 1.0, "longitude": 1.0}]))
-    warehouse.raw.append(history(spark, *(report(day * 86400 + n, "a", squawk="7700") for day in range(4) for n in range(12))))
+    rows = [report(day * 86400 + second, "a", squawk="7700") for day in range(4) for second in range(12)]
+    warehouse.raw.append(history(spark, *rows))
     listed = set(re.findall(r"snapshot_date=([\d-]+)", " ".join(all_jobs()[name](spark, str(tmp_path)).inputFiles())))
     assert listed == set(["1970-01-04", "1970-01-03"][:days])
 

@@ -22,7 +22,7 @@ from tailwatch.streaming.windows import AirlineActivity, AnomalyWindows, BatchQu
 from tailwatch.warehouse import ingest, tables
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.reports import snapshot_ledger
-from tests.builders import arrow_table, body, frame, history, report, staged, tuples
+from tests.builders import arrow_table, body, history, report, staged, tuples
 from tests.comparison import assert_same_rows, run_sql
 
 LIVE_TABLES = [
@@ -67,7 +67,8 @@ def test_many_micro_batches_leave_few_folders_and_never_rewrite_the_bulk(spark,
     fleet = history(spark, *(report(0, f"{n * 7919:x}", latitude=n / 997) for n in range(20_000)))
     live = LastKnown(spark, tmp_path / "live", fleet)
     for load in range(1, 13):
-        deliver(tmp_path / "inbox", arrow_table(schemas.STAGED, staged(load, report(load, "0"), report(load, f"new{load}"))))
+        rows = staged(load, report(load, "0"), report(load, f"new{load}"))
+        deliver(tmp_path / "inbox", arrow_table(schemas.STAGED, rows))
     reader = spark.readStream.schema(schemas.STAGED).option("maxFilesPerTrigger", 1)
     known = live.catch_up(reader.parquet(str(tmp_path / "inbox")))
 

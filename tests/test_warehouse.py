@@ -122,7 +122,8 @@ def test_a_crash_between_the_days_of_a_metrics_commit_loses_no_row(spark, tmp_pa
 
 def test_a_backlog_is_landed_in_groups_of_whole_runs(spark, tmp_path, monkeypatch):
     runs = {1: [body(200, "a"), body(200, "b")], 2: [body(100, "a")], 3: [body(200, "c")], 4: [body(300, "a")]}
-    rows = [{"payload_id": 10 * run + n, "run_id": run, "body": text} for run in runs for n, text in enumerate(runs[run])]
+    bodies = [(run_id, text) for run_id, texts in runs.items() for text in texts]
+    rows = [{"payload_id": n, "run_id": run_id, "body": text} for n, (run_id, text) in enumerate(bodies)]
     warehouse, groups = set_up(spark, tmp_path), []
 
     def land(target: Warehouse, group) -> int:
