@@ -22,8 +22,8 @@ from tailwatch.llm.words import Words, utf8
 from tailwatch.runtime import store
 from tailwatch.warehouse.locations import Location
 
-# The sequences of one length are numbered in 2 ** SHARD_BITS parts, so that no task has to sort them all.
-SHARD_BITS = 14
+# The sequences of one length are numbered in several parts per task, but in at most 2 ** MAX_SHARD_BITS.
+MAX_SHARD_BITS = 16
 
 
 def pack_documents(
@@ -89,9 +89,10 @@ def _pieces(ids: np.ndarray, doc_tokens: np.ndarray, max_length: int) -> Columns
 def _numbered(pieces: DataFrame, batch_tokens: int) -> DataFrame:
     """Add ``sequence_id`` and ``batch_id``. A piece's place in its bucket follows from the counts of the shards."""
     lot = F.xxhash64("doc_id", "start")
-    sharded = pieces.withColumn("shard", F.shiftright(lot, 64 - SHARD_BITS))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = pieces.withColumn("shard", F.shiftright(lot, 64 - min(tasks.bit_length() + 2, MAX_SHARD_BITS)))
     earlier_shards = Window.partitionBy("length").orderBy("shard")
-    # At most 2 ** SHARD_BITS rows per length, whatever the size of the corpus.
+    # At most 2 ** MAX_SHARD_BITS rows per length, whatever the size of the corpus.
     shards = sharded.groupBy("length", "shard").count()
     shards = store(shards.withColumn("before", F.sum("count").over(earlier_shards) - F.col("count")))
 
