@@ -9,8 +9,6 @@ bundle that passes through it as an axis, and a bundle chooses among the axes of
 Last, every report of a path is measured against the axis that its bundle has chosen.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ from tailwatch.functions.geo import (
     reach,
 )
 from tailwatch.functions.times import CONTACT_GAP_S, HOUR_S
-from tailwatch.operators.joins import first_per_key, join_lookup
+from tailwatch.operators.joins import compute_once, first_per_key, join_lookup
 from tailwatch.operators.plausibility import is_jump
 from tailwatch.operators.proximity import cube_id, with_cubes_near
 from tailwatch.operators.sequences import runs, with_nearby, with_previous, with_running_total
@@ -57,8 +55,8 @@ def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int =
         legs = working.store(legs.select(*LEG, "end_time", "reports"))
         fixes = working.store(_fixes(raw, legs))
         paths = working.store(_paths(fixes, side, working))
-        segments = working.store(_bundle_segments(paths))
-        axes = working.store(_best_axes(segments, _elected_axes(segments, side, working), width_km, working))
+        bundles = working.store(_bundles(paths))
+        axes = working.store(_best_axes(bundles, _elected_axes(bundles, side, working), width_km, working))
 
         chosen = working.store(join_lookup(paths.drop("waypoints"), axes, ["bundle"]).drop("bundle"))
         measured = working.store(_deviations(join_lookup(fixes, chosen, LEG), [*LEG, "corridor"]))
@@ -144,27 +142,22 @@ def _paths(fixes: DataFrame, side: float, working: WorkingTables) -> DataFrame:
     )
 
 
-def _bundle_segments(paths: DataFrame) -> DataFrame:
-    """Each ``bundle`` with its ``flights`` and the ``segments`` between its mean waypoints."""
+def _bundles(paths: DataFrame) -> DataFrame:
+    """Each ``bundle`` with its ``flights`` and its mean ``waypoints``."""
     means = [
         F.struct(*Vector(*(F.sum(F.col("waypoints")[n][axis]) for axis in AXES)).aliased()) for n in range(SEGMENTS + 1)
     ]
     on_globe = F.transform("sums", lambda total: F.struct(*Vector.within(total).unit().aliased()))
-    waypoints = [F.col("waypoints")[n] for n in range(SEGMENTS + 1)]
-    segments = F.array(*(F.struct(start.alias("start"), end.alias("end")) for start, end in pairwise(waypoints)))
-    return (
-        paths.groupBy("bundle")
-        .agg(F.count("*").alias("flights"), F.array(*means).alias("sums"))
-        .withColumn("waypoints", on_globe)
-        .select("bundle", "flights", segments.alias("segments"))
-    )
+    sums = paths.groupBy("bundle").agg(F.count("*").alias("flights"), F.array(*means).alias("sums"))
+    return sums.select("bundle", "flights", on_globe.alias("waypoints"))
 
 
 def _along(bundles: DataFrame, step: float) -> DataFrame:
     """Points at most ``step`` apart along each bundle, at least one per segment, with the heading there."""
     start, end, heading = Vector.named("start."), Vector.named("end."), Vector.named("heading_")
     return (
-        bundles.select("bundle", "flights", F.inline("segments"))
+        bundles.select("*", F.posexplode(F.slice("waypoints", 2, SEGMENTS)).alias("segment", "end"))
+        .withColumn("start", F.get("waypoints", F.col("segment")))
         .withColumn("steps", F.greatest(F.ceil(_chord(start, end) / step), F.lit(1)))
         .withColumn("step", F.explode(F.sequence(F.lit(1), "steps")))
         .select(
@@ -199,21 +192,36 @@ def _best_axes(bundles: DataFrame, elected: DataFrame, width_km: int, working: W
     )
     option = ["bundle", "corridor", "traffic"]
     same_way = join_lookup(around, elected, LANE).where(heading.dot(Vector.named("way_")) >= MIN_HEADING_COSINE)
-    axes = bundles.select(F.col("bundle").alias("corridor"), F.col("segments").alias("axis"))
+    axes = bundles.select(F.col("bundle").alias("corridor"), F.col("waypoints").alias("axis"))
     offered = join_lookup(working.store(same_way.select(option).distinct()), axes, ["corridor"]).join(bundles, "bundle")
-    waypoints = F.inline(F.array_append(F.col("segments.start"), F.element_at("segments.end", -1)))
-    fitting = _deviations(offered.select(*option, "axis", waypoints), option).where(F.col("deviation_km") <= width_km)
+    waypoints = offered.select(*option, "axis", F.inline("waypoints"))
+    fitting = _deviations(waypoints, option).where(F.col("deviation_km") <= width_km)
     options = fitting.select(option).union(bundles.select("bundle", "bundle", F.lit(0)))
     best = working.store(first_per_key(options, ["bundle"], [F.desc("traffic"), "corridor"]).drop("traffic"))
     return join_lookup(best, axes, ["corridor"])
 
 
 def _deviations(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, ``deviation_km``: how far its farthest point is from the nearest segment of its ``axis``."""
-    here = Vector.named()
+    """Per key, ``deviation_km``: how far its farthest point is from its ``axis``.
 
-    def cosine(segment: Column) -> Column:
-        start, end = Vector.within(segment["start"]), Vector.within(segment["end"])
-        return cosine_to_arc(here.dot(start), here.dot(end), start.dot(end))
+    A point is measured against the two segments at its nearest waypoint. The products are spelled out, as
+    Spark runs array lambdas many times slower.
+    """
 
-    return points.groupBy(keys).agg(cosine_to_km(F.min(F.array_max(F.transform("axis", cosine)))).alias("deviation_km"))
+    def waypoint(number: Column | int) -> Vector:
+        return Vector.within(F.get("axis", number))
+
+    nearest = F.col("nearest")
+    far_ends = {"span_before": nearest - 1, "span_after": nearest + 1}
+    cosines = F.array(*(Vector.named().dot(waypoint(number)) for number in range(SEGMENTS + 1)))
+    spans = {name: waypoint(nearest).dot(waypoint(end)) for name, end in far_ends.items()}
+    to_nearest = F.get("cosines", nearest)
+    to_segments = [cosine_to_arc(to_nearest, F.get("cosines", end), F.col(name)) for name, end in far_ends.items()]
+    return (
+        compute_once(points, cosines=cosines)
+        .withColumn("nearest", F.array_position("cosines", F.array_max("cosines")).cast("int") - 1)
+        .transform(compute_once, **spans)
+        .withColumn("cosine", F.greatest(*to_segments))
+        .groupBy(keys)
+        .agg(cosine_to_km(F.min("cosine")).alias("deviation_km"))
+    )
