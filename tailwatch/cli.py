@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tailwatch import schemas
 from tailwatch.functions.rules import DEFAULT_THRESHOLDS, Thresholds
+from tailwatch.operators.loads import lacks_key
 from tailwatch.operators.quality import MAX_AGE_MIN, MIN_COVERAGE
 from tailwatch.plans.catalog import all_jobs, purpose
 from tailwatch.plans.live import LIVE_TABLES, open_live_table
@@ -22,9 +23,11 @@ from tailwatch.streaming.ingest import ingest_loop, ingest_new_files
 from tailwatch.streaming.runner import DEFAULT_INTERVAL_S, keep_running
 from tailwatch.warehouse import reports
 from tailwatch.warehouse.compaction import compact_warehouse
-from tailwatch.warehouse.ingest import adopt, backfill, refresh
+from tailwatch.warehouse.hindsight import flights_as_of
+from tailwatch.warehouse.ingest import ImportRefused, backfill, import_export, refresh
 from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
+from tailwatch.warehouse.restating import restate
 from tailwatch.warehouse.tables import Table
 
 SHOWN_ROWS = 30
@@ -41,12 +44,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return arguments.command(build_session(), arguments) or 0
 
 
-def _init(spark: SparkSession, arguments: Namespace) -> None:
-    """Create or upgrade a warehouse, fill its empty lookup lists and take over an existing history."""
+def _init(spark: SparkSession, arguments: Namespace) -> int:
+    """Create or upgrade a warehouse, fill its empty lookup lists and import a history, all or nothing."""
     warehouse = init_warehouse(spark, arguments.warehouse, _lookup_files(spark, arguments))
     if arguments.history:
-        adopt(warehouse, spark.read.schema(schemas.HISTORY).parquet(arguments.history))
-        refresh(warehouse)
+        export = spark.read.schema(schemas.HISTORY).parquet(arguments.history)
+        try:
+            import_export(warehouse, export.where(~lacks_key()) if arguments.skip_null_keys else export)
+        except ImportRefused as refusal:
+            print(f"nothing was imported: {refusal}; --skip-null-keys leaves them out")
+            return 1
+    return 0
 
 
 def _once(spark: SparkSession, arguments: Namespace) -> None:
@@ -75,6 +83,18 @@ def _backfill(spark: SparkSession, arguments: Namespace) -> None:
     backfill(Warehouse.open(spark, arguments.warehouse), arguments.days)
 
 
+def _restate(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace the lookup lists by new editions, restate the marts and list the reports that change."""
+    changes = restate(Warehouse.open(spark, arguments.warehouse), _lookup_files(spark, arguments))
+    _present(spark, {"changes": changes}, arguments.output)
+
+
+def _review(spark: SparkSession, arguments: Namespace) -> None:
+    """Report the current flights as they were known at past moments."""
+    moments = arguments.as_of and spark.createDataFrame([(moment,) for moment in arguments.as_of], "as_of long")
+    _present(spark, {"flights": flights_as_of(Warehouse.open(spark, arguments.warehouse), moments)}, arguments.output)
+
+
 def _compact(spark: SparkSession, arguments: Namespace) -> None:
     """Merge each day's small files and list the folders that can be expired."""
     warehouse = Warehouse.open(spark, arguments.warehouse)
@@ -169,7 +189,12 @@ def _parser() -> ArgumentParser:
         for name, default in asdict(DEFAULT_THRESHOLDS).items()
     ]
     options = {
-        _init: [warehouse, seeds, _option("--history", help="Parquet folder of reports to start from")],
+        _init: [
+            warehouse,
+            seeds,
+            _option("--history", help="Parquet folder of reports to start from"),
+            _option("--skip-null-keys", action="store_true", help="leave such rows out instead of refusing it all"),
+        ],
         _once: [warehouse, seeds, payloads, layout],
         _loop: [warehouse, seeds, payloads, layout, *pace],
         _refresh: [
@@ -179,6 +204,8 @@ def _parser() -> ArgumentParser:
             _option("--staged", help="Parquet folder of typed loads"),
         ],
         _backfill: [warehouse, _option("--days", nargs="+", metavar="YYYY-MM-DD", help="UTC dates; default all")],
+        _restate: [warehouse, _option("--seeds", required=True, help="folder with the new editions"), output],
+        _review: [warehouse, _option("--as-of", type=int, nargs="+", help="epoch seconds; default now"), output],
         _compact: [warehouse],
         _check: [warehouse, output],
         _overview: [warehouse, output],

@@ -32,7 +32,7 @@ def require_keys(rows: DataFrame, keys: Sequence[str] = tuple(STATE_KEY)) -> Dat
     return rows.withColumns({key: F.coalesce(key, F.raise_error(f"{key} must not be null")) for key in keys})
 
 
-def dedupe_states(rows: DataFrame, order: Sequence[str] = tuple(STAGED_ORDER)) -> DataFrame:
+def dedupe_states(rows: DataFrame, order: Sequence[Column | str] = tuple(STAGED_ORDER)) -> DataFrame:
     """One whole row per aircraft and snapshot: the first in delivery ``order``."""
     return first_per_key(rows, STATE_KEY, order)
 

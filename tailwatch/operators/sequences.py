@@ -87,8 +87,10 @@ def with_least_later(rows: DataFrame, keys: Sequence[str], value: str, name: str
     return _with_lent_rows(sliced, lent, name, least_before(value, Window.partitionBy(*keys, "_slice")))
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add column ``name``: the sum of ``value`` over the key's rows up to and including this one.
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, total: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """Add column ``name``: the sum, minimum or maximum of ``value`` over the key's rows up to and including this one.
 
     Each slice is lent one row that stands for all earlier slices. Reads ``rows`` twice, but shuffles them once.
     """
@@ -96,11 +98,11 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], value: str, name: s
     sliced = _sliced(rows)
     lent = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.max("batch_time").alias("batch_time"), F.sum(value).alias(value))
-        .withColumns({"batch_time": F.max("batch_time").over(earlier), value: F.sum(value).over(earlier)})
+        .agg(F.max("batch_time").alias("batch_time"), total(value).alias(value))
+        .withColumns({"batch_time": F.max("batch_time").over(earlier), value: total(value).over(earlier)})
     )
     so_far = Window.partitionBy(*keys, "_slice").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    return _with_lent_rows(sliced, lent, name, F.sum(value).over(so_far))
+    return _with_lent_rows(sliced, lent, name, total(value).over(so_far))
 
 
 def _with_lent_rows(sliced: DataFrame, lent: DataFrame, name: str, windowed: Column) -> DataFrame:

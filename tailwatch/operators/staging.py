@@ -35,7 +35,7 @@ def with_units(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_flights(raw: DataFrame) -> DataFrame:
+def stage_flights(raw: DataFrame, *further_columns: str) -> DataFrame:
     """The staging form of raw rows: aviation units added, empty callsigns and squawks made null."""
     blanks = {name: blank_to_null(F.col(name)) for name in ("callsign", "squawk")}
-    return with_units(raw).withColumns(blanks).select(schemas.FLIGHTS.names)
+    return with_units(raw).withColumns(blanks).select(*schemas.FLIGHTS.names, *further_columns)

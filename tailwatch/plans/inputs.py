@@ -39,7 +39,7 @@ def new_warehouse(spark: SparkSession, data_dir: str, *, seeds: bool = False, hi
     """A new warehouse in the shared folder that has, if asked for, taken over the lookup lists and the history."""
     warehouse = init_warehouse(spark, scratch_path(spark, "warehouse"))
     lookup_lists = read_tables(spark, data_dir, "airports", "airlines") if seeds else []
-    adopt(warehouse, read_history(spark, data_dir) if history else None, *lookup_lists, has_unique_keys=True)
+    adopt(warehouse, read_history(spark, data_dir) if history else None, *lookup_lists, order=None)
     return warehouse
 
 

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwatch.functions.times import floor_to
+from tailwatch.operators.loads import STAGED_ORDER, lacks_key
 from tailwatch.plans.definitions import (
     HISTORY_OFFERS,
+    POSITIONED,
     STAGED_OFFERS,
     STATE_COLUMNS,
     enriched,
@@ -18,7 +21,7 @@ from tailwatch.plans.inputs import new_warehouse
 from tailwatch.runtime import scratch_path
 from tailwatch.schemas import STATE
 from tailwatch.sources.datasets import read_history, read_table, read_tables
-from tailwatch.warehouse import ingest, integrity, layers, loading, marts, reports
+from tailwatch.warehouse import hindsight, ingest, integrity, layers, loading, marts, reports, restating
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import PartitionedTable, by_day
 
@@ -44,7 +47,7 @@ def load_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_warehouse(spark, data_dir)
     with warehouse.writing():
-        loading.import_history(warehouse.raw, read_history(spark, data_dir), has_unique_keys=True)
+        loading.import_history(warehouse.raw, read_history(spark, data_dir), order=None)
         loading.land_staged(warehouse, read_table(spark, data_dir, "staged_states"))
     return warehouse.raw.read().select(STATE.names)
 
@@ -128,3 +131,72 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
     ingest.refresh(warehouse, staged=read_table(spark, data_dir, "staged_states"))
     return integrity.check_warehouse(warehouse)
+
+
+def import_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move an exported history into an empty warehouse, all or nothing, under the rules of the raw table.
+
+    The export is the stored reports followed by the staged ones. If null keys have it refused, it is imported
+    again without those rows. Returns the metrics mart, with each snapshot's rows in raw and in current flights.
+    """
+    history, staged = read_tables(spark, data_dir, "state_vectors", "staged_states")
+    export, order = history.unionByName(staged, allowMissingColumns=True), list(map(F.asc_nulls_first, STAGED_ORDER))
+    warehouse = new_warehouse(spark, data_dir, seeds=True)
+    try:
+        ingest.import_export(warehouse, export, order)
+    except ingest.ImportRefused:
+        ingest.import_export(warehouse, export.where(~lacks_key()), order)
+
+    figures = warehouse.metrics.read()
+    for name, table in {"raw_rows": warehouse.raw, "current_aircraft": warehouse.current}.items():
+        counts = table.read().groupBy("batch_time").agg(F.count("*").alias(name))
+        figures = figures.join(counts, "batch_time", "left").fillna({name: 0})
+    return figures
+
+
+_KEYED_OFFERS = f"""(
+    SELECT {STATE_COLUMNS}, load_id, stage_id AS turn, 0 AS ord FROM {POSITIONED}
+    WHERE icao24 IS NOT NULL AND batch_time IS NOT NULL)"""
+
+IMPORT_HISTORY_SQL = f"""
+WITH raw AS {stored(HISTORY_OFFERS, _KEYED_OFFERS)}
+SELECT m.*, total_aircraft::BIGINT AS raw_rows,
+    (SELECT count(*) FROM {enriched(newest("raw"))} c WHERE c.batch_time = m.batch_time) AS current_aircraft
+FROM {metrics("raw")} m"""
+
+
+def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the airport and airline lists by their newest editions, and show what that does to the history.
+
+    One row per report whose airline, nearest hub or distance from it changes, with all three before and after.
+    A malformed or empty edition replaces nothing.
+    """
+    warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
+    ingest.backfill(warehouse)
+    return restating.restate(warehouse, read_table(spark, data_dir, "lookup_files"))
+
+
+_REVIEWED = (
+    "as_of, icao24, batch_time, age_s, callsign, longitude, latitude, altitude_ft, airline, alert, nearest_airport, "
+    "nearest_airport_km"
+)
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str, step_s: int = 900) -> DataFrame:
+    """Look up the current flights as they were known at past moments, so that a review sees what operators saw.
+
+    The moments are the ends of the quarters of an hour in which rows were stored. One row per moment and aircraft
+    of the snapshot that was then the newest, as far as it had been delivered.
+    """
+    warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
+    moments = warehouse.raw.read().select(floor_to(hindsight.known_since() + step_s - 1, step_s).alias("as_of"))
+    return hindsight.flights_as_of(warehouse, moments).select(_REVIEWED.split(", "))
+
+
+SNAPSHOT_AS_OF_SQL = f"""
+WITH moments AS (SELECT DISTINCT ceil(epoch_us(ingested_at) / 900e6)::BIGINT * 900 AS as_of FROM state_vectors),
+known AS (
+    SELECT as_of, batch_time, icao24, as_of - batch_time AS age_s
+    FROM moments JOIN state_vectors ON epoch_us(ingested_at) <= as_of * 1000000
+    QUALIFY batch_time = max(batch_time) OVER (PARTITION BY as_of))
+SELECT {_REVIEWED} FROM known JOIN {enriched("state_vectors")} USING (batch_time, icao24)"""

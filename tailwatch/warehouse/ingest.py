@@ -4,12 +4,13 @@ Every step can be repeated, after a crash or with files delivered again, without
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwatch.operators.loads import drop_unpositioned, lacks_key
 from tailwatch.runtime import WorkingTables, concurrently
 from tailwatch.warehouse.layers import Warehouse, init_warehouse, seed_if_empty
 from tailwatch.warehouse.loading import import_history, land_payloads, land_staged
@@ -20,6 +21,12 @@ log = logging.getLogger(__name__)
 # A backlog of payloads is landed in groups of whole runs of about this size.
 GROUP_BYTES = 64 * 2**30
 
+FIRST_INGESTED = ("ingested_at",)
+
+
+class ImportRefused(ValueError):
+    """An export breaks the rules of the raw history, so none of it was stored."""
+
 
 def refresh(warehouse: Warehouse, *, payloads: DataFrame | None = None, staged: DataFrame | None = None) -> int:
     """Land feed payloads or typed loads in an existing warehouse, refresh its marts and return the rows offered.
@@ -72,16 +79,17 @@ def adopt(
     airports: DataFrame | None = None,
     airlines: DataFrame | None = None,
     *,
-    has_unique_keys: bool = False,
+    order: Sequence[Column | str] | None = FIRST_INGESTED,
 ) -> None:
     """Take over tables kept elsewhere: lookup lists where the seeds are empty, and a history with its metrics.
 
     Metrics can never be corrected, so they are derived from what the import has stored, once it has succeeded.
+    ``order`` decides between rows with one key; None is for a history that is known to have no such rows.
     """
 
     def take_over_history() -> None:
         had_rows = bool(warehouse.raw.partitions())
-        import_history(warehouse.raw, history, has_unique_keys)
+        import_history(warehouse.raw, history, order)
         stored = warehouse.raw.read()
         backfill_metrics(warehouse.metrics, stored, stored.where(F.col("load_id").isNull()) if had_rows else None)
 
@@ -93,6 +101,18 @@ def adopt(
         concurrently(warehouse.spark, *steps)
 
 
+def import_export(warehouse: Warehouse, export: DataFrame, order: Sequence[Column | str] = FIRST_INGESTED) -> None:
+    """Import an exported history as one unit and build the marts from what was stored; a repeat changes nothing.
+
+    One positioned row without its key has the whole export refused before anything is written.
+    """
+    if keyless := drop_unpositioned(export).where(lacks_key()).count():
+        log.error("the import into %s is refused for %d null key(s)", warehouse.root, keyless)
+        raise ImportRefused(f"{keyless} positioned row(s) of the export have no icao24 or no batch_time")
+    adopt(warehouse, export, order=order)
+    refresh(warehouse)
+
+
 def backfill(warehouse: Warehouse, days: list[str] | None = None) -> None:
     """Rebuild the enriched history from the raw one, for the given UTC dates or for all.
 

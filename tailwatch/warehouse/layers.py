@@ -2,8 +2,9 @@
 
 import logging
 from contextlib import AbstractContextManager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,10 @@ class Warehouse:
             self.enriched: schemas.ENRICHED_HISTORY,
         }
 
+    def seeds(self) -> dict[str, Table]:
+        """The lookup lists, by the names of the files that fill them."""
+        return {"airports.csv": self.airports, "airlines.csv": self.airlines}
+
     def writing(self) -> AbstractContextManager[None]:
         """Keep other writers out for a ``with`` block, so that no two of them can store the same key."""
         return exclusive(Location(self.spark, f"{self.root}/_writer"))
@@ -91,11 +96,9 @@ def init_warehouse(spark: SparkSession, root: str, lookup_files: DataFrame | Non
             elif added := table.evolve_schema(schema):
                 log.info("added %s to %s", ", ".join(added), table.folder.path)
         if lookup_files is not None:
-            concurrently(
-                spark,
-                lambda: seed_from_files(warehouse.airports, lookup_files.where(F.col("file_name") == "airports.csv")),
-                lambda: seed_from_files(warehouse.airlines, lookup_files.where(F.col("file_name") == "airlines.csv")),
-            )
+            seeds = warehouse.seeds().items()
+            offers = [(seed, lookup_files.where(F.col("file_name") == name)) for name, seed in seeds]
+            concurrently(spark, *(partial(seed_from_files, *offer) for offer in offers))
     return warehouse
 
 
@@ -107,12 +110,16 @@ def seed_if_empty(table: Table, rows: DataFrame) -> None:
 
 def seed_from_files(table: Table, files: DataFrame) -> None:
     """Offer CSV files to an empty lookup list in ``file_id`` order; the first sound one with records is taken."""
-    if not table.is_empty():
-        return
+    if table.is_empty() and (edition := sound_edition(table, files, F.asc("file_id"))) is not None:
+        table.append(edition)
+
+
+def sound_edition(table: Table, files: DataFrame, order: Column) -> DataFrame | None:
+    """The records of the first CSV file in ``order`` that has some and fits the table; malformed ones are logged."""
     records = csv_records(files, table.schema)
-    verdicts = records.groupBy("file_id").agg(F.min("problem").alias("problem")).orderBy("file_id")
+    verdicts = records.groupBy("file_id").agg(F.min("problem").alias("problem")).orderBy(order)
     for file_id, problem in verdicts.toLocalIterator():
         if problem is None:
-            table.append(records.where(F.col("file_id") == file_id))
-            return
+            return records.where(F.col("file_id") == file_id).select(table.schema.names)
         log.warning("lookup file %d was not loaded into %s: %s", file_id, table.folder.path, problem)
+    return None

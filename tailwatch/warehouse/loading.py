@@ -23,7 +23,7 @@ from tailwatch.operators.loads import (
     require_keys,
 )
 from tailwatch.runtime import WorkingTables, concurrently, materialize, use_all_cores
-from tailwatch.schemas import PAYLOADS_FROM_FILES, STATE_KEY
+from tailwatch.schemas import PAYLOADS_FROM_FILES, STATE, STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
 from tailwatch.warehouse.tables import PartitionedTable, Table
@@ -52,15 +52,17 @@ def append_states(raw: PartitionedTable, rows: DataFrame, order: Sequence[str] =
     return _append_states(raw, rows, order, _extent(raw, _rows_per_snapshot(rows)))
 
 
-def import_history(raw: PartitionedTable, history: DataFrame, has_unique_keys: bool = False) -> None:
-    """Store the new keys among the positioned rows of a history, keeping their ``ingested_at``.
+def import_history(raw: PartitionedTable, history: DataFrame, order: Sequence[Column | str] | None) -> None:
+    """Store the new keys among the positioned rows of a history, keeping ``ingested_at`` where they have it.
 
-    Of rows with one key, the first ingested is kept; a caller who knows that there are none can save that
-    shuffle with ``has_unique_keys``. A null key raises, and nothing is stored.
+    Of rows with one key, the first in ``order`` is kept. Without an order, the caller vouches that keys are
+    unique, which saves a shuffle. A null key raises, and nothing is stored.
     """
     rows = positioned = drop_unpositioned(history)
-    if not has_unique_keys:
-        rows = dedupe_states(positioned, ["ingested_at", *history.drop("ingested_at", *STATE_KEY).columns])
+    values = [name for name in STATE.names if name in history.columns]
+    if order is not None:
+        rows = dedupe_states(positioned, [*order, *values])
+    rows = rows.select(*values, F.coalesce("ingested_at", F.current_timestamp()).alias("ingested_at"))
     if raw.partitions():
         _append_unseen(raw, rows, _extent(raw, _rows_per_snapshot(positioned)))
     else:

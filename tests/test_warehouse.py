@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -13,13 +14,15 @@ from tailwatch import schemas
 from tailwatch.operators.loads import unseen_rows
 from tailwatch.plans import warehouse as jobs
 from tailwatch.warehouse import compaction, ingest, loading
-from tailwatch.warehouse.ingest import adopt, backfill, refresh
+from tailwatch.warehouse.hindsight import flights_as_of
+from tailwatch.warehouse.ingest import ImportRefused, adopt, backfill, import_export, refresh
 from tailwatch.warehouse.integrity import check_warehouse
 from tailwatch.warehouse.layers import Warehouse, init_warehouse
 from tailwatch.warehouse.loading import append_states, land_staged
 from tailwatch.warehouse.locations import Location, Owned
 from tailwatch.warehouse.lock import exclusive
 from tailwatch.warehouse.marts import backfill_enrichment
+from tailwatch.warehouse.restating import restate
 from tailwatch.warehouse.tables import PartitionedTable, Table, by_day
 from tests.builders import body, frame, history, payloads, report, staged, tuples
 from tests.comparison import run_sql
@@ -68,7 +71,7 @@ def test_a_delivery_of_too_many_snapshots_to_list_is_checked_by_day(spark, tmp_p
 def test_a_history_in_no_order_is_not_imported_as_a_file_per_task_and_day(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
     scattered = history(spark, *(report(day * DAY, str(n)) for n in range(16) for day in range(10))).repartition(4)
-    loading.import_history(warehouse.raw, scattered)
+    loading.import_history(warehouse.raw, scattered, order=None)
     assert (warehouse.raw.read().count(), len(data_files(warehouse.raw))) == (160, 10)
 
 
@@ -76,7 +79,7 @@ def test_the_first_rows_of_a_history_do_not_decide_how_it_is_written(spark, tmp_
     warehouse = set_up(spark, tmp_path)
     in_order = history(spark, *(report(0, f"first{n}") for n in range(1500))).coalesce(1)
     scattered = history(spark, *(report(day * DAY, str(n)) for n in range(16) for day in range(10))).repartition(4)
-    loading.import_history(warehouse.raw, in_order.union(scattered), has_unique_keys=True)
+    loading.import_history(warehouse.raw, in_order.union(scattered), order=None)
     assert len(data_files(warehouse.raw)) == 10
 
 
@@ -97,6 +100,70 @@ def test_a_failed_import_writes_no_metrics(spark, tmp_path):
     assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(1, 1)]
 
 
+def test_an_export_is_imported_whole_or_not_at_all_and_only_once(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    tables, rows = warehouse.declared_schemas(), [report(2, "a"), report(1, "a"), report(3, None, latitude=None)]
+    empty = list(map(data_files, tables))
+    with pytest.raises(ImportRefused, match="1 positioned row"):
+        import_export(warehouse, history(spark, *rows, report(None, "b")))
+    assert list(map(data_files, tables)) == empty
+
+    import_export(warehouse, history(spark, *rows))
+    imported = list(map(data_files, tables))
+    import_export(warehouse, history(spark, *rows))
+    assert list(map(data_files, tables)) == imported
+    assert tuples(warehouse.metrics.read(), "batch_time") == [(1,), (2,)]
+    assert tuples(warehouse.current.read(), "batch_time") == [(2,)]
+
+
+def test_new_editions_restate_only_the_days_that_change_and_only_once(spark, tmp_path):
+    warehouse = set_up(spark, tmp_path)
+    rows = report(1, "a", callsign="ABC1"), report(1, "b"), report(DAY, "a"), report(2 * DAY, "a", longitude=30.0)
+    import_export(warehouse, history(spark, *rows))
+    backfill(warehouse)
+    # The last two editions of the airports are malformed and empty on purpose.
+    editions = ["h\nOLD,,,0,0", "h\nHUB,Renamed,,10,21\nNEW,,,10,30", "h\nBAD,,,north,0", "h"]
+    files = [{"file_id": n, "file_name": "airports.csv", "content": text} for n, text in enumerate(editions)]
+    files.append({"file_id": 9, "file_name": "airlines.csv", "content": "h\nABC,A"})
+    files = frame(spark, schemas.LOOKUP_FILES, files)
+    untouched = data_files(warehouse.raw), data_files(warehouse.metrics)
+
+    expected = [(1, "a", None, "A", "HUB", "HUB", 110, 110), (2 * DAY, "a", None, None, "HUB", "NEW", 986, 0)]
+    assert tuples(restate(warehouse, files)) == expected
+    assert warehouse.enriched.current_versions() == {"1970-01-01": 1, "1970-01-02": 0, "1970-01-03": 1}
+    assert tuples(warehouse.current.read(), "nearest_airport") == [("NEW",)]
+    assert (data_files(warehouse.raw), data_files(warehouse.metrics)) == untouched
+    restated = list(map(data_files, warehouse.declared_schemas()))
+    assert tuples(restate(warehouse, files)) == [] and list(map(data_files, warehouse.declared_schemas())) == restated
+
+    unplaced = frame(spark, schemas.LOOKUP_FILES, [{"file_id": 1, "file_name": "airports.csv", "content": "h\nX,,,,"}])
+    assert tuples(restate(warehouse, unplaced))[0] == (1, "a", "A", None, "HUB", None, 110, None)
+    assert warehouse.enriched.is_empty()
+
+
+def test_past_moments_see_only_what_had_been_stored(spark, tmp_path):
+    def stored(batch_time: int, icao24: str, at: float) -> dict:
+        return report(batch_time, icao24, ingested_at=datetime.fromtimestamp(at, timezone.utc))
+
+    warehouse, late = set_up(spark, tmp_path), 5 * DAY
+    rows = [stored(day * DAY, "a", day * DAY + 10) for day in range(5)]
+    rows += [stored(4 * DAY, "b", 4 * DAY + 20.000001), stored(3 * DAY + 300, "late", late)]
+    warehouse.raw.append(history(spark, *rows))
+
+    def seen(*moments: int):
+        return flights_as_of(warehouse, spark.createDataFrame([(moment,) for moment in moments], "as_of long"))
+
+    assert tuples(seen(9, 10, 10, 4 * DAY + 20, late), "as_of", "icao24", "age_s") == [
+        (10, "a", 10),
+        (4 * DAY + 20, "a", 20),
+        (late, "a", DAY),
+        (late, "b", DAY),
+    ]
+    now = flights_as_of(warehouse)
+    assert tuples(now, "icao24", "batch_time") == [("a", 4 * DAY), ("b", 4 * DAY)]
+    assert all("1970-01-05" in path for path in now.inputFiles() if "state_vectors" in path)
+
+
 def test_a_refresh_after_a_crashed_loop_loses_no_metrics_row(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
     loading.land_payloads(warehouse, payloads(spark, body(100, "a"), run_id=40))
