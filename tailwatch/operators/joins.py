@@ -11,6 +11,9 @@ from tailwatch.runtime import materialize
 BROADCAST_BYTES = 128 * 2**20
 KEY_ROWS_PER_TASK = 1_000_000
 
+# A key with fewer rows than this is not worth splitting, even if it holds more than a task's share.
+LEAST_HOT_ROWS = 100
+
 _WORD_BYTES = 8
 
 
@@ -20,11 +23,6 @@ def measure(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` and tell whether they are small enough to hand to every executor."""
-    return measure(rows) <= BROADCAST_BYTES
-
-
 def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StringType):
         content = F.octet_length(value)
@@ -38,7 +36,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
 
 
 def salt_hot_keys(
-    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int, counts: DataFrame | None = None
+    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int | Column, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with a further key, ``_salt``, that cuts every hot key of ``rows`` into parts.
 
@@ -46,33 +44,39 @@ def salt_hot_keys(
     ``others`` are copied to each part. ``rows`` is read twice, unless the ``count`` of its rows per key
     is at hand in ``counts``.
     """
-    key = F.xxhash64(*on).alias("_key")
+    # The helper columns are named after the keys, so that a plan shows which join each step belongs to.
+    hashed, whole_row = (f"_{role}_{'_'.join(on)}" for role in ("hash_of", "row_by"))
+    key = F.xxhash64(*on).alias(hashed)
     counts = rows.groupBy(key).count() if counts is None else counts.select(key, "count")
-    hot = counts.where(F.col("count") > rows_per_task).groupBy("_key")
-    hot = materialize(hot.agg(F.ceil(F.sum("count") / rows_per_task).alias("_parts")))
+    hot = counts.select(hashed, F.ceil(F.col("count") / rows_per_task).alias("_parts")).where(F.col("_parts") > 1)
+    hot = materialize(hot.groupBy(hashed).agg(F.max("_parts").alias("_parts")))
     hot_bytes = measure(hot)
-    parts = F.coalesce("_hot._parts", F.lit(1))
-    hot = hot.select(F.col("_key").alias("_hot_key"), F.struct("_parts").alias("_hot"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         if not hot_bytes:
             return side.withColumn("_salt", F.lit(0))
-        keyed = side.select(F.struct("*").alias("_row"), key.alias("_hot_key"))
+        keyed = side.select(F.struct("*").alias(whole_row), key)
         if hot_bytes <= BROADCAST_BYTES:
-            marked = keyed.join(F.broadcast(hot), "_hot_key", "left")
+            marked = keyed.join(F.broadcast(hot), hashed, "left")
         else:
             # A long list of hot keys is itself joined with salt, of which far fewer keys are in need.
-            keyed, copies = salt_hot_keys(keyed, hot, ["_hot_key"], 64 * rows_per_task)
-            marked = keyed.join(copies, ["_hot_key", "_salt"], "left")
-        return marked.select("_row.*", salt.alias("_salt"))
+            keyed, copies = salt_hot_keys(keyed, hot, [hashed], 64 * rows_per_task)
+            marked = keyed.join(copies, [hashed, "_salt"], "left")
+        return marked.select(f"{whole_row}.*", salt.alias("_salt"))
 
-    one_part, every_part = F.pmod(F.hash("_row"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    parts = F.coalesce("_parts", F.lit(1))
+    one_part, every_part = F.pmod(F.xxhash64(whole_row), parts), F.explode(F.sequence(F.lit(0), parts - 1))
     return salted(rows, one_part), salted(others, every_part)
 
 
 def join_counted(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a stored aggregate of themselves, whose ``count`` per key tells which keys to salt."""
-    rows, copies = salt_hot_keys(rows, groups, on, KEY_ROWS_PER_TASK, counts=groups)
+    """Join rows to a stored aggregate of themselves, whose ``count`` per key tells which keys to salt.
+
+    A key is split if it has more than one task's share of the counted rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.greatest(groups.agg(F.sum("count")).scalar() / tasks, F.lit(LEAST_HOT_ROWS))
+    rows, copies = salt_hot_keys(rows, groups, on, F.least(share, F.lit(KEY_ROWS_PER_TASK)), counts=groups)
     return rows.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
