@@ -34,7 +34,7 @@ from tailwatch.operators.joins import join_counted
 from tailwatch.runtime import WorkingTables, store
 
 # The most suffixes of one anchor that a task sorts, and how many of small anchors it sorts together.
-MAX_ANCHOR_WINDOWS = 200_000
+MAX_ANCHOR_WINDOWS = 100_000
 SORTED_AT_ONCE = 20_000
 
 # A mark says that the windows from a start on are repeated, and whether an earlier copy of them exists.
