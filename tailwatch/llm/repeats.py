@@ -109,7 +109,7 @@ def _phrases_of_shared_anchors(texts: DataFrame, length: int, working: WorkingTa
     phrases = texts.select("doc_id", cut(F.col("text")).alias("cut")).select("doc_id", F.inline("cut.phrases"))
     phrases = working.store(phrases)
     shared = working.store(phrases.groupBy("anchor").agg(F.sum("uses").alias("count")).where(F.col("count") > 1))
-    suspects = working.store(join_counted(phrases, shared.hint("shuffle_hash"), ["anchor"], "left_semi"))
+    suspects = working.store(join_counted(phrases, shared, ["anchor"], "left_semi"))
     working.release(phrases, shared)
     return suspects
 
