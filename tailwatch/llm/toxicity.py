@@ -30,6 +30,9 @@ from tailwatch.runtime import WorkingTables
 # The beginnings of words, in bytes, that count as terms too, so that a word's other endings are recognised.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 
+# An example speaks for a stem once for each different word in which it has it, but at most so many times.
+MAX_FORMS = 3
+
 # A text's other words weigh this times the root of their number; a sure and rare insult weighs about 40.
 REST_WEIGHT = 2.5
 
@@ -129,10 +132,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.assess(F.col("text"))["score"] < threshold)
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the words and for each length of stem: the hashes in lower case, and the bounds of each text's."""
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters and digits, in lower case."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
-    words = Words.between(utf8(plain), _SEPARATORS)
+    return Words.between(utf8(plain), _SEPARATORS)
+
+
+def _terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the words and for each length of stem: the hashes, and the bounds of each text's."""
     yield words.hashes(), words.bounds
     for length in STEM_LENGTHS:
         stems = words.beginnings(length)
@@ -141,13 +148,13 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _term_counts(texts: pa.Array, vocabulary: HashNumbers) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The ascending terms of the vocabulary in each text, how often each occurs, their bounds, and its words."""
-    terms, uses = list(_terms(texts)), []
-    for hashes, bounds in terms:
+    words, uses = _words(texts), []
+    for hashes, bounds in _terms(words):
         numbers = vocabulary.find(hashes)
         known = np.flatnonzero(numbers >= 0)
         uses.append((np.searchsorted(bounds, known, "right") - 1) << 32 | numbers[known])
     uses, counts = np.unique(np.concatenate(uses), return_counts=True)
-    return uses.astype(np.int32), counts, np.searchsorted(uses >> 32, np.arange(len(texts) + 1)), np.diff(terms[0][1])
+    return uses.astype(np.int32), counts, np.searchsorted(uses >> 32, np.arange(len(texts) + 1)), np.diff(words.bounds)
 
 
 def _unit_vectors(texts: pa.Array, vocabulary: HashNumbers, term_weights: np.ndarray) -> list[SparseVector]:
@@ -172,31 +179,34 @@ def _telling_terms(examples: DataFrame, size: int, working: WorkingTables) -> tu
 
     Toxic examples must hold a term more often than chance explains for any of so many terms, by a G-test.
     """
+    # A term's uses, those in toxic examples, and the toxic examples that hold it.
+    tallies = "uses", "toxic", "holders"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             labels = chunk["toxic"].to_numpy()
-            for hashes, bounds in _terms(chunk["text"]):
+            for hashes, bounds in _terms(_words(chunk["text"]).distinct()):
                 terms = pa.array(hashes.view(np.int64)).dictionary_encode()
-                uses, _ = np.unique(owners(bounds) << 32 | terms.indices.to_numpy(), return_counts=True)
-                numbers = uses.astype(np.int32)
-                toxic = np.bincount(numbers, labels[uses >> 32]).astype(np.int64)
-                yield {"term": terms.dictionary, "holders": np.bincount(numbers), "toxic": toxic}
+                held, forms = np.unique(owners(bounds) << 32 | terms.indices.to_numpy(), return_counts=True)
+                forms, is_toxic = np.minimum(forms, MAX_FORMS), labels[held >> 32]
+                sums = (np.bincount(held.astype(np.int32), part) for part in (forms, forms * is_toxic, is_toxic))
+                yield {"term": terms.dictionary, **dict(zip(tallies, sums))}
 
-    counts = map_batches(examples.select("text", "toxic"), count, "term long, holders long, toxic long")
-    counts = counts.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-    counts = working.store(counts.where(F.col("holders") > 1))
-    tested, toxic_uses, uses = counts.agg(F.count_if(F.col("toxic") > 1), F.sum("toxic"), F.sum("holders")).first()
+    counts = map_batches(examples.select("text", "toxic"), count, "term long, uses long, toxic long, holders long")
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in tallies))
+    uses, toxic, is_tested = F.col("uses"), F.col("toxic"), F.col("holders") > 1
+    counts = working.store(counts.where(uses > 1))
+    tested, toxic_uses, all_uses = counts.agg(F.count_if(is_tested), F.sum(toxic), F.sum(uses)).first()
 
     vocabulary = HashNumbers(16 * size)
-    if not tested or toxic_uses == uses:
+    if not tested or toxic_uses == all_uses:
         return vocabulary, np.empty(0)
     # The rate per use, not per example, since long texts hold more terms whatever their label.
-    rate, toxic, clean = toxic_uses / uses, F.col("toxic"), F.col("holders") - F.col("toxic")
-    surprise = toxic * F.log(toxic / F.col("holders") / rate)
-    surprise += F.when(clean > 0, clean * F.log(clean / F.col("holders") / (1 - rate))).otherwise(0.0)
+    rate, clean = toxic_uses / all_uses, uses - toxic
+    surprise = toxic * F.log(toxic / uses / rate)
+    surprise += F.when(clean > 0, clean * F.log(clean / uses / (1 - rate))).otherwise(0.0)
     log_odds = F.log((toxic + 0.5) / (clean + 0.5) * ((1 - rate) / rate))
-    telling = counts.where((toxic > F.col("holders") * rate) & (log_odds > 0) & (surprise > math.log(tested)))
+    telling = counts.where(is_tested & (toxic > uses * rate) & (log_odds > 0) & (surprise > math.log(tested)))
     chosen = telling.orderBy(surprise.desc(), "term").limit(size).select("term", log_odds).toArrow()
     vocabulary.add(chosen[0].to_numpy().view(np.uint64))
     return vocabulary, chosen[1].to_numpy()

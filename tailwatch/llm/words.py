@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tailwatch.llm.tasks import bounds_of
+from tailwatch.llm.tasks import bounds_of, owners
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -67,11 +67,19 @@ class Words:
         cuts = np.flatnonzero(is_cut)
         return cls(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
 
+    def only(self, chosen: np.ndarray) -> "Words":
+        """Some of the words, given by their ascending numbers."""
+        return Words(self.data, self.starts[chosen], self.ends[chosen], np.searchsorted(chosen, self.bounds))
+
+    def distinct(self) -> "Words":
+        """The first use of each word in each text."""
+        _, firsts = np.unique(self.hashes() + owners(self.bounds).view(np.uint64), return_index=True)
+        return self.only(np.sort(firsts))
+
     def beginnings(self, length: int) -> "Words":
         """The first ``length`` bytes of the words that have as many."""
-        chosen = np.flatnonzero(self.ends - self.starts >= length)
-        starts = self.starts[chosen]
-        return replace(self, starts=starts, ends=starts + length, bounds=np.searchsorted(chosen, self.bounds))
+        long_enough = self.only(np.flatnonzero(self.ends - self.starts >= length))
+        return replace(long_enough, ends=long_enough.starts + length)
 
     def spelled(self, chosen: np.ndarray) -> list[bytes]:
         """The bytes of some of the words."""
