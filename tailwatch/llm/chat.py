@@ -82,9 +82,9 @@ def conversation_digests(formatted: DataFrame, template: Template = INSTRUCT) ->
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of its ``n_turns``. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask, and ``formatted_chars`` counts all code points.
-    A digest cannot be split, so the parts of a conversation stream through one task, one at a time.
+    Parts are parsed where they lie. A digest cannot be split, so they then stream through one task for hashing.
     """
-    parts = parse_conversations(formatted.repartition("conv_id"), template)
+    parts = parse_conversations(formatted, template)
     parts = parts.select("conv_id", "turns", "loss_text", F.length("text").alias("characters"), "section", "part")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -101,7 +101,7 @@ def conversation_digests(formatted: DataFrame, template: Template = INSTRUCT) ->
 
     names = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     schema = ", ".join(f"{name} {'string' if name.endswith('sha256') else 'long'}" for name in names)
-    ordered = parts.sortWithinPartitions("conv_id", "section", "part")
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     return map_batches(ordered, lambda batches: _batched(digest(batches), names), schema)
 
 

@@ -2,7 +2,7 @@
 
 Every row is keyed by its nearest pivot and its distance from it, and consecutive keys form *annuli*. By the
 triangle inequality, a row at distance ``d`` from a pivot is at least ``|d - q|`` from a query at distance ``q``
-from that pivot. Each query expands its annuli in the order of that bound, in rounds of growing size, and stops
+from that pivot. Each query expands its annuli in the order of that bound, in passes of growing size, and stops
 when the bound exceeds the distance of its k-th best row (Jagadish et al., "iDistance", 2005).
 
 Clustered vectors are settled by a few annuli. Vectors that fill many dimensions evenly leave nothing to prune,
@@ -29,7 +29,7 @@ from tailwatch.runtime import WorkingTables, store
 RINGS = 256
 ANNULUS_ROWS = 512
 
-# A query expands so many annuli in the first round, and so many times more in each further one.
+# A query expands so many annuli in the first pass, and so many times more in each further one.
 FIRST_ANNULI = 8
 GROWTH = 32
 

@@ -54,7 +54,7 @@ def test_exact_search_is_exact_with_ties_and_a_hot_vector(spark, scale):
     assert found == nearest(clustered(), 20, 10, scale)
 
 
-def test_exact_search_over_many_rounds_and_tiles(spark, monkeypatch):
+def test_exact_search_over_many_passes_and_tiles(spark, monkeypatch):
     for module, name, value in [(pivots, "ANNULUS_ROWS", 20), (pivots, "FIRST_ANNULI", 1), (pivots, "GROWTH", 6)]:
         monkeypatch.setattr(module, name, value)
     monkeypatch.setattr(vectors, "TILE_ROWS", 30)
