@@ -89,7 +89,7 @@ def _restate(spark: SparkSession, arguments: Namespace) -> None:
     _present(spark, {"changes": changes}, arguments.output)
 
 
-def _review(spark: SparkSession, arguments: Namespace) -> None:
+def _rewind(spark: SparkSession, arguments: Namespace) -> None:
     """Report the current flights as they were known at past moments."""
     moments = arguments.as_of and spark.createDataFrame([(moment,) for moment in arguments.as_of], "as_of long")
     _present(spark, {"flights": flights_as_of(Warehouse.open(spark, arguments.warehouse), moments)}, arguments.output)
@@ -205,7 +205,7 @@ def _parser() -> ArgumentParser:
         ],
         _backfill: [warehouse, _option("--days", nargs="+", metavar="YYYY-MM-DD", help="UTC dates; default all")],
         _restate: [warehouse, _option("--seeds", required=True, help="folder with the new editions"), output],
-        _review: [warehouse, _option("--as-of", type=int, nargs="+", help="epoch seconds; default now"), output],
+        _rewind: [warehouse, _option("--as-of", type=int, nargs="+", help="epoch seconds; default now"), output],
         _compact: [warehouse],
         _check: [warehouse, output],
         _overview: [warehouse, output],

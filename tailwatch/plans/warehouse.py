@@ -176,7 +176,7 @@ def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return restating.restate(warehouse, read_table(spark, data_dir, "lookup_files"))
 
 
-_REVIEWED = (
+_AS_OF_COLUMNS = (
     "as_of, icao24, batch_time, age_s, callsign, longitude, latitude, altitude_ft, airline, alert, nearest_airport, "
     "nearest_airport_km"
 )
@@ -190,7 +190,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, step_s: int = 900) -> Dat
     """
     warehouse = new_warehouse(spark, data_dir, seeds=True, history=True)
     moments = warehouse.raw.read().select(floor_to(hindsight.known_since() + step_s - 1, step_s).alias("as_of"))
-    return hindsight.flights_as_of(warehouse, moments).select(_REVIEWED.split(", "))
+    return hindsight.flights_as_of(warehouse, moments).select(_AS_OF_COLUMNS.split(", "))
 
 
 SNAPSHOT_AS_OF_SQL = f"""
@@ -199,4 +199,4 @@ known AS (
     SELECT as_of, batch_time, icao24, as_of - batch_time AS age_s
     FROM moments JOIN state_vectors ON epoch_us(ingested_at) <= as_of * 1000000
     QUALIFY batch_time = max(batch_time) OVER (PARTITION BY as_of))
-SELECT {_REVIEWED} FROM known JOIN {enriched("state_vectors")} USING (batch_time, icao24)"""
+SELECT {_AS_OF_COLUMNS} FROM known JOIN {enriched("state_vectors")} USING (batch_time, icao24)"""

@@ -62,7 +62,7 @@ def test_take_over_backfill_and_check(spark, run, seeds, tmp_path):
     assert tuples(warehouse.enriched.read()) == [(1, "a", "Alpha Air", None, "HUB", 110)]
     (seeds / "airlines.csv").write_text("icao,name\nABC,Beta Air\n")
     assert "Beta Air" in run("restate", root, "--seeds", seeds)[1]
-    assert "Beta Air" in run("review", root, "--as-of", 5)[1]
+    assert "Beta Air" in run("rewind", root, "--as-of", 5)[1]
 
     assert run("check", root)[0] == 0
     warehouse.raw.append(history(spark, report(1, "a")))
