@@ -6,8 +6,8 @@ every order, so a pair has to pass under several before it is verified:
 1. Documents with equal sets become one *class*, named after the least ``doc_id``.
 2. In the order of descending hashes, a class whose prefix is mostly its own can have no partner. Most of a
    corpus leaves here, having shuffled a part of its hashes.
-3. In an order that puts frequent shingles last, the classes that share a prefix shingle go to one *meeting*.
-   Boilerplate is frequent, so it brings nobody together.
+3. In the order of rising frequency among the other classes, those that share a prefix shingle go to one
+   *meeting*. Boilerplate and common phrases come last, so they bring nobody together.
 4. Meetings are cut into tiles of bounded size. A task intersects the filters of three orders for the pairs of
    its tile and counts the common shingles of those that pass (see ``shingles.SetTile``).
 
@@ -17,6 +17,7 @@ A text that is null or has no words has an empty set and is similar to nothing.
 are one document, rows without one are left out, and other columns are ignored.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,9 +39,6 @@ from tailwatch.runtime import WorkingTables, store
 # About this many shingles make one side of a tile.
 TILE_SHINGLES = 100_000
 
-# Shingles of more classes than this are ordered by their frequency, after all the others.
-FREQUENT_CLASSES = 32
-
 # About this many members of a family are put into all of its tiles, to tie the tiles together.
 WITNESSES = 16
 
@@ -48,6 +46,8 @@ WITNESSES = 16
 # share many of its shingles instead of one, which a common line or two cannot explain.
 MARGIN_DIVISOR = 10
 
+_LINKS = "origin long, destination long"
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """Each ``doc_id`` with ``n_shingles``, ``component_id`` and the ``class_id`` of its set.
@@ -58,8 +58,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     """
     with WorkingTables() as working:
         search = _Search.prepare(docs, Threshold.of(similarity), width, working)
-        first_links = working.store(search.links_within_families())
-        links = first_links.unionByName(search.links_between(first_links))
+        families = search.families()
+        first_links = working.store(search.links_within(families))
+        links = first_links.unionByName(search.links_between(families, first_links))
         components = connected_components(links)
         names = working.store(components.groupBy("component").agg(F.min("node").alias("least"), _count()))
         named = join_counted(components, names, ["component"]).select(F.col("node").alias("class_id"), "least")
@@ -102,44 +103,47 @@ class _Search:
         texts = distinct_texts(docs)
         classes = _screened_classes(texts, threshold, width, working)
         wanted = classes.where(F.col("may_link") & (F.col("doc_id") == F.col("class_id")))
-        sets = _sets_rare_first(texts.join(wanted, "doc_id", "left_semi"), width, working)
-        return cls(threshold, working, classes, sets, _meetings(sets, threshold, working))
-
-    def links_within_families(self) -> DataFrame:
-        """Links that span most components, at a linear cost: each class is compared within one tile of its family.
+        sets = _sets_rare_first(texts.join(wanted, "doc_id", "left_semi"), threshold, width, working)
+        return cls(threshold, working, classes, sets, _meetings(sets, working))
 
-        A family is the classes with the same least meeting.
-        """
-        members = self.meetings.groupBy("class_id", "weight").agg(F.min("meeting").alias("meeting"))
+    def families(self) -> DataFrame:
+        """Each ``class_id`` with its ``family``, which is its least meeting, and that family's size in ``parts``."""
+        members = self.meetings.groupBy("class_id", "weight").agg(F.min("meeting").alias("family"))
         members = self.working.store(members)
-        families = members.groupBy("meeting").agg(_parts(F.sum("weight")).alias("parts"), _count())
-        members = join_counted(members, self.working.store(families), ["meeting"])
+        sizes = members.groupBy("family").agg(_parts(F.sum("weight")).alias("parts"), _count())
+        return self.working.store(join_counted(members, self.working.store(sizes), ["family"]))
 
-        is_witness = F.pmod(F.xxhash64("class_id", F.lit("witness")), F.col("count")) < F.least(
-            F.lit(WITNESSES), F.col("count") / F.col("parts")
-        )
+    def links_within(self, families: DataFrame) -> DataFrame:
+        """Links that span most components, at a linear cost: each class is compared within one part of its family."""
+        witnesses = F.least(F.lit(WITNESSES), F.col("count") / F.col("parts"))
+        is_witness = F.pmod(F.xxhash64("class_id", F.lit("witness")), F.col("count")) < witnesses
         own_tile = F.array(F.pmod(F.xxhash64("class_id"), F.col("parts")))
-        tiles = F.when(is_witness, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_tile)
-        seats = members.select(
-            "meeting",
-            F.explode(tiles).alias("tile"),
+        seats = families.select(
+            F.col("family").alias("meeting"),
+            F.explode(F.when(is_witness, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_tile)).alias("tile"),
             "class_id",
             F.col("class_id").alias("label"),
             is_witness.alias("leads"),
         )
-        return self._in_tiles(seats, _spanning_links, "origin long, destination long")
+        return self._in_tiles(seats, partial(_spanning_links, leaders_are_done=False), _LINKS)
+
+    def links_between(self, families: DataFrame, known: DataFrame) -> DataFrame:
+        """Links that complete the components of the ``known`` links within families.
 
-    def links_between(self, known: DataFrame) -> DataFrame:
-        """Links that complete the components of ``known``. A meeting's largest known part does not meet itself."""
+        A *party* needs no more comparisons inside it: it is a family that fitted one tile, or else classes that
+        are known to be connected. Only meetings of several parties are held, and the largest does not meet itself.
+        """
         labels = known.groupBy(F.col("origin").alias("class_id")).agg(F.min("destination").alias("label"))
-        members = self.meetings.join(labels, "class_id", "left").withColumn("label", F.coalesce("label", "class_id"))
-        members = self.working.store(members)
+        label, is_whole = F.coalesce("label", "class_id").alias("label"), (F.col("parts") == 1).alias("is_whole")
+        party = F.struct(is_whole, F.when(is_whole, F.col("family")).otherwise(label).alias("name")).alias("party")
+        parties = families.join(labels, "class_id", "left").select("class_id", label, party)
+        members = self.working.store(self.meetings.join(parties, "class_id"))
         mixed = (
-            members.groupBy("meeting", "label")
+            members.groupBy("meeting", "party")
             .agg(F.sum("weight").alias("size"), _count())
             .groupBy("meeting")
             .agg(
-                F.max(F.struct("size", "label"))["label"].alias("largest"),
+                F.max(F.struct("size", "party"))["party"].alias("largest"),
                 _parts(F.sum("size") - F.max("size")).alias("asking_parts"),
                 _parts(F.sum("size")).alias("parts"),
                 F.sum("count").alias("count"),
@@ -147,8 +151,8 @@ class _Search:
             .where(F.col("asking_parts") > 0)
         )
         members = join_counted(members, self.working.store(mixed), ["meeting"])
-        seats = _seats(members.withColumn("leads", F.col("label") == F.col("largest")), "label", "leads")
-        return self._in_tiles(seats, _spanning_links, "origin long, destination long")
+        seats = _seats(members.withColumn("leads", F.col("party") == F.col("largest")), "label", "leads")
+        return self._in_tiles(seats, partial(_spanning_links, leaders_are_done=True), _LINKS)
 
     def all_links(self) -> DataFrame:
         """Every similar pair of classes, once."""
@@ -158,8 +162,8 @@ class _Search:
         seats = _seats(members.withColumn("leads", F.lit(False)))
         return self._in_tiles(seats, _every_link, "class_id long, other_class_id long, similarity double").distinct()
 
-    def _in_tiles(self, seats: DataFrame, compare, schema: str) -> DataFrame:
-        seated = seats.join(self.sets, "class_id")
+    def _in_tiles(self, seats: DataFrame, compare: Callable[..., Columns], schema: str) -> DataFrame:
+        seated = seats.join(self.sets.drop("prefix_length"), "class_id")
         return map_groups(seated, ["meeting", "tile"], partial(compare, threshold=self.threshold), schema)
 
 
@@ -231,40 +235,43 @@ def _profiles(texts: pa.Array, threshold: Threshold, width: int) -> Columns:
     }
 
 
-def _sets_rare_first(texts: DataFrame, width: int, working: WorkingTables) -> DataFrame:
-    """Each ``class_id`` with its ``shingles``: the rare ones by hash, then the frequent ones by frequency."""
+def _sets_rare_first(texts: DataFrame, threshold: Threshold, width: int, working: WorkingTables) -> DataFrame:
+    """Each ``class_id`` with ``n_shingles``, its shared ``shingles`` by rising frequency, and their ``prefix_length``.
+
+    The shingles that a class has to itself come first in that order and need not be listed. A class whose
+    whole prefix they fill is left out.
+    """
 
     def compute(chunk: pa.Array) -> Columns:
         sets = shingle_sets(utf8(chunk), width)
-        return {"shingles": lists(np.concatenate(sets), bounds_of(list(map(len, sets))))}
-
-    set_of = column_function(compute, "shingles array<long>")
-    by_hash = texts.select(F.col("doc_id").alias("class_id"), set_of(F.col("text"))["shingles"].alias("shingles"))
-    by_hash = working.store(by_hash)
-    uses = by_hash.select("class_id", F.explode("shingles").alias("shingle"))
-    frequent = working.store(uses.groupBy("shingle").count().where(F.col("count") > FREQUENT_CLASSES))
-    tails = (
-        join_counted(uses, frequent.hint("shuffle_hash"), ["shingle"])
+        sizes = list(map(len, sets))
+        return {"n_shingles": sizes, "shingles": lists(np.concatenate(sets), bounds_of(sizes))}
+
+    set_of = column_function(compute, "n_shingles long, shingles array<long>")(F.col("text")).alias("of")
+    whole = working.store(texts.select(F.col("doc_id").alias("class_id"), set_of).select("class_id", "of.*"))
+    uses = whole.select("class_id", F.explode("shingles").alias("shingle"))
+    shared = working.store(uses.groupBy("shingle").count().where(F.col("count") > 1))
+    may_differ = F.expr(f"n_shingles * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
+    sets = working.store(
+        join_counted(uses, shared, ["shingle"])
         .groupBy("class_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("tail"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"))
+        .join(whole.drop("shingles"), "class_id")
+        .withColumn("prefix_length", (may_differ + 1 - (F.col("n_shingles") - F.size("shingles"))).cast("int"))
+        .where(F.col("prefix_length") > 0)
     )
-    reordered = F.coalesce(F.concat(F.array_except("shingles", "tail"), "tail"), "shingles")
-    sets = working.store(by_hash.join(tails, "class_id", "left").select("class_id", reordered.alias("shingles")))
-    working.release(by_hash, frequent)
+    working.release(whole, shared)
     return sets
 
 
-def _meetings(sets: DataFrame, threshold: Threshold, working: WorkingTables) -> DataFrame:
+def _meetings(sets: DataFrame, working: WorkingTables) -> DataFrame:
     """Which ``class_id`` attends which ``meeting``, and the ``weight`` that it has in a tile.
 
     A prefix shingle's meeting is named after the least class that has it. Near copies share hundreds of
     shingles but so attend only a few meetings.
     """
-    size = "cast(size(shingles) as long)"
-    length = F.expr(f"{size} * {threshold.denominator - threshold.numerator} div {threshold.denominator} + 1")
-    shingle = F.explode(F.slice("shingles", 1, length.cast("int"))).alias("shingle")
-    weight = F.least(F.size("shingles"), F.lit(TILE_SHINGLES)).alias("weight")
-    postings = sets.select("class_id", "shingles", weight).select("class_id", "weight", shingle)
+    weight = F.least("n_shingles", F.lit(TILE_SHINGLES)).alias("weight")
+    postings = sets.select("class_id", weight, F.explode(F.slice("shingles", 1, "prefix_length")).alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.min("class_id").alias("meeting"), _count())
     shared = working.store(shared.where(F.col("count") > 1))
     attending = join_counted(postings, shared, ["shingle"]).select("meeting", "class_id", "weight")
@@ -273,13 +280,17 @@ def _meetings(sets: DataFrame, threshold: Threshold, working: WorkingTables) ->
     return meetings
 
 
-def _spanning_links(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
+def _sets_of(tile: pa.RecordBatch, threshold: Threshold) -> SetTile:
+    return SetTile(*flattened(tile["shingles"]), tile["n_shingles"].to_numpy(), threshold)
+
+
+def _spanning_links(tile: pa.RecordBatch, threshold: Threshold, leaders_are_done: bool) -> Columns:
     """A link from each label to the first label that the tile connects it with; rows that lead come first."""
     tile = tile.sort_by([("leads", "descending"), ("label", "ascending")])
-    sets, labels = SetTile(*flattened(tile["shingles"]), threshold), tile["label"].to_numpy()
+    sets, labels = _sets_of(tile, threshold), tile["label"].to_numpy()
     _, firsts, label_numbers = np.unique(labels, return_index=True, return_inverse=True)
     roots = firsts[label_numbers]
-    for one in np.flatnonzero(roots).tolist():
+    for one in range(tile["leads"].true_count if leaders_are_done else 1, len(tile)):
         apart = np.flatnonzero(roots[:one] != roots[one])
         # One link to a connected part is enough, so its first member is tried before all the others.
         for others in (apart[roots[apart] == apart], apart[roots[apart] != apart]):
@@ -294,7 +305,7 @@ def _spanning_links(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
 
 def _every_link(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
     tile = tile.sort_by("class_id")
-    sets, names = SetTile(*flattened(tile["shingles"]), threshold), tile["class_id"].to_numpy()
+    sets, names = _sets_of(tile, threshold), tile["class_id"].to_numpy()
     found = [sets.similar(one, np.arange(one)) for one in range(len(names))]
     later = np.repeat(np.arange(len(names)), [len(similar) for similar, _ in found])
     earlier, overlaps = map(np.concatenate, zip(*found))

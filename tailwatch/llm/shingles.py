@@ -61,19 +61,22 @@ class Threshold:
 
 
 class SetTile:
-    """Some non-empty sets, each listed in the same global order, prepared for comparison with each other.
+    """Sets of some ``sizes``, each listed in the same global order, prepared for comparison with each other.
+
+    Shingles that no other set has may be left out, as if they came first in every order, as long as enough
+    remain for a set to be similar to another.
 
     A pair is verified only if it passes the prefix filter under three orders: the given one, descending
     hashes and a second hash (Rong et al., "Efficient and scalable processing of string similarity join",
     2013). Each filter also uses the place of the first common shingle, which bounds the overlap.
     """
 
-    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, threshold: Threshold):
-        self._threshold, self._bounds, self.sizes = threshold, bounds, np.diff(bounds)
+    def __init__(self, shingles: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, threshold: Threshold):
+        self._threshold, self._bounds, self._listed, self.sizes = threshold, bounds, np.diff(bounds), sizes
         distinct, self._tokens = np.unique(shingles, return_inverse=True)
         self._marks = np.zeros(len(distinct), np.int64)
 
-        lengths = threshold.prefix(self.sizes)
+        lengths = threshold.prefix(sizes) - (sizes - self._listed)
         heads = ranges(bounds[:-1], lengths)
         self._prefix_bounds = bounds_of(lengths)
         self._remaining = np.repeat(bounds[1:], lengths) - heads
@@ -105,10 +108,10 @@ class SetTile:
         others = self.candidates(one, others)
         if not len(others):
             return others, others
-        own, sizes = self._tokens[slice(*self._bounds[one : one + 2])], self.sizes[others]
+        own, listed = self._tokens[slice(*self._bounds[one : one + 2])], self._listed[others]
         self._marks[own] = 1
-        is_shared = self._marks[self._tokens[ranges(self._bounds[others], sizes)]]
+        is_shared = self._marks[self._tokens[ranges(self._bounds[others], listed)]]
         self._marks[own] = 0
-        overlaps = np.add.reduceat(is_shared, bounds_of(sizes)[:-1])
-        is_similar = self._threshold.is_met(overlaps, self.sizes[one], sizes)
+        overlaps = np.add.reduceat(is_shared, bounds_of(listed)[:-1])
+        is_similar = self._threshold.is_met(overlaps, self.sizes[one], self.sizes[others])
         return others[is_similar], overlaps[is_similar]

@@ -85,7 +85,7 @@ def test_an_empty_table_has_no_groups(spark):
 def test_further_orders_rule_out_a_pair_that_the_first_lets_through():
     common, own, other = np.arange(60), np.arange(100, 140), np.arange(200, 240)
     sets = [[*common, *own], [*common, *other], [*common, *own[:-1], 300]]
-    tile = SetTile(np.concatenate(sets), bounds_of([100] * 3), Threshold.of(0.8))
+    tile = SetTile(np.concatenate(sets), bounds_of([100] * 3), np.full(3, 100), Threshold.of(0.8))
     assert tile.candidates(0, np.array([1, 2])).tolist() == [2]
 
 
