@@ -33,3 +33,11 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each document, neither of them null; see :func:`one_row_per_id`."""
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), "doc_id", "text")
+
+
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents to a table with at most one row per ``doc_id``, by the same plan at every size.
+
+    Findings grow with the corpus, so they are not broadcast even where their files happen to be small.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)

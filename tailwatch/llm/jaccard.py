@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tailwatch.llm.inputs import distinct_texts, one_row_per_id
+from tailwatch.llm.inputs import distinct_texts, join_findings, one_row_per_id
 from tailwatch.llm.shingles import SetTile, Threshold, shingle_sets
 from tailwatch.llm.tasks import Columns, bounds_of, column_function, flattened, lists, map_groups
 from tailwatch.llm.tiles import tiles_of
@@ -84,8 +84,8 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> t
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """The row with the least ``doc_id`` of each group, with all its columns."""
     firsts = near_duplicate_groups(docs, similarity, width).where(F.col("doc_id") == F.col("component_id"))
-    rows = one_row_per_id(docs, "doc_id", "text")
-    return rows.join(firsts, rows["doc_id"] == firsts["doc_id"], "left_semi")
+    rows = one_row_per_id(docs, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
+    return join_findings(rows, firsts, "left_semi").select("row.*")
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class _Search:
         texts = distinct_texts(docs)
         classes = _screened_classes(texts, threshold, width, working)
         wanted = classes.where(F.col("may_link") & (F.col("doc_id") == F.col("class_id")))
-        sets = _sets_rare_first(texts.join(wanted, "doc_id", "left_semi"), threshold, width, working)
+        sets = _sets_rare_first(join_findings(texts, wanted, "left_semi"), threshold, width, working)
         return cls(threshold, working, classes, sets, _meetings(sets, working))
 
     def families(self) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tailwatch.llm.arrays import let
-from tailwatch.llm.inputs import distinct_texts, one_row_per_id
+from tailwatch.llm.inputs import distinct_texts, join_findings, one_row_per_id
 from tailwatch.llm.suffix_order import phrases_of, previous_factors
 from tailwatch.llm.tasks import Columns, bounds_of, chunks, column_function, lists, map_batches, ranges, whole_groups
 from tailwatch.llm.words import utf8
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     texts = distinct_texts(docs)
     spans = F.coalesce("spans", F.array())
     cut = column_function(_kept_bytes, "kept binary")(F.col("text"), spans)
-    return texts.join(_repeated_spans(texts, length, keep_first), "doc_id", "left").select(
+    return join_findings(texts, _repeated_spans(texts, length, keep_first), "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]).alias("n_removed"),
@@ -74,7 +74,7 @@ def strip_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True) -
     rows = one_row_per_id(docs, "doc_id", "text")
     spans = _repeated_spans(rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), length, keep_first)
     text = column_function(_kept_text, "text string")(F.col("row.text").cast("string"), F.col("spans"))["text"]
-    marked = rows.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    marked = join_findings(rows.select("doc_id", F.struct("*").alias("row")), spans, "left")
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -141,7 +141,7 @@ def _contested_phrases(distinct: DataFrame, texts: DataFrame, length: int, worki
             "wanted", lambda at: at.withField("phrase", F.substring(data, at["start"] + 1, at["windows"] + length - 1))
         ),
     )
-    return working.store(texts.join(wanted, "doc_id").select("doc_id", F.inline(spelled)))
+    return working.store(join_findings(texts, wanted, "inner").select("doc_id", F.inline(spelled)))
 
 
 def _phrases(texts: pa.Array, length: int) -> Columns:
