@@ -36,9 +36,13 @@ from tailwatch.operators.graphs import connected_components
 from tailwatch.operators.joins import join_counted, join_lookup
 from tailwatch.runtime import WorkingTables, store
 
-# About this many shingles make one side of a tile.
+# At most about this many shingles make one side of a tile.
 TILE_SHINGLES = 100_000
 
+# A group of many short documents is cut finer than that, so that more tasks share it: into sides of about this
+# many classes, but into no more than this many sides.
+FINE_CUT = 48
+
 # About this many members of a family are put into all of its tiles, to tie the tiles together.
 WITNESSES = 16
 
@@ -110,7 +114,7 @@ class _Search:
         """Each ``class_id`` with its ``family``, which is its least meeting, and that family's size in ``parts``."""
         members = self.meetings.groupBy("class_id", "weight").agg(F.min("meeting").alias("family"))
         members = self.working.store(members)
-        sizes = members.groupBy("family").agg(_parts(F.sum("weight")).alias("parts"), _count())
+        sizes = members.groupBy("family").agg(_parts(F.sum("weight"), F.count("*")).alias("parts"), _count())
         return self.working.store(join_counted(members, self.working.store(sizes), ["family"]))
 
     def links_within(self, families: DataFrame) -> DataFrame:
@@ -138,14 +142,15 @@ class _Search:
         party = F.struct(is_whole, F.when(is_whole, F.col("family")).otherwise(label).alias("name")).alias("party")
         parties = families.join(labels, "class_id", "left").select("class_id", label, party)
         members = self.working.store(self.meetings.join(parties, "class_id"))
+        largest = F.max(F.struct("size", "count", "party"))
         mixed = (
             members.groupBy("meeting", "party")
             .agg(F.sum("weight").alias("size"), _count())
             .groupBy("meeting")
             .agg(
-                F.max(F.struct("size", "party"))["party"].alias("largest"),
-                _parts(F.sum("size") - F.max("size")).alias("asking_parts"),
-                _parts(F.sum("size")).alias("parts"),
+                largest["party"].alias("largest"),
+                _parts(F.sum("size") - largest["size"], F.sum("count") - largest["count"]).alias("asking_parts"),
+                _parts(F.sum("size"), F.sum("count")).alias("parts"),
                 F.sum("count").alias("count"),
             )
             .where(F.col("asking_parts") > 0)
@@ -156,7 +161,7 @@ class _Search:
 
     def all_links(self) -> DataFrame:
         """Every similar pair of classes, once."""
-        parts = _parts(F.sum("weight"))
+        parts = _parts(F.sum("weight"), F.count("*"))
         sizes = self.meetings.groupBy("meeting").agg(parts.alias("asking_parts"), parts.alias("parts"), _count())
         members = join_counted(self.meetings, self.working.store(sizes), ["meeting"])
         seats = _seats(members.withColumn("leads", F.lit(False)))
@@ -171,8 +176,8 @@ def _count() -> Column:
     return F.count("*").alias("count")
 
 
-def _parts(shingles: Column) -> Column:
-    return F.ceil(shingles / TILE_SHINGLES)
+def _parts(shingles: Column, classes: Column) -> Column:
+    return F.greatest(F.ceil(shingles / TILE_SHINGLES), F.least(F.ceil(classes / FINE_CUT), F.lit(FINE_CUT)))
 
 
 def _seats(members: DataFrame, *columns: str) -> DataFrame:
