@@ -3,6 +3,7 @@
 What becomes of a cell depends on its candidates alone, so the result is the same however the work is divided.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,10 @@ DEPTH = 9
 # Each cell of this level has a directory of the levels at which its parts are finished.
 DIRECTORY_LEVEL = 3
 
+# A cell as its level, row and column.
+Region = tuple[int, int, int]
+TOP_REGIONS = [(0, *divmod(cell, TOP_COLUMNS)) for cell in range(TOP_CELLS)]
+
 
 class Fineness(NamedTuple):
     """A cell is quartered while it has more than ``cell_sites`` candidates.
@@ -29,29 +34,29 @@ class Fineness(NamedTuple):
     slack: tuple[float, float] | None = None
 
 
-def region_index(sites: pa.Table, region: tuple[int, int, int], fineness: Fineness) -> pa.Table:
-    """The index of the cell at a level, row and column, given all ``sites`` that can be nearest to a point in it.
+def region_index(sites: pa.Table, regions: Sequence[Region], fineness: Fineness) -> pa.Table:
+    """The index of some regions of one level, given all ``sites`` that can be nearest to a point in them.
 
-    Rows with ``sites`` are the cells that tile the region. Rows with ``levels`` are its directories: a square
+    Rows with ``sites`` are the cells that tile the regions. Rows with ``levels`` are their directories: a square
     grid, row by row, of the level of the cell in which each part of the directory's own cell lies.
     """
-    cells = _finished_cells(sites.sort_by([(axis, "ascending") for axis in "xyz"]), region, fineness)
-    return pa.concat_tables([cells, _directories(cells, region)], promote_options="default")
+    cells = _finished_cells(sites.sort_by([(axis, "ascending") for axis in "xyz"]), regions, fineness)
+    return pa.concat_tables([cells, _directories(cells, regions)], promote_options="default")
 
 
-def can_win(sites: np.ndarray, anchor: np.ndarray, region: tuple[int, int, int], tie: float) -> np.ndarray:
+def can_win(sites: np.ndarray, anchor: np.ndarray, region: Region, tie: float) -> np.ndarray:
     """Which of some of a cell's sites can beat or tie its ``anchor``, the nearest to its centre of all its sites."""
     level, row, column = region
     vectors, discs = np.column_stack([sites, anchor]), _discs(level, np.array([row]), np.array([column]))
     return _compare_with_anchor(vectors, np.array([vectors.shape[1]]), *discs, tie, None)[0][:-1]
 
 
-def _finished_cells(sites: pa.Table, region: tuple[int, int, int], fineness: Fineness) -> pa.Table:
+def _finished_cells(sites: pa.Table, regions: Sequence[Region], fineness: Fineness) -> pa.Table:
     vectors = np.stack([sites[axis].to_numpy() for axis in "xyz"])
     records = sites.combine_chunks().to_batches()[0].to_struct_array()
-    rows, columns = np.array([region[1]]), np.array([region[2]])
-    counts, site, finished = np.array([len(sites)]), np.arange(len(sites)), []
-    for level in range(region[0], DEPTH + 1):
+    (top, *_), rows, columns = np.array(regions).T
+    counts, site, finished = np.full(len(rows), len(sites)), np.tile(np.arange(len(sites)), len(rows)), []
+    for level in range(top, DEPTH + 1):
         cell = np.repeat(np.arange(len(rows)), counts)
         masks = _compare_with_anchor(vectors[:, site], counts, *_discs(level, rows, columns), *fineness[1:])
         (is_rival, is_needed, _), (counts, needed, tied) = masks, (np.bincount(cell[mask]) for mask in masks)
@@ -70,22 +75,25 @@ def _finished_cells(sites: pa.Table, region: tuple[int, int, int], fineness: Fin
     return pa.concat_tables(finished)
 
 
-def _directories(cells: pa.Table, region: tuple[int, int, int]) -> pa.Table:
-    top, first_row, first_column = region
+def _directories(cells: pa.Table, regions: Sequence[Region]) -> pa.Table:
     levels, rows, columns = (cells[name].to_numpy() for name in ("level", "row", "column"))
-    grid = np.full((1, 1), top, np.int8)
-    for level in range(top + 1, max(levels.max(), DIRECTORY_LEVEL) + 1):
-        grid, here = grid.repeat(2, axis=0).repeat(2, axis=1), levels == level
-        grid[rows[here] - first_row * len(grid), columns[here] - first_column * len(grid)] = level
-
-    across = 2 ** (DIRECTORY_LEVEL - top)
-    side = len(grid) // across
-    squares = grid.reshape(across, side, across, side).swapaxes(1, 2).reshape(-1, side, side)
-    steps = side >> np.maximum(squares.max(axis=(1, 2)).astype(int) - DIRECTORY_LEVEL, 0)
-    row, column = np.divmod(np.arange(len(squares)), across)
-    place = {"level": np.full(len(row), DIRECTORY_LEVEL), "row": first_row * across + row}
-    listed = [square[::step, ::step].ravel() for square, step in zip(squares, steps)]
-    return pa.table({**place, "column": first_column * across + column, "levels": listed})
+    places, listed = [], []
+    for top, first_row, first_column in regions:
+        inside = (rows >> (levels - top) == first_row) & (columns >> (levels - top) == first_column)
+        grid = np.full((1, 1), top, np.int8)
+        for level in range(top + 1, max(levels[inside].max(), DIRECTORY_LEVEL) + 1):
+            grid, here = grid.repeat(2, axis=0).repeat(2, axis=1), inside & (levels == level)
+            grid[rows[here] - first_row * len(grid), columns[here] - first_column * len(grid)] = level
+
+        across = 2 ** (DIRECTORY_LEVEL - top)
+        side = len(grid) // across
+        squares = grid.reshape(across, side, across, side).swapaxes(1, 2).reshape(-1, side, side)
+        steps = side >> np.maximum(squares.max(axis=(1, 2)).astype(int) - DIRECTORY_LEVEL, 0)
+        listed += [square[::step, ::step].ravel() for square, step in zip(squares, steps.tolist())]
+        row, column = np.divmod(np.arange(len(squares)), across)
+        places.append([np.full(len(row), DIRECTORY_LEVEL), first_row * across + row, first_column * across + column])
+    grids = pa.ListArray.from_arrays(np.cumsum([0, *map(len, listed)], dtype=np.int32), np.concatenate(listed))
+    return pa.table([*np.hstack(places), grids], ["level", "row", "column", "levels"])
 
 
 def _discs(level: int, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,7 @@ from tailwatch.kernels.candidates import (
     TOP_CELLS,
     TOP_COLUMNS,
     TOP_DEGREES,
+    TOP_REGIONS,
     Fineness,
     can_win,
     region_index,
@@ -38,8 +39,10 @@ from tailwatch.warehouse.locations import Location
 # A list this short is indexed on the spot, in less time than a job takes to start.
 SHORT_LIST_SITES = 1000
 
-# A region with more candidates than this is quartered before a task gets it.
+# A region with more candidates than this is quartered before a task gets it. A list that is no longer goes
+# whole to each of a few tasks.
 REGION_SITES = 200_000
+INDEX_TASKS = 8
 
 # The candidates at which a cell is finished. An exact answer does not depend on that number, so a short list
 # can afford finer cells; one with slack does, and has the same for every list.
@@ -101,8 +104,7 @@ def _short_list_index(sites: Sequence[Row], fineness: Fineness) -> pa.Table:
         [site.asDict() for site in sites], pa.schema({**dict.fromkeys(AXES, pa.float64()), "code": pa.string()})
     )
     places = table.group_by(AXES).aggregate([("code", "min")]).rename_columns(table.column_names)
-    regions = [(0, *divmod(cell, TOP_COLUMNS)) for cell in range(TOP_CELLS)]
-    return pa.concat_tables(region_index(places, region, fineness) for region in regions).combine_chunks()
+    return region_index(places, TOP_REGIONS, fineness).combine_chunks()
 
 
 def _stored_index(sites: DataFrame, fineness: Fineness) -> DataFrame:
@@ -126,19 +128,25 @@ def _stored_index(sites: DataFrame, fineness: Fineness) -> DataFrame:
 
 
 def _built_index(sites: DataFrame, count: int, fineness: Fineness, working: WorkingTables) -> DataFrame:
-    """Each task indexes a region of the globe from the sites that can be nearest to a point in it."""
+    """Each task indexes regions of the globe from the sites that can be nearest to a point in them."""
 
     def index(region: tuple[pa.Scalar, ...], candidates: pa.Table) -> pa.Table:
-        return region_index(candidates.drop_columns(_REGION), tuple(part.as_py() for part in region), fineness)
+        return region_index(candidates.drop_columns(_REGION), [tuple(part.as_py() for part in region)], fineness)
 
+    def index_share(task: tuple[pa.Scalar], listed: pa.Table) -> pa.Table:
+        return region_index(listed.drop_columns("task"), TOP_REGIONS[task[0].as_py() :: INDEX_TASKS], fineness)
+
+    places = sites.groupBy(*AXES).agg(F.min("code").alias("code"))
+    if count <= REGION_SITES:
+        copies = places.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(INDEX_TASKS - 1))))
+        return copies.repartitionById(INDEX_TASKS, "task").groupBy("task").applyInArrow(index_share, _INDEX)
     pending = (
-        sites.groupBy(*AXES)
-        .agg(F.min("code").alias("code"))
-        .withColumn("top", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TOP_CELLS - 1))))
-        .selectExpr("0L AS level", f"top div {TOP_COLUMNS} AS row", f"top % {TOP_COLUMNS} AS column", *AXES, "code")
+        places.withColumn("top", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(TOP_CELLS - 1))))
+        .selectExpr("0L", f"top div {TOP_COLUMNS}", f"top % {TOP_COLUMNS}", *AXES, "code")
+        .toDF(*_REGION, *AXES, "code")
     )
     ready = pending.limit(0)
-    for _ in range(DIRECTORY_LEVEL if count > REGION_SITES else 0):
+    for _ in range(DIRECTORY_LEVEL):
         pending = working.store(pending)
         # There is at most one row for each cell above the directories' level.
         anchored = pending.join(F.broadcast(working.store(_crowded_regions(pending))), _REGION, "left")
