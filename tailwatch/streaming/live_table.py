@@ -63,6 +63,8 @@ class LiveTable(ABC):
         """Open, or create, one of the tables that hold the state."""
         table = (AppendLog if append_only else PartitionedTable)(self.spark, f"{self.path}/{name}", partitioning)
         table.create(StructType.fromDDL(columns) if isinstance(columns, str) else columns)
+        # Listing refuses state that was stored in another layout, before anything is added to it.
+        table.partitions()
         self._tables.append(table)
         return table
 
