@@ -1,6 +1,9 @@
 """Running NumPy and Arrow code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
+import gc
 import io
+import platform
 import threading
 import weakref
 import zipfile
@@ -67,10 +70,14 @@ def resident(build: Callable[..., T], *arguments: Hashable) -> T:
 def _as_task(results: Iterator[T]) -> Iterator[T]:
     """A worker outlives its tasks, so it gives back the memory that the next operator has no use for."""
     yield from results
-    _left_over.clear()
+    if _left_over:
+        _left_over.clear()
+        gc.collect()
     _left_over.update(_in_use)
     _in_use.clear()
     pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def map_batches(
