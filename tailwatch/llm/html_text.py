@@ -1,8 +1,9 @@
 """The visible text of web pages, laid out as a reader sees it: paragraphs apart, lists marked, tables aligned.
 
-Nothing is judged to be boilerplate: menus and footers are text too. Visibility follows the elements' defaults
-and their own ``hidden`` and ``style`` attributes; style sheets and scripts are not run. Every page is handled
-by itself in one scan, without a shuffle.
+Nothing is judged to be boilerplate: menus and footers are text too. Visibility follows the elements' defaults,
+their ``hidden`` and ``style`` attributes and the page's own style sheets (``html_style``). Linked sheets are not
+fetched and scripts are not run, so a ``body`` that is styled as hidden until its scripts have loaded is shown.
+Every page is handled by itself in one scan, without a shuffle.
 """
 
 import re
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailwatch.llm.html_style import HIDING, Cascade
 from tailwatch.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 from tailwatch.llm.tasks import Columns, column_function
 
@@ -33,7 +35,6 @@ _PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 _LINES = BLOCKS | {"caption", "legend", "optgroup", "option", "tr"}
 
 _SPACES = re.compile("[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -50,7 +51,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def visible_text(root: Element) -> str:
     """The text of a tree."""
     flow = _Flow()
-    flow.add_children(root, _Style())
+    flow.add_children(root, _Style(Cascade.of(root)))
     return "\n".join(flow.finished())
 
 
@@ -72,6 +73,7 @@ def _title(element: Element) -> str | None:
 class _Style(NamedTuple):
     """What an element passes on to its content."""
 
+    cascade: Cascade
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -86,8 +88,11 @@ class _Style(NamedTuple):
             style = style._replace(preformatted=True)
         if tag in LISTS:
             style = style._replace(in_list=True)
-        if "style" in attributes:
-            declared = dict(_DECLARATION.findall(attributes["style"].lower()))
+        if self.cascade.descendants or "style" in attributes:
+            declared, cascade = self.cascade.enter(element)
+            style = style._replace(cascade=cascade)
+            if tag == "body":
+                declared = {name: value for name, value in declared.items() if value not in HIDING}
             if declared.get("display") == "none":
                 return None, 0
             if "display" in declared:
@@ -129,7 +134,10 @@ class _Flow:
             inside, breaks = style.within(child)
             if inside is None:
                 continue
+            # Blocks that are styled to share a line, as in a menu, are held apart by their margins.
+            is_apart = child.tag in BLOCKS or child.tag in CELLS
             self._breaks = max(self._breaks, breaks)
+            self._space |= is_apart
             if child.tag == "br":
                 self._write("")
                 self._end_line()
@@ -144,7 +152,7 @@ class _Flow:
             else:
                 self.add_children(child, inside)
             self._breaks = max(self._breaks, breaks)
-            self._space |= child.tag in CELLS
+            self._space |= is_apart
 
     def _add_text(self, text: str, style: _Style) -> None:
         if not style.visible:

@@ -39,6 +39,25 @@ LAYOUTS = {
     "<svg><title/><desc/><text>drawn</text></svg></div></p>end": "drawn\n\nend",
 }
 
+# A style sheet, the markup under it, and what is left to see.
+STYLED = [
+    (".x, #y { color: red; display: none }", "<p class='a x'>no<p id=y>no<p class=X>yes", "yes"),
+    ("P.a.b{display:none}", "<p class='b a'>no<p class=a>1<div class='a b'>2</div>", "1\n\n2"),
+    ("nav b{display:none}", "<nav><i><b>no</b>1</i></nav><b>2</b>", "1\n2"),
+    (".a > i b{display:none}", "<p class=a><i><u><i><b>no</b></i></u></i><u><i><b>yes</b></i></u>", "yes"),
+    ("#a{display:block} .b{display:none} p{display:block}", "<p id=a class=b>yes<p class=b>no", "yes"),
+    (".a{display:none} .b{display:none; display:block}", "<p class='a b'>yes", "yes"),
+    ("i{display:none} b{display:none!important}", "<i style=display:inline>yes</i><b style=display:inline>no", "yes"),
+    ("@media print{i{display:none}} @media print, screen{b{display:none}}", "<i>yes</i><b>no</b>", "yes"),
+    ("@media screen and (max-width:9px){@media all{i{display:none}}}", "<i>yes</i>", "yes"),
+    ("@import 'a}'; /* i{display:none} */ b{content:'}'; display:none", "<i>yes</i><b>no</b>", "yes"),
+    ("p::after, p:hover, p[lang], h1 + p, p:is(.a, p, .b){display:none}", "<p>yes", "yes"),
+    ("p{display:none} .tab:first-child{display:block} p:hover{display:block}", "<p class=tab>yes<p>no", "yes"),
+    ("html, body{display:none; visibility:hidden}", "<body>yes", "yes"),
+    ("li{display:inline} .code{white-space:pre}", "<ul><li>a<li>b</ul><p class=code>c  d", "a b\n\nc  d"),
+    ("table .old, tr > .id{display:none}", "<table><tr class=old><td>no<tr><td class=id>no<td>a<td>b", "a | b"),
+]
+
 
 def text_of(page: str) -> str:
     return html_text.visible_text(parse_html(page))
@@ -49,6 +68,26 @@ def test_layout(page):
     assert text_of(page) == LAYOUTS[page]
 
 
+@pytest.mark.parametrize(("sheet", "markup", "seen"), STYLED)
+def test_style_sheets_decide_what_is_seen(sheet, markup, seen):
+    assert text_of(f"<style>{sheet}</style>{markup}") == seen
+
+
+def test_sheets_for_print_and_in_templates_do_not_apply():
+    sheet = "p{display:none}</style>"
+    assert text_of(f"<style media=print>{sheet}<template><style>{sheet}</template><p>yes") == "yes"
+
+
+@pytest.mark.parametrize("piece", ["{", "}", "a{", "/*", "'", "a ", "a,", ":not(", "[", " ", ";", "@media all{"])
+def test_an_endless_style_sheet_neither_overflows_nor_stalls(piece):
+    assert text_of(f"<style>{piece * 50_000}i{{display:none}}</style>yes") == "yes"
+
+
+def test_an_element_meets_only_the_rules_that_can_match_it():
+    sheet = "".join(f".c{n} p{{display:none}}" for n in range(20_000))
+    assert text_of(f"<style>{sheet}</style>{'<p>yes' * 20_000}<div class=c7><p>no").split() == ["yes"] * 20_000
+
+
 def test_no_visible_word_is_lost_or_repeated_in_tag_soup():
     tags = "p div b a li ul ol table tr td th tbody caption colgroup form h1 pre br dd blockquote select option".split()
     rng = random.Random(0)
