@@ -9,6 +9,7 @@ JOBS = (
     jobs.page_texts,
     jobs.toxicity_scores,
     jobs.near_duplicates,
+    jobs.near_duplicate_counts,
     jobs.repeated_passages,
     jobs.personal_data_report,
     jobs.piece_ids,

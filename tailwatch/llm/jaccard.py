@@ -17,7 +17,7 @@ A text that is null or has no words has an empty set and is similar to nothing.
 are one document, rows without one are left out, and other columns are ignored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from tailwatch.llm.inputs import distinct_texts, join_findings, one_row_per_id
 from tailwatch.llm.shingles import SetTile, Threshold, shingle_sets
-from tailwatch.llm.tasks import Columns, bounds_of, column_function, flattened, lists, map_groups
+from tailwatch.llm.tasks import Columns, bounds_of, column_function, flattened, lists, map_groups, owners
 from tailwatch.llm.tiles import tiles_of
 from tailwatch.llm.words import utf8
 from tailwatch.operators.graphs import connected_components
@@ -77,14 +77,29 @@ def similar_pairs(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> t
     """Every link between different sets, and the documents of each set.
 
     The first table has ``class_id`` < ``other_class_id`` and their ``similarity``. The second has ``doc_id``,
-    ``n_shingles`` and ``class_id``. A family of near copies has quadratically many links; where only the
-    groups matter, use :func:`near_duplicate_groups`.
+    ``n_shingles`` and ``class_id``. A family of near copies has quadratically many links; where only their
+    number or the groups matter, use :func:`link_counts` or :func:`near_duplicate_groups`.
     """
     with WorkingTables() as working:
         search = _Search.prepare(docs, Threshold.of(similarity), width, working)
         return store(search.all_links()), store(search.classes.select("doc_id", "n_shingles", "class_id"))
 
 
+def link_counts(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
+    """Each ``doc_id`` with ``n_shingles``, ``class_id`` and ``n_links``, the number of other documents like it.
+
+    Links are summed inside the tiles that find them, so no pair is ever a row. Copies are counted without a
+    comparison, but every two different sets of a family are compared.
+    """
+    with WorkingTables() as working:
+        search = _Search.prepare(docs, Threshold.of(similarity), width, working)
+        sizes = working.store(search.classes.groupBy("class_id").count())
+        n_links = F.col("count") - 1 + F.coalesce("partners", F.lit(0))
+        totals = working.store(sizes.join(search.partners(sizes), "class_id", "left").withColumn("n_links", n_links))
+        members = join_counted(search.classes, totals, ["class_id"])
+        return store(members.select("doc_id", "n_shingles", "class_id", "n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5) -> DataFrame:
     """The row with the least ``doc_id`` of each group, with all its columns."""
     firsts = near_duplicate_groups(docs, similarity, width).where(F.col("doc_id") == F.col("component_id"))
@@ -161,11 +176,28 @@ class _Search:
 
     def all_links(self) -> DataFrame:
         """Every similar pair of classes, once."""
-        parts = _parts(F.sum("weight"), F.count("*"))
-        sizes = self.meetings.groupBy("meeting").agg(parts.alias("asking_parts"), parts.alias("parts"), _count())
-        members = join_counted(self.meetings, self.working.store(sizes), ["meeting"])
-        seats = _seats(members.withColumn("leads", F.lit(False)))
-        return self._in_tiles(seats, _every_link, "class_id long, other_class_id long, similarity double").distinct()
+        schema = "class_id long, other_class_id long, similarity double"
+        return self._in_tiles(self._seats_for_all_pairs(self.sets.select("class_id")), _every_link, schema)
+
+    def partners(self, sizes: DataFrame) -> DataFrame:
+        """Each linked ``class_id`` with its ``partners``: the sum of the ``count`` of the classes like it."""
+        seats = self._seats_for_all_pairs(sizes.withColumnRenamed("count", "copies"))
+        found = self._in_tiles(seats, _counted_links, "class_id long, partners long")
+        return found.groupBy("class_id").agg(F.sum("partners").alias("partners"))
+
+    def _seats_for_all_pairs(self, classes: DataFrame) -> DataFrame:
+        """The tiles of the ``classes``, whether each ``asks`` or ``answers`` there, and all that it ``attends``."""
+        parts = _parts(F.sum("weight"), F.count("*")).alias("parts")
+        sizes = self.working.store(self.meetings.groupBy("meeting").agg(parts, _count()))
+        attendance = self.meetings.groupBy("class_id").agg(F.collect_list("meeting").alias("attends"))
+        return (
+            join_counted(self.meetings, sizes, ["meeting"])
+            .withColumn("side", F.explode(F.lit([False, True])))
+            .withColumn("tile", tiles_of(F.col("class_id"), F.col("side"), F.col("parts"), F.col("parts")))
+            .groupBy("meeting", "tile", "class_id")
+            .agg(F.max("side").alias("asks"), (~F.min("side")).alias("answers"))
+            .join(attendance.join(classes, "class_id"), "class_id")
+        )
 
     def _in_tiles(self, seats: DataFrame, compare: Callable[..., Columns], schema: str) -> DataFrame:
         seated = seats.join(self.sets.drop("prefix_length"), "class_id")
@@ -308,11 +340,33 @@ def _spanning_links(tile: pa.RecordBatch, threshold: Threshold, leaders_are_done
     return {"origin": labels[moved], "destination": labels[roots[moved]]}
 
 
-def _every_link(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
-    tile = tile.sort_by("class_id")
+def _own_links(tile: pa.RecordBatch, threshold: Threshold) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each asking row with the rows like it and their overlaps, leaving out the pairs that belong to another tile.
+
+    A pair belongs to the least meeting that both attend, and there to the tile in which its lesser class asks.
+    """
     sets, names = _sets_of(tile, threshold), tile["class_id"].to_numpy()
-    found = [sets.similar(one, np.arange(one)) for one in range(len(names))]
-    later = np.repeat(np.arange(len(names)), [len(similar) for similar, _ in found])
-    earlier, overlaps = map(np.concatenate, zip(*found))
-    similarity = overlaps / (sets.sizes[earlier] + sets.sizes[later] - overlaps)
-    return {"class_id": names[earlier], "other_class_id": names[later], "similarity": similarity}
+    asks, answers = (tile[side].to_numpy(zero_copy_only=False) for side in ("asks", "answers"))
+    meetings, bounds = flattened(tile["attends"])
+    is_earlier = meetings < tile["meeting"][0].as_py()
+    meetings, attendants = meetings[is_earlier], owners(bounds)[is_earlier]
+    for one in np.flatnonzero(asks):
+        is_due = answers & (names > names[one])
+        is_due[attendants[np.isin(meetings, meetings[attendants == one])]] = False
+        yield one, *sets.similar(one, np.flatnonzero(is_due))
+
+
+def _every_link(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
+    names, sizes = tile["class_id"].to_numpy(), tile["n_shingles"].to_numpy()
+    found = ([np.full(len(similar), one), similar, overlaps] for one, similar, overlaps in _own_links(tile, threshold))
+    lesser, greater, overlaps = np.hstack([np.empty((3, 0), np.int64), *found])
+    similarity = overlaps / (sizes[lesser] + sizes[greater] - overlaps)
+    return {"class_id": names[lesser], "other_class_id": names[greater], "similarity": similarity}
+
+
+def _counted_links(tile: pa.RecordBatch, threshold: Threshold) -> Columns:
+    copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for one, similar, _ in _own_links(tile, threshold):
+        partners[one] += copies[similar].sum()
+        partners[similar] += copies[one]
+    return {"class_id": tile["class_id"].to_numpy()[partners > 0], "partners": partners[partners > 0]}

@@ -79,6 +79,11 @@ FROM sizes JOIN reach USING (doc_id) LEFT JOIN equal USING (doc_id) GROUP BY ALL
 """
 
 
+def near_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the documents that are like each one, so that common texts can be weighted down instead of dropped."""
+    return jaccard.link_counts(_documents(spark, data_dir))
+
+
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 embeddings nearest to every twentieth one, at a measured recall of 95%."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

@@ -1,6 +1,7 @@
 """The similarity join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,13 @@ def assert_all_links_are_found(spark, texts: dict[int, str | None]) -> None:
     assert tuples(pairs) == sorted((*pair, similarity) for pair, similarity in expected.items())
 
 
+def assert_all_links_are_counted(spark, texts: dict[int, str | None]) -> None:
+    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
+    ends = Counter(end for pair in links(sets, 80) for end in pair)
+    counted = jaccard.link_counts(documents(spark, texts.items()))
+    assert tuples(counted, "doc_id", "n_links") == [(doc_id, ends[doc_id]) for doc_id in sorted(texts)]
+
+
 @pytest.mark.parametrize(("percent", "width"), [(80, 5), (45, 2), (100, 5)])
 def test_groups_are_the_components_of_all_links(spark, percent, width):
     assert found_groups(spark, families(), percent / 100, width) == expected_groups(families(), percent, width)
@@ -54,12 +62,18 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert_all_links_are_found(spark, families())
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark):
+    texts = families()
+    assert_all_links_are_counted(spark, texts | {doc_id + 1000: texts[doc_id] for doc_id in sorted(texts)[::7]})
+
+
 def test_nothing_is_lost_when_groups_are_cut_into_tiles_and_keys_are_salted(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 1500)
     monkeypatch.setattr(jaccard, "WITNESSES", 2)
     monkeypatch.setattr(joins, "KEY_ROWS_PER_TASK", 30)
     assert found_groups(spark, families()) == expected_groups(families())
     assert_all_links_are_found(spark, families())
+    assert_all_links_are_counted(spark, families())
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_to_their_end(spark):
@@ -82,6 +96,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert found_groups(spark, {}) == []
 
 
+def test_an_empty_table_has_no_link_counts(spark):
+    assert_all_links_are_counted(spark, {})
+
+
 def test_further_orders_rule_out_a_pair_that_the_first_lets_through():
     common, own, other = np.arange(60), np.arange(100, 140), np.arange(200, 240)
     sets = [[*common, *own], [*common, *other], [*common, *own[:-1], 300]]
