@@ -7,14 +7,21 @@ A null text passes through as null and is packed as an empty one. From the secon
 ``doc_id`` are one document and rows without one are left out. An empty table gives an empty result.
 """
 
+import hashlib
+import logging
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailwatch import __version__
 from tailwatch.llm import jaccard, jobs, pii, repeats, toxicity
 from tailwatch.llm.inputs import read_corpus_table
 from tailwatch.runtime import WorkingTables, build_session, store
+from tailwatch.sources.datasets import table_path
+from tailwatch.warehouse.locations import Location
+
+log = logging.getLogger("tailwatch.llm.pipeline")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,18 +65,49 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training sequences of the folder's ``documents``. Each stage is written to the shared folder and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """The training sequences of the folder's ``documents``.
+
+    Each stage is written to the shared folder and reread, and removed as soon as the next one is written.
+    """
+    source = docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with WorkingTables() as working:
         for _, stage in filters:
-            docs = working.store(stage(spark, docs, sf_dir))
+            before, docs = docs, working.store(stage(spark, docs, sf_dir))
+            if before is not source:
+                working.release(before)
         return store(last(spark, docs, sf_dir))
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Like :func:`run`, but every stage stays in ``stages_dir``, and those that are there already are not run again.
+
+    A stage appears under its name only when it is complete. Stages are kept apart by the place, size and time of
+    the input tables, so a changed corpus starts afresh.
+    """
+    tables = [Location(spark, table_path(sf_dir, name)) for name in ("documents", "labels")]
+    origin = [__version__, *((table.qualified(), table.size(), table.modified_at()) for table in tables)]
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), Location(spark, stages_dir)
+    for name, stage in STAGES:
+        origin.append(name)
+        target = folder / f"{name}-{hashlib.sha256(repr(origin).encode()).hexdigest()[:16]}"
+        if not target.exists():
+            with folder.draft() as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+                draft.move_to(target)
+        docs = spark.read.parquet(target.path)
+        log.info("%s leaves %d rows in %s", name, docs.count(), target.path)
+    return docs
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences, which gets a subfolder per length")
+    parser.add_argument("--stages", help="shared folder that keeps every stage, so that a stopped run can go on")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.partitionBy("length").parquet(arguments.output)
+    logging.basicConfig()
+    log.setLevel(logging.INFO)
+    session = build_session()
+    sequences = resume(session, arguments.data, arguments.stages) if arguments.stages else run(session, arguments.data)
+    sequences.write.partitionBy("length").parquet(arguments.output)

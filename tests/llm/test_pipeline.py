@@ -1,5 +1,8 @@
 """Every stage's decision reaches the training sequences. The insults and the address are made up for the tests."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pandas as pd
 import pytest
 
@@ -7,7 +10,7 @@ import corpus_pipeline
 from tailwatch.llm import __main__ as command_line
 from tailwatch.llm import jobs
 from tailwatch.runtime import store
-from tests.builders import load
+from tests.builders import load, tuples
 from tests.llm.corpus import documents, edited, prose
 from tests.llm.test_tokens import assert_packed
 from tests.llm.test_toxicity import labelled_corpus, labels_of
@@ -55,6 +58,43 @@ def test_a_corpus_without_documents_gives_no_sequences(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows, [])).collect() == []
 
 
+def test_a_stage_is_removed_once_the_next_is_written_but_the_input_stays(spark, tmp_path, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    assert tuples(corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [(1, "x")], [])), "text") == [("x",)]
+    assert present[-1] == [True, False, False, True]
+
+
+def test_a_stopped_run_goes_on_at_its_unfinished_stage_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    folder = corpus_folder(spark, tmp_path, [(1, "x")], [])
+    started, endings = [], {"a": "'a'", "b": "raise_error('stopped')"}
+
+    def appending(name: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.selectExpr(f"concat(text, {endings[name]}) AS text")
+
+        return name, stage
+
+    def resumed() -> list[tuple]:
+        return tuples(corpus_pipeline.resume(spark, folder, f"{folder}/stages"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending("a"), appending("b")])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        resumed()
+    endings["b"] = "'b'"
+    assert resumed() == resumed() == [("xab",)]
+    assert started == ["a", "b", "b"]
+    documents(spark, [(2, "y")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert resumed() == [("xab",), ("yab",)]
+
+
 def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["formatted_conversations", sample_dir, str(tmp_path / "chats")])
