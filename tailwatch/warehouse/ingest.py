@@ -4,7 +4,7 @@ Every step can be repeated, after a crash or with files delivered again, without
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tailwatch.operators.loads import drop_unpositioned, lacks_key
 from tailwatch.runtime import WorkingTables, concurrently
 from tailwatch.warehouse.layers import Warehouse, init_warehouse, seed_if_empty
-from tailwatch.warehouse.loading import import_history, land_payloads, land_staged
+from tailwatch.warehouse.loading import import_history, land_parsed, land_staged, parse_for_landing
 from tailwatch.warehouse.marts import backfill_enrichment, backfill_metrics, refresh_marts
 
 log = logging.getLogger(__name__)
@@ -32,20 +32,26 @@ def refresh(warehouse: Warehouse, *, payloads: DataFrame | None = None, staged:
     """Land feed payloads or typed loads in an existing warehouse, refresh its marts and return the rows offered.
 
     With nothing to land, the marts are still brought in line with what is stored. After each group of a
-    backlog the marts are refreshed, and other writers get their turn.
+    backlog the marts are refreshed, and other writers get their turn while the next group is parsed.
     """
     if payloads is not None and staged is not None:
         raise ValueError("payloads and staged rows number their loads separately; refresh with one at a time")
+    if payloads is None:
+        return _in_turn(warehouse, land_staged, staged)
     offered = 0
     with WorkingTables() as working:
-        for group in [None] if payloads is None else _groups_of_runs(payloads, working):
-            with warehouse.writing():
-                if group is not None:
-                    offered += land_payloads(warehouse, group)
-                if staged is not None:
-                    offered += land_staged(warehouse, staged)
-                refresh_marts(warehouse)
-            log.info("the marts of %s are refreshed", warehouse.root)
+        for group in _groups_of_runs(payloads, working):
+            parsed = working.store(parse_for_landing(group))
+            offered += _in_turn(warehouse, land_parsed, parsed)
+            working.release(parsed)
+    return offered
+
+
+def _in_turn(warehouse: Warehouse, land: Callable[[Warehouse, DataFrame], int], rows: DataFrame | None) -> int:
+    with warehouse.writing():
+        offered = 0 if rows is None else land(warehouse, rows)
+        refresh_marts(warehouse)
+    log.info("the marts of %s are refreshed", warehouse.root)
     return offered
 
 

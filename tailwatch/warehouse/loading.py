@@ -22,7 +22,7 @@ from tailwatch.operators.loads import (
     rejected_loads,
     require_keys,
 )
-from tailwatch.runtime import WorkingTables, concurrently, materialize, use_all_cores
+from tailwatch.runtime import concurrently, materialize, use_all_cores
 from tailwatch.schemas import PAYLOADS_FROM_FILES, STATE, STATE_KEY
 from tailwatch.sources.payloads import UNLOADABLE, judge_payloads, type_records, unnest_records
 from tailwatch.warehouse.layers import Warehouse
@@ -128,11 +128,8 @@ def land_staged(warehouse: Warehouse, staged: DataFrame) -> int:
     return offered
 
 
-def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
-    """Store the records of feed payloads, each run as one load, and return the rows offered.
-
-    A payload that cannot be loaded gives no rows and goes to the quarantine.
-    """
+def parse_for_landing(payloads: DataFrame) -> DataFrame:
+    """The positioned records of feed payloads, and a row for each payload that cannot be loaded. Needs no lock."""
     unloadable = F.col("status").isin(*UNLOADABLE)
     judged = judge_payloads(use_all_cores(payloads.to(PAYLOADS_FROM_FILES))).select(
         "payload_id",
@@ -142,14 +139,20 @@ def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> int:
         *(F.when(unloadable, F.col(name)).alias(name) for name in ("body", "file")),
         F.when(F.col("status") == "ok", F.col("states")).alias("states"),
     )
-    with WorkingTables() as working:
-        parsed = working.store(type_records(unnest_records(judged)).where(unloadable | is_positioned()))
-        records = parsed.where(~unloadable).withColumnRenamed("run_id", "load_id")
-        offered, _ = concurrently(
-            warehouse.spark,
-            lambda: append_states(warehouse.raw, records, PAYLOAD_ORDER),
-            lambda: quarantine(warehouse.quarantine, parsed),
-        )
+    return type_records(unnest_records(judged)).where(unloadable | is_positioned())
+
+
+def land_parsed(warehouse: Warehouse, parsed: DataFrame) -> int:
+    """Store the rows of :func:`parse_for_landing`, each run as one load, and return the rows offered.
+
+    A payload that cannot be loaded gives no rows and goes to the quarantine. ``parsed`` is read several times.
+    """
+    records = parsed.where(~F.col("status").isin(*UNLOADABLE)).withColumnRenamed("run_id", "load_id")
+    offered, _ = concurrently(
+        warehouse.spark,
+        lambda: append_states(warehouse.raw, records, PAYLOAD_ORDER),
+        lambda: quarantine(warehouse.quarantine, parsed),
+    )
     return offered
 
 

@@ -166,7 +166,7 @@ def test_past_moments_see_only_what_had_been_stored(spark, tmp_path):
 
 def test_a_refresh_after_a_crashed_loop_loses_no_metrics_row(spark, tmp_path):
     warehouse = set_up(spark, tmp_path)
-    loading.land_payloads(warehouse, payloads(spark, body(100, "a"), run_id=40))
+    loading.land_parsed(warehouse, loading.parse_for_landing(payloads(spark, body(100, "a"), run_id=40)))
     refresh(warehouse, staged=loads(spark, staged(1, report(200, "a"), report(100, "b"))))
     assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(100, 1), (200, 1)]
 
@@ -187,18 +187,19 @@ def test_a_crash_between_the_days_of_a_metrics_commit_loses_no_row(spark, tmp_pa
     assert tuples(warehouse.metrics.read(), "batch_time") == [(0,), (DAY,), (2 * DAY,)]
 
 
-def test_a_backlog_is_landed_in_groups_of_whole_runs(spark, tmp_path, monkeypatch):
+def test_a_backlog_is_landed_in_groups_of_whole_runs_and_parsed_without_the_lock(spark, tmp_path, monkeypatch):
     runs = {1: [body(200, "a"), body(200, "b")], 2: [body(100, "a")], 3: [body(200, "c")], 4: [body(300, "a")]}
     bodies = [(run_id, text) for run_id, texts in runs.items() for text in texts]
     rows = [{"payload_id": n, "run_id": run_id, "body": text} for n, (run_id, text) in enumerate(bodies)]
     warehouse, groups = set_up(spark, tmp_path), []
 
-    def land(target: Warehouse, group) -> int:
+    def parse(group):
+        assert not Location(spark, f"{warehouse.root}/_writer").names()
         groups.append([run for (run,) in tuples(group, "run_id")])
-        return loading.land_payloads(target, group)
+        return loading.parse_for_landing(group)
 
     monkeypatch.setattr(ingest, "GROUP_BYTES", 2 * len(body(200, "a")))
-    monkeypatch.setattr(ingest, "land_payloads", land)
+    monkeypatch.setattr(ingest, "parse_for_landing", parse)
     assert refresh(warehouse, payloads=frame(spark, schemas.PAYLOADS, rows[::-1])) == 5
     assert groups == [[1, 1], [2, 3], [4]]
     assert tuples(warehouse.metrics.read(), "batch_time", "total_aircraft") == [(200, 2), (300, 1)]
