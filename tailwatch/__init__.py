@@ -1,3 +1,3 @@
 """Spark jobs that land, model and analyse aircraft position reports."""
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

@@ -19,8 +19,13 @@ _WORD_BYTES = 8
 
 def measure(rows: DataFrame) -> int:
     """About how many bytes ``rows`` take in memory, from their actual values; 0 only if there are none."""
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-    return rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0
+    return rows.agg(total_bytes(rows.schema)).first()[0]
+
+
+def total_bytes(schema: StructType) -> Column:
+    """The aggregate behind :func:`measure`, for observing rows while they are written."""
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in schema)
+    return F.coalesce(F.sum(row_bytes + _WORD_BYTES), F.lit(0))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tailwatch import __version__
@@ -32,7 +32,7 @@ from tailwatch.kernels.candidates import (
     can_win,
     region_index,
 )
-from tailwatch.operators.joins import compute_once, join_lookup
+from tailwatch.operators.joins import compute_once, join_lookup, total_bytes
 from tailwatch.runtime import WorkingTables, shared_folder
 from tailwatch.warehouse.locations import Location
 
@@ -53,6 +53,7 @@ SLACK_CELL_SITES = 16
 # Distances that differ by less than this can be equal in whole kilometres.
 TIE_KM = 1.001
 
+_BYTES_FILE = "_bytes"
 _REGION = ["level", "row", "column"]
 _SITE = "x double, y double, z double, code string"
 _INDEX = f"level long, row long, column long, sites array<struct<{_SITE}>>, levels array<tinyint>"
@@ -82,7 +83,7 @@ def with_nearest(
         index, index_bytes = rows.sparkSession.createDataFrame(cells, _INDEX), 2 * cells.nbytes
     else:
         fineness = _fineness(LONG_LIST_CELL_SITES, slack)
-        index, index_bytes = _stored_index(sites, fineness), None
+        index, index_bytes = _stored_index(sites, fineness)
 
     located = _in_cells(rows.select("*", *(point or position()).aliased("_")), index)
     candidates = index.where(F.col("sites").isNotNull()).select(_cell_id(*map(F.col, _REGION)), "sites")
@@ -107,8 +108,8 @@ def _short_list_index(sites: Sequence[Row], fineness: Fineness) -> pa.Table:
     return region_index(places, TOP_REGIONS, fineness).combine_chunks()
 
 
-def _stored_index(sites: DataFrame, fineness: Fineness) -> DataFrame:
-    """The index of a long list, kept in the shared folder under a digest of the list so that it is built once."""
+def _stored_index(sites: DataFrame, fineness: Fineness) -> tuple[DataFrame, int]:
+    """The index of a long list and its measured bytes, kept in the shared folder under a digest of the list."""
     spark = sites.sparkSession
     sums = (F.sum(F.xxhash64(F.lit(seed), *sites.columns).cast("decimal(38)")) for seed in range(2))
     summary = sites.agg(F.count("*"), *sums).first()
@@ -117,14 +118,16 @@ def _stored_index(sites: DataFrame, fineness: Fineness) -> DataFrame:
     target = folder / digest
     if not target.exists():
         with folder.draft() as draft, WorkingTables() as working:
-            _built_index(sites, summary[0], fineness, working).write.parquet(draft.path)
+            index, written = _built_index(sites, summary[0], fineness, working), Observation()
+            index.observe(written, total_bytes(index.schema).alias("bytes")).write.parquet(draft.path)
+            (draft / _BYTES_FILE).write_text(str(written.get["bytes"]))
             try:
                 draft.move_to(target)
             except OSError:
                 # Another job may have stored the same index meanwhile.
                 if not target.exists():
                     raise
-    return spark.read.schema(_INDEX).parquet(target.path)
+    return spark.read.schema(_INDEX).parquet(target.path), int((target / _BYTES_FILE).read_text())
 
 
 def _built_index(sites: DataFrame, count: int, fineness: Fineness, working: WorkingTables) -> DataFrame:
