@@ -1,22 +1,29 @@
 """Aircraft that are close to each other in the same snapshot."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailwatch.functions.geo import AXES, Vector, cosine_to_km, position, reach
+from tailwatch.functions.geo import AXES, EARTH_RADIUS_KM, Vector, cosine_to_km, position, reach
 from tailwatch.functions.times import CONTACT_GAP_S
+from tailwatch.kernels.chaining import chain_tiles
 from tailwatch.operators.graphs import connected_components
-from tailwatch.operators.joins import having_match, join_lookup
-from tailwatch.operators.proximity import Neighbourhood, cube_id, is_within
+from tailwatch.operators.joins import having_match, join_lookup, measure
+from tailwatch.operators.proximity import Neighbourhood, cube_id, is_within, with_cubes_near
 from tailwatch.operators.sequences import runs
 from tailwatch.runtime import materialize, store
 
 SNAPSHOT = ["batch_time"]
 NODE = ["batch_time", "node"]
 LINK = ["batch_time", "origin", "destination"]
+TILE = ["tile", "batch_time"]
+GROUPS = "batch_time long, icao24 string, home boolean, cluster string, aircraft long, piece long, border long"
 
+# The side of a tile, in steps between neighbours. About one aircraft in twenty then lies in an overlap.
+TILE_SIDE = 64
+ROWS_PER_TILE = 50_000
 MAX_CHEAP_COMPARISONS = 2500
 
 
@@ -53,20 +60,60 @@ def encounter_episodes(encounters: DataFrame, max_gap_s: int = CONTACT_GAP_S) ->
 def traffic_clusters(raw: DataFrame, km: int = 5) -> DataFrame:
     """Members of groups of airborne aircraft that are chained together by steps of at most ``km``.
 
-    The grid's cubes are so small that all aircraft in one are neighbours. The graph is therefore built
-    on cubes, and a crowd of any size in one place is a single node instead of all its pairs.
+    Each snapshot is cut into tiles that overlap just enough for any two neighbours to share one. A tile is
+    chained inside a task, so pairs are never shuffled; only groups that reach into an overlap are joined up after.
     """
-    side = reach(km) * 0.99 / math.sqrt(3)
-    points = (
-        raw.where(~F.col("on_ground"))
-        .select("batch_time", "icao24", *position().aliased())
-        .withColumn("node", cube_id(Vector.named(), side))
+    found = store(_tile_groups(raw, km))
+    links = found.where(F.col("border").isNotNull()).select("batch_time", "piece", "border").toDF(*LINK)
+    pieces = found.where(F.col("home") & F.col("piece").isNotNull()).withColumnRenamed("piece", "node")
+    members = store(
+        join_lookup(pieces.select(*NODE, "icao24"), connected_components(links, SNAPSHOT), NODE, "left").select(
+            "batch_time", "icao24", F.coalesce("component", "node").alias("component")
+        )
     )
-    labels = _cube_components(points, store(_close_cubes(points, side, km)), km)
-    members = store(join_lookup(points.select(*NODE, "icao24"), labels, NODE))
-    cluster = ["batch_time", "component"]
+    cluster, columns = ["batch_time", "component"], ["batch_time", "icao24", "cluster", "aircraft"]
     clusters = members.groupBy(cluster).agg(F.min("icao24").alias("cluster"), F.count("*").alias("aircraft"))
-    return join_lookup(members, clusters, cluster).select("batch_time", "icao24", "cluster", "aircraft")
+    joined_up = join_lookup(members, store(clusters.where(F.col("aircraft") > 1)), cluster)
+    return found.where(F.col("piece").isNull()).select(columns).union(joined_up.select(columns))
+
+
+def _tile_groups(raw: DataFrame, km: int) -> DataFrame:
+    """The groups within each tile, as :func:`chain_tiles` gives them. An aircraft is at ``home`` in one of its tiles.
+
+    The cubes of a finer grid are so small that all aircraft in one are neighbours. Tiles of over ``ROWS_PER_TILE``
+    rows are chained by joins on those, where a crowd of any size in one place is a single node.
+    """
+    here, side = Vector.named(), reach(km) * 0.99 / math.sqrt(3)
+    tile_side, overlap = TILE_SIDE * reach(km), reach(km) / 2
+
+    def located(rows: DataFrame) -> DataFrame:
+        lowest, highest = (cube_id(Vector(*(at + by for at in here)), tile_side) for by in (-overlap, overlap))
+        is_home = F.col("tile") == cube_id(here, tile_side)
+        points = rows.select(*TILE, "icao24", *position().aliased())
+        return points.withColumns({"node": cube_id(here, side), "home": is_home, "shared": lowest != highest})
+
+    report = ["batch_time", "icao24", "latitude", "longitude"]
+    is_finite = (F.abs("latitude") < math.inf) & (F.abs("longitude") < math.inf)
+    airborne = raw.where(~F.col("on_ground") & F.col("batch_time").isNotNull() & is_finite)
+    tiled = with_cubes_near(airborne.select(*report, *position().aliased()), "tile", here, tile_side, overlap)
+    tiled = tiled.select("tile", *report)
+
+    def chained(rows: DataFrame) -> DataFrame:
+        ordered = rows.repartition(*TILE).sortWithinPartitions(*TILE, F.asc_nulls_last("icao24"))
+        return located(ordered).mapInArrow(partial(chain_tiles, side=side, km=km, radius_km=EARTH_RADIUS_KM), GROUPS)
+
+    crowded = store(tiled.groupBy(TILE).count().where(F.col("count") > ROWS_PER_TILE).select(TILE))
+    if not (crowded_bytes := measure(crowded)):
+        return chained(tiled)
+    dense, sparse = (join_lookup(tiled, crowded, TILE, how, crowded_bytes) for how in ("left_semi", "left_anti"))
+    points = located(store(dense))
+    labels = _cube_components(points, store(_close_cubes(points, side, km)), km)
+    piece = F.coalesce("component", "node")
+    border = F.when(F.col("shared") & (F.col("node") != piece), F.col("node"))
+    pieces = join_lookup(points, labels, NODE, "left").select(
+        "batch_time", "icao24", "home", piece.alias("piece"), border.alias("border")
+    )
+    return chained(sparse).unionByName(pieces, allowMissingColumns=True)
 
 
 def _box(cube: str) -> tuple[Vector, Vector]:

@@ -8,8 +8,9 @@ from tailwatch.operators import joins, nearest, proximity, separation, simplify
 from tailwatch.plans import airfields as airfield_jobs
 from tailwatch.plans import tracks as track_jobs
 from tailwatch.plans.catalog import defining_sql
-from tests.builders import load, report, table, tuples, whole_km, write_tables
+from tests.builders import history, load, report, table, tuples, whole_km, write_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.costs import costs_of
 
 SITES = "code string, latitude double, longitude double"
 
@@ -141,6 +142,35 @@ def test_crowded_cubes_are_split_without_changing_the_result(spark, tmp_path, mo
     assert_same_rows(job(spark, folder), run_sql(defining_sql(job), folder))
 
 
+@pytest.mark.parametrize("rows_per_tile", [25, 10**6], ids=["some crowded", "none crowded"])
+def test_clusters_are_joined_up_across_tiles(spark, tmp_path, monkeypatch, rows_per_tile):
+    rng = np.random.default_rng(6)
+    knots = np.repeat(rng.uniform(-0.3, 0.3, (70, 2)) + (0, 180), 6, axis=0) + rng.uniform(-0.008, 0.008, (420, 2))
+    polar = rng.uniform((89.7, -180), (90, 180), (80, 2))
+    chain = [(0.2 + n * 0.045, 180) for n in range(60)]
+    rows = [
+        report(time, f"{n:06x}", latitude=lat, longitude=lon)
+        for time in (1, 2)
+        for n, (lat, lon) in enumerate(rng.permutation(np.vstack([knots, polar, chain, [(0, 180)] * 40]))[::time])
+    ]
+    folder = write_tables(tmp_path, state_vectors=rows)
+    monkeypatch.setattr(separation, "TILE_SIDE", 4)
+    monkeypatch.setattr(separation, "ROWS_PER_TILE", rows_per_tile)
+    monkeypatch.setattr(separation, "MAX_CHEAP_COMPARISONS", 12)
+    monkeypatch.setattr(proximity, "CELL_ROWS_PER_TASK", 5)
+    assert_same_rows(track_jobs.traffic_clusters(spark, folder), run_sql(track_jobs.TRAFFIC_CLUSTERS_SQL, folder))
+
+
+@pytest.mark.usefixtures("tiny_arrow_batches")
+def test_dense_traffic_is_clustered_without_moving_its_pairs(spark):
+    places = [(45 + row * 0.02, 7 + column * 0.03) for row in range(70) for column in range(70)]
+    raw = history(spark, *(report(1, f"{n:06x}", latitude=lat, longitude=lon) for n, (lat, lon) in enumerate(places)))
+    with costs_of(spark) as costs:
+        found = tuples(separation.traffic_clusters(raw), "cluster", "aircraft")
+    assert found == [("000000", len(places))] * len(places)
+    assert costs.shuffled_rows < 4 * len(places)
+
+
 def thinned(time: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> set[int]:
     share = (time - time[0]) / max(time[-1] - time[0], 1)
     eastward = (lon[-1] - lon[0] + 180) % 360 - 180
