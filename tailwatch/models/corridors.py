@@ -7,9 +7,11 @@ A path is described by waypoints spaced evenly along its length. Paths are never
 Like paths are merged into bundles. Every lane, a grid cube together with a direction, elects the most travelled
 bundle that passes through it as an axis, and a bundle chooses among the axes of the lanes around its waypoints.
 Last, every report of a path is measured against the axis that its bundle has chosen.
+
+Reports are shuffled as degrees and become vectors afterwards. A bundle tries all its axes within one task.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tailwatch.functions.geo import (
@@ -22,15 +24,19 @@ from tailwatch.functions.geo import (
     position,
     reach,
 )
-from tailwatch.functions.times import CONTACT_GAP_S, HOUR_S
-from tailwatch.operators.joins import compute_once, first_per_key, join_lookup
+from tailwatch.functions.times import CONTACT_GAP_S
+from tailwatch.operators.joins import compute_once, deal_out, first_per_key, join_lookup, measure, salt_hot_keys
 from tailwatch.operators.plausibility import is_jump
 from tailwatch.operators.proximity import cube_id, with_cubes_near
-from tailwatch.operators.sequences import runs, with_nearby, with_previous, with_running_total
+from tailwatch.operators.sequences import runs, slice_openings, with_nearby, with_previous, with_running_total
 from tailwatch.runtime import WorkingTables, store
 
 LEG = ["icao24", "start_time"]
 LANE = ["cube", "direction"]
+FIX = ["batch_time", "latitude", "longitude"]
+
+FIXES_PER_TASK = 250_000
+BUNDLES_PER_TASK = 20_000
 
 # A path is cut into so many segments of equal length.
 SEGMENTS = 12
@@ -54,12 +60,16 @@ def cluster_flight_paths(raw: DataFrame, width_km: int = 150, min_flights: int =
         legs = runs(known, ["icao24"], ~F.col("on_ground"), CONTACT_GAP_S).where("state")
         legs = working.store(legs.select(*LEG, "end_time", "reports"))
         fixes = working.store(_fixes(raw, legs))
-        paths = working.store(_paths(fixes, side, working))
+        paths = working.store(_paths(fixes, legs, side, working))
         bundles = working.store(_bundles(paths))
-        axes = working.store(_best_axes(bundles, _elected_axes(bundles, side, working), width_km, working))
-
-        chosen = working.store(join_lookup(paths.drop("waypoints"), axes, ["bundle"]).drop("bundle"))
-        measured = working.store(_deviations(join_lookup(fixes, chosen, LEG), [*LEG, "corridor"]))
+        dealt = deal_out(bundles, ["bundle"], BUNDLES_PER_TASK)
+        elected = _elected_axes(dealt, side, working)
+        best = working.store(_best_axes(dealt, elected, _axes(elected, bundles, working), width_km))
+
+        # A bundle that follows no other is its own axis.
+        corridor = F.coalesce("corridor", "bundle").alias("corridor")
+        chosen = working.store(join_lookup(paths.drop("waypoints"), best, ["bundle"], "left").select(*LEG, corridor))
+        measured = working.store(_measured(fixes, legs, chosen, _axes(chosen, bundles, working)))
         keeps_inside = F.col("deviation_km") <= width_km
         sizes = working.store(measured.groupBy("corridor").agg(F.count_if(keeps_inside).alias("corridor_flights")))
         status = (
@@ -91,39 +101,80 @@ def _chord(a: Vector, b: Vector) -> Column:
     return F.sqrt(sum(F.pow(difference, 2) for difference in _minus(a, b)))
 
 
+def _located(fixes: DataFrame) -> DataFrame:
+    return fixes.select("*", *position().aliased()).drop("latitude", "longitude")
+
+
 def _fixes(raw: DataFrame, legs: DataFrame) -> DataFrame:
-    """The usable positions of each leg. One that lies an impossible jump from two neighbours that agree is not."""
-    fix = F.struct("batch_time", *AXES)
+    """The usable positions of each leg. One that lies an impossible jump from two neighbours that agree is not.
+
+    A row without a position marks where each leg ``began``, which spares the reports a join.
+    """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {"earlier": F.lag(fix).over(window), "later": F.lead(fix).over(window)}
+        marks_last = window.orderBy("began", "batch_time")
+        return {
+            **{f"earlier_{name}": F.lag(name).over(marks_last) for name in FIX},
+            **{f"later_{name}": F.lead(name).over(marks_last) for name in FIX},
+            "start_time": F.max("began").over(window),
+        }
+
+    def point(prefix: str) -> Column:
+        time, latitude, longitude = (F.col(prefix + name) for name in FIX)
+        return F.struct(time.alias("batch_time"), *Vector.at(latitude, longitude).aliased())
 
     def jumps(a: Column, b: Column) -> Column:
         km = _chord(Vector.within(a), Vector.within(b)) * EARTH_RADIUS_KM
         return is_jump(km, b["batch_time"] - a["batch_time"])
 
-    earlier, later, time = F.col("earlier"), F.col("later"), F.col("batch_time")
+    earlier, fix, later, time = F.col("earlier"), F.col("fix"), F.col("later"), F.col("batch_time")
     in_contact = F.greatest(time - earlier["batch_time"], later["batch_time"] - time) <= CONTACT_GAP_S
     is_spike = in_contact & jumps(earlier, fix) & jumps(fix, later) & ~jumps(earlier, later)
-    airborne = raw.where(~F.col("on_ground") & is_usable_position()).select("icao24", time, *position().aliased())
-    hours = F.explode(F.sequence(F.floor(F.col("start_time") / HOUR_S), F.floor(F.col("end_time") / HOUR_S)))
+    airborne = raw.where(~F.col("on_ground") & is_usable_position()).select("icao24", *FIX)
+    openings = F.explode(slice_openings(F.col("start_time"), F.col("end_time")))
+    marks = legs.select("icao24", openings.alias("batch_time"), F.col("start_time").alias("began"))
+    marked = airborne.unionByName(marks, allowMissingColumns=True).dropna(subset="icao24")
     return (
-        with_nearby(airborne, ["icao24"], neighbours, CONTACT_GAP_S, CONTACT_GAP_S)
+        with_nearby(marked, ["icao24"], neighbours, CONTACT_GAP_S, CONTACT_GAP_S)
+        .where(F.col("began").isNull())
+        .transform(compute_once, earlier=point("earlier_"), fix=point(""), later=point("later_"))
         .where(~is_spike.eqNullSafe(True))
-        .withColumn("hour", F.floor(time / HOUR_S))
-        .join(legs.withColumn("hour", hours), ["icao24", "hour"])
-        .where(time.between(F.col("start_time"), F.col("end_time")))
-        .select(*LEG, "batch_time", *AXES)
+        .select(*LEG, *FIX)
     )
 
 
-def _paths(fixes: DataFrame, side: float, working: WorkingTables) -> DataFrame:
+def _paths(fixes: DataFrame, legs: DataFrame, side: float, working: WorkingTables) -> DataFrame:
     """Each leg that moves, with its evenly spaced ``waypoints`` and a ``bundle`` that stands for their cubes."""
-    start, end = Vector.named("previous."), Vector.named()
-    steps = with_previous(fixes, LEG, AXES).withColumn("length", _chord(start, end)).where(F.col("length") > 0)
-    steps = working.store(steps)
+    long = legs.where(F.col("reports") > FIXES_PER_TASK).select(LEG)
+    if not (long_bytes := measure(long)):
+        return _waypoints(_steps(fixes), side)
+    of_short, of_long = (join_lookup(fixes, long, LEG, how, long_bytes) for how in ("left_anti", "left_semi"))
+    return _waypoints(_steps(of_short), side).union(_waypoints(_sliced_steps(of_long, working), side))
+
+
+def _moves(steps: DataFrame) -> DataFrame:
+    return steps.withColumn("length", _chord(Vector.named("previous."), Vector.named())).where(F.col("length") > 0)
+
+
+def _steps(fixes: DataFrame) -> DataFrame:
+    """Each move from a ``previous`` fix, with its ``length`` and the leg's ``flown`` and ``total``; one shuffle."""
+    leg = Window.partitionBy(*LEG).orderBy("batch_time")
+    points = _located(deal_out(fixes, LEG, FIXES_PER_TASK))
+    ends = {"flown": Window.currentRow, "total": Window.unboundedFollowing}
+    return _moves(points.withColumn("previous", F.lag(F.struct(*AXES)).over(leg))).withColumns(
+        {name: F.sum("length").over(leg.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    )
+
+
+def _sliced_steps(fixes: DataFrame, working: WorkingTables) -> DataFrame:
+    """Like :func:`_steps`, for legs that are too long for one task."""
+    steps = working.store(_moves(with_previous(_located(fixes), LEG, AXES)))
     totals = working.store(steps.groupBy(LEG).agg(F.sum("length").alias("total")))
-    steps = join_lookup(with_running_total(steps, LEG, "length", "flown"), totals, LEG)
+    return join_lookup(with_running_total(steps, LEG, "length", "flown"), totals, LEG)
+
+
+def _waypoints(steps: DataFrame, side: float) -> DataFrame:
+    start, end = Vector.named("previous."), Vector.named()
 
     # A step holds the waypoints that lie on it; the margin keeps rounding from losing one at its very end.
     spacing = F.col("total") / SEGMENTS
@@ -175,15 +226,22 @@ def _elected_axes(bundles: DataFrame, side: float, working: WorkingTables) -> Da
     heading = Vector.named("heading_")
     lane = cube_id(Vector.named(), side).alias("cube"), cube_id(heading, DIRECTION_SIDE).alias("direction")
     lanes = _along(bundles, side / 2).groupBy("bundle", "flights", *lane)
-    lanes = working.store(lanes.agg(*Vector(*map(F.avg, heading)).aliased("way_")))
+    lanes = lanes.agg(*Vector(*map(F.avg, heading)).aliased("way_"))
     loads = working.store(lanes.groupBy(LANE).agg(F.sum("flights").alias("load")))
-    travelled = join_lookup(lanes, loads, LANE).groupBy("bundle").agg(F.sum("load").alias("traffic"))
-    elected = first_per_key(lanes.join(travelled, "bundle"), LANE, [F.desc("traffic"), "bundle"])
-    return working.store(elected.withColumnRenamed("bundle", "corridor").drop("flights"))
+    travelled = join_lookup(lanes, loads, LANE).withColumn("traffic", F.sum("load").over(Window.partitionBy("bundle")))
+    elected = first_per_key(travelled, LANE, [F.desc("traffic"), "bundle"])
+    return working.store(elected.withColumnRenamed("bundle", "corridor").drop("flights", "load"))
 
 
-def _best_axes(bundles: DataFrame, elected: DataFrame, width_km: int, working: WorkingTables) -> DataFrame:
-    """For each bundle, the ``corridor`` and ``axis`` of the most travelled one nearby that it follows, or its own."""
+def _axes(naming: DataFrame, bundles: DataFrame, working: WorkingTables) -> DataFrame:
+    """The ``axis`` of each ``corridor`` that some rows name. These are few beside all the bundles."""
+    axes = bundles.select(F.col("bundle").alias("corridor"), F.col("waypoints").alias("axis"))
+    named = working.store(naming.select("corridor").distinct())
+    return working.store(join_lookup(axes, named, ["corridor"], "left_semi"))
+
+
+def _best_axes(bundles: DataFrame, elected: DataFrame, axes: DataFrame, width_km: int) -> DataFrame:
+    """For each bundle that follows one of the elected ``axes`` nearby, the most travelled such ``corridor``."""
     side, heading = reach(width_km), Vector.named("heading_")
     around = (
         _along(bundles, step=2)
@@ -192,13 +250,18 @@ def _best_axes(bundles: DataFrame, elected: DataFrame, width_km: int, working: W
     )
     option = ["bundle", "corridor", "traffic"]
     same_way = join_lookup(around, elected, LANE).where(heading.dot(Vector.named("way_")) >= MIN_HEADING_COSINE)
-    axes = bundles.select(F.col("bundle").alias("corridor"), F.col("waypoints").alias("axis"))
-    offered = join_lookup(working.store(same_way.select(option).distinct()), axes, ["corridor"]).join(bundles, "bundle")
-    waypoints = offered.select(*option, "axis", F.inline("waypoints"))
+    offered = same_way.select(option).distinct().join(bundles.hint("shuffle_hash"), "bundle")
+    # A plain inline would push a filter into one side of that join, and the two could no longer share their shuffle.
+    waypoints = join_lookup(offered, axes, ["corridor"]).select(*option, "axis", F.inline_outer("waypoints"))
     fitting = _deviations(waypoints, option).where(F.col("deviation_km") <= width_km)
-    options = fitting.select(option).union(bundles.select("bundle", "bundle", F.lit(0)))
-    best = working.store(first_per_key(options, ["bundle"], [F.desc("traffic"), "corridor"]).drop("traffic"))
-    return join_lookup(best, axes, ["corridor"])
+    return first_per_key(fitting, ["bundle"], [F.desc("traffic"), "corridor"]).select("bundle", "corridor")
+
+
+def _measured(fixes: DataFrame, legs: DataFrame, chosen: DataFrame, axes: DataFrame) -> DataFrame:
+    """Each leg's ``deviation_km`` from its chosen ``corridor``, over all its fixes."""
+    fixes, chosen = salt_hot_keys(fixes, chosen, LEG, FIXES_PER_TASK, legs.withColumnRenamed("reports", "count"))
+    assigned = fixes.join(chosen.hint("shuffle_hash"), [*LEG, "_salt"]).drop("_salt")
+    return _deviations(_located(join_lookup(assigned, axes, ["corridor"])), [*LEG, "corridor"])
 
 
 def _deviations(points: DataFrame, keys: list[str]) -> DataFrame:

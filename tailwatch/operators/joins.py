@@ -1,5 +1,6 @@
 """Keyed building blocks that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,15 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _WORD_BYTES
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Shuffle rows by their keys over as many tasks as their number calls for, so that no task grows with the input.
+
+    Later groupings and windows whose keys include these need no further shuffle. ``rows`` is counted first.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(rows.count() / rows_per_task), cores), *keys)
+
+
 def salt_hot_keys(
     rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_task: int | Column, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,12 @@ def _sliced(rows: DataFrame) -> DataFrame:
     return rows if "_slice" in rows.columns else rows.withColumn("_slice", _slice())
 
 
+def slice_openings(start: Column, end: Column) -> Column:
+    """An array with a period's first second in each slice that it reaches into."""
+    slices = F.sequence(F.floor(start / SLICE_S), F.floor(end / SLICE_S))
+    return F.transform(slices, lambda number: F.greatest(start, number * SLICE_S))
+
+
 def with_nearby(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tailwatch import schemas
 from tailwatch.models import arrivals, corridors, forecast, imputation, phases
+from tailwatch.operators import joins
 from tailwatch.plans import models as jobs
 from tailwatch.plans.definitions import with_hub
 from tailwatch.plans.tracks import FLIGHT_LEGS_SQL
 from tailwatch.sources.datasets import read_history, read_table
 from tests.builders import frame, history, report, table, tuples
 from tests.comparison import assert_same_rows, run_sql
+from tests.costs import costs_of
 
 KEY = ["batch_time", "icao24"]
 
@@ -219,6 +221,33 @@ def test_the_whole_path_decides_whether_a_flight_follows_a_corridor(spark):
     ]
 
 
+def eastbound_flights(flights: int, reports: int) -> list[dict]:
+    """Straight flights side by side, in the air at midnight; every other one has one report more."""
+    rng = np.random.default_rng(2)
+    return [
+        report(86400 + (n - reports // 2) * 600, f"{flight:06x}", latitude=lat, longitude=lon)
+        for flight in range(flights)
+        for n, (lat, lon) in enumerate(
+            np.linspace(*rng.uniform([(40, 0), (40, 20)], [(46, 8), (46, 28)]), reports + flight % 2).round(4)
+        )
+    ]
+
+
+def test_choosing_among_many_axes_does_not_multiply_the_data_moved(spark):
+    rows = eastbound_flights(2000, 12)
+    with costs_of(spark) as costs:
+        assert corridors.cluster_flight_paths(history(spark, *rows)).where("status = 'follows'").count() > 1000
+    assert costs.moved_bytes < 400 * len(rows)
+
+
+def test_corridors_are_the_same_with_long_legs_and_without_broadcasts(spark, monkeypatch):
+    raw = history(spark, *eastbound_flights(40, 12))
+    expected = tuples(corridors.cluster_flight_paths(raw))
+    monkeypatch.setattr(corridors, "FIXES_PER_TASK", 12)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 600)
+    assert tuples(corridors.cluster_flight_paths(raw)) == expected
+
+
 @on_both_folders
 def test_corridors_account_for_every_path(spark, folders, data):
     folder = folders[data]
