@@ -1,5 +1,6 @@
 """Summaries of the whole history by airline, hub, country, hour and map cell."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,11 +11,13 @@ from tailwatch.functions.labels import is_emergency
 from tailwatch.functions.numbers import grid_index, whole
 from tailwatch.functions.times import HOUR_S, floor_to, utc_date
 from tailwatch.operators.enrichment import with_airline, with_airline_or_other, with_hub
+from tailwatch.operators.joins import deal_out
 from tailwatch.operators.quantiles import percentiles
 from tailwatch.operators.sequences import with_previous
 from tailwatch.runtime import materialize
 
 FINEST_CELL_DEGREES = 0.25
+POSITIONS_PER_TASK = 250_000
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
@@ -108,28 +111,32 @@ def airline_percentiles(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 def density_grid(flights: DataFrame, zoom_factors: Sequence[int] = (16, 4, 1)) -> DataFrame:
     """Reports, distinct aircraft and mean altitude per map cell, at several zoom levels.
 
-    A zoom level's cells are its factor times a quarter of a degree wide.
+    A zoom level's cells are its factor times a quarter of a degree wide. Positions are dealt out by aircraft and
+    by a block of the map that no cell straddles. Each task so tells its own aircraft apart at every level, and a
+    cell's counts only need adding up.
     """
-    finest = (
-        flights.where(is_on_map())
-        .groupBy(
-            grid_index(F.col("latitude"), FINEST_CELL_DEGREES).alias("y"),
-            grid_index(F.col("longitude"), FINEST_CELL_DEGREES).alias("x"),
-            "icao24",
-        )
+    block_side = math.lcm(*zoom_factors)
+    positions = flights.where(is_on_map()).select(
+        grid_index(F.col("latitude"), FINEST_CELL_DEGREES).alias("y"),
+        grid_index(F.col("longitude"), FINEST_CELL_DEGREES).alias("x"),
+        "icao24",
+        "altitude_ft",
+    )
+    positions = positions.withColumn("block", F.hash(*(F.floor(F.col(axis) / block_side) for axis in "yx")))
+    cell_y, cell_x = (F.floor(F.col(axis) / F.col("factor")).cast("int").alias(f"cell_{axis}") for axis in "yx")
+    return (
+        deal_out(positions, ["block", "icao24"], POSITIONS_PER_TASK)
+        .select("*", F.posexplode(F.lit(list(zoom_factors))).alias("zoom", "factor"))
+        .groupBy("block", "icao24", "zoom", cell_y, cell_x)
         .agg(
             F.count("*").alias("reports"),
             F.sum(F.col("altitude_ft").cast("double")).alias("feet"),
             F.count("altitude_ft").alias("altitudes"),
         )
-    )
-    cell_y, cell_x = (F.floor(F.col(axis) / F.col("factor")).cast("int").alias(f"cell_{axis}") for axis in "yx")
-    return (
-        finest.select("*", F.posexplode(F.lit(list(zoom_factors))).alias("zoom", "factor"))
-        .groupBy("zoom", cell_y, cell_x)
+        .groupBy("zoom", "cell_y", "cell_x")
         .agg(
             F.sum("reports").alias("reports"),
-            F.count_distinct("icao24").alias("aircraft"),
+            F.count("icao24").alias("aircraft"),
             whole(F.try_divide(F.sum("feet"), F.sum("altitudes"))).alias("avg_altitude_ft"),
         )
     )

@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 @contextlib.contextmanager
 def costs_of(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, the ``shuffled_rows`` and the ``moved_bytes``, shuffled or written, of the jobs in it."""
+    """After the block, the ``shuffled_rows`` and the ``moved_bytes``, shuffled or written, of the jobs in it.
+
+    ``task_bytes`` is the peak memory of an average task in their most demanding stage.
+    """
     context, group, costs = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,3 +26,4 @@ def costs_of(spark: SparkSession) -> Iterator[SimpleNamespace]:
     stages = [context._jsc.sc().statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
     costs.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     costs.moved_bytes = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+    costs.task_bytes = max(stage.peakExecutionMemory() / max(stage.numTasks(), 1) for stage in stages)
